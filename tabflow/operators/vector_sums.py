@@ -1,0 +1,51 @@
+"""Adding up vectors that tasks compute from their rows, such as gradients or model weights."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabflow.execution import max_broadcast_bytes
+from tabflow.functions.network import in_chunks
+
+# A task never holds more rows than this, however large its partition.
+CHUNK_ROWS = 1 << 16
+
+
+def sum_vectors(
+    df: DataFrame,
+    compute: Callable[[pa.RecordBatch], Iterator[tuple[int, np.ndarray]]],
+    task_output_bytes: int,
+) -> dict[int, np.ndarray]:
+    """Run ``compute`` on every chunk of rows and add up the vectors that it yields, per key.
+
+    Every task sends one sum per key. ``task_output_bytes`` bounds the size of all of them: if
+    that is small they are collected directly, and otherwise Spark adds them up first.
+    """
+    chunk_rows = CHUNK_ROWS
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for chunk in in_chunks(batches, chunk_rows):
+            for key, vector in compute(chunk):
+                sums[key] = sums.get(key, 0.0) + vector
+        for key, vector in sums.items():
+            yield pa.record_batch({"key": [key], "vector": [vector]})
+
+    partial = df.mapInArrow(task, "key bigint, vector array<double>")
+    if task_output_bytes > max_broadcast_bytes(df.sparkSession):
+        partial = (
+            partial.select("key", F.posexplode_outer("vector").alias("place", "number"))
+            .groupBy("key", "place")
+            .agg(F.sum("number").alias("number"))
+            .groupBy("key")
+            .agg(F.expr("sort_array(collect_list(struct(place, number))).number AS vector"))
+        )
+    table, totals = partial.toArrow(), {}
+    for key, vector in zip(table["key"].to_pylist(), table["vector"]):
+        totals[key] = totals.get(key, 0.0) + vector.values.to_numpy()
+    return totals
