@@ -42,7 +42,7 @@ def infer_schema(
     not_in_serving: Sequence[str] = (),
     drift_thresholds: Mapping[str, float] | None = None,
 ) -> DataFrame:
-    """The schema that each profiled dataset satisfies.
+    """The schema that each profiled dataset satisfies; none for a dataset without rows.
 
     A feature is required if it is never missing. Numeric bounds are never inferred: the next
     dataset would nearly always exceed them.
@@ -51,7 +51,8 @@ def infer_schema(
     feature = F.col("feature")
     thresholds = [F.when(feature == name, limit) for name, limit in (drift_thresholds or {}).items()]
     no_number = F.lit(None).cast("double")
-    known = join_groups(observed.stats, infer_domains(observed.values, observed.by), keys, "left")
+    stats = observed.stats.where("num_rows > 0")
+    known = join_groups(stats, infer_domains(observed.values, observed.by), keys, "left")
     return known.withColumns(
         {
             "min_fraction": F.expr("IF(num_missing = 0, 1D, 0D)"),

@@ -29,7 +29,7 @@ def drift_from_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = _category_counts(train_examples(spark, data_dir), DELIVERY)
     figures = ["distance", "top_value", "base_share", "new_share", exceeds().alias("drifted")]
     distances = category_distance(counts, first_delivery(counts), DELIVERY)
-    return distances.select(*DELIVERY, "feature", *figures)
+    return distances.where("distance IS NOT NULL").select(*DELIVERY, "feature", *figures)
 
 
 def drift_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,8 @@ def baseline_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far what the model is asked about is from what it was trained on."""
-    return _skew(train_examples(spark, data_dir), requests(spark, data_dir), [])
+    skew = _skew(train_examples(spark, data_dir), requests(spark, data_dir), [])
+    return skew.where("distance IS NOT NULL")
 
 
 def area_skew(spark: SparkSession, data_dir: str) -> DataFrame:

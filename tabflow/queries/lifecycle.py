@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabflow.execution import concurrently, local_table, metadata_table
 from tabflow.functions.versions import VERSIONS
@@ -111,7 +112,8 @@ def resume_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     store, models = new_store(spark), saved_models(spark, data_dir)
     candidate = max(models, key=lambda m: (m.data_version, m.model_version, m.model_id))
     deployment.import_models(store, models, unfinished=[candidate])
-    workflow = Workflow(examples(spark, data_dir), store, candidate.code_version, RENTALS)
+    delivery = examples(spark, data_dir).where(F.col("data_version") == candidate.data_version)
+    workflow = Workflow(delivery, store, candidate.code_version, RENTALS)
     last = Handoff(candidate.data_version, candidate.model_version, candidate.trial_id)
 
     ids = {model.versions: model.model_id for model in models}
