@@ -7,7 +7,7 @@ The module travels with the tasks, so executors need only NumPy and PyArrow.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -21,13 +21,16 @@ Layers = list[tuple[np.ndarray, np.ndarray]]
 # Adam's two decay rates, the term that keeps a division finite, and Adagrad's starting sum.
 FIRST_DECAY, SECOND_DECAY, EPSILON, ADAGRAD_START = 0.9, 0.999, 1e-7, 0.1
 
-_BLOCK_CELLS = 1 << 16
+_DENSE_CELLS = 1 << 15
 _TILE_ROWS = 64
 
 
 @dataclass(frozen=True)
 class InputEncoder:
-    """Turns rows into model inputs: standardized numerics, then category indicators."""
+    """Turns rows into model inputs: standardized numerics, then category indicators.
+
+    In between, a row is *compact*: one number per feature, for a category its indicator's place.
+    """
 
     moments: dict[str, tuple[float | None, float | None]]
     vocabularies: dict[str, list[str]]
@@ -44,26 +47,30 @@ class InputEncoder:
         """The encoder for examples whose numerics are standardized already."""
         return InputEncoder(dict.fromkeys(self.moments, (0.0, 1.0)), self.vocabularies)
 
-    def blocks(self, rows: pa.RecordBatch, multiple: int = _TILE_ROWS) -> Iterator[pa.RecordBatch]:
-        """``rows`` in pieces whose inputs stay small however wide the vocabularies are."""
-        size = max(1, _BLOCK_CELLS // (self.width * multiple)) * multiple
-        return (rows.slice(start, size) for start in range(0, rows.num_rows, size))
-
-    def encode(self, rows: pa.RecordBatch) -> np.ndarray:
-        """One line of inputs per row. Unusable numbers and unknown categories give zeros."""
-        inputs = np.zeros((rows.num_rows, self.width))
+    def compact(self, rows: pa.RecordBatch) -> np.ndarray:
+        """Unusable numbers become 0, and unknown categories -1."""
+        compact = np.zeros((rows.num_rows, len(self.features)))
         for slot, (name, (mean, std)) in enumerate(self.moments.items()):
             if mean is not None:
                 values = rows[name].to_numpy(zero_copy_only=False)
-                inputs[:, slot] = np.where(np.isfinite(values), (values - mean) / (std or 1.0), 0)
+                compact[:, slot] = np.where(np.isfinite(values), (values - mean) / (std or 1.0), 0)
         offset = len(self.moments)
-        for name, vocabulary in self.vocabularies.items():
+        for slot, (name, vocabulary) in enumerate(self.vocabularies.items(), offset):
             found = pc.index_in(rows[name], pa.array(vocabulary, rows[name].type))
-            index = found.fill_null(-1).to_numpy()
-            known = np.flatnonzero(index >= 0)
-            inputs[known, offset + index[known]] = 1.0
+            compact[:, slot] = pc.add(found, offset).fill_null(-1).to_numpy()
             offset += len(vocabulary)
-        return inputs
+        return compact
+
+    def dense(self, compact: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """The inputs for ``compact`` rows, in slices that stay small however wide the inputs are."""
+        numerics, width = len(self.moments), self.width
+        size = max(1, _DENSE_CELLS // (width * int(np.prod(compact.shape[1:-1]))))
+        for start in range(0, len(compact), size):
+            part = compact[start : start + size]
+            inputs = np.zeros((*part.shape[:-1], width + 1), compact.dtype)
+            inputs[..., :numerics] = part[..., :numerics]
+            np.put_along_axis(inputs, part[..., numerics:].astype(np.intp), 1, axis=-1)
+            yield slice(start, start + size), inputs[..., :width]
 
 
 @dataclass(frozen=True, eq=False)
@@ -85,32 +92,23 @@ class Regressor:
         return Regressor(self.encoder.without_scaling(), self.layers)
 
     def predict(self, rows: pa.RecordBatch) -> np.ndarray:
-        """One prediction per row.
+        return self.predict_compact(self.encoder.compact(rows))
 
-        Rows go through the matrix products in tiles of one fixed shape. A product's rounding
+    def predict_compact(self, compact: np.ndarray) -> np.ndarray:
+        """Rows go through the matrix products in tiles of one fixed shape: a product's rounding
         depends on its shape, and equal rows must get equal answers whatever batch they are in.
         """
-        predictions = [np.empty(0)]
-        for block in self.encoder.blocks(rows):
-            inputs = self.encoder.encode(block)
-            padding = np.zeros((-len(inputs) % _TILE_ROWS, inputs.shape[1]))
-            tiles = np.concatenate([inputs, padding]).reshape(-1, _TILE_ROWS, inputs.shape[1])
-            predictions.append(activations(self.layers, tiles)[-1].ravel()[: len(inputs)])
-        return np.concatenate(predictions)
-
-
-def in_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in pieces of exactly ``size``; only the last may be shorter."""
-    pending, rows = [], 0
-    for batch in batches:
-        pending.append(batch)
-        rows += batch.num_rows
-        while rows >= size:
-            joined = pa.concat_batches(pending)
-            yield joined.slice(0, size)
-            pending, rows = [joined.slice(size)], rows - size
-    if rows:
-        yield pa.concat_batches(pending)
+        tiles = padded(compact, _TILE_ROWS)
+        predictions = np.empty(tiles.shape[:-1])
+        for part, inputs in self.encoder.dense(tiles):
+            predictions[part] = activations(self.layers, inputs)[-1][..., 0]
+        return predictions.ravel()[: len(compact)]
+
+
+def padded(rows: np.ndarray, *shape: int) -> np.ndarray:
+    """``rows`` as a sequence of groups of this shape, the last one filled up with zeros."""
+    filling = np.zeros((-len(rows) % int(np.prod(shape)), rows.shape[1]), rows.dtype)
+    return np.concatenate([rows, filling]).reshape(-1, *shape, rows.shape[1])
 
 
 def activations(layers: Layers, inputs: np.ndarray) -> list[np.ndarray]:
@@ -118,36 +116,20 @@ def activations(layers: Layers, inputs: np.ndarray) -> list[np.ndarray]:
     outputs = [inputs]
     for depth, (weights, bias) in enumerate(layers, 1):
         output = outputs[-1] @ weights
-        output += bias
+        output += bias[..., None, :]
         if depth < len(layers):
             np.maximum(output, 0.0, out=output)
         outputs.append(output)
     return outputs
 
 
-def backpropagate(
-    layers: Layers, inputs: np.ndarray, labels: np.ndarray, gradient: Layers
-) -> np.ndarray:
-    """Write the gradient of the mean squared error into ``gradient`` and return the errors."""
-    outputs = activations(layers, inputs)
-    errors = outputs[-1] - labels[:, None]
-    slope = errors * (2.0 / len(labels))
-    for depth in reversed(range(len(layers))):
-        np.dot(outputs[depth].T, slope, out=gradient[depth][0])
-        np.add.reduce(slope, axis=0, out=gradient[depth][1])
-        if depth:
-            slope = np.dot(slope, layers[depth][0].T)
-            slope *= np.sign(outputs[depth])
-    return errors[:, 0]
-
-
 def as_layers(parameters: np.ndarray, widths: Sequence[int]) -> Layers:
-    """Weights and biases as views of one flat vector, which an optimizer updates in one go."""
+    """Weights and biases as views of the last axis, which an optimizer updates in one go."""
     layers, start = [], 0
     for fan_in, fan_out in pairwise(widths):
         end = start + fan_in * fan_out
-        weights = parameters[start:end].reshape(fan_in, fan_out)
-        layers.append((weights, parameters[end : end + fan_out]))
+        weights = parameters[..., start:end].reshape(*parameters.shape[:-1], fan_in, fan_out)
+        layers.append((weights, parameters[..., end : end + fan_out]))
         start = end + fan_out
     return layers
 
@@ -161,41 +143,65 @@ def initial_layers(widths: Sequence[int], seed: int) -> Layers:
     ]
 
 
+def initial_state(layers: Layers) -> np.ndarray:
+    """The state of a ``Learner`` that has these layers and has taken no step."""
+    parameters = np.concatenate([part.ravel() for layer in layers for part in layer])
+    return np.concatenate([parameters, np.zeros(2 * len(parameters) + 1)])
+
+
 class Learner:
-    """A network in training. Its whole state is one vector that can be averaged and saved:
-    the parameters, the optimizer's two moments and the number of steps taken.
+    """Copies of one network in training, side by side along the first axis of every array.
+
+    A state is one vector that can be averaged and saved: the parameters, the optimizer's two
+    moments, and the number of steps taken.
     """
 
-    def __init__(self, widths: Sequence[int], state: np.ndarray):
-        self.state = np.array(state)
-        self.parameters, self.first, self.second = self.state[:-1].reshape(3, -1)
-        self.layers = as_layers(self.parameters, widths)
+    def __init__(self, widths: Sequence[int], state: np.ndarray, copies: int = 1):
+        self.steps = float(state[-1])
+        self._vectors = np.repeat(state[:-1].reshape(3, 1, -1), copies, axis=1)
+        self.parameters, self.first, self.second = self._vectors
         self.gradient = np.zeros_like(self.parameters)
-        self._gradient_layers = as_layers(self.gradient, widths)
-        # The momentum of dead units would decay into subnormal numbers, which are slow.
-        self.first[np.abs(self.first) < 1e-100] = 0.0
+        self._layers = as_layers(self.parameters, widths)
+        self._slopes = as_layers(self.gradient, widths)
 
-    @staticmethod
-    def initial_state(layers: Layers) -> np.ndarray:
-        parameters = np.concatenate([part.ravel() for layer in layers for part in layer])
-        return np.concatenate([parameters, np.zeros(2 * len(parameters) + 1)])
+    @property
+    def state(self) -> np.ndarray:
+        """The average state of the copies."""
+        return np.append(self._vectors.mean(axis=1, dtype=np.float64), self.steps)
+
+    def backpropagate(
+        self, inputs: np.ndarray, labels: np.ndarray, row_weights: np.ndarray | float
+    ) -> np.ndarray:
+        """Set ``gradient`` to that of the weighted sum of squared errors, and return the errors.
 
-    def measure(self, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """Set ``gradient`` from a batch and return the batch's errors."""
-        return backpropagate(self.layers, inputs, labels, self._gradient_layers)
+        The arguments have the axes (copy, row, value).
+        """
+        outputs = activations(self._layers, inputs)
+        errors = outputs[-1] - labels
+        slope = 2 * row_weights * errors
+        for depth in reversed(range(len(self._layers))):
+            np.matmul(outputs[depth].mT, slope, out=self._slopes[depth][0])
+            np.add.reduce(slope, axis=1, out=self._slopes[depth][1])
+            if depth:
+                slope = slope @ self._layers[depth][0].mT
+                slope *= outputs[depth] > 0
+        return errors
 
     def adam(self, learning_rate: float) -> None:
-        self.state[-1] = step = float(self.state[-1]) + 1
+        self.steps += 1
         self.first *= FIRST_DECAY
         self.first += (1 - FIRST_DECAY) * self.gradient
         self.second *= SECOND_DECAY
         self.second += (1 - SECOND_DECAY) * self.gradient * self.gradient
-        correction = (1 - SECOND_DECAY**step) ** 0.5
-        rate = learning_rate * correction / (1 - FIRST_DECAY**step)
+        correction = (1 - SECOND_DECAY**self.steps) ** 0.5
+        rate = learning_rate * correction / (1 - FIRST_DECAY**self.steps)
         self.parameters -= rate * self.first / (np.sqrt(self.second) + EPSILON * correction)
+        if int(self.steps) % 100 == 0:
+            # The momentum of dead units would decay into subnormal numbers, which are slow.
+            self.first[np.abs(self.first) < 1e-25] = 0
 
     def adagrad(self, learning_rate: float) -> None:
-        self.state[-1] += 1
+        self.steps += 1
         self.second += self.gradient * self.gradient
         self.parameters -= learning_rate * self.gradient / np.sqrt(self.second + ADAGRAD_START)
 

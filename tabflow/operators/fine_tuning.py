@@ -6,16 +6,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.functions.columns import column
-from tabflow.functions.network import Learner, Regressor
+from tabflow.functions.network import Learner, Regressor, as_layers, initial_state
+from tabflow.operators.blocks import Blocks
 from tabflow.operators.evaluation import labelled
-from tabflow.operators.scoring import input_columns
-from tabflow.operators.vector_sums import sum_vectors
 from tabflow.spec import TRAIN, VAL
 
 _GRADIENT, _TRAIN_ERRORS, _VAL_ERRORS = range(3)
@@ -31,50 +27,43 @@ class StepErrors:
 
 
 def fine_tune(
-    rows: DataFrame, start: Regressor, label: str, steps: int = 10, learning_rate: float = 0.001
+    rows: DataFrame, model: Regressor, label: str, steps: int = 10, learning_rate: float = 0.001
 ) -> tuple[Regressor, list[StepErrors]]:
     """Make ``steps`` Adam updates on raw ``rows`` with a ``split``, keeping the model's transform.
 
     A gradient is a sum over rows, so the result does not depend on how they are partitioned.
     One pass per step gives the gradient together with the errors on train and val.
     """
-    examples = labelled(rows.where(F.col("split").isin(TRAIN, VAL)), label).select(
-        *input_columns(start.encoder).values(),
-        column(label).cast("double").alias("_label"),
-        (F.col("split") == TRAIN).alias("_is_train"),
-    )
-    learner = Learner(start.widths, Learner.initial_state(start.layers))
-    size = learner.gradient.nbytes * examples.rdd.getNumPartitions()
-    curve = []
-    examples.persist()
-    try:
+    encoders = dict.fromkeys([TRAIN, VAL], model.encoder)
+    examples = labelled(rows.where(F.col("split").isin(*encoders)), label)
+    learner, curve = Learner(model.widths, initial_state(model.layers)), []
+    with Blocks(examples, "split", encoders, label) as blocks:
         for step in range(steps + 1):
-            sums = _measure(examples, Regressor(start.encoder, learner.layers), size)
+            sums = _measure(blocks, model)
             errors = (_rmse(sums.get(split)) for split in (_TRAIN_ERRORS, _VAL_ERRORS))
             curve.append(StepErrors(step, *errors))
             if step < steps and _GRADIENT in sums:
                 learner.gradient[:] = sums[_GRADIENT] / sums[_TRAIN_ERRORS][1]
                 learner.adam(learning_rate)
-    finally:
-        examples.unpersist()
-    return Regressor(start.encoder, learner.layers), curve
+                model = Regressor(model.encoder, as_layers(learner.state, model.widths))
+    return model, curve
 
 
-def _measure(examples: DataFrame, model: Regressor, size: int) -> dict[int, np.ndarray]:
+def _measure(blocks: Blocks, model: Regressor) -> dict[int, np.ndarray]:
     """The summed gradient, and each split's squared error and row count."""
 
-    def sums(chunk: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        learner = Learner(model.widths, Learner.initial_state(model.layers))
-        for block in model.encoder.blocks(chunk.filter(chunk["_is_train"])):
-            errors = learner.measure(model.encoder.encode(block), block["_label"].to_numpy())
-            yield _GRADIENT, learner.gradient * len(errors)
-            yield _TRAIN_ERRORS, np.array([errors @ errors, len(errors)])
-        val = chunk.filter(pc.invert(chunk["_is_train"]))
-        if val.num_rows:
-            errors = model.predict(val) - val["_label"].to_numpy()
+    def sums(split: str, block: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        if split == VAL:
+            errors = model.predict_compact(block[:, :-1]) - block[:, -1]
             yield _VAL_ERRORS, np.array([errors @ errors, len(errors)])
+            return
+        learner = Learner(model.widths, initial_state(model.layers))
+        for part, inputs in model.encoder.dense(block[:, :-1]):
+            errors = learner.backpropagate(inputs[None], block[None, part, -1:], 1.0).ravel()
+            yield _GRADIENT, learner.gradient[0]
+            yield _TRAIN_ERRORS, np.array([errors @ errors, len(errors)])
 
-    return sum_vectors(examples, sums, size)
+    return blocks.sum(sums, model.parameter_count + 4)
 
 
 def _rmse(totals: np.ndarray | None) -> float | None:

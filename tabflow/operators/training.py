@@ -1,34 +1,48 @@
 """Training feed-forward regressors across the cluster.
 
 MLlib has no neural regressor, so this uses parallel SGD with model averaging (Zinkevich et al.,
-2010; McMahan et al., 2017): all shards take mini-batch steps from the same state, and the results
-are averaged by row count at each checkpoint. Rows never leave the executors.
+2010; McMahan et al., 2017): many copies of the network take mini-batch steps from the same state,
+each on its own rows, and are averaged at every checkpoint. Rows never leave the executors.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import accumulate
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.execution import collect_metadata, submit
 from tabflow.functions.columns import column, nested_literal
-from tabflow.functions.network import OPTIMIZERS, InputEncoder, Learner, Regressor, initial_layers
-from tabflow.operators.evaluation import label_summary, labelled, regression_metrics
+from tabflow.functions.network import (
+    OPTIMIZERS,
+    InputEncoder,
+    Learner,
+    Regressor,
+    as_layers,
+    initial_layers,
+    initial_state,
+    padded,
+)
+from tabflow.operators.blocks import Blocks
+from tabflow.operators.evaluation import label_summary, labelled
 from tabflow.operators.feed import epoch_order, shard_count, shard_of
-from tabflow.operators.scoring import input_columns, predict_by_group
-from tabflow.operators.vector_sums import sum_vectors
 from tabflow.spec import TRAIN, VAL
 
+# A block is shared among as many copies as leaves each of them this many steps in a whole trial.
+# Short runs between averagings keep the copies close, and one array operation serves them all.
+_STEPS_PER_COPY = 2560
+
+# The copies in one task never hold more numbers than this together.
+_MAX_COPIED_NUMBERS = 1 << 18
+
 
 @dataclass(frozen=True)
 class TrainSettings:
@@ -92,7 +106,7 @@ class LabelFacts:
 
 
 class Trainer:
-    """Trains networks on transformed examples, which it caches while used as a context manager.
+    """Trains networks on transformed examples.
 
     Trials that are trained together share each pass over the rows, whether they differ in their
     settings or in their data version. The label is standardized for training, and the scale is
@@ -126,28 +140,16 @@ class Trainer:
             facts = LabelFacts(row.train_rows, row.val_rows, *scale, row.val_constant_rmse)
             self.facts[row.data_version] = facts
 
-        self._shards = {v: shard_count(facts.train_rows) for v, facts in self.facts.items()}
-        first_shards = dict(zip(self._shards, accumulate(self._shards.values(), initial=0)))
-        shards, first_shard = (
-            nested_literal(per_version, "map<string, int>")[F.col("data_version")]
-            for per_version in (self._shards, first_shards)
-        )
-        identity = column(row_id) if row_id else F.monotonically_increasing_id()
-        inputs = [*input_columns(*encoders.values()).values(), "data_version"]
-        inputs.append(column(label).cast("double").alias("_label"))
-        train = labelled(examples, label, TRAIN).select(*inputs, identity.alias("_id"))
-        partition = first_shard + shard_of(F.col("_id"), shards, seed)
-        self._train = train.repartitionById(sum(self._shards.values()), partition)
-        self._val = labelled(examples, label, VAL).select(*inputs)
-
-    def __enter__(self) -> Trainer:
-        self._train.persist()
-        self._val.persist()
-        return self
-
-    def __exit__(self, *error) -> None:
-        self._train.unpersist()
-        self._val.unpersist()
+        unscaled = {version: encoder.without_scaling() for version, encoder in encoders.items()}
+        train = self._dealt(labelled(examples, label, TRAIN), row_id)
+        self._train = Blocks(train, "data_version", unscaled, label, np.float32)
+        self._val = Blocks(labelled(examples, label, VAL), "data_version", unscaled, label)
+
+    @contextmanager
+    def cached(self) -> Iterator[None]:
+        """Keeps the examples on the executors for any number of calls to ``train``."""
+        with self._train, self._val:
+            yield
 
     def is_finished(self, trial: Trial, last_epoch: float = math.inf) -> bool:
         epochs = min(trial.settings.num_epochs, last_epoch)
@@ -176,9 +178,7 @@ class Trainer:
 
         with ThreadPoolExecutor(max_workers=1) as pool:
             pending = None
-            while active := [trial for trial in trials if not self.is_finished(trial, last_epoch)]:
-                reached = min(trial.checkpoints for trial in active)
-                due = [trial for trial in active if trial.checkpoints == reached]
+            while due := [trial for trial in trials if not self.is_finished(trial, last_epoch)]:
                 self._advance(due)
                 if pending:
                     pending.result()
@@ -192,66 +192,99 @@ class Trainer:
     def regressor(self, trial: Trial) -> Regressor:
         """The trial's current model, for raw rows and in the label's own unit."""
         facts = self.facts[trial.data_version]
-        *hidden, (weights, bias) = Learner(self._widths(trial), trial.state).layers
+        *hidden, (weights, bias) = as_layers(trial.state, self._widths(trial))
         output = weights * facts.scale, bias * facts.scale + facts.mean
         return Regressor(self._encoders[trial.data_version], [*hidden, output])
 
     def _widths(self, trial: Trial) -> list[int]:
         return [self._encoders[trial.data_version].width, *trial.settings.hidden_units, 1]
 
+    def _initial_state(self, trial: Trial) -> np.ndarray:
+        """Features that are constant in train start with zero weights. They get no gradient, so
+        random ones would stay, and add noise as soon as the feature varies.
+        """
+        layers = initial_layers(self._widths(trial), trial.settings.seed)
+        moments = self._encoders[trial.data_version].moments.values()
+        layers[0][0][[slot for slot, (_, std) in enumerate(moments) if not std]] = 0
+        return initial_state(layers)
+
+    def _dealt(self, train: DataFrame, row_id: str | None) -> DataFrame:
+        """One partition per shard of each data version, in a fixed random order."""
+        counts = {version: shard_count(facts.train_rows) for version, facts in self.facts.items()}
+        firsts = dict(zip(counts, accumulate(counts.values(), initial=0)))
+        count, first = (
+            nested_literal(per_version, "map<string, int>")[F.col("data_version")]
+            for per_version in (counts, firsts)
+        )
+        identity = F.col("_id")
+        return (
+            train.withColumn("_id", column(row_id) if row_id else F.monotonically_increasing_id())
+            .repartitionById(sum(counts.values()), first + shard_of(identity, count, self._seed))
+            .sortWithinPartitions(*epoch_order(identity, F.lit(0), self._seed))
+        )
+
     def _advance(self, trials: Sequence[Trial]) -> None:
-        """Train trials that stand at the same checkpoint up to the next, in one Spark job."""
-        epoch, part = divmod(trials[0].checkpoints, self.checkpoints_per_epoch)
-        order = epoch_order(F.col("_id"), F.lit(epoch + 1), self._seed)
-        rows = self._train.where(F.pmod(order[0], F.lit(self.checkpoints_per_epoch)) == part)
+        """Train each trial up to its next checkpoint, all in one Spark job."""
         for trial in trials:
             if trial.state is None:
-                layers = initial_layers(self._widths(trial), trial.settings.seed)
-                trial.state = Learner.initial_state(layers)
-        descents = [(trial.data_version, self._descent(trial)) for trial in trials]
-
-        def weighted_states(chunk: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-            for number, (data_version, descend) in enumerate(descents):
-                if chunk["data_version"][0].as_py() == data_version:
-                    yield number, np.append(descend(chunk), 1.0) * chunk.num_rows
-
-        size = sum(trial.state.nbytes * self._shards[trial.data_version] for trial in trials)
-        sums = sum_vectors(rows.sortWithinPartitions(*order).drop("_id"), weighted_states, size)
+                trial.state = self._initial_state(trial)
+        numbers = sum(len(trial.state) for trial in trials)
+        states = _row_weighted_means(self._train, trials, list(map(self._descent, trials)), numbers)
         for number, trial in enumerate(trials):
             trial.checkpoints += 1
-            if number in sums:
-                trial.state = sums[number][:-1] / sums[number][-1]
-
-    def _descent(self, trial: Trial) -> Callable[[pa.RecordBatch], np.ndarray]:
-        """The mini-batch steps over one chunk of a shard, as a function that tasks can run.
-
-        Every chunk starts from the trial's state. That limits how far the averaged networks can
-        move apart, however large the shards are.
-        """
-        encoder = self._encoders[trial.data_version].without_scaling()
-        widths, state, facts = self._widths(trial), trial.state, self.facts[trial.data_version]
-        mean, scale = facts.mean, facts.scale
-        size, rate = trial.settings.batch_size, trial.settings.learning_rate
-        update = OPTIMIZERS[trial.settings.optimizer]
-
-        def descend(chunk: pa.RecordBatch) -> np.ndarray:
-            learner = Learner(widths, state)
-            for block in encoder.blocks(chunk, multiple=size):
-                inputs, labels = encoder.encode(block), (block["_label"].to_numpy() - mean) / scale
-                for start in range(0, len(labels), size):
-                    learner.measure(inputs[start : start + size], labels[start : start + size])
+            trial.state = states.get(number, trial.state)
+
+    def _descent(self, trial: Trial) -> Callable[[np.ndarray], np.ndarray]:
+        """The trial's next steps on one block, as a function that tasks can run."""
+        encoder, widths = self._encoders[trial.data_version], self._widths(trial)
+        mean, scale = self.facts[trial.data_version].mean, self.facts[trial.data_version].scale
+        batch_size, rate = trial.settings.batch_size, trial.settings.learning_rate
+        state, update = trial.state.astype(np.float32), OPTIMIZERS[trial.settings.optimizer]
+        seed, parts = self._seed, self.checkpoints_per_epoch
+        epoch, part = divmod(trial.checkpoints, parts)
+        rows_per_copy = batch_size * math.ceil(_STEPS_PER_COPY / trial.settings.num_epochs)
+
+        def descend(block: np.ndarray) -> np.ndarray:
+            rows = block[np.random.default_rng([seed, epoch]).permutation(len(block))[part::parts]]
+            copies = max(1, min(len(block) // rows_per_copy, _MAX_COPIED_NUMBERS // len(state)))
+            batches = padded(rows, copies, batch_size)
+            labels = (batches[..., -1:] - mean) / scale
+            is_row = padded(np.ones((len(rows), 1), rows.dtype), copies, batch_size)
+            row_weights = is_row / np.maximum(is_row.sum(axis=2, keepdims=True), 1)
+            learner = Learner(widths, state, copies)
+            for steps, inputs in encoder.dense(batches[..., :-1]):
+                for batch in zip(inputs, labels[steps], row_weights[steps]):
+                    learner.backpropagate(*batch)
                     update(learner, rate)
             return learner.state
 
         return descend
 
     def _validate(self, trials: Sequence[Trial]) -> None:
-        routes = defaultdict(list)
-        for number, trial in enumerate(trials):
-            routes[trial.data_version].append(number)
-        regressors = [self.regressor(trial).for_transformed_rows() for trial in trials]
-        scored = predict_by_group(self._val, regressors, "data_version", routes)
-        rows = collect_metadata(regression_metrics(scored, "_label", ["model_no"]), "trials")
-        errors = {row.model_no: ValErrors(row.rmse, row.mae) for row in rows}
+        def mean_errors(model: Regressor, block: np.ndarray) -> np.ndarray:
+            errors = model.predict_compact(block[:, :-1]) - block[:, -1]
+            return np.array([np.mean(errors**2), np.mean(np.abs(errors))])
+
+        measures = [partial(mean_errors, self.regressor(trial)) for trial in trials]
+        means = _row_weighted_means(self._val, trials, measures, 2 * len(trials))
+        found = {n: ValErrors(math.sqrt(mse), float(mae)) for n, (mse, mae) in means.items()}
         for number, trial in enumerate(trials):
-            trial.curve.append(errors.get(number, ValErrors()))
+            trial.curve.append(found.get(number, ValErrors()))
+
+
+def _row_weighted_means(
+    blocks: Blocks,
+    trials: Sequence[Trial],
+    functions: Sequence[Callable[[np.ndarray], np.ndarray]],
+    numbers: int,
+) -> dict[int, np.ndarray]:
+    """Average each trial's function over the blocks of its data version, by the trial's place."""
+    versions = [trial.data_version for trial in trials]
+
+    def weighted(version: str, block: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        for number, function in enumerate(functions):
+            if versions[number] == version:
+                yield number, np.append(function(block), 1.0) * len(block)
+
+    sums = blocks.sum(weighted, numbers + len(trials))
+    return {number: vector[:-1] / vector[-1] for number, vector in sums.items()}

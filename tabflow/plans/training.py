@@ -99,7 +99,7 @@ def train(
         rows = (run | {"attempt": attempts + 1} | _progress_row(trainer, trial) for trial in trials)
         store.progress.append(local_table(spark, rows, store.progress.schema))
 
-    with trainer:
+    with trainer.cached():
         trials = tune(trainer, tuning, saved, save, last_epoch)
     exports = [
         SavedModel(data_version=t.data_version, trial_id=t.trial_id, regressor=trainer.regressor(t), **run)
