@@ -6,38 +6,45 @@ has to see such faults, so it works on plain lines with these expressions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
-_WELL_FORMED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_INTEGER = r"\A[+-]?[0-9]{1,18}\z"
-_NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
+INTEGER_TEXT = r"[+-]?[0-9]{1,18}+"
+NUMBER_TEXT = r"[+-]?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+
+_QUOTED, _BARE = r'[^"]*+(?:""[^"]*+)*+', r'[^,"]*+'
+_FIELD = f'(?:"{_QUOTED}"|{_BARE})'
+_WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_FIELD_CONTENT = f'"?+((?<="){_QUOTED}|{_BARE})"?,'
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still quoted; null if the line is not well-formed."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_FORMED), with_quotes
-    )
+    """The fields of a line without their outer quotes; null if the line is not well-formed."""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
+    plain = F.when(~line.contains('"'), F.split(line, ","))
+    return plain.when(line.rlike(_WELL_FORMED), with_quotes)
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field without its quoting. Nothing is trimmed."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def field_text(field: Column) -> Column:
+    """The text of a field, with doubled quotes undone. Nothing is trimmed."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def field_value(field: Column) -> Column:
-    """The unquoted text of a field; null if the field is empty, quoted or not."""
-    return F.when(~field.isin("", '""'), unquote(field))
+    """The text of a field; null if it is empty."""
+    return F.when(field != "", field_text(field))
 
 
-def is_integer_text(value: Column) -> Column:
-    return value.rlike(_INTEGER)
+def matches(value: Column, pattern: str) -> Column:
+    return value.rlike(rf"\A{pattern}\z")
 
 
-def is_number_text(value: Column) -> Column:
-    return value.rlike(_NUMBER)
+def all_empty_or_match(fields: Sequence[Column], pattern: str) -> Column:
+    """Whether every field is empty or matches a ``pattern`` without commas, in a single match."""
+    if not fields:
+        return F.lit(True)
+    optional = f"(?:{pattern})?+"
+    return matches(F.concat_ws(",", *fields), f"{optional}(?:,{optional}){{{len(fields) - 1}}}+")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.execution import collect_metadata, materialize, metadata_table
-from tabflow.functions.columns import double_literal, finite, finite_sql, quoted
+from tabflow.functions.columns import double_literal, finite_sql, quoted
 from tabflow.operators.joins import join_groups, with_constants
 from tabflow.operators.ordering import first_rows
 from tabflow.operators.profile import (
@@ -27,6 +27,9 @@ from tabflow.operators.quantiles import exact_quantiles
 # 2^14 registers give distinct counts a standard error of about 0.8 %.
 _SKETCH_BITS = 14
 
+# At this size the ranks of quantiles have a standard error of about 0.015 %.
+_QUANTILE_SKETCH_SIZE = 8192
+
 
 def equal_width_histogram(
     df: DataFrame, features: Sequence[str], by: Sequence[str] = (), buckets: int = 10
@@ -65,31 +68,24 @@ def feature_quantiles(
     df: DataFrame, features: Sequence[str], shares: Sequence[Fraction], by: Sequence[str] = ()
 ) -> DataFrame:
     """The array ``quantiles``, exact, for each feature that has finite values."""
-    values = feature_values(df, features, by, "DOUBLE").withColumn("value", finite("value"))
-    return exact_quantiles(values, [*by, "feature"], shares)
+    return exact_quantiles(feature_values(df, features, by, "DOUBLE"), [*by, "feature"], shares)
 
 
 def approximate_quantiles(
-    df: DataFrame,
-    features: Sequence[str],
-    shares: Sequence[Fraction],
-    by: Sequence[str] = (),
-    rank_error: float = 0.0005,
+    df: DataFrame, features: Sequence[str], shares: Sequence[Fraction], by: Sequence[str] = ()
 ) -> DataFrame:
-    """``num_values`` and the array ``quantiles`` of each scalar feature, from mergeable sketches.
+    """``num_values`` and the array ``quantiles`` of each scalar feature's finite values.
 
-    Each quantile's rank is off by at most ``rank_error`` times the number of finite values.
+    One pass fills a mergeable sketch of fixed size per feature (Karnin et al., 2016).
     """
     wanted = f"array({', '.join(map(double_literal, shares))})"
-    finites = {name: finite_sql(quoted(name)) for name in features}
-    aggregates = {
-        name: {
-            "num_values": f"count({value})",
-            "quantiles": f"percentile_approx({value}, {wanted}, {round(1 / rank_error)})",
-        }
-        for name, value in finites.items()
-    }
-    return aggregate_per_feature(df, aggregates, by)
+
+    def measures(value: str) -> dict[str, str]:
+        sketch = f"kll_sketch_agg_double({value}, {_QUANTILE_SKETCH_SIZE})"
+        quantiles = f"IF(count({value}) > 0, kll_sketch_get_quantile_double({sketch}, {wanted}), NULL)"
+        return {"num_values": f"count({value})", "quantiles": quantiles}
+
+    return aggregate_per_feature(df, {n: measures(finite_sql(quoted(n))) for n in features}, by)
 
 
 def approximate_distinct_counts(df: DataFrame, features: Sequence[str], span: str) -> DataFrame:

@@ -42,26 +42,23 @@ def category_distance(
     """
     keys, base_keys = [*by, "feature"], [*on, "feature"]
     sizes = ["num_rows", "num_values", "base_values"]
-    totals = join_groups(
-        value_totals(new, by).selectExpr(*keys, "num_rows", "num_present AS num_values"),
-        value_totals(base, on).selectExpr(*base_keys, "num_present AS base_values"),
-        base_keys,
-        "left",
-    ).fillna(0, "base_values")
-
-    ours = join_groups(new.select(*keys, "value", "value_count"), totals, keys)
-    theirs = join_groups(base.select(*base_keys, "value", "value_count"), totals, base_keys)
-    paired = (
-        ours.selectExpr(*keys, *sizes, "value", "value_count AS new", "0L AS base")
-        .union(theirs.selectExpr(*keys, *sizes, "value", "0L AS new", "value_count AS base"))
-        .groupBy(*keys, *sizes, "value")
-        .agg(F.sum("new").alias("new"), F.sum("base").alias("base"))
-        .selectExpr(
-            "*",
-            "try_divide(base, base_values) AS base_share",
-            "try_divide(new, num_values) AS new_share",
-        )
-        .selectExpr("*", f"round(abs(new_share - base_share), {DECIMALS}) AS gap")
+    theirs = base.select(*base_keys, "value", "value_count")
+    if set(keys) != set(base_keys):
+        theirs = join_groups(theirs, new.select(*keys).distinct(), base_keys)
+    sides = new.selectExpr(*keys, "value", "value_count AS new", "0L AS base").union(
+        theirs.selectExpr(*keys, "value", "0L AS new", "value_count AS base")
+    )
+    totals = sides.groupBy(*keys).agg(
+        F.expr("sum(new) AS num_rows"),
+        F.expr("sum(IF(value IS NULL, 0, new)) AS num_values"),
+        F.expr("sum(IF(value IS NULL, 0, base)) AS base_values"),
+    )
+    counts = sides.groupBy(*keys, "value").agg(F.expr("sum(new) AS new"), F.expr("sum(base) AS base"))
+    paired = join_groups(counts, totals.where("num_rows > 0"), keys).selectExpr(
+        "*",
+        "try_divide(base, base_values) AS base_share",
+        "try_divide(new, num_values) AS new_share",
+        f"round(abs(new_share - base_share), {DECIMALS}) AS gap",
     )
     widest = """min(struct(-gap AS rank, value, gap, base_share, new_share))
                 FILTER (WHERE value IS NOT NULL AND gap IS NOT NULL) AS top"""

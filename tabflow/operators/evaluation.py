@@ -8,6 +8,7 @@ is a tuple of columns: ``()`` for all rows, one column, or several crossed. A sl
 from __future__ import annotations
 
 import math
+from bisect import bisect
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -16,7 +17,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabflow.functions.columns import finite_sql, hash_uniform, quoted, text_literal
+from tabflow.execution import materialize
+from tabflow.functions.columns import finite_sql, quoted, text_literal
 from tabflow.operators.joins import join_groups
 from tabflow.operators.quantiles import MEDIAN, exact_quantiles
 from tabflow.spec import SPLITS, TEST, TRAIN, VAL
@@ -46,7 +48,9 @@ METRICS = tuple(_METRICS)
 # The number of bootstrap resamples, and Student's two-sided 95 % factor for one fewer degrees.
 RESAMPLES, T_FACTOR = 20, 2.093
 
-_POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(12)))
+# The Poisson distribution with mean 1, as one weight for each value of a random byte.
+_POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(8)))
+_POISSON_WEIGHTS = [bisect(_POISSON_CDF, (byte + 0.5) / 256) for byte in range(256)]
 
 
 @dataclass(frozen=True)
@@ -127,18 +131,18 @@ def user_metrics(
     A metric is a function from the label and prediction columns to an aggregate. Order
     statistics are given as ``Quantile``, which stays exact however large the slice.
     """
-    keys = [*by, *SLICE]
-    arguments = F.col("_label"), F.col("prediction")
-    sliced = _with_slices(_judged(scored, label), slicings)
-    plain = [m(*arguments).alias(name) for name, m in metrics.items() if not isinstance(m, Quantile)]
-    result = sliced.groupBy(*keys).agg(F.count("*").alias("example_count"), *plain)
-    for name, metric in metrics.items():
-        if isinstance(metric, Quantile):
-            values = sliced.select(*keys, metric.value(*arguments).cast("double").alias("value"))
-            found = exact_quantiles(values, keys, [metric.share])
-            found = found.select(*keys, F.col("quantiles")[0].alias(name))
-            result = join_groups(result, found, keys, "left")
-    return result.select(*keys, "example_count", *map(quoted, metrics))
+    keys, arguments = [*by, "slice_parts"], (F.col("_label"), F.col("prediction"))
+    quantiles = {name: metric for name, metric in metrics.items() if isinstance(metric, Quantile)}
+    judged = _judged(scored, label).select(*map(quoted, cells(slicings, by)), *arguments)
+    sliced = _with_slices(materialize(judged) if quantiles else judged, slicings)
+    plain = [metric(*arguments).alias(n) for n, metric in metrics.items() if n not in quantiles]
+    result = sliced.groupBy(*by, *SLICE).agg(F.count("*").alias("example_count"), *plain)
+    for name, metric in quantiles.items():
+        values = sliced.select(*keys, metric.value(*arguments).cast("double").alias("value"))
+        found = exact_quantiles(values, keys, [metric.share])
+        found = found.select(*keys, F.col("quantiles")[0].alias(name))
+        result = join_groups(result, found, keys, "left")
+    return result.select(*by, *SLICE, "example_count", *map(quoted, metrics))
 
 
 def bootstrap_intervals(
@@ -149,9 +153,12 @@ def bootstrap_intervals(
     A row's weight in each resample is drawn from a hash of ``row_id``, so all resamples are
     summed in one pass and the same rows always give the same bounds. Resample 0 is the data itself.
     """
-    draws = {f"_draw_{n}": hash_uniform(F.lit(f"{seed}/{n}"), row_id) for n in range(RESAMPLES)}
-    steps = " ".join(f"WHEN {{0}} < {limit!r}D THEN {k}" for k, limit in enumerate(_POISSON_CDF))
-    poisson = f"CASE {steps} ELSE {len(_POISSON_CDF)} END AS {{0}}"
+    hashes = [f"xxhash64({seed}, {n}, {quoted(row_id)}) AS _hash_{n}" for n in range(0, RESAMPLES, 8)]
+    weights = f"from_json('{_POISSON_WEIGHTS}', 'array<double>')"
+    draws = {
+        f"_weight_{n}": f"get({weights}, int(shiftright(_hash_{n - n % 8}, {n % 8 * 8}) & 255))"
+        for n in range(RESAMPLES)
+    }
     terms = {name: _SUMS[name] for name in ("rows", "squared_error", "absolute_error")}
     keys = list(map(quoted, cells(slicings)))
 
@@ -160,8 +167,8 @@ def bootstrap_intervals(
 
     sums = (
         _judged(scored, label)
-        .withColumns(draws)
-        .selectExpr(*keys, *(f"{sql} AS {n}" for n, sql in terms.items()), *map(poisson.format, draws))
+        .selectExpr(*keys, *(f"{sql} AS {name}" for name, sql in terms.items()), *hashes)
+        .selectExpr(*keys, *terms, *(f"{sql} AS {name}" for name, sql in draws.items()))
         .groupBy(*keys)
         .agg(F.expr(f"array({', '.join(map(resample, ['1', *draws]))}) AS _resamples"))
         .selectExpr(*keys, "posexplode(_resamples) AS (resample, _sums)")
@@ -170,7 +177,7 @@ def bootstrap_intervals(
     )
     names = ("example_count", "rmse", "mae")
     each = _metrics_from_sums(_with_slices(sums, slicings), [*SLICE, "resample"], names)
-    bounds = [F.expr("max(IF(resample = 0, example_count, NULL)) AS example_count")]
+    bounds = [F.expr("bigint(max(IF(resample = 0, example_count, NULL))) AS example_count")]
     for name in names[1:]:
         exact = f"max(IF(resample = 0, {name}, NULL))"
         margin = f"{T_FACTOR}D * coalesce(stddev_samp(IF(resample > 0, {name}, NULL)), 0)"

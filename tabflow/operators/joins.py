@@ -58,7 +58,7 @@ def lookup_join(
     salted. Pass ``is_small`` if ``fits_broadcast`` has been asked already.
     """
     if fits_broadcast(table) if is_small is None else is_small:
-        return rows.join(F.broadcast(table), list(on), "left")
+        return join_groups(rows, F.broadcast(table), on, "left")
     return _salted_join(rows, table, on)
 
 
@@ -79,4 +79,4 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFr
 
     left = salted(rows, "spark_partition_id() % coalesce(_tasks, 1)")
     right = salted(table, "explode(sequence(0, coalesce(_tasks, 1) - 1))")
-    return left.join(right.hint("merge"), [*on, "_salt"], "left").drop("_salt")
+    return join_groups(left, right.hint("merge"), [*on, "_salt"], "left").drop("_salt")

@@ -94,7 +94,7 @@ def _with_running(
         join_groups(ranged, carried, [*by, "_range"])
         .withColumn("_own", so_far(*by, "_range"))
         .withColumn("running", F.coalesce(combine(own, earlier), own, earlier))
-        .drop("_range", "_part", "_earlier", "_own")
+        .select(*map(quoted, df.columns), "running", "total")
     )
 
 

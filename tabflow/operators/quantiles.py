@@ -1,35 +1,74 @@
-"""Exact quantiles of groups of any size."""
+"""Exact quantiles of groups of any size.
+
+Spark's ``percentile`` keeps a whole group in one task's memory, and sorting would shuffle every
+row. Here values are only counted, in narrow buckets. That shows which few buckets hold the wanted
+positions, and just those are looked into, if they hold more than one distinct value.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.execution import materialize
+from tabflow.functions.columns import finite
+from tabflow.operators.joins import lookup_join
 from tabflow.operators.ordering import with_running_sum
 
 MEDIAN = Fraction(1, 2)
 
+# A value's bucket is the value rounded to 13 significant bits (Veltkamp's splitting), which keeps
+# the order. With the extremes lumped together, a group has at most 2^20 buckets.
+_SPLITTER = f"{2**40 + 1}D"
+_BUCKET = f"""CASE WHEN abs(value) < 1e-19 THEN 0D WHEN abs(value) > 1e19 THEN sign(value) * 2e19
+    ELSE value * {_SPLITTER} - (value * {_SPLITTER} - value) END"""
+
 
 def exact_quantiles(values: DataFrame, by: Sequence[str], shares: Sequence[Fraction]) -> DataFrame:
-    """Per group with non-null ``value``s, the array ``quantiles`` with one entry per share.
+    """Per group with finite doubles in ``value``, the array ``quantiles``, one entry per share.
 
-    A share q is interpolated linearly at zero-based position q * (n - 1). Spark's ``percentile``
-    keeps a whole group in one task's memory. Here equal values are counted first, a running sum
-    gives each distinct value the positions it covers, and an aggregate picks the neighbours.
+    A share q is interpolated linearly at zero-based position q * (n - 1). ``values`` may be read
+    twice.
     """
-    counts = values.where("value IS NOT NULL").groupBy(*by, "value").count()
-    covered = with_running_sum(materialize(counts), F.col("count"), by, ["value"])
-
-    def quantile(share: Fraction) -> str:
-        top, bottom = share.numerator, share.denominator
-        below = f"min(IF(running > {top} * (total - 1) DIV {bottom}, value, NULL))"
-        above = f"min(IF((running - 1) * {bottom} >= {top} * (total - 1), value, NULL))"
-        part = f"({top} * (max(total) - 1) % {bottom}) / {bottom}"
-        return f"{below} + ({above} - {below}) * ({part})"
-
-    picked = F.expr(f"array({', '.join(map(quantile, shares))})")
-    return covered.groupBy(*by).agg(picked.alias("quantiles"))
+    keys = [*by, "_bucket"]
+    bucketed = values.where(finite("value").isNotNull()).selectExpr(*by, "value", f"{_BUCKET} AS _bucket")
+    group = Window.partitionBy(*by)
+    holds_a_position = " OR ".join(
+        f"(running > {_below(share)} AND running - size <= {_above(share)})" for share in shares
+    )
+    wanted = materialize(
+        bucketed.groupBy(*keys)
+        .agg(F.expr("count(*) AS size"), F.expr("min(value) AS least"), F.expr("max(value) AS most"))
+        .withColumn("running", F.sum("size").over(group.orderBy("_bucket")))
+        .withColumn("total", F.sum("size").over(group))
+        .where(holds_a_position)
+    )
+
+    covered = wanted.where("least = most").selectExpr(*by, "least AS value", "running", "total")
+    mixed = wanted.where("least < most").selectExpr(*keys, "running - size AS before", "total AS n")
+    if not mixed.isEmpty():
+        inside = lookup_join(bucketed, mixed, keys).where("n IS NOT NULL")
+        counts = materialize(inside.groupBy(*keys, "before", "n", "value").count())
+        placed = with_running_sum(counts, F.col("count"), keys, ["value"])
+        covered = covered.union(placed.selectExpr(*by, "value", "before + running", "n"))
+    picked = F.expr(f"array({', '.join(map(_interpolated, shares))}) AS quantiles")
+    return covered.groupBy(*by).agg(picked)
+
+
+def _below(share: Fraction) -> str:
+    """The whole position at or below that of ``share``, in integer arithmetic."""
+    return f"({share.numerator} * (total - 1) DIV {share.denominator})"
+
+
+def _above(share: Fraction) -> str:
+    return f"(({share.numerator} * (total - 1) + {share.denominator - 1}) DIV {share.denominator})"
+
+
+def _interpolated(share: Fraction) -> str:
+    """The value at a position is the least one whose running count goes beyond it."""
+    low, high = (f"min(IF(running > {at(share)}, value, NULL))" for at in (_below, _above))
+    part = f"({share.numerator} * (max(total) - 1) % {share.denominator}) / {share.denominator}"
+    return f"{low} + ({high} - {low}) * ({part})"

@@ -134,7 +134,7 @@ class BayesianSearch(RandomSearch):
     will turn out average.
     """
 
-    random_trials: int = 4
+    random_trials: int = 2
 
     def propose(self, history: History, count: int) -> list[Point]:
         errors = np.array([error for _, error in history])

@@ -7,7 +7,6 @@ log. Its schema and its statistics therefore change together or not at all.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from tabflow.operators.drift import category_distance, exceeds
 from tabflow.operators.profile import Profile, profile
 from tabflow.operators.schema import infer_schema
 from tabflow.sources.models import SavedModel
-from tabflow.sources.store import RUN, ProfileTables, RunStore
+from tabflow.sources.store import RUN, RUN_COLUMNS, ProfileTables, RunStore
 from tabflow.spec import TRAIN, FeatureSpec
 
 BASELINE = ["code_version", "baseline_version"]
@@ -29,7 +28,8 @@ def expected_schema(observed: Profile, spec: FeatureSpec) -> DataFrame:
     the thresholds, they stay in force when the baseline moves.
     """
     thresholds = dict.fromkeys(spec.categorical, spec.drift_threshold)
-    return infer_schema(observed, spec.not_in_serving, thresholds)
+    schema = infer_schema(observed, spec.not_in_serving, thresholds)
+    return schema.withColumn("inferred_at", F.current_timestamp())
 
 
 def stored_profile(tables: ProfileTables, **versions) -> Profile:
@@ -41,20 +41,18 @@ def freeze(
 ) -> None:
     """Copy the profile of each (code version, data version) in ``runs`` to the frozen tables.
 
-    Value counts are needed only for drift, so only those of watched features are copied.
+    Value counts are needed only for drift, so only those of watched features are copied. The
+    schema comes last, and so shows that a copy is complete.
     """
-    wanted = local_table(
-        store.spark, (dict(zip(RUN, run)) for run in set(runs)), "code_version string, data_version string"
-    )
     keys = list(observed.by)
-    watched = schema.where("drift_threshold IS NOT NULL")
-    copies = {
-        store.frozen.schemas: schema,
-        store.frozen.statistics: observed.stats,
-        store.frozen.value_counts: observed.values.join(watched, [*keys, "feature"], "left_semi"),
-    }
-    writes = [partial(t.replace, rows.join(F.broadcast(wanted), keys)) for t, rows in copies.items()]
-    concurrently(store.spark, *writes)
+    wanted = F.broadcast(local_table(store.spark, (dict(zip(RUN, run)) for run in set(runs)), RUN_COLUMNS))
+    watched = observed.values.join(schema.where("drift_threshold IS NOT NULL"), [*keys, "feature"], "semi")
+    concurrently(
+        store.spark,
+        lambda: store.frozen.statistics.replace(observed.stats.join(wanted, keys)),
+        lambda: store.frozen.value_counts.replace(watched.join(wanted, keys)),
+    )
+    store.frozen.schemas.replace(schema.join(wanted, keys))
 
 
 def freeze_validated(store: RunStore, runs: Sequence[tuple[str, str]]) -> None:

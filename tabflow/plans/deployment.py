@@ -7,6 +7,7 @@ from it, so running the stage again after a stop at any point brings all three i
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Row
@@ -42,8 +43,9 @@ def _last_registration(registry: DataFrame) -> DataFrame:
 def _move_baselines(store: RunStore, registry: DataFrame) -> None:
     moved = last_per_code_version(registry).join(store.baselines.read(), "version_name", "left_anti")
     if store.profiles.schemas.exists():
-        validated = moved.join(store.profiles.schemas.read(), list(RUN), "left_semi").select(*RUN)
-        freeze_validated(store, [tuple(run) for run in collect_metadata(validated, "new baselines")])
+        unfrozen = store.profiles.schemas.read().join(store.frozen.schemas.read(), [*RUN, "inferred_at"], "anti")
+        runs = collect_metadata(moved.select(*RUN).join(unfrozen, list(RUN), "semi"), "new baselines")
+        freeze_validated(store, list(map(tuple, runs)))
     store.baselines.append(moved)
 
 
@@ -65,13 +67,14 @@ def default_registration(store: RunStore) -> Row | None:
 
 
 def default_model(store: RunStore) -> SavedModel | None:
+    """The default model, with the id and time of its deployment call."""
     entry = default_registration(store)
     if entry is None:
         return None
     models = load_models(store.analyzed_models.read(**{name: entry[name] for name in VERSIONS}))
     if not models:
         raise FileNotFoundError(f"{store.root} does not hold its default model {entry.version_name}.")
-    return models[0]
+    return replace(models[0], model_id=entry.call_id, deployed_at=entry.called_at)
 
 
 def registered_bundles(store: RunStore) -> DataFrame:

@@ -18,13 +18,13 @@ from tabflow.spec import SPLITS, TRAIN, FeatureSpec
 
 
 def read_raw(
-    store: RunStore, source: DataFrame | str, code_version: str, data_version: str | None = None
+    store: RunStore, source: DataFrame | str, code_version: str, spec: FeatureSpec, data_version: str | None
 ) -> DataFrame:
     """Open ``source``. CSV files are read under the delivery's saved schema, if it has one."""
     types = {}
     if isinstance(source, str) and store.profiles.schemas.exists(code_version, data_version):
         schema = store.profiles.schemas.read(code_version=code_version, data_version=data_version)
-        types = {field.name: field.dataType for field in to_struct_type(schema)}
+        types = {spec.row_id: T.LongType()} | {field.name: field.dataType for field in to_struct_type(schema)}
     return as_deliveries(store.spark, source, data_version, types)
 
 
@@ -41,7 +41,7 @@ def transform(
     All deliveries are fitted in one pass and written in another, which shuffles nothing. The
     output of these deliveries is replaced; that of others stays.
     """
-    rows = read_raw(store, source, code_version, data_version)
+    rows = read_raw(store, source, code_version, spec, data_version)
     versions = [data_version] if data_version else distinct_values(rows, "data_version")
     train = rows.where(F.col("split") == TRAIN)
     fitted = FittedTransform.fit(train, spec, ["data_version"], [(version,) for version in versions])

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 
 from tabflow.execution import local_table
 from tabflow.functions.versions import version_stamp
-from tabflow.operators.promotion import TIE_TOLERANCE, RivalRule, any_model
+from tabflow.operators.promotion import TIE_TOLERANCE
 from tabflow.operators.tuning import QUICK_TUNING, Tuning
 from tabflow.plans.analysis import analyze
-from tabflow.plans.deployment import deploy_decisions
+from tabflow.plans.deployment import deploy_decisions, registered_bundles
 from tabflow.plans.training import train
 from tabflow.plans.transform import read_raw, transform
 from tabflow.plans.validation import validate
@@ -59,7 +59,7 @@ class Workflow:
         code_version: Runs share a baseline and compete only within one code version.
         spec: The roles of the columns.
         tuning: The trials to train.
-        is_rival: Which analyzed models the candidate must match to be deployed.
+        deployed_rivals_only: The candidate must match only the registered models, not all analyzed ones.
         tie_tolerance: The relative difference up to which their errors tie.
         fail_on_anomalies: Stop after validation if it finds anything.
     """
@@ -69,7 +69,7 @@ class Workflow:
     code_version: str
     spec: FeatureSpec
     tuning: Tuning = QUICK_TUNING
-    is_rival: RivalRule = any_model
+    deployed_rivals_only: bool = False
     tie_tolerance: float = TIE_TOLERANCE
     fail_on_anomalies: bool = False
 
@@ -115,10 +115,10 @@ class Workflow:
         candidates = load_models(export)
         if not candidates:
             raise FileNotFoundError(f"{self.store.root} holds no export for {last}.")
-        rows = read_raw(self.store, self.source, self.code_version, last.data_version)
-        rule = {"is_rival": self.is_rival, "tolerance": self.tie_tolerance}
-        decision = analyze(self.store, rows, candidates, self.spec, **rule).first()
-        return replace(last, deployment_flag=decision.deployment_flag)
+        rows = read_raw(self.store, self.source, self.code_version, self.spec, last.data_version)
+        rivals = load_models(registered_bundles(self.store)) if self.deployed_rivals_only else None
+        decisions = analyze(self.store, rows, candidates, self.spec, rivals, tolerance=self.tie_tolerance)
+        return replace(last, deployment_flag=decisions.first().deployment_flag)
 
     def _deploy(self, last: Handoff) -> Handoff:
         decision = {"code_version": self.code_version, **asdict(last)}

@@ -87,7 +87,7 @@ def tune_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_adaptive_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight trials, of which the last four are chosen from the errors of those finished before."""
-    tuning = Tuning(QUICK_TUNING.settings, BayesianSearch(trials=8))
+    tuning = Tuning(QUICK_TUNING.settings, BayesianSearch(trials=8, random_trials=4))
     chosen_by = F.when(F.col("trial_id") > tuning.search.random_trials, "expected_improvement")
     trials = _tune(spark, data_dir, tuning).drop("data_version", "stopped_early")
     return trials.withColumn("chosen_by", chosen_by.otherwise("random"))

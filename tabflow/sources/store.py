@@ -14,31 +14,31 @@ from tabflow.sources.versioned import VersionedTable, code_folder
 RUN = ("code_version", "data_version")
 CONTEST = ("code_version", "candidate_data_version", "candidate_model_version")
 
-_RUN = "code_version string, data_version string"
+RUN_COLUMNS = "code_version string, data_version string"
 _CANDIDATE = "candidate_data_version string, candidate_model_version string"
 _METRICS = """slicing string, slice string, example_count bigint, label_mean double,
     prediction_mean double, average_loss double, rmse double, mae double"""
 
-_STATISTICS = f"""{_RUN}, feature string, column_no int, value_type string, num_rows bigint,
+_STATISTICS = f"""{RUN_COLUMNS}, feature string, column_no int, value_type string, num_rows bigint,
     num_present bigint, num_missing bigint, num_elements bigint, min_len bigint, max_len bigint,
     num_finite bigint, num_nan bigint, num_infinite bigint, num_zeros bigint,
     mean double, std double, min double, max double"""
-_VALUE_COUNTS = f"{_RUN}, feature string, value string, value_count bigint"
-_SCHEMAS = f"""{_RUN}, feature string, column_no int, value_type string, min_fraction double,
+_VALUE_COUNTS = f"{RUN_COLUMNS}, feature string, value string, value_count bigint"
+_SCHEMAS = f"""{RUN_COLUMNS}, feature string, column_no int, value_type string, min_fraction double,
     min_len bigint, max_len bigint, domain_values array<string>, domain_min double,
-    domain_max double, drift_threshold double, not_in_environment array<string>"""
+    domain_max double, drift_threshold double, not_in_environment array<string>, inferred_at timestamp"""
 
 ANOMALY_COLUMNS = """environment string, feature string, code string, short_description string,
     description string, observed double, row_count bigint"""
-CALL_COLUMNS = f"""call_id bigint, called_at timestamp_ntz, {_RUN}, model_version string,
+CALL_COLUMNS = f"""call_id bigint, called_at timestamp_ntz, {RUN_COLUMNS}, model_version string,
     trial_id bigint, deployment_flag string"""
 ENTRANT_COLUMNS = f"{IDENTITY_COLUMNS}, {_CANDIDATE}, is_candidate boolean"
 
-_PROGRESS = f"""{_RUN}, model_version string, trial_id int, attempt int, settings string,
+_PROGRESS = f"""{RUN_COLUMNS}, model_version string, trial_id int, attempt int, settings string,
     checkpoint int, epoch double, val_rows bigint, constant_rmse double, rmse double, mae double,
     stopped_early boolean, state array<double>"""
 _LEADERBOARDS = f"{ENTRANT_COLUMNS}, eval_data_version string, example_count bigint, rmse double"
-_REGISTRATIONS = f"""version_name string, call_id bigint, called_at timestamp_ntz, {_RUN},
+_REGISTRATIONS = f"""version_name string, call_id bigint, called_at timestamp_ntz, {RUN_COLUMNS},
     model_version string, trial_id bigint"""
 _OUTCOMES = f"""{CALL_COLUMNS}, train_rows bigint, test_rows bigint, constant_rmse double,
     rmse double, best_previous_rmse double"""
@@ -82,7 +82,7 @@ class RunStore:
 
         self.profiles = ProfileTables(spark, f"{root}/profiles")
         self.frozen = ProfileTables(spark, f"{root}/frozen")
-        self.anomalies = table("anomalies", f"{_RUN}, baseline_version string, {ANOMALY_COLUMNS}", RUN)
+        self.anomalies = table("anomalies", f"{RUN_COLUMNS}, baseline_version string, {ANOMALY_COLUMNS}", RUN)
         self.progress = table("progress", _PROGRESS, ["code_version", "model_version"])
         self.exports = table("exports", BUNDLE_COLUMNS, [*VERSIONS, "trial_id"])
         self.analyzed_models = table("analyzed_models", BUNDLE_COLUMNS, VERSIONS)

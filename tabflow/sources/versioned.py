@@ -102,6 +102,9 @@ class VersionedTable:
         ]
         if "code_folder" in self._folders:
             columns.append(f"{_CODE_FOLDER_SQL} AS code_folder")
+        if rows.isLocal():
+            # A few rows made in this process; Spark would write them as one file per core.
+            rows = rows.coalesce(1)
         writer = rows.selectExpr(*columns).write.format(self._format).options(**self._options)
         return writer.partitionBy(*self._folders) if self._folders else writer
 

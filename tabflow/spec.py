@@ -21,7 +21,7 @@ class FeatureSpec:
         numeric: Numeric features, standardized.
         label: The number to predict.
         training_only: Other columns that are unknown at serving time.
-        row_id: A unique id that is kept with the examples, if the data has one.
+        row_id: A unique integer id that is kept with the examples, if the data has one.
         drift_threshold: The largest tolerated change in a category's share.
     """
 

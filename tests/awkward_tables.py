@@ -317,7 +317,7 @@ def _objects():
 
 def _lines(draw):
     sources = ["station_id", "casual", "registered", "humidity", "temp", "atemp", "windspeed"]
-    names = StructType.fromDDL(_LINEITEM).names
+    names = [column.split()[0] for column in _LINEITEM.split(",")]
     rows = []
     for _ in range(80):
         hour = _hour(draw)
