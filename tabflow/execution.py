@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -73,6 +74,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[None]:
+    """Keep ``df`` on the executors inside the block. What is lost with one is computed again."""
+    df.persist()
+    try:
+        yield
+    finally:
+        df.unpersist()
+
+
 def collect_metadata(df: DataFrame, what: str, limit: int = MAX_METADATA_ROWS) -> list[Row]:
     """All rows of a table that is small by nature. Fails rather than return only some."""
     rows = df.take(limit + 1)

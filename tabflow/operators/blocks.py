@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager
 from functools import cached_property
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.execution import max_broadcast_bytes
+from tabflow.execution import cached, max_broadcast_bytes
 from tabflow.functions.columns import column
 from tabflow.functions.network import InputEncoder
 from tabflow.operators.scoring import input_columns
@@ -26,9 +27,6 @@ BlockFunction = Callable[[str, np.ndarray], Iterator[tuple[int, np.ndarray]]]
 class Blocks:
     """Encodes ``rows`` once, so that each later pass hands Python a few buffers instead of rows.
 
-    The blocks are cached while this is used as a context manager. A lost block is rebuilt from
-    the rows.
-
     Args:
         rows: Features, label and ``group``. Their partitioning and order are kept.
         group: A text column; each block holds rows of one group.
@@ -69,12 +67,9 @@ class Blocks:
         keys = column(group).alias("_group"), column(label).cast("double").alias("_label")
         self._table = rows.select(*inputs.values(), *keys).mapInArrow(pack, "group string, block binary")
 
-    def __enter__(self) -> Blocks:
-        self._table.persist()
-        return self
-
-    def __exit__(self, *error) -> None:
-        self._table.unpersist()
+    def cached(self) -> AbstractContextManager:
+        """Keeps the blocks on the executors. A lost block is rebuilt from the rows."""
+        return cached(self._table)
 
     @cached_property
     def _partitions(self) -> int:

@@ -32,13 +32,21 @@ _QUANTILE_SKETCH_SIZE = 8192
 
 
 def equal_width_histogram(
-    df: DataFrame, features: Sequence[str], by: Sequence[str] = (), buckets: int = 10
+    df: DataFrame,
+    features: Sequence[str],
+    by: Sequence[str] = (),
+    buckets: int = 10,
+    common_range: bool = False,
 ) -> DataFrame:
     """Count each scalar feature's finite values in ``buckets`` intervals of equal width.
 
     Empty buckets are listed, the last one includes the maximum, and a constant feature has one.
+    With ``common_range`` all groups get the same buckets, so that they can be compared.
     """
     ranges = feature_stats(df, features, by, ["min", "max"]).where("min IS NOT NULL")
+    if common_range:
+        feature = Window.partitionBy("feature")
+        ranges = ranges.withColumns({"min": F.min("min").over(feature), "max": F.max("max").over(feature)})
     ranges = metadata_table(ranges, "feature ranges")
     bounds = defaultdict(dict)
     for *group, name, low, high in collect_metadata(ranges, "feature ranges"):

@@ -2,7 +2,8 @@
 
 The operators take any rows with a label and a ``prediction``, whichever model made it. A slicing
 is a tuple of columns: ``()`` for all rows, one column, or several crossed. A slice is named
-``Overall`` or ``column:value``, and by the bare column name where the value is null.
+``Overall`` or ``column:value``, and by the bare column name where the value is null. A row
+with a list in a slice column is in the slice of each of its values.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tabflow.execution import materialize
 from tabflow.functions.columns import finite_sql, quoted, text_literal
 from tabflow.operators.joins import join_groups
+from tabflow.operators.profile import is_list
 from tabflow.operators.quantiles import MEDIAN, exact_quantiles
 from tabflow.spec import SPLITS, TEST, TRAIN, VAL
 
@@ -216,12 +218,22 @@ def _slicing_name(slicing: Slicing) -> str:
 
 
 def _with_slices(df: DataFrame, slicings: Sequence[Slicing]) -> DataFrame:
-    """Repeat each row for every slicing, with the slice that it falls in."""
+    """Repeat each row for every slice that it falls in."""
 
-    def membership(slicing: Slicing) -> str:
-        parts = [f"concat_ws(':', {text_literal(c)}, CAST({quoted(c)} AS STRING))" for c in slicing]
+    def membership(slicing: Slicing, values: Sequence[str]) -> str:
+        parts = [f"concat_ws(':', {text_literal(n)}, string({value}))" for n, value in zip(slicing, values)]
         return f"""struct({text_literal(_slicing_name(slicing))} AS slicing,
                    array({', '.join(parts) or text_literal(OVERALL)}) AS slice_parts)"""
 
-    sliced = df.selectExpr("*", f"inline(array({', '.join(map(membership, slicings))}))")
+    def memberships(slicing: Slicing) -> str:
+        match [quoted(name) for name in slicing if is_list(df, name)]:
+            case []:
+                return f"array({membership(slicing, list(map(quoted, slicing)))})"
+            case [listed]:
+                elements = f"IF(size({listed}) > 0, array_distinct({listed}), array(NULL))"
+                values = ["_element" if is_list(df, name) else quoted(name) for name in slicing]
+                return f"transform({elements}, _element -> {membership(slicing, values)})"
+        raise ValueError(f"At most one column of the slicing {slicing} may hold lists.")
+
+    sliced = df.selectExpr("*", f"inline(concat({', '.join(map(memberships, slicings))}))")
     return sliced.selectExpr("*", "array_join(slice_parts, ', ') AS slice")

@@ -16,16 +16,16 @@ from tabflow.functions.columns import column
 from tabflow.operators.ordering import with_row_position
 from tabflow.spec import SPLITS
 
-_ROWS_OF_ONE_SHARD = 2048
+_SMALLEST_SHARD, _LARGEST_SHARD = 1 << 11, 1 << 22
 
 
 def shard_count(rows: int) -> int:
-    """A power of two that grows with the square root of ``rows``, as do the shards themselves.
+    """A power of two that grows with the square root of ``rows``, until the shards are full.
 
     More shards give more parallelism, and longer ones more steps between two averagings. The
     count ignores the cluster, so that the same rows train the same model anywhere.
     """
-    return 2 ** round(math.log2(max(rows / _ROWS_OF_ONE_SHARD, 1)) / 2)
+    return 2 ** round(math.log2(max(1, math.sqrt(rows / _SMALLEST_SHARD), rows / _LARGEST_SHARD)))
 
 
 def shard_of(row_id: Column, shards: Column | int, seed: int) -> Column:

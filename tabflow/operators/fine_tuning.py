@@ -35,9 +35,9 @@ def fine_tune(
     One pass per step gives the gradient together with the errors on train and val.
     """
     encoders = dict.fromkeys([TRAIN, VAL], model.encoder)
-    examples = labelled(rows.where(F.col("split").isin(*encoders)), label)
+    blocks = Blocks(labelled(rows.where(F.col("split").isin(*encoders)), label), "split", encoders, label)
     learner, curve = Learner(model.widths, initial_state(model.layers)), []
-    with Blocks(examples, "split", encoders, label) as blocks:
+    with blocks.cached():
         for step in range(steps + 1):
             sums = _measure(blocks, model)
             errors = (_rmse(sums.get(split)) for split in (_TRAIN_ERRORS, _VAL_ERRORS))

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabflow.execution import local_table
+from tabflow.execution import MAX_METADATA_ROWS, TooLargeError, local_table
 from tabflow.functions.versions import VERSIONS, version_name
 from tabflow.operators.evaluation import Slicing, labelled, only_slicings, slice_metrics
 from tabflow.operators.scoring import predict_by_group, with_identity
@@ -78,6 +78,8 @@ class Contests:
                     self._routes[candidate.data_version].add(number)
                     role = {"model_no": number, "is_candidate": model is candidate}
                     entrants.append(model.identity() | dict(zip(CONTEST, candidate.versions)) | role)
+            if len(entrants) > MAX_METADATA_ROWS:
+                raise TooLargeError("Too many comparisons for one pass; give fewer candidates at once.")
         self._entrants = local_table(spark, entrants, f"model_no int, {ENTRANT_COLUMNS}")
 
     @property

@@ -148,7 +148,7 @@ class Trainer:
     @contextmanager
     def cached(self) -> Iterator[None]:
         """Keeps the examples on the executors for any number of calls to ``train``."""
-        with self._train, self._val:
+        with self._train.cached(), self._val.cached():
             yield
 
     def is_finished(self, trial: Trial, last_epoch: float = math.inf) -> bool:

@@ -15,7 +15,7 @@ from tabflow.functions.columns import finite_sql, quoted
 from tabflow.functions.network import InputEncoder
 from tabflow.operators.joins import with_constants
 from tabflow.operators.profile import feature_stats
-from tabflow.operators.vocabulary import collect_vocabularies, fit_vocabulary, one_hot
+from tabflow.operators.vocabulary import collect_vocabularies, fit_vocabulary, with_indicators
 from tabflow.sources.versioned import VersionedTable
 from tabflow.spec import FeatureSpec
 
@@ -118,11 +118,10 @@ class FittedTransform(Transformer):
         """Transform raw rows and add the dense model input: numerics, then indicators."""
         if self.by:
             raise ValueError("Inputs are assembled with one transform, not with one per group.")
-        vocabularies = collect_vocabularies(self.vocabulary)[()]
+        hot = {name: f"_indicators_{number}" for number, name in enumerate(self.spec.categorical)}
+        encoded = with_indicators(self.transform(df), self.vocabulary, hot, "double")
         numerics = ", ".join(f"coalesce({quoted(name)}, 0D)" for name in self.spec.numeric)
-        indicators = [one_hot(name, vocabularies[name], "double") for name in self.spec.categorical]
-        vector = F.concat(F.expr(f"array({numerics})"), *indicators)
-        return self.transform(df).withColumn(output, vector)
+        return encoded.withColumn(output, F.concat(F.expr(f"array({numerics})"), *hot.values())).drop(*hot.values())
 
     def encoders(self) -> dict[tuple, InputEncoder]:
         """Each group's transform in the form that travels with a model."""

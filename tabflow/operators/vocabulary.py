@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.execution import collect_metadata, fits_broadcast, materialize
+from tabflow.execution import TooLargeError, collect_metadata, fits_broadcast, materialize
 from tabflow.functions.categories import indicator_vector
 from tabflow.functions.columns import column, nested_literal
 from tabflow.operators.joins import lookup_join
@@ -50,19 +50,40 @@ def collect_vocabularies(
 ) -> dict[tuple, dict[str, list[str]]]:
     """``{group: {feature: values in index order}}``, empty for unknown groups and features.
 
-    This is for dense indicators, where every entry widens every row. Vocabularies too large for
-    that are refused; ``with_indexes`` handles them.
+    Raises:
+        TooLargeError: If there are more entries than a model can have inputs.
     """
     entries = vocabulary.select("vocab_index", "feature", "value", *by)
-    rows = collect_metadata(entries, "vocabulary entries to encode as indicators")
+    rows = collect_metadata(entries, "vocabulary entries")
     values = defaultdict(lambda: defaultdict(list))
     for _, feature, value, *group in sorted(rows, key=lambda row: row.vocab_index):
         values[tuple(group)][feature].append(value)
     return values
 
 
-def one_hot(feature: str, values: Sequence[str], element_type: str = "int") -> Column:
-    """One indicator per entry of ``values``. Null and unseen values set none."""
-    known = nested_literal(list(values), "array<string>")
-    index = F.array_position(known, column(feature).cast("string")) - 1
-    return indicator_vector(index, len(values), element_type)
+def with_indicators(
+    df: DataFrame, vocabulary: DataFrame, outputs: Mapping[str, str], element_type: str = "int"
+) -> DataFrame:
+    """Add, for each ``{feature: output}``, one indicator per entry. Null and unseen values set none.
+
+    Small vocabularies become constants of the plan; larger ones are joined.
+    """
+    try:
+        values = collect_vocabularies(vocabulary)[()]
+    except TooLargeError:
+        vocabulary = materialize(vocabulary)
+        sizes = dict(collect_metadata(vocabulary.groupBy("feature").count(), "features"))
+        indexed = with_indexes(df, vocabulary, outputs)
+    else:
+        sizes = {feature: len(values[feature]) for feature in outputs}
+        indexed = df.withColumns({outputs[name]: _index_among(name, values[name]) for name in outputs})
+    return indexed.withColumns(
+        {
+            output: indicator_vector(column(output), sizes.get(feature, 0), element_type)
+            for feature, output in outputs.items()
+        }
+    )
+
+
+def _index_among(feature: str, values: list[str]) -> Column:
+    return F.array_position(nested_literal(values, "array<string>"), column(feature).cast("string")) - 1

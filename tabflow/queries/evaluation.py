@@ -21,13 +21,16 @@ from tabflow.operators.evaluation import (
 )
 from tabflow.operators.promotion import own_test_metrics
 from tabflow.operators.scoring import predict_each, with_identity, with_prediction
+from tabflow.operators.transform import unwrap_lists
 from tabflow.queries.rentals import (
+    LIST_COLUMNS,
     RENTALS,
     SLICINGS,
     default_regressor,
     examples,
     new_store,
     saved_models,
+    table,
 )
 from tabflow.spec import TEST
 
@@ -58,6 +61,18 @@ def area_station_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return slice_metrics(_scored(spark, data_dir), _LABEL, places).select("slice", *METRICS)
 
 
+def list_feature_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Its errors on value-list records, where an hour of both cloud and rain counts for both.
+
+    The model takes a list with other than one value for a missing feature.
+    """
+    lists = F.struct(*RENTALS.categorical)
+    records = unwrap_lists(table(spark, data_dir, "feature_lists").withColumn("lists", lists), LIST_COLUMNS)
+    scored = with_prediction(labelled(records, _LABEL), default_regressor(spark, data_dir))
+    metrics = slice_metrics(scored.select("lists.*", _LABEL, "prediction"), _LABEL, SLICINGS)
+    return metrics.select("slice", *METRICS)
+
+
 def metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Its errors by slice with 95 % bounds, so that noise in a small slice is not taken for a fault."""
     intervals = bootstrap_intervals(_scored(spark, data_dir), _LABEL, SLICINGS, "example_id")

@@ -4,11 +4,13 @@ from itertools import combinations
 
 from tabflow.queries.rentals_sql import (
     CATEGORIES,
+    LISTS,
     MAE,
     METRICS,
     RMSE,
     TEST,
     default_scoring,
+    each,
     scoring,
     slice_name,
     sliced,
@@ -33,6 +35,17 @@ AREA_STATION_METRICS = _ON_TEST + " UNION ALL ".join(
     for name in ("area", "station_id")
 )
 
+_LIST_SLICES = """IF(len(l.@) > 0,
+    list_distinct(list_transform(l.@, lambda v: coalesce('@:' || v, '@'))), ['@'])"""
+_RECORDS = f"""(
+SELECT {each("IF(len(l.@) = 1, l.@[1], NULL) AS @", LISTS, ", ")},
+       ['Overall'] || {each(_LIST_SLICES, CATEGORIES, " || ")} AS slices
+FROM feature_lists l)"""
+
+LIST_FEATURE_SLICES = f"""{default_scoring(_RECORDS)}
+SELECT slice, {METRICS}
+FROM (SELECT *, unnest(slices) AS slice FROM scored) WHERE count IS NOT NULL GROUP BY slice"""
+
 CUSTOM_METRICS = f"""{_ON_TEST}
 SELECT slice, count(*) AS example_count, avg(prediction - count) AS bias,
        max(abs(prediction - count)) AS max_error, median(abs(prediction - count)) AS median_error,

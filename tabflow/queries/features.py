@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabflow.execution import materialize, scratch_folder
 from tabflow.operators import preprocessing
 from tabflow.operators.transform import FittedTransform, vocabulary_table
-from tabflow.operators.vocabulary import collect_vocabularies, fit_vocabulary, one_hot, with_indexes
+from tabflow.operators.vocabulary import fit_vocabulary, with_indexes, with_indicators
 from tabflow.plans.transform import transform
 from tabflow.queries.rentals import (
     CODE_VERSION,
@@ -45,9 +45,8 @@ def vocabulary_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories of each request as indicator vectors over the training vocabularies."""
     vocabulary = fit_vocabulary(train_examples(spark, data_dir), RENTALS.categorical)
-    values = collect_vocabularies(vocabulary)[()]
-    vectors = [one_hot(name, values[name]).alias(f"{name}_hot") for name in RENTALS.categorical]
-    return requests(spark, data_dir).select("request_id", *vectors)
+    outputs = {name: f"{name}_hot" for name in RENTALS.categorical}
+    return with_indicators(requests(spark, data_dir), vocabulary, outputs).select("request_id", *outputs.values())
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

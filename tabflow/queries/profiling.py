@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabflow.execution import metadata_table
@@ -113,6 +113,19 @@ def compare_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.compare_overviews(later, baseline, DELIVERY)
 
 
+def compare_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution of each delivery's numeric train columns beside that of the first.
+
+    All deliveries share their buckets, which shows shifts that mean and deviation hide.
+    """
+    train = train_examples(spark, data_dir)
+    buckets = distributions.equal_width_histogram(train, NUMERIC_COLUMNS, DELIVERY, common_range=True)
+    values = F.sum("value_count").over(Window.partitionBy(*DELIVERY, "feature"))
+    shares = metadata_table(buckets.withColumn("share", F.col("value_count") / values), "buckets")
+    baseline = first_delivery(shares).selectExpr("feature", "bucket", "share AS base_share")
+    return shares.join(baseline, ["feature", "bucket"], "left").select(*shares.columns, "base_share")
+
+
 def profile_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of an unrelated table, order lines, with nothing but its column types to go by."""
     return summaries.overview(table(spark, data_dir, "lineitem")).select(

@@ -35,16 +35,31 @@ SELECT data_version, split, feature, count(x) AS num_finite,
        median(x) AS median, max(x) AS max
 FROM {numbers("rental_examples", NUMBERS)} GROUP BY data_version, split, feature"""
 
-EQUAL_WIDTH_HISTOGRAMS = f"""
-WITH finite AS (SELECT feature, x FROM {numbers(TRAIN, NUMBERS)} WHERE x IS NOT NULL),
+_PLACED = f"""
+WITH finite AS (SELECT data_version, feature, x FROM {numbers(TRAIN, NUMBERS)} WHERE x IS NOT NULL),
 ranges AS (SELECT feature, min(x) AS lo, max(x) AS hi FROM finite GROUP BY feature),
 placed AS (
-    SELECT feature, x, IF(lo = hi, 0, least(floor((10 * (x - lo)) / (hi - lo)), 9))::INT AS bucket
-    FROM finite JOIN ranges USING (feature))
-SELECT feature, bucket, lo + bucket * (hi - lo) / 10 AS low,
-       IF(bucket = 9, hi, lo + (bucket + 1) * (hi - lo) / 10) AS high, count(x) AS value_count
-FROM (SELECT *, unnest(range(IF(lo = hi, 1, 10)))::INT AS bucket FROM ranges)
-LEFT JOIN placed USING (feature, bucket) GROUP BY feature, bucket, lo, hi"""
+    SELECT finite.*, IF(lo = hi, 0, least(floor((10 * (x - lo)) / (hi - lo)), 9))::INT AS bucket
+    FROM finite JOIN ranges USING (feature)),
+buckets AS (
+    SELECT feature, bucket, lo + bucket * (hi - lo) / 10 AS low,
+           IF(bucket = 9, hi, lo + (bucket + 1) * (hi - lo) / 10) AS high
+    FROM (SELECT *, unnest(range(IF(lo = hi, 1, 10)))::INT AS bucket FROM ranges))"""
+
+EQUAL_WIDTH_HISTOGRAMS = f"""{_PLACED}
+SELECT feature, bucket, low, high, count(x) AS value_count
+FROM buckets LEFT JOIN placed USING (feature, bucket) GROUP BY ALL"""
+
+COMPARE_HISTOGRAMS = f"""{_PLACED},
+shares AS (
+    SELECT data_version, feature, bucket, low, high, count(x) AS value_count,
+           count(x) / sum(count(x)) OVER (PARTITION BY data_version, feature) AS share
+    FROM buckets JOIN (SELECT DISTINCT data_version, feature FROM finite) USING (feature)
+    LEFT JOIN placed USING (data_version, feature, bucket)
+    GROUP BY data_version, feature, bucket, low, high)
+SELECT *, (SELECT share FROM shares WHERE feature = s.feature AND bucket = s.bucket
+           AND data_version = (SELECT min(data_version) FROM shares)) AS base_share
+FROM shares s"""
 
 DECILES_EXACT = f"""
 SELECT split, feature, unnest(range(11))::INT AS decile, unnest(boundaries) AS boundary

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabflow.execution import local_table
 from tabflow.functions.versions import version_stamp
 from tabflow.operators.evaluation import labelled
-from tabflow.operators.feed import shuffled_batches, step_budget
+from tabflow.operators.feed import ordered_batches, shuffled_batches, step_budget
 from tabflow.operators.ordering import first_rows
 from tabflow.operators.scoring import with_prediction
 from tabflow.operators.search import (
@@ -55,6 +55,12 @@ def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.select("epoch", "example_id", "shard", "batch_no", "slot")
 
 
+def evaluation_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evaluation feed: every val example once, in order of arrival, cut into mini-batches."""
+    ids = examples(spark, data_dir).where(F.col("split") == VAL).select("example_id")
+    return ordered_batches(ids, ["example_id"], _DEFAULTS.batch_size)
+
+
 def train_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train one model on all train rows, export it, and score the val rows with the export."""
     store, versions = _store_with_examples(spark, data_dir)

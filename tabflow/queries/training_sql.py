@@ -6,6 +6,11 @@ SELECT data_version, count(*) FILTER (split = 'train') AS train_rows,
        ceil(train_rows / 16)::BIGINT AS steps_per_epoch, steps_per_epoch * 10 AS total_steps
 FROM rental_examples GROUP BY data_version"""
 
+EVALUATION_BATCHES = """
+SELECT example_id, place // 16 AS batch_no, (place % 16)::INT AS slot
+FROM (SELECT *, row_number() OVER (ORDER BY example_id) - 1 AS place
+      FROM rental_examples WHERE split = 'val')"""
+
 EARLY_STOPPING = """
 WITH bests AS (
     SELECT *, min(rmse) OVER (PARTITION BY job_id, trial_id ORDER BY step) AS best

@@ -10,12 +10,14 @@ from tabflow.operators import schema
 from tabflow.operators.profile import (
     PRESENCE,
     STRUCTURE,
+    Profile,
     feature_stats,
     length_counts,
     profile,
     value_counts,
 )
 from tabflow.operators.validation import Validator
+from tabflow.plans.baselines import expected_schema
 from tabflow.plans.validation import validate
 from tabflow.queries.rentals import (
     CODE_VERSION,
@@ -47,6 +49,15 @@ def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.select("data_version", "feature", "code", "observed")
 
 
+def validate_list_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same checks on deliveries of value-list records, where list lengths can be at fault too."""
+    records = table(spark, data_dir, "feature_lists")
+    observed = profile(records, LIST_COLUMNS, DELIVERY, STRUCTURE).materialized()
+    baseline = Profile(*(first_delivery(part).drop(*DELIVERY) for part in (observed.stats, observed.values)))
+    found = Validator(expected_schema(baseline, RENTALS)).anomalies(observed, baseline_values=baseline.values)
+    return found.select("data_version", "feature", "code", "observed")
+
+
 def statistics_store_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored category counts after the newest delivery was profiled again on its train rows.
 

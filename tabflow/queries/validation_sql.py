@@ -31,6 +31,13 @@ FROM {TRAIN} GROUP BY data_version""",
 
 _FROZEN = f"(SELECT * FROM ({INFER_SCHEMA}) QUALIFY data_version = min(data_version) OVER ())"
 
+_DRIFT = f"""SELECT * FROM (
+    SELECT data_version, feature, 'drift',
+           {distance("new WHERE data_version = g.data_version AND feature = g.feature",
+                     "base WHERE feature = g.feature")} AS observed
+    FROM (SELECT DISTINCT data_version, feature FROM new) g)
+WHERE observed > 0.01"""
+
 VALIDATE_DELIVERIES = f"""
 WITH frozen AS (SELECT feature, min_fraction, domain_values FROM {_FROZEN}),
 cells AS ({each(f"SELECT data_version, '@' AS feature, @::VARCHAR AS value FROM {TRAIN}", DATA)}),
@@ -44,12 +51,7 @@ SELECT data_version, feature, 'unexpected_values',
 FROM cells JOIN frozen USING (feature) WHERE value IS NOT NULL
 GROUP BY data_version, feature HAVING observed > 0
 UNION ALL
-SELECT * FROM (
-    SELECT data_version, feature, 'drift',
-           {distance("new WHERE data_version = g.data_version AND feature = g.feature",
-                     "base WHERE feature = g.feature")} AS observed
-    FROM (SELECT DISTINCT data_version, feature FROM new) g)
-WHERE observed > 0.01"""
+{_DRIFT}"""
 
 STATISTICS_STORE_RERUN = f"""
 SELECT data_version, feature, value, count(*) AS value_count, run_no
@@ -107,6 +109,29 @@ SELECT data_version, feature, count(n) AS num_present, count(*) FILTER (n < min_
 FROM ({each("SELECT data_version, '@' AS feature, len(@)::INT AS n FROM feature_lists", LISTS)})
 JOIN schema_rules USING (feature) GROUP BY data_version, feature HAVING num_short + num_long > 0"""
 
+_LENGTHS = """SELECT data_version, '@' AS feature, (count(*) - count(@)) / count(*) AS missing,
+    min(len(@)) AS shortest, max(len(@)) AS longest FROM feature_lists GROUP BY data_version"""
+_ELEMENTS = "SELECT data_version, '@' AS feature, unnest(@) AS value FROM feature_lists"
+_IS_FIRST = "data_version = (SELECT min(data_version) FROM feature_lists)"
+
+VALIDATE_LIST_DELIVERIES = f"""
+WITH shapes AS ({each(_LENGTHS, LISTS)}), frozen AS (SELECT * FROM shapes WHERE {_IS_FIRST}),
+new AS (
+    SELECT data_version, feature, value,
+           count(*) / sum(count(*)) OVER (PARTITION BY data_version, feature) AS share
+    FROM ({each(_ELEMENTS, TEXTS)}) WHERE value IS NOT NULL GROUP BY data_version, feature, value),
+base AS (SELECT * FROM new WHERE {_IS_FIRST})
+SELECT s.data_version, feature, 'missing_values' AS code, s.missing AS observed
+FROM shapes s JOIN frozen f USING (feature) WHERE f.missing = 0 AND s.missing > 0
+UNION ALL
+SELECT s.data_version, feature, 'wrong_length', NULL
+FROM shapes s JOIN frozen f USING (feature) WHERE s.shortest < f.shortest OR s.longest > f.longest
+UNION ALL
+SELECT data_version, feature, 'unexpected_values', sum(share) FROM new ANTI JOIN base USING (feature, value)
+WHERE feature IN (SELECT feature FROM base GROUP BY feature HAVING count(*) <= 100) GROUP BY ALL
+UNION ALL
+SELECT * FROM ({_DRIFT}) WHERE feature IN {tuple(CATEGORIES)}"""
+
 CHECK_DOMAIN = f"""
 SELECT data_version, feature, value, value_count, share
 FROM (SELECT data_version, feature, value, count(*) AS value_count,

@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def hadoop_path(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as an object of it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = hadoop_path(spark, path)
+    file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
     """The path of one of the files that Spark wrote straight into ``folder``, if there are any."""
-    file_system, location = hadoop_path(spark, folder)
+    file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return None
     paths = (status.getPath() for status in file_system.listStatus(location))

@@ -7,14 +7,16 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabflow.execution import concurrently, distinct_values, local_table
+from tabflow.execution import cached, concurrently, distinct_values, local_table
 from tabflow.operators.joins import join_groups
-from tabflow.sources.files import exists, hadoop_path
+from tabflow.sources.files import exists
 from tabflow.sources.versioned import VersionedTable
 
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# The staged table holds one batch at a time, and is marked once that batch is completely written.
+_STAGING = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
@@ -50,45 +52,38 @@ def upserted_totals(
     """Keep a streaming aggregate in the table ``totals``, and what follows from it in ``report``.
 
     Spark's state store counts each row once and emits the new totals of the changed ``keys``.
-    Both tables are partitioned by the first key, and a batch rewrites only the partitions that it
-    touches; ``report`` is computed from their complete totals. There is no watermark, so no row
-    is too late, and the state has one entry per key.
+    Both tables are partitioned by the first key, which must not be null, and a batch rewrites only
+    the partitions that it touches; ``report`` is computed from their complete totals. There is no
+    watermark, so no row is too late, and the state has one entry per key.
 
     The merged partitions are staged before they are published. If a run stops while publishing,
     the replayed batch publishes the staged copy instead of merging with a damaged table.
     """
-    spark, partition = totals.sparkSession, keys[0]
+    spark, partition, staged = totals.sparkSession, keys[0], f"{folder}/staged"
     stored = VersionedTable(spark, folder, "totals", totals.schema, [partition])
     outputs = {stored: lambda merged: merged}
     if report:
         schema = report(local_table(spark, [], totals.schema)).schema
         outputs[VersionedTable(spark, folder, "report", schema, [partition])] = report
 
-    def stage(updates: DataFrame, path: str) -> None:
-        if not stored.exists():
-            updates.write.options(**_MARK_SUCCESS).mode("overwrite").parquet(path)
-            return
-        updates.persist()
-        try:
-            touched = stored.read(**{partition: distinct_values(updates, partition)})
-            merged = updates.unionByName(join_groups(touched, updates, keys, "left_anti"))
-            merged.write.options(**_MARK_SUCCESS).mode("overwrite").parquet(path)
-        finally:
-            updates.unpersist()
+    def stage(rows: DataFrame, batch_id: int) -> None:
+        writer = rows.withColumn("staged_batch", F.lit(batch_id)).write.partitionBy("staged_batch")
+        writer.options(**_STAGING).mode("overwrite").parquet(staged)
+
+    def merge(updates: DataFrame) -> DataFrame:
+        touched = stored.read(**{partition: distinct_values(updates, partition)})
+        return updates.unionByName(join_groups(touched, updates, keys, "left_anti"))
 
     def write_batch(updates: DataFrame, batch_id: int) -> None:
-        path = f"{folder}/staged/batch-{batch_id}"
-        is_replay = exists(spark, f"{path}/_SUCCESS")
-        if is_replay:
+        if exists(spark, f"{staged}/_SUCCESS") and exists(spark, f"{staged}/staged_batch={batch_id}"):
             # The state store commits only for batches that are read to their end.
             updates.write.format("noop").mode("append").save()
+        elif stored.exists():
+            with cached(updates):
+                stage(merge(updates), batch_id)
         else:
-            stage(updates, path)
-        merged = spark.read.schema(totals.schema).parquet(path)
-        concurrently(spark, *(partial(t.replace, derive(merged)) for t, derive in outputs.items()))
-        if not is_replay:
-            for made_here in (f"{path}/_SUCCESS", path):
-                file_system, location = hadoop_path(spark, made_here)
-                file_system.delete(location, True)
+            stage(updates, batch_id)
+        merged = spark.read.schema(totals.schema).parquet(staged)
+        concurrently(spark, *(partial(table.replace, derive(merged)) for table, derive in outputs.items()))
 
     return LiveTable(totals, write_batch, folder, list(outputs)[-1])

@@ -1,9 +1,9 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tabflow.execution import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from tabflow.session import session_builder
 from tabflow.sources.store import RunStore
 from tests import awkward_tables
 from tests.support import session_settings
@@ -12,11 +12,10 @@ from tests.support import session_settings
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
         .getOrCreate()
     )

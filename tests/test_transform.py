@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tabflow.operators import preprocessing
 from tabflow.operators.evaluation import regression_metrics
 from tabflow.operators.transform import FittedTransform, fit_moments, standardize
-from tabflow.operators.vocabulary import collect_vocabularies, fit_vocabulary, one_hot, with_indexes
+from tabflow.operators.vocabulary import collect_vocabularies, fit_vocabulary, with_indexes, with_indicators
 from tabflow.plans.transform import load_transform, read_examples, transform
 from tabflow.plans.validation import validate
 from tabflow.sources.csv_files import write_splits
@@ -28,7 +28,13 @@ def test_unseen_values_have_no_slot(spark):
     rows = with_indexes(frame(spark, "x string", zip(["b", "zz", None])), vocabulary, {"x": "index"})
     assert values == ["c", "a", "b"]
     expected = [(2, [0, 0, 1]), (-1, [0, 0, 0]), (-1, [0, 0, 0])]
-    assert_same_rows(rows.select("index", one_hot("x", values)), expected)
+    assert_same_rows(with_indicators(rows, vocabulary, {"x": "hot"}).select("index", "hot"), expected)
+
+
+def test_a_vocabulary_too_large_to_collect_still_gives_indicators(spark):
+    vocabulary = fit_vocabulary(spark.range(100_000, 200_001).selectExpr("string(id) AS x"), ["x"])
+    encoded = with_indicators(frame(spark, "x string", zip(["100007", "new"])), vocabulary, {"x": "hot"})
+    assert_same_rows(encoded.selectExpr("size(hot)", "array_position(hot, 1)"), [(100_001, 8), (100_001, 0)])
 
 
 def test_a_saved_transform_loads_unchanged_and_matches_the_models_encoder(spark, tmp_path):
@@ -82,7 +88,9 @@ def test_csv_splits_are_read_under_the_deliverys_schema(spark, store, tmp_path):
     rows, folder = shops(spark, shop_rows(50) + odd_rows()), str(tmp_path / "csv")
     write_splits(rows.drop("data_version"), folder)
     validate(store, folder, "csv", SHOPS, JANUARY)
-    assert_same_rows(transform(store, folder, "csv", SHOPS, JANUARY), transform(store, rows, "table", SHOPS))
+    from_table = transform(store, rows, "table", SHOPS)
+    # CSV has one spelling for both empty and missing text.
+    assert_same_rows(transform(store, folder, "csv", SHOPS, JANUARY), from_table.replace("", None))
 
 
 def test_custom_preprocessing_is_fitted_stage_by_stage_and_only_once(spark):
