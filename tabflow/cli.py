@@ -18,6 +18,7 @@ from tabflow.operators.search import BayesianSearch, RandomSearch
 from tabflow.operators.training import TrainSettings
 from tabflow.operators.tuning import QUICK_TUNING, Tuning
 from tabflow.plans.deployment import default_model
+from tabflow.plans.reports import analysis_report, validation_report
 from tabflow.plans.retraining import retrain_deliveries
 from tabflow.plans.scoring import score_to_table
 from tabflow.plans.training import train
@@ -27,7 +28,7 @@ from tabflow.plans.workflow import Handoff, Stage, Workflow
 from tabflow.queries.preparation import prepare_export
 from tabflow.queries.rentals import CODE_VERSION, RENTALS
 from tabflow.session import session_builder
-from tabflow.sources.csv_files import read_csv, read_lines
+from tabflow.sources.csv_files import open_dataset, read_lines
 from tabflow.sources.store import RunStore
 from tabflow.spec import ENVIRONMENTS, TRAINING, FeatureSpec
 
@@ -41,8 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Turn a raw rental export into train, val and test CSV datasets."""
-    export = args.data if args.format == "csv" else spark.read.parquet(args.data)
-    prepare_export(spark, export, args.output)
+    prepare_export(spark, args.data, args.output)
 
 
 def _check_files(spark: SparkSession, args: Namespace) -> None:
@@ -71,6 +71,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
         _tuning(args),
         deployed_rivals_only=args.deployed_rivals_only,
         fail_on_anomalies=args.fail_on_anomalies,
+        histograms=args.histograms,
     )
     last = Handoff(args.data_version, args.model_version, args.trial_id, args.deployment_flag)
     for stage, handoff in workflow.stages(args.start_stage, last):
@@ -85,12 +86,23 @@ def _retrain(spark: SparkSession, args: Namespace) -> None:
     _show(outcomes.select(*shown).orderBy("data_version", ascending=False))
 
 
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Show what validation found in a data version and, given a model version, how that model did."""
+    run = RunStore(spark, args.store), args.code_version, args.data_version
+    tables = validation_report(*run)
+    if args.model_version:
+        tables |= analysis_report(*run, args.model_version)
+    for title, table in tables.items():
+        print(title)
+        _show(table)
+
+
 def _predict(spark: SparkSession, args: Namespace) -> None:
     """Score raw rows with the store's default model."""
     model = default_model(RunStore(spark, args.store))
     if model is None:
         raise SystemExit(f"No model has been deployed in {args.store}.")
-    rows = read_csv(spark, args.data) if args.format == "csv" else spark.read.parquet(args.data)
+    rows = open_dataset(spark, args.data)
     _show(score_to_table(rows, model, args.keep or rows.columns, args.output))
 
 
@@ -128,30 +140,32 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tabflow", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, action: Callable, data: str) -> ArgumentParser:
+    def command(name: str, action: Callable, data: str | None = None) -> ArgumentParser:
         own = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        own.add_argument("--data", required=True, help=data)
+        if data:
+            own.add_argument("--data", required=True, help=data)
         own.set_defaults(command=action)
         return own
 
-    prepare = command("prepare", _prepare, "the raw export")
-    predict = command("predict", _predict, "rows with the model's features")
+    prepare = command("prepare", _prepare, "the raw export, as Parquet or headed CSV")
+    predict = command("predict", _predict, "rows with the model's features, as Parquet or headed CSV")
     check = command("check-files", _check_files, "a folder of headed CSV files")
     splits = "a Parquet table with a split column, or a folder of CSV splits"
     training, run = command("train", _train, splits), command("run", _run, splits)
     retrain = command("retrain", _retrain, "a Parquet table with split and data_version columns")
+    report = command("report", _report)
     job = command("job", _job, "the folder that holds the tables")
 
-    for own in (prepare, predict):
-        own.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     for own in (prepare, predict, check):
         own.add_argument("--output", required=True, help="the folder to write into")
-    for own in (predict, training, run, retrain):
+    for own in (predict, training, run, retrain, report):
         own.add_argument("--store", required=True, help="the folder of the run store")
     for own, search in ((training, "none"), (run, "random"), (retrain, "none")):
         _add_training_options(own, search)
-    for own in (training, run):
-        own.add_argument("--data-version")
+    for own in (training, run, retrain, report):
+        own.add_argument("--code-version", default=CODE_VERSION)
+    for own in (training, run, report):
+        own.add_argument("--data-version", required=own is report)
         own.add_argument("--model-version")
     for own in (check, run):
         own.add_argument("--fail-on-anomalies", action="store_true")
@@ -163,6 +177,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("--trial-id", type=int)
     run.add_argument("--deployment-flag", choices=[OK, KO])
     run.add_argument("--deployed-rivals-only", action="store_true")
+    run.add_argument("--histograms", action="store_true")
     job.add_argument("name", help="module and function, such as evaluation.sliced_metrics")
     job.add_argument("--output", help="a new Parquet table for the result; by default it is shown")
     return parser
@@ -173,7 +188,6 @@ def _add_training_options(parser: ArgumentParser, search: str) -> None:
         return FeatureSpec.from_json(Path(path).read_text())
 
     defaults = TrainSettings()
-    parser.add_argument("--code-version", default=CODE_VERSION)
     parser.add_argument("--spec", type=spec_file, default=RENTALS, help="column roles, as a JSON file")
     parser.add_argument("--hidden-units", type=int, nargs=3, default=defaults.hidden_units)
     parser.add_argument("--batch-size", type=int, default=defaults.batch_size)

@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -101,10 +102,16 @@ def distinct_values(df: DataFrame, name: str) -> list:
 def local_table(
     spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType | str
 ) -> DataFrame:
-    """A DataFrame of a few rows that lives in the plan, so reading it starts no Python worker."""
+    """A DataFrame of a checked, small number of rows, which is safe to broadcast.
+
+    The rows live in the plan, so reading them starts no Python worker.
+    """
+    rows = list(islice(rows, MAX_METADATA_ROWS + 1))
+    if len(rows) > MAX_METADATA_ROWS:
+        raise TooLargeError(f"A local table may have at most {MAX_METADATA_ROWS:,} rows.")
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     struct = struct.toNullable()
-    table = pa.Table.from_pylist(list(rows), to_arrow_schema(struct))
+    table = pa.Table.from_pylist(rows, to_arrow_schema(struct))
     return spark.createDataFrame(table, struct)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 VERSIONS = ("code_version", "data_version", "model_version")
+NAME_SEPARATOR = "__"
 
 # The format of a data or model version, and the pattern that recognizes one.
 STAMP_FORMAT = "%y%m%d_%H%M%S"
@@ -33,4 +34,4 @@ def version_stamp(other_than: str | None = None) -> str:
 
 def version_name() -> Column:
     """The name under which a model is registered."""
-    return F.concat_ws("__", *VERSIONS)
+    return F.concat_ws(NAME_SEPARATOR, *VERSIONS)

@@ -1 +1,5 @@
-"""Operators from DataFrames to DataFrames. None of them knows a particular dataset."""
+"""Operators from DataFrames to DataFrames. None of them knows a particular dataset.
+
+Most take ``by``, the columns that tell datasets apart, and then handle all of them in one pass.
+Features and labels may have any name; ``by`` columns need names that are plain SQL identifiers.
+"""

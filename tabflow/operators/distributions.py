@@ -96,6 +96,16 @@ def approximate_quantiles(
     return aggregate_per_feature(df, {n: measures(finite_sql(quoted(n))) for n in features}, by)
 
 
+def equal_frequency_histogram(
+    df: DataFrame, features: Sequence[str], by: Sequence[str] = (), buckets: int = 10
+) -> DataFrame:
+    """Intervals from ``low`` to ``high`` that each hold about ``size`` of a feature's finite values."""
+    bounds = approximate_quantiles(df, features, [Fraction(n, buckets) for n in range(buckets + 1)], by)
+    return bounds.selectExpr("*", f"posexplode(slice(quantiles, 1, {buckets})) AS (bucket, low)").selectExpr(
+        *by, "feature", "bucket", "low", "quantiles[bucket + 1] AS high", f"num_values / {buckets} AS size"
+    )
+
+
 def approximate_distinct_counts(df: DataFrame, features: Sequence[str], span: str) -> DataFrame:
     """Estimate each feature's distinct values in each ``span``, and in all spans up to it.
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.columns import DECIMALS
 from tabflow.operators.joins import join_groups
-from tabflow.operators.profile import value_totals
 from tabflow.spec import DRIFT_THRESHOLD
 
 

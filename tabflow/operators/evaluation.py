@@ -71,7 +71,7 @@ def overall_and_each(columns: Sequence[str]) -> list[Slicing]:
 
 
 def labelled(df: DataFrame, label: str, split: str | None = None) -> DataFrame:
-    """The rows that can be learned from or judged by, optionally of one split."""
+    """The rows that can be learned from or measured on, optionally of one split."""
     rows = df.where(f"{quoted(label)} IS NOT NULL AND {finite_sql(quoted(label))} IS NOT NULL")
     return rows if split is None else rows.where(F.col("split") == split)
 
@@ -79,7 +79,7 @@ def labelled(df: DataFrame, label: str, split: str | None = None) -> DataFrame:
 def error_sums(scored: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
     """The sums behind the standard metrics, which add up across groups. Works on streams too."""
     sums = [F.expr(f"sum({term}) AS {name}") for name, term in _SUMS.items()]
-    return _judged(scored, label).groupBy(*map(quoted, by)).agg(*sums)
+    return _with_label(scored, label).groupBy(*map(quoted, by)).agg(*sums)
 
 
 def regression_metrics(scored: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -135,8 +135,8 @@ def user_metrics(
     """
     keys, arguments = [*by, "slice_parts"], (F.col("_label"), F.col("prediction"))
     quantiles = {name: metric for name, metric in metrics.items() if isinstance(metric, Quantile)}
-    judged = _judged(scored, label).select(*map(quoted, cells(slicings, by)), *arguments)
-    sliced = _with_slices(materialize(judged) if quantiles else judged, slicings)
+    rows = _with_label(scored, label).select(*map(quoted, cells(slicings, by)), *arguments)
+    sliced = _with_slices(materialize(rows) if quantiles else rows, slicings)
     plain = [metric(*arguments).alias(n) for n, metric in metrics.items() if n not in quantiles]
     result = sliced.groupBy(*by, *SLICE).agg(F.count("*").alias("example_count"), *plain)
     for name, metric in quantiles.items():
@@ -168,7 +168,7 @@ def bootstrap_intervals(
         return f"struct({', '.join(f'sum({weight} * {name}) AS {name}' for name in terms)})"
 
     sums = (
-        _judged(scored, label)
+        _with_label(scored, label)
         .selectExpr(*keys, *(f"{sql} AS {name}" for name, sql in terms.items()), *hashes)
         .selectExpr(*keys, *terms, *(f"{sql} AS {name}" for name, sql in draws.items()))
         .groupBy(*keys)
@@ -203,7 +203,7 @@ def label_summary(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFram
     )
 
 
-def _judged(scored: DataFrame, label: str) -> DataFrame:
+def _with_label(scored: DataFrame, label: str) -> DataFrame:
     return labelled(scored, label).withColumn("_label", F.expr(f"CAST({quoted(label)} AS DOUBLE)"))
 
 

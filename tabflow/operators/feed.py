@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import column
-from tabflow.operators.ordering import with_row_position
+from tabflow.operators.ordering import place_in_partition, with_row_position
 from tabflow.spec import SPLITS
 
 _SMALLEST_SHARD, _LARGEST_SHARD = 1 << 11, 1 << 22
@@ -32,23 +33,20 @@ def shard_of(row_id: Column, shards: Column | int, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), row_id), F.lit(shards)).cast("int")
 
 
-def epoch_order(row_id: Column, epoch: Column, seed: int) -> list[Column]:
-    return [F.xxhash64(F.concat(F.lit(f"{seed}/"), epoch.cast("string")), row_id), row_id]
+def epoch_order(row_id: Column, epoch: int, seed: int) -> list[Column]:
+    return [F.xxhash64(F.lit(f"{seed}/{epoch}"), row_id), row_id]
 
 
-def shuffled_batches(
-    df: DataFrame, row_id: str, batch_size: int, epochs: int, seed: int = 1
-) -> DataFrame:
+def shuffled_batches(df: DataFrame, row_id: str, batch_size: int, epochs: int, seed: int = 1) -> DataFrame:
     """Every row once per ``epoch``, with its ``shard``, ``batch_no`` and ``slot`` in that epoch."""
     shards = shard_count(df.count())
-    order = epoch_order(column(row_id), F.col("epoch"), seed)
-    dealt = (
-        df.withColumn("shard", shard_of(column(row_id), shards, seed))
-        .repartitionById(shards, "shard")
-        .withColumn("epoch", F.expr(f"explode(sequence(1, {epochs}))"))
-    )
-    place = F.row_number().over(Window.partitionBy("epoch", "shard").orderBy(*order)) - 1
-    return _batched(dealt.withColumn("_place", place), batch_size)
+    dealt = df.withColumn("shard", shard_of(column(row_id), shards, seed)).repartitionById(shards, "shard")
+
+    def laid_out(epoch: int) -> DataFrame:
+        ordered = dealt.sortWithinPartitions(*epoch_order(column(row_id), epoch, seed))
+        return ordered.withColumns({"epoch": F.lit(epoch), "_place": place_in_partition()})
+
+    return _batched(reduce(DataFrame.union, map(laid_out, range(1, epochs + 1))), batch_size)
 
 
 def ordered_batches(df: DataFrame, order: Sequence[str], batch_size: int) -> DataFrame:

@@ -20,6 +20,11 @@ _PLACE_BITS = 33
 _BITS_PER_PASS = 11
 
 
+def place_in_partition() -> Column:
+    """Numbers the rows of each partition from 0, in the order in which they come."""
+    return F.monotonically_increasing_id() % (1 << _PLACE_BITS)
+
+
 def with_row_position(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 0 in ``order``.
 

@@ -1,7 +1,7 @@
 """Predicting with one model or with many, in one pass and without a shuffle.
 
 Only the feature columns cross into Python, as Arrow batches. Each model applies its own stored
-transform, so it takes raw rows; see ``Regressor.for_transformed_rows`` for saved examples.
+transform, so it takes raw rows.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tabflow.execution import local_table, max_broadcast_bytes
 from tabflow.functions.columns import column, nested_literal, quoted
 from tabflow.functions.network import InputEncoder, Regressor
-from tabflow.sources.models import IDENTITY_COLUMNS, SavedModel
+from tabflow.sources.models import IDENTITY_COLUMNS, SavedModel, in_deployment_order
 
 
 def input_columns(*encoders: InputEncoder) -> dict[str, Column]:
@@ -43,6 +43,18 @@ def with_prediction(df: DataFrame, regressor: Regressor | None) -> DataFrame:
     return df.withColumn("prediction", predict(*inputs.values()))
 
 
+def with_error(
+    df: DataFrame, regressor: Regressor | None, label: str, transformed: bool = False
+) -> DataFrame:
+    """Add ``prediction`` and ``error``, the prediction minus the label.
+
+    Pass ``transformed`` for examples that the model's transform has scaled already.
+    """
+    if transformed and regressor:
+        regressor = regressor.for_transformed_rows()
+    return with_prediction(df, regressor).withColumn("error", F.col("prediction") - column(label))
+
+
 def predict_each(
     df: DataFrame,
     regressors: Sequence[Regressor],
@@ -89,7 +101,7 @@ def predict_as_of(df: DataFrame, models: Sequence[SavedModel], time: str) -> Dat
 
     Both are null before the first deployment. The timeline is a constant, so this is no join.
     """
-    live = sorted((m for m in models if m.deployed_at), key=lambda m: (m.deployed_at, m.model_id))
+    live = in_deployment_order(models)
     timeline = nested_literal([m.deployed_at.isoformat() for m in live], "array<string>")
     passed = F.size(F.filter(timeline.cast("array<timestamp_ntz>"), lambda at: at <= column(time)))
     chosen = F.array_remove(F.array(passed - 1), -1)

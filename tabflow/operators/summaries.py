@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabflow.execution import concurrently, materialize
 from tabflow.functions.columns import DECIMALS, finite_sql, quoted
 from tabflow.operators.distributions import feature_quantiles
 from tabflow.operators.joins import join_groups
@@ -16,11 +17,26 @@ from tabflow.operators.profile import PRESENCE, STRING, feature_stats, feature_t
 _QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
 
 
+def stats_with_quantiles(
+    df: DataFrame,
+    features: Sequence[str],
+    by: Sequence[str],
+    measures: Sequence[str],
+    shares: Sequence[Fraction],
+) -> DataFrame:
+    """``feature_stats`` with the array ``quantiles``, which is null without finite values."""
+    stats, quantiles = concurrently(
+        df.sparkSession,
+        lambda: materialize(feature_stats(df, features, by, measures)),
+        lambda: feature_quantiles(df, features, shares, by),
+    )
+    return join_groups(stats, quantiles, [*by, "feature"], "left")
+
+
 def describe(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of the finite values."""
-    stats = feature_stats(df, features, by, ["num_finite", "mean", "std", "min", "max"])
-    quartiles = feature_quantiles(df, features, _QUARTILES, by)
-    return join_groups(stats, quartiles, [*by, "feature"], "left").selectExpr(
+    measures = ["num_finite", "mean", "std", "min", "max"]
+    return stats_with_quantiles(df, features, by, measures, _QUARTILES).selectExpr(
         *by,
         "feature",
         "num_finite AS num_values",

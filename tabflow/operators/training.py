@@ -168,7 +168,7 @@ class Trainer:
         to ``save``. If nothing can be stopped, that happens while the next pass is running.
         """
 
-        def review(due: Sequence[Trial]) -> None:
+        def take_stock(due: Sequence[Trial]) -> None:
             self._validate(due)
             for trial in due:
                 if is_unpromising and not self.is_finished(trial):
@@ -183,9 +183,9 @@ class Trainer:
                 if pending:
                     pending.result()
                 if is_unpromising:
-                    review(due)
+                    take_stock(due)
                 else:
-                    pending = submit(pool, self._spark, partial(review, list(map(replace, due))))
+                    pending = submit(pool, self._spark, partial(take_stock, list(map(replace, due))))
             if pending:
                 pending.result()
 
@@ -220,7 +220,7 @@ class Trainer:
         return (
             train.withColumn("_id", column(row_id) if row_id else F.monotonically_increasing_id())
             .repartitionById(sum(counts.values()), first + shard_of(identity, count, self._seed))
-            .sortWithinPartitions(*epoch_order(identity, F.lit(0), self._seed))
+            .sortWithinPartitions(*epoch_order(identity, 0, self._seed))
         )
 
     def _advance(self, trials: Sequence[Trial]) -> None:

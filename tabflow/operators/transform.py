@@ -121,7 +121,8 @@ class FittedTransform(Transformer):
         hot = {name: f"_indicators_{number}" for number, name in enumerate(self.spec.categorical)}
         encoded = with_indicators(self.transform(df), self.vocabulary, hot, "double")
         numerics = ", ".join(f"coalesce({quoted(name)}, 0D)" for name in self.spec.numeric)
-        return encoded.withColumn(output, F.concat(F.expr(f"array({numerics})"), *hot.values())).drop(*hot.values())
+        vector = F.concat(F.expr(f"array({numerics})"), *hot.values())
+        return encoded.withColumn(output, vector).drop(*hot.values())
 
     def encoders(self) -> dict[tuple, InputEncoder]:
         """Each group's transform in the form that travels with a model."""

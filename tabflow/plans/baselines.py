@@ -7,16 +7,16 @@ log. Its schema and its statistics therefore change together or not at all.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.execution import concurrently, distinct_values, local_table, metadata_table
-from tabflow.functions.versions import version_name
 from tabflow.operators.drift import category_distance, exceeds
 from tabflow.operators.profile import Profile, profile
 from tabflow.operators.schema import infer_schema
-from tabflow.sources.models import SavedModel
+from tabflow.sources.models import SavedModel, in_deployment_order
 from tabflow.sources.store import RUN, RUN_COLUMNS, ProfileTables, RunStore
 from tabflow.spec import TRAIN, FeatureSpec
 
@@ -63,6 +63,12 @@ def freeze_validated(store: RunStore, runs: Sequence[tuple[str, str]]) -> None:
         freeze(store, runs, observed, store.profiles.schemas.read(**versions))
 
 
+def read_frozen(store: RunStore, **versions) -> tuple[DataFrame, DataFrame]:
+    """The frozen schemas and value counts, keyed by ``BASELINE``."""
+    tables = store.frozen.schemas, store.frozen.value_counts
+    return tuple(t.read(**versions).withColumnRenamed("data_version", "baseline_version") for t in tables)
+
+
 def baseline_in_force(store: RunStore, code_version: str) -> str | None:
     """The data version of the code version's baseline; None if nothing is frozen for it."""
     if not (store.baselines.exists() and store.frozen.schemas.exists(code_version)):
@@ -92,36 +98,42 @@ def drift_under_deployments(
     For each code version, a delivery's baseline is the data of the model deployed last among
     those trained on earlier deliveries, or else the first delivery.
     """
-    spark = store.spark
-    train = rows.where(F.col("split") == TRAIN)
-    observed = profile(train, spec.columns, ["data_version"]).materialized()
+    observed = profile(rows.where(F.col("split") == TRAIN), spec.columns, ["data_version"]).materialized()
     schema = metadata_table(expected_schema(observed, spec), "schema features")
     deliveries = distinct_values(schema, "data_version")
 
-    live = [model for model in models if model.deployed_at and model.data_version in deliveries]
-    live.sort(key=lambda model: (model.deployed_at, model.model_id))
-    code_versions = sorted({model.code_version for model in models})
-    log = [dict(zip(RUN, (code, first))) for code in code_versions for first in deliveries[:1]]
-    log += [m.identity() | {"called_at": m.deployed_at, "call_id": m.model_id} for m in live]
-    in_force = {(code, delivery): deliveries[0] for code in code_versions for delivery in deliveries}
-    for model in live:
-        later = (delivery for delivery in deliveries if delivery > model.data_version)
-        in_force |= {(model.code_version, delivery): model.data_version for delivery in later}
-
-    freeze(store, ((entry["code_version"], entry["data_version"]) for entry in log), observed, schema)
-    entries = local_table(spark, log, store.baselines.schema)
-    named = F.when(F.isnotnull("model_version"), version_name())
-    store.baselines.append(entries.withColumn("version_name", named))
-
-    keys = [*RUN, "baseline_version"]
-    pairs = (dict(zip(keys, (*run, baseline))) for run, baseline in in_force.items())
-    pairs = local_table(spark, pairs, ", ".join(f"{key} string" for key in keys))
+    log = _baseline_log(deliveries, models)
+    freeze(store, [(entry["code_version"], entry["data_version"]) for entry in log], observed, schema)
+    store.baselines.append(local_table(store.spark, log, store.baselines.schema))
+
+    pairs = local_table(store.spark, _in_force(log, deliveries), f"{RUN_COLUMNS}, baseline_version string")
     watched = observed.values.where(F.col("feature").isin(*spec.categorical))
-    base, frozen_schema = (
-        table.read().withColumnRenamed("data_version", "baseline_version")
-        for table in (store.frozen.value_counts, store.frozen.schemas)
-    )
-    distances = category_distance(watched.join(F.broadcast(pairs), "data_version"), base, keys, BASELINE)
-    return distances.join(frozen_schema, [*BASELINE, "feature"]).select(
-        *RUN, "feature", "baseline_version", "distance", exceeds(F.col("drift_threshold")).alias("drifted")
+    new, keys = watched.join(F.broadcast(pairs), "data_version"), [*RUN, "baseline_version"]
+    frozen_schema, frozen_values = read_frozen(store)
+    return (
+        category_distance(new, frozen_values, by=keys, on=BASELINE)
+        .join(frozen_schema, [*BASELINE, "feature"])
+        .withColumn("drifted", exceeds(F.col("drift_threshold")))
+        .select(*RUN, "feature", "baseline_version", "distance", "drifted")
     )
+
+
+def _baseline_log(deliveries: Sequence[str], models: Sequence[SavedModel]) -> list[dict]:
+    """Each code version starts from the first delivery, and every deployment moves it on."""
+    code_versions = sorted({model.code_version for model in models})
+    log = [dict(zip(RUN, (code, first))) for code in code_versions for first in deliveries[:1]]
+    for model in in_deployment_order(models):
+        if model.data_version in deliveries:
+            call = {"version_name": model.name, "call_id": model.model_id, "called_at": model.deployed_at}
+            log.append(model.identity() | call)
+    return log
+
+
+def _in_force(log: Sequence[dict], deliveries: Sequence[str]) -> list[dict]:
+    """Per code version and delivery, the last entry of ``log`` that names an earlier delivery."""
+    baselines = {}
+    for entry, delivery in product(log, deliveries):
+        run = entry["code_version"], delivery
+        if run not in baselines or entry["data_version"] < delivery:
+            baselines[run] = entry["data_version"]
+    return [dict(zip(RUN, run), baseline_version=baseline) for run, baseline in baselines.items()]

@@ -20,6 +20,8 @@ from tabflow.plans.baselines import freeze_validated
 from tabflow.sources.models import SavedModel, load_models, to_bundles
 from tabflow.sources.store import CALL_COLUMNS, RUN, RunStore
 
+_EXPORT = [*VERSIONS, "trial_id"]
+
 
 def deploy(store: RunStore, calls: DataFrame) -> None:
     """Apply deployment calls in the order of ``called_at``, then ``call_id``.
@@ -43,7 +45,8 @@ def _last_registration(registry: DataFrame) -> DataFrame:
 def _move_baselines(store: RunStore, registry: DataFrame) -> None:
     moved = last_per_code_version(registry).join(store.baselines.read(), "version_name", "left_anti")
     if store.profiles.schemas.exists():
-        unfrozen = store.profiles.schemas.read().join(store.frozen.schemas.read(), [*RUN, "inferred_at"], "anti")
+        inferred, frozen = store.profiles.schemas.read(), store.frozen.schemas.read()
+        unfrozen = inferred.join(frozen, [*RUN, "inferred_at"], "anti")
         runs = collect_metadata(moved.select(*RUN).join(unfrozen, list(RUN), "semi"), "new baselines")
         freeze_validated(store, list(map(tuple, runs)))
     store.baselines.append(moved)
@@ -71,7 +74,7 @@ def default_model(store: RunStore) -> SavedModel | None:
     entry = default_registration(store)
     if entry is None:
         return None
-    models = load_models(store.analyzed_models.read(**{name: entry[name] for name in VERSIONS}))
+    models = load_models(store.exports.read(**{name: entry[name] for name in _EXPORT}))
     if not models:
         raise FileNotFoundError(f"{store.root} does not hold its default model {entry.version_name}.")
     return replace(models[0], model_id=entry.call_id, deployed_at=entry.called_at)
@@ -79,8 +82,8 @@ def default_model(store: RunStore) -> SavedModel | None:
 
 def registered_bundles(store: RunStore) -> DataFrame:
     """The bundles of all registered models, each with the id and time of its deployment call."""
-    calls = store.registry.read().selectExpr(*VERSIONS, "call_id AS model_id", "called_at AS deployed_at")
-    return store.analyzed_models.read().drop("model_id", "deployed_at").join(calls, list(VERSIONS))
+    calls = store.registry.read().selectExpr(*_EXPORT, "call_id AS model_id", "called_at AS deployed_at")
+    return store.exports.read().drop("model_id", "deployed_at").join(calls, _EXPORT)
 
 
 def next_call(store: RunStore) -> tuple[int, datetime]:
@@ -103,30 +106,17 @@ def deploy_decisions(store: RunStore, decisions: DataFrame) -> None:
     deploy(store, local_table(store.spark, calls, CALL_COLUMNS))
 
 
-def import_models(
-    store: RunStore,
-    models: Sequence[SavedModel],
-    register: bool = True,
-    unfinished: Sequence[SavedModel] = (),
-) -> None:
-    """Take over models that were trained elsewhere, as rivals for later candidates.
-
-    Args:
-        store: The store to fill.
-        models: The models to take over.
-        register: Also replay the deployments of those that went live.
-        unfinished: Models to save as trial exports, so that their runs can resume at the analysis.
+def import_models(store: RunStore, models: Sequence[SavedModel]) -> None:
+    """Take over models that were trained elsewhere: as exports, as rivals for later candidates,
+    and as registrations, in the order of their deployments, if they went live.
     """
-    spark = store.spark
-    writes = [lambda: store.analyzed_models.replace(to_bundles(spark, models))]
-    if unfinished:
-        writes.append(lambda: store.exports.replace(to_bundles(spark, unfinished)))
-    if register:
-        calls = (
-            model.identity()
-            | {"call_id": model.model_id, "called_at": model.deployed_at, "deployment_flag": OK}
-            for model in models
-            if model.deployed_at
-        )
-        writes.append(lambda: deploy(store, local_table(spark, calls, CALL_COLUMNS)))
-    concurrently(spark, *writes)
+    bundles = to_bundles(store.spark, models)
+    calls = bundles.where("deployed_at IS NOT NULL").selectExpr(
+        *_EXPORT, "model_id AS call_id", "deployed_at AS called_at", f"'{OK}' AS deployment_flag"
+    )
+    concurrently(
+        store.spark,
+        lambda: store.exports.replace(bundles),
+        lambda: store.analyzed_models.replace(bundles),
+        lambda: deploy(store, calls),
+    )

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tabflow.execution import collect_metadata, concurrently, local_table
-from tabflow.functions.columns import nested_literal
+from tabflow.functions.columns import column, nested_literal
 from tabflow.operators.csv_lines import file_anomalies
-from tabflow.operators.profile import Profile, profile
+from tabflow.operators.distributions import equal_frequency_histogram, equal_width_histogram
+from tabflow.operators.profile import STRING, Profile, feature_types, is_list, profile
 from tabflow.operators.validation import Validator
-from tabflow.plans.baselines import BASELINE, ensure_baseline, expected_schema, stored_profile
+from tabflow.plans.baselines import BASELINE, ensure_baseline, expected_schema, read_frozen, stored_profile
 from tabflow.sources.csv_files import open_dataset
 from tabflow.sources.store import RUN, RunStore
 from tabflow.sources.versioned import VersionedTable
@@ -49,16 +50,20 @@ def validate(
     spec: FeatureSpec,
     data_version: str | None = None,
     fail_on_anomalies: bool = False,
+    histograms: bool = False,
 ) -> DataFrame:
     """Validate the train rows of each delivery in ``source`` and return the saved anomalies.
 
-    If the code version has no baseline yet, the earliest delivery becomes it.
+    Data without a ``split`` column is validated whole. If the code version has no baseline yet,
+    the earliest delivery becomes it. No check needs ``histograms``; they are saved on request.
 
     Raises:
         AnomalyError: If ``fail_on_anomalies`` and there are any, after saving them.
     """
     rows = as_deliveries(store.spark, source, data_version)
     versions = save_profiles(store, rows, code_version, spec)
+    if histograms:
+        save_histograms(store, rows, code_version, spec)
     baseline = ensure_baseline(store, code_version, versions[0]) if versions else None
     anomalies = save_anomalies(store, code_version, dict.fromkeys(versions, baseline))
     return _refuse_any(anomalies) if fail_on_anomalies else anomalies
@@ -67,8 +72,7 @@ def validate(
 def save_profiles(store: RunStore, rows: DataFrame, code_version: str, spec: FeatureSpec) -> list[str]:
     """Save statistics and schema of each delivery with train rows, and list those in order."""
     spark, tables = store.spark, store.profiles
-    train = rows.where(F.col("split") == TRAIN)
-    observed = profile(train, [name for name in spec.columns if name in rows.columns], RUN[1:])
+    observed = profile(_profiled_part(rows, spec), by=["data_version"])
     stats, values = (
         table.withColumn("code_version", F.lit(code_version))
         for table in (observed.stats, observed.values)
@@ -92,15 +96,30 @@ def save_profiles(store: RunStore, rows: DataFrame, code_version: str, spec: Fea
     return versions
 
 
+def save_histograms(store: RunStore, rows: DataFrame, code_version: str, spec: FeatureSpec) -> None:
+    """Save ten buckets of equal width, and ten of equal frequency, for each column of numbers."""
+    train, by = _profiled_part(rows, spec), ["data_version"]
+    types = feature_types(train, by=by)
+    if numeric := [name for name, kind in types.items() if kind != STRING and not is_list(train, name)]:
+        by_width = equal_width_histogram(train, numeric, by).withColumnRenamed("value_count", "size")
+        by_frequency = equal_frequency_histogram(train, numeric, by)
+        both = by_width.withColumn("kind", F.lit("equal_width")).unionByName(
+            by_frequency.withColumn("kind", F.lit("equal_frequency"))
+        )
+        store.histograms.replace(both.withColumn("code_version", F.lit(code_version)))
+
+
+def _profiled_part(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+    train = rows.where(F.col("split") == TRAIN) if "split" in rows.columns else rows
+    return train.select("data_version", *(column(name) for name in spec.columns if name in rows.columns))
+
+
 def save_anomalies(store: RunStore, code_version: str, baselines: Mapping[str, str]) -> DataFrame:
     """Check each saved profile against its frozen baseline, ``{data version: baseline version}``."""
     checked = {"code_version": code_version, "data_version": list(baselines)}
     if baselines:
         frozen = {"code_version": code_version, "data_version": sorted(set(baselines.values()))}
-        schema, base_values = (
-            table.read(**frozen).withColumnRenamed("data_version", "baseline_version")
-            for table in (store.frozen.schemas, store.frozen.value_counts)
-        )
+        schema, base_values = read_frozen(store, **frozen)
         baseline_of = nested_literal(baselines, "map<string, string>")[F.col("data_version")]
         saved = stored_profile(store.profiles, **checked)
         observed = Profile(

@@ -62,6 +62,7 @@ class Workflow:
         deployed_rivals_only: The candidate must match only the registered models, not all analyzed ones.
         tie_tolerance: The relative difference up to which their errors tie.
         fail_on_anomalies: Stop after validation if it finds anything.
+        histograms: Also save the distributions of the numeric columns.
     """
 
     source: DataFrame | str
@@ -72,6 +73,7 @@ class Workflow:
     deployed_rivals_only: bool = False
     tie_tolerance: float = TIE_TOLERANCE
     fail_on_anomalies: bool = False
+    histograms: bool = False
 
     def run(self, start: int = Stage.VALIDATE, last: Handoff = Handoff()) -> Handoff:
         """Run all stages from ``start`` on. A restart needs what the earlier ones handed on."""
@@ -94,7 +96,8 @@ class Workflow:
 
     def _validate(self, last: Handoff) -> Handoff:
         version = last.data_version or version_stamp()
-        validate(self.store, self.source, self.code_version, self.spec, version, self.fail_on_anomalies)
+        options = {"fail_on_anomalies": self.fail_on_anomalies, "histograms": self.histograms}
+        validate(self.store, self.source, self.code_version, self.spec, version, **options)
         return Handoff(version)
 
     def _transform(self, last: Handoff) -> Handoff:

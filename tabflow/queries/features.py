@@ -46,7 +46,8 @@ def one_hot_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories of each request as indicator vectors over the training vocabularies."""
     vocabulary = fit_vocabulary(train_examples(spark, data_dir), RENTALS.categorical)
     outputs = {name: f"{name}_hot" for name in RENTALS.categorical}
-    return with_indicators(requests(spark, data_dir), vocabulary, outputs).select("request_id", *outputs.values())
+    encoded = with_indicators(requests(spark, data_dir), vocabulary, outputs)
+    return encoded.select("request_id", *outputs.values())
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

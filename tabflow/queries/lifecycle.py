@@ -17,6 +17,12 @@ from tabflow.plans.workflow import Handoff, Stage, Workflow
 from tabflow.queries.rentals import CODE_VERSION, RENTALS, examples, new_store, saved_models, table
 from tabflow.sources.store import CONTEST
 
+_RUN_SUMMARY = """code_version string, anomaly_count bigint, train_rows bigint, val_rows bigint,
+    test_rows bigint, best_previous_rmse double, constant_rmse double, rmse double, trial_id int,
+    deployment_flag string, deployed boolean"""
+_STAGE_REPORT = """stage int, stage_name string, status string, rmse double, deployment_flag string,
+    default_model_id bigint"""
+
 
 def run_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analyzed models in the listing of a run store, in version order."""
@@ -80,7 +86,7 @@ def continuous_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     store, rows, models = new_store(spark), examples(spark, data_dir), saved_models(spark, data_dir)
     code_version = max((model.code_version for model in models), default=CODE_VERSION)
     rivals = [model for model in models if model.code_version == code_version]
-    deployment.import_models(store, rivals, register=False)
+    deployment.import_models(store, rivals)
     workflow = Workflow(rows, store, code_version, RENTALS, tie_tolerance=0.0)
     handoff = workflow.run()
 
@@ -101,17 +107,16 @@ def continuous_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
         "constant_rmse": sizes.test_constant_rmse,
         "deployed": default is not None and default.model_version == handoff.model_version,
     }
-    columns = """code_version string, anomaly_count bigint, train_rows bigint, val_rows bigint,
-        test_rows bigint, best_previous_rmse double, constant_rmse double, rmse double,
-        trial_id int, deployment_flag string, deployed boolean"""
-    return local_table(spark, [summary], columns)
+    return local_table(spark, [summary], _RUN_SUMMARY)
 
 
 def resume_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the run of the newest saved model, which stopped after training; a row per stage."""
     store, models = new_store(spark), saved_models(spark, data_dir)
+    if not models:
+        return local_table(spark, [], _STAGE_REPORT)
     candidate = max(models, key=lambda m: (m.data_version, m.model_version, m.model_id))
-    deployment.import_models(store, models, unfinished=[candidate])
+    deployment.import_models(store, models)
     delivery = examples(spark, data_dir).where(F.col("data_version") == candidate.data_version)
     workflow = Workflow(delivery, store, candidate.code_version, RENTALS)
     last = Handoff(candidate.data_version, candidate.model_version, candidate.trial_id)
@@ -130,9 +135,7 @@ def resume_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
             "deployment_flag": handoff.deployment_flag,
             "default_model_id": ids[tuple(default[name] for name in VERSIONS)] if default else None,
         }
-    columns = """stage int, stage_name string, status string, rmse double, deployment_flag string,
-        default_model_id bigint"""
-    return local_table(spark, report.values(), columns)
+    return local_table(spark, report.values(), _STAGE_REPORT)
 
 
 def retrain_each_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabflow.execution import scratch_folder
 from tabflow.functions.categories import decode_codes, first_match
@@ -22,7 +23,7 @@ from tabflow.queries.rentals import (
     examples,
     table,
 )
-from tabflow.sources.csv_files import read_csv, read_splits, write_splits
+from tabflow.sources.csv_files import open_dataset, read_splits, write_splits
 from tabflow.spec import TEST, TRAIN
 
 # The meanings of the export's season and weather codes.
@@ -49,7 +50,8 @@ def prepare_export(spark: SparkSession, export: DataFrame | str, folder: str) ->
 
     Rows are cut 60/20/20 in export order. Returns them as read back, with their ``split``.
     """
-    raw = read_csv(spark, export, SCHEMAS["raw_rentals"]) if isinstance(export, str) else export
+    types = {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS["raw_rentals"])}
+    raw = open_dataset(spark, export, types)
     prepared = with_readable_categories(split_by_sequence(raw, "row_id"))
     write_splits(prepared.select("row_id", "split", *RENTALS.columns), folder)
     return read_splits(spark, folder, PREPARED_COLUMNS).select("row_id", "split", *RENTALS.columns)

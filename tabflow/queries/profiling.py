@@ -41,11 +41,10 @@ def presence_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moments, extremes, exact median and special values of the numbers in every delivered file."""
-    rows, keys = examples(spark, data_dir), [*DELIVERED_FILE, "feature"]
-    measures = ["num_finite", "num_nan", "num_infinite", "num_zeros", "mean", "std", "min"]
-    stats = feature_stats(rows, NUMERIC_COLUMNS, DELIVERED_FILE, [*measures, "max"])
-    medians = distributions.feature_quantiles(rows, NUMERIC_COLUMNS, [MEDIAN], DELIVERED_FILE)
-    return stats.join(medians, keys, "left").selectExpr(*keys, *measures, "quantiles[0] AS median", "max")
+    rows = examples(spark, data_dir)
+    measures = ["num_finite", "num_nan", "num_infinite", "num_zeros", "mean", "std", "min", "max"]
+    stats = summaries.stats_with_quantiles(rows, NUMERIC_COLUMNS, DELIVERED_FILE, measures, [MEDIAN])
+    return stats.selectExpr("* EXCEPT (max, quantiles)", "quantiles[0] AS median", "max")
 
 
 def equal_width_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

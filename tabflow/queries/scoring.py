@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabflow.execution import scratch_folder
 from tabflow.functions.versions import version_name
-from tabflow.operators.scoring import predict_each, with_identity, with_prediction
+from tabflow.operators.scoring import predict_each, with_error, with_identity
 from tabflow.plans.scoring import score_to_table
 from tabflow.queries.rentals import (
     RENTALS,
@@ -32,10 +32,9 @@ def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model's prediction and error for every test row, for later error analysis."""
     test = examples(spark, data_dir).where(F.col("split") == TEST)
-    scored = with_prediction(test, default_regressor(spark, data_dir))
-    return scored.withColumnRenamed(RENTALS.label, "label").selectExpr(
-        "example_id", "data_version", *TEXT_COLUMNS, "label", "prediction", "prediction - label AS error"
-    )
+    scored = with_error(test, default_regressor(spark, data_dir), RENTALS.label)
+    label = F.col(RENTALS.label).alias("label")
+    return scored.select("example_id", "data_version", *TEXT_COLUMNS, label, "prediction", "error")
 
 
 def model_bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,10 @@ EARLY_STOPPING = """
 WITH bests AS (
     SELECT *, min(rmse) OVER (PARTITION BY job_id, trial_id ORDER BY step) AS best
     FROM (SELECT DISTINCT job_id, trial_id, step, rmse FROM trial_reports WHERE isfinite(rmse))),
-judged AS (
+compared AS (
     SELECT *, step > 32 AND best > median(best) OVER (PARTITION BY job_id, step) AS stops FROM bests)
 SELECT job_id, trial_id, stops AS stopped_early, step AS final_step, best AS best_rmse
-FROM judged
+FROM compared
 QUALIFY row_number() OVER (
     PARTITION BY job_id, trial_id ORDER BY stops DESC, IF(stops, step, -step)) = 1"""
 

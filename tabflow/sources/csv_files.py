@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabflow.execution import concurrently, materialize
-from tabflow.sources.files import exists
+from tabflow.sources.files import exists, matches_anything
 from tabflow.spec import SPLITS, TRAIN, TRAINING
 
 # Standard quoting and no trimming: every text but the empty one survives a round trip.
@@ -73,21 +73,21 @@ def read_splits(
 def open_dataset(
     spark: SparkSession, source: DataFrame | str, types: Mapping[str, T.DataType] | None = None
 ) -> DataFrame:
-    """Rows with a ``split`` column from a DataFrame, a Parquet table or a folder of CSV splits.
+    """A DataFrame, or the rows at a path: a Parquet table, headed CSV files, or a folder of CSV splits.
 
     CSV columns get the given ``types``, and are text where none is given. Without ``types``
     they are inferred.
     """
     if isinstance(source, DataFrame):
         return source
-    train = _split_paths(spark, source).get(TRAIN)
-    if train is None:
+    splits = _split_paths(spark, source)
+    if not (splits or source.endswith(".csv") or matches_anything(spark, f"{source}/*.csv")):
         return spark.read.parquet(source)
-    if not types:
-        return read_splits(spark, source)
-    names = spark.read.options(**CSV_OPTIONS).csv(train).columns
-    fields = [T.StructField(name, types.get(name, T.StringType())) for name in names]
-    return read_splits(spark, source, T.StructType(fields))
+    schema = None
+    if types:
+        names = spark.read.options(**CSV_OPTIONS).csv(splits.get(TRAIN, source)).columns
+        schema = T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in names])
+    return read_splits(spark, source, schema) if splits else read_csv(spark, source, schema)
 
 
 def _split_paths(spark: SparkSession, folder: str) -> dict[str, str]:

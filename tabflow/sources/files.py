@@ -16,6 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matches_anything(spark: SparkSession, pattern: str) -> bool:
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
     """The path of one of the files that Spark wrote straight into ``folder``, if there are any."""
     file_system, location = _locate(spark, folder)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabflow.execution import collect_metadata, local_table
 from tabflow.functions.network import InputEncoder, Regressor
+from tabflow.functions.versions import NAME_SEPARATOR
 
 IDENTITY_COLUMNS = (
     "model_id bigint, code_version string, data_version string, model_version string, trial_id bigint"
@@ -42,11 +43,21 @@ class SavedModel:
         """Identifies the model, and orders those of one code version by age."""
         return self.code_version, self.data_version, self.model_version
 
+    @property
+    def name(self) -> str:
+        return NAME_SEPARATOR.join(self.versions)
+
     def identity(self) -> dict:
         names = ("model_id", "code_version", "data_version", "model_version", "trial_id")
         return {name: getattr(self, name) for name in names}
 
 
+def in_deployment_order(models: Iterable[SavedModel]) -> list[SavedModel]:
+    """The models that went live; each was the default until the next."""
+    live = (model for model in models if model.deployed_at)
+    return sorted(live, key=lambda model: (model.deployed_at, model.model_id))
+
+
 def to_bundles(spark: SparkSession, models: Iterable[SavedModel]) -> DataFrame:
     return local_table(spark, map(_to_row, models), BUNDLE_COLUMNS)
 

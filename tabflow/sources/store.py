@@ -24,6 +24,7 @@ _STATISTICS = f"""{RUN_COLUMNS}, feature string, column_no int, value_type strin
     num_finite bigint, num_nan bigint, num_infinite bigint, num_zeros bigint,
     mean double, std double, min double, max double"""
 _VALUE_COUNTS = f"{RUN_COLUMNS}, feature string, value string, value_count bigint"
+_HISTOGRAMS = f"{RUN_COLUMNS}, feature string, kind string, bucket int, low double, high double, size double"
 _SCHEMAS = f"""{RUN_COLUMNS}, feature string, column_no int, value_type string, min_fraction double,
     min_len bigint, max_len bigint, domain_values array<string>, domain_min double,
     domain_max double, drift_threshold double, not_in_environment array<string>, inferred_at timestamp"""
@@ -58,10 +59,11 @@ class RunStore:
 
     Attributes:
         profiles: What validation found out about each data version.
+        histograms: The distributions of its numeric columns, if they were asked for.
         frozen: Copies of the profiles that serve, or have served, as a baseline.
         anomalies: Each data version's findings against its baseline.
         progress: Each trial's state and validation errors at every checkpoint.
-        exports: One model bundle per trial.
+        exports: One model bundle per trial. The registry points at these.
         analyzed_models: The candidates of all analyses; later candidates compete with them.
         metrics: Each candidate's sliced metrics on its own test rows.
         comparisons: The sliced metrics of a candidate and its rivals on the candidate's test rows.
@@ -81,6 +83,7 @@ class RunStore:
             return VersionedTable(spark, root, name, columns, partition_by)
 
         self.profiles = ProfileTables(spark, f"{root}/profiles")
+        self.histograms = table("profiles/histograms", _HISTOGRAMS, RUN)
         self.frozen = ProfileTables(spark, f"{root}/frozen")
         self.anomalies = table("anomalies", f"{RUN_COLUMNS}, baseline_version string, {ANOMALY_COLUMNS}", RUN)
         self.progress = table("progress", _PROGRESS, ["code_version", "model_version"])

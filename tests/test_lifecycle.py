@@ -137,7 +137,10 @@ def test_the_command_line_trains_on_csv_splits_and_scores_new_rows(spark, tmp_pa
     main(["run", *options, *last, "--trial-id", "1", "--start-stage", "4"])
     assert json.loads(capsys.readouterr().out.splitlines()[-1])["deployment_flag"] == "OK"
 
-    main(["predict", "--data", f"{data}/test", "--format", "csv", "--store", store, "--output", str(tmp_path)])
+    main(["report", "--store", store, *last])
+    assert "region:south" in capsys.readouterr().out
+
+    main(["predict", f"--data={data}/test", f"--store={store}", f"--output={tmp_path}"])
     scored = spark.read.parquet(str(tmp_path / "predictions"))
     assert scored.corr("sales", "prediction") > 0.7
     assert deployment.default_model(RunStore(spark, store)).regressor.widths[1:] == [9, 8, 7, 1]

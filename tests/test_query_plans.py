@@ -6,7 +6,16 @@ import pytest
 
 from tabflow.operators.evaluation import labelled, slice_metrics
 from tabflow.operators.scoring import predict_each
-from tabflow.queries import evaluation, features, preparation, profiling, scoring, training, uploads, validation
+from tabflow.queries import (
+    evaluation,
+    features,
+    preparation,
+    profiling,
+    scoring,
+    training,
+    uploads,
+    validation,
+)
 from tabflow.queries.rentals import RENTALS, SLICINGS, examples, saved_models
 from tests.support import physical_plan, session_settings
 

@@ -122,4 +122,5 @@ def test_predictions_follow_deployments_and_are_written_once(spark, awkward_dir,
     stop_while_publishing(monkeypatch, live)
 
     expected = predict_as_of(requests(spark, awkward_dir), saved_models(spark, awkward_dir), "requested_at")
-    assert_same_rows(live.catch_up().drop("batch_id"), expected.select("request_id", "model_id", "prediction"))
+    answers = live.catch_up().drop("batch_id")
+    assert_same_rows(answers, expected.select(answers.columns))

@@ -8,7 +8,7 @@ import pytest
 from tabflow.operators import blocks
 from tabflow.operators.evaluation import labelled, regression_metrics
 from tabflow.operators.feed import ordered_batches, shard_count, shuffled_batches
-from tabflow.operators.scoring import with_prediction
+from tabflow.operators.scoring import with_error
 from tabflow.operators.training import Trainer, TrainSettings, Trial
 from tabflow.operators.tuning import Tuning
 from tabflow.plans.training import continue_model, train
@@ -32,8 +32,8 @@ def test_the_export_is_accurate_on_raw_and_on_transformed_rows(store, rows, opti
     run = train(store, "v1", [JANUARY], Tuning(settings))
     regressor = run.best_models()[0].regressor
 
-    from_raw = with_prediction(rows, regressor)
-    from_examples = with_prediction(transformed, regressor.for_transformed_rows())
+    from_raw = with_error(rows, regressor, "sales")
+    from_examples = with_error(transformed, regressor, "sales", transformed=True)
     assert_same_rows(from_raw.select("id", "prediction"), from_examples.select("id", "prediction"))
 
     errors = {row.split: row for row in regression_metrics(from_raw, "sales", ["split"]).collect()}
@@ -159,7 +159,8 @@ def test_fine_tuning_ignores_partitioning_and_keeps_the_original(spark, store, a
     rows, model = examples(spark, awkward_dir), load_last_deployed(saved_bundles(spark, awkward_dir))
     store.exports.replace(to_bundles(spark, [model]))
     tuned, curve = continue_model(store, rows.repartition(5), model, RENTALS.label)
-    assert_same_rows([vars(step).values() for step in curve], plain_fine_tuning(rows.collect(), model.regressor))
+    expected = plain_fine_tuning(rows.collect(), model.regressor)
+    assert_same_rows([vars(step).values() for step in curve], expected)
 
     def last_biases(models):
         return [(each.model_version, each.regressor.layers[-1][1][0]) for each in models]
@@ -196,8 +197,9 @@ def test_the_feed_depends_on_the_seed_but_not_on_partitioning(spark):
     def feed(partitions, seed):
         return shuffled_batches(spark.range(0, 9000, 1, partitions), "id", 8, 2, seed)
 
-    assert physical_plan(feed(3, 1)).count("Exchange") == 1
-    assert Counter(feed(3, 1).collect()) == Counter(feed(7, 1).collect()) != Counter(feed(3, 2).collect())
+    first = feed(3, 1)
+    assert Counter(first.collect()) == Counter(feed(7, 1).collect()) != Counter(feed(3, 2).collect())
+    assert "ReusedExchange" in physical_plan(first)
 
 
 def test_evaluation_batches_keep_the_order(spark):

@@ -53,8 +53,8 @@ def test_bayesian_search_finds_lower_errors_than_random_search():
     def best_error(search):
         history = []
         while len(history) < search.trials:
-            points = search.propose(history, 2)
-            history += [(point, sum(math.log(value / 40) ** 2 for value in point.values())) for point in points]
+            for point in search.propose(history, 2):
+                history.append((point, sum(math.log(value / 40) ** 2 for value in point.values())))
         return min(error for _, error in history)
 
     adaptive, blind = (

@@ -7,9 +7,9 @@ from tabflow.operators.profile import profile, value_counts
 from tabflow.operators.schema import feature_report, infer_schema, override_schema
 from tabflow.operators.validation import Validator
 from tabflow.plans.baselines import baseline_in_force
+from tabflow.plans.reports import validation_report
 from tabflow.plans.validation import AnomalyError, validate, validate_uploads
 from tabflow.queries import uploads
-from tabflow.queries.rentals import LIST_COLUMNS, table
 from tabflow.sources.csv_files import write_splits
 from tests.shops import FEBRUARY, JANUARY, SHOPS, shop_rows, shops
 from tests.support import assert_same_rows, files_under, frame
@@ -55,8 +55,8 @@ def test_each_fault_gives_one_anomaly(clean, schema, changes, environment, expec
 
 def test_the_report_shows_open_ranges(schema):
     report = feature_report(schema.where("feature IN ('size', 'pair')").replace(2, None, "max_len"))
-    expected = [("'size'", "INT", "required", "single", "(-inf,9]"), ("'pair'", "INT", "required", "[2,inf)", "-")]
-    assert_same_rows(report, expected)
+    expected = [("'size'", "single", "(-inf,9]"), ("'pair'", "[2,inf)", "-")]
+    assert_same_rows(report.select("feature_name", "valency", "domain"), expected)
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
@@ -94,6 +94,19 @@ def test_the_first_delivery_is_frozen_and_later_ones_are_checked_against_it(spar
     assert (baseline_in_force(store, "v1"), baseline_in_force(store, "v2")) == (JANUARY, None)
 
 
+def test_a_plain_csv_file_is_validated_whole_and_reported_on(store, tmp_path):
+    (tmp_path / "shops.csv").write_text("region,staff\n" + "".join(f"it's,{n * n}\n" for n in range(11)))
+    validate(store, str(tmp_path / "shops.csv"), "v1", SHOPS, JANUARY, histograms=True)
+    assert_same_rows(
+        store.histograms.read(bucket=5).select("kind", "low", "high", "size"),
+        [("equal_width", 50.0, 60.0, 0.0), ("equal_frequency", 25.0, 36.0, 1.1)],
+    )
+    report = validation_report(store, "v1", JANUARY)
+    assert_same_rows(report["domains"], [("'region'", "'it\\'s'")])
+    statistics = report["statistics"].select("feature", "base_mean", "mean_change", "new_unique")
+    assert_same_rows(statistics, [("region", None, None, 1), ("staff", 35.0, 0.0, None)])
+
+
 def test_the_upload_report_is_saved_when_empty_and_stops_only_on_request(spark, tmp_path):
     rules = frame(spark, "feature string, value_type string", [("size", "INT")])
 
