@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabflow.execution import metadata_table
 from tabflow.functions.columns import DECIMALS
 from tabflow.operators.joins import join_groups
 from tabflow.spec import DRIFT_THRESHOLD
@@ -81,6 +82,7 @@ def distance_between_spans(counts: DataFrame, span: str, previous: str) -> DataF
     """Compare each ``span`` but the first with the latest earlier one, named in ``previous``."""
     earlier = F.lag(span).over(Window.partitionBy("feature").orderBy(span))
     spans = counts.select(span, "feature").distinct().withColumn(previous, earlier)
-    new = counts.join(spans.where(F.col(previous).isNotNull()), [span, "feature"])
+    spans = metadata_table(spans.where(F.isnotnull(previous)), "spans of features")
+    new = counts.join(F.broadcast(spans), [span, "feature"])
     base = counts.withColumnRenamed(span, previous)
     return category_distance(new, base, by=[span, previous], on=[previous])

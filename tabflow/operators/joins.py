@@ -49,15 +49,13 @@ def with_constants(
     return join_groups(df, F.broadcast(table), by, "left")
 
 
-def lookup_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], is_small: bool | None = None
-) -> DataFrame:
+def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], known_small: bool = False) -> DataFrame:
     """Left-join ``rows`` to a table with one row per key, whose size may grow with the data.
 
     The table is broadcast if it measures small enough, and otherwise joined with the hot keys
-    salted. Pass ``is_small`` if ``fits_broadcast`` has been asked already.
+    salted. Pass ``known_small`` if it is part of a table that has passed ``fits_broadcast``.
     """
-    if fits_broadcast(table) if is_small is None else is_small:
+    if known_small or fits_broadcast(table):
         return join_groups(rows, F.broadcast(table), on, "left")
     return _salted_join(rows, table, on)
 

@@ -34,13 +34,13 @@ def with_indexes(df: DataFrame, vocabulary: DataFrame, outputs: Mapping[str, str
 
     ``vocabulary`` is read once per feature, so give a stored or materialized one.
     """
-    is_small = fits_broadcast(vocabulary)
+    all_small = fits_broadcast(vocabulary)
     names = df.columns
     for feature, output in outputs.items():
         entries = vocabulary.where(F.col("feature") == feature)
         entries = entries.selectExpr("value AS _value", "vocab_index AS _index")
         keyed = df.withColumn("_value", column(feature).cast("string"))
-        df = lookup_join(keyed, entries, ["_value"], is_small)
+        df = lookup_join(keyed, entries, ["_value"], all_small)
         df = df.withColumn(output, F.expr(f"coalesce(_index, {UNSEEN})")).drop("_value", "_index")
     return df.select(*map(column, dict.fromkeys([*names, *outputs.values()])))
 

@@ -60,16 +60,16 @@ def stream_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's requests are from the training data. Late ones count for their own day.
 
-    A day has only a handful of rows in the stored tables, so those are partitioned by month.
+    A day has few rows in the stored tables, so those are partitioned by week.
     """
     folder = scratch_folder(spark, "stream")
     arriving = (
         table_stream(spark, data_dir, "serving_requests")
         .selectExpr("*", "CAST(requested_at AS DATE) AS span_day")
-        .selectExpr("*", "trunc(span_day, 'month') AS month")
+        .selectExpr("*", "trunc(span_day, 'week') AS week")
     )
     baseline = _freeze(train_examples(spark, data_dir), folder)
-    live = live_drift(arriving, baseline, RENTALS.categorical, ["month", "span_day"], folder)
+    live = live_drift(arriving, baseline, RENTALS.categorical, ["week", "span_day"], folder)
     return live.catch_up().selectExpr("span_day", "feature", "num_values", "distance", "drifted AS skewed")
 
 
