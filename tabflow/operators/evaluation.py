@@ -8,12 +8,9 @@ with a list in a slice column is in the slice of each of its values.
 
 from __future__ import annotations
 
-import math
-from bisect import bisect
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,13 +44,6 @@ _METRICS = {
 }
 METRICS = tuple(_METRICS)
 
-# The number of bootstrap resamples, and Student's two-sided 95 % factor for one fewer degrees.
-RESAMPLES, T_FACTOR = 20, 2.093
-
-# The Poisson distribution with mean 1, as one weight for each value of a random byte.
-_POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(8)))
-_POISSON_WEIGHTS = [bisect(_POISSON_CDF, (byte + 0.5) / 256) for byte in range(256)]
-
 
 @dataclass(frozen=True)
 class Quantile:
@@ -76,6 +66,28 @@ def labelled(df: DataFrame, label: str, split: str | None = None) -> DataFrame:
     return rows if split is None else rows.where(F.col("split") == split)
 
 
+def with_slices(df: DataFrame, slicings: Sequence[Slicing]) -> DataFrame:
+    """Repeat each row for every slice that it falls in."""
+
+    def membership(slicing: Slicing, values: Sequence[str]) -> str:
+        parts = [f"concat_ws(':', {text_literal(n)}, string({value}))" for n, value in zip(slicing, values)]
+        return f"""struct({text_literal(_slicing_name(slicing))} AS slicing,
+                   array({', '.join(parts) or text_literal(OVERALL)}) AS slice_parts)"""
+
+    def memberships(slicing: Slicing) -> str:
+        match [quoted(name) for name in slicing if is_list(df, name)]:
+            case []:
+                return f"array({membership(slicing, list(map(quoted, slicing)))})"
+            case [listed]:
+                elements = f"IF(size({listed}) > 0, array_distinct({listed}), array(NULL))"
+                values = ["_element" if is_list(df, name) else quoted(name) for name in slicing]
+                return f"transform({elements}, _element -> {membership(slicing, values)})"
+        raise ValueError(f"At most one column of the slicing {slicing} may hold lists.")
+
+    sliced = df.selectExpr("*", f"inline(concat({', '.join(map(memberships, slicings))}))")
+    return sliced.selectExpr("*", "array_join(slice_parts, ', ') AS slice")
+
+
 def error_sums(scored: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
     """The sums behind the standard metrics, which add up across groups. Works on streams too."""
     sums = [F.expr(f"sum({term}) AS {name}") for name, term in _SUMS.items()]
@@ -107,7 +119,7 @@ def slices_from_sums(
     sums: DataFrame, slicings: Sequence[Slicing], by: Sequence[str] = ()
 ) -> DataFrame:
     """``slice_metrics`` from the ``error_sums`` of the ``cells``."""
-    return _metrics_from_sums(_with_slices(sums, slicings), [*by, *SLICE])
+    return _metrics_from_sums(with_slices(sums, slicings), [*by, *SLICE])
 
 
 def only_slicings(metrics: DataFrame, slicings: Sequence[Slicing]) -> DataFrame:
@@ -136,7 +148,7 @@ def user_metrics(
     keys, arguments = [*by, "slice_parts"], (F.col("_label"), F.col("prediction"))
     quantiles = {name: metric for name, metric in metrics.items() if isinstance(metric, Quantile)}
     rows = _with_label(scored, label).select(*map(quoted, cells(slicings, by)), *arguments)
-    sliced = _with_slices(materialize(rows) if quantiles else rows, slicings)
+    sliced = with_slices(materialize(rows) if quantiles else rows, slicings)
     plain = [metric(*arguments).alias(n) for n, metric in metrics.items() if n not in quantiles]
     result = sliced.groupBy(*by, *SLICE).agg(F.count("*").alias("example_count"), *plain)
     for name, metric in quantiles.items():
@@ -147,47 +159,6 @@ def user_metrics(
     return result.select(*by, *SLICE, "example_count", *map(quoted, metrics))
 
 
-def bootstrap_intervals(
-    scored: DataFrame, label: str, slicings: Sequence[Slicing], row_id: str, seed: int = 1
-) -> DataFrame:
-    """``rmse`` and ``mae`` of every slice with 95 % bounds, from a Poisson bootstrap.
-
-    A row's weight in each resample is drawn from a hash of ``row_id``, so all resamples are
-    summed in one pass and the same rows always give the same bounds. Resample 0 is the data itself.
-    """
-    hashes = [f"xxhash64({seed}, {n}, {quoted(row_id)}) AS _hash_{n}" for n in range(0, RESAMPLES, 8)]
-    weights = f"from_json('{_POISSON_WEIGHTS}', 'array<double>')"
-    draws = {
-        f"_weight_{n}": f"get({weights}, int(shiftright(_hash_{n - n % 8}, {n % 8 * 8}) & 255))"
-        for n in range(RESAMPLES)
-    }
-    terms = {name: _SUMS[name] for name in ("rows", "squared_error", "absolute_error")}
-    keys = list(map(quoted, cells(slicings)))
-
-    def resample(weight: str) -> str:
-        return f"struct({', '.join(f'sum({weight} * {name}) AS {name}' for name in terms)})"
-
-    sums = (
-        _with_label(scored, label)
-        .selectExpr(*keys, *(f"{sql} AS {name}" for name, sql in terms.items()), *hashes)
-        .selectExpr(*keys, *terms, *(f"{sql} AS {name}" for name, sql in draws.items()))
-        .groupBy(*keys)
-        .agg(F.expr(f"array({', '.join(map(resample, ['1', *draws]))}) AS _resamples"))
-        .selectExpr(*keys, "posexplode(_resamples) AS (resample, _sums)")
-        .selectExpr(*keys, "resample", "_sums.*")
-        .where("rows > 0")
-    )
-    names = ("example_count", "rmse", "mae")
-    each = _metrics_from_sums(_with_slices(sums, slicings), [*SLICE, "resample"], names)
-    bounds = [F.expr("bigint(max(IF(resample = 0, example_count, NULL))) AS example_count")]
-    for name in names[1:]:
-        exact = f"max(IF(resample = 0, {name}, NULL))"
-        margin = f"{T_FACTOR}D * coalesce(stddev_samp(IF(resample > 0, {name}, NULL)), 0)"
-        columns = {"": exact, "_low": f"{exact} - {margin}", "_high": f"{exact} + {margin}"}
-        bounds += [F.expr(f"{sql} AS {name}{suffix}") for suffix, sql in columns.items()]
-    return each.groupBy(*SLICE).agg(*bounds)
-
-
 def label_summary(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """The labelled rows of each split, the train label's moments, and the yardstick for models:
     ``val_constant_rmse`` and ``test_constant_rmse``, the errors of always predicting that mean.
@@ -207,33 +178,10 @@ def _with_label(scored: DataFrame, label: str) -> DataFrame:
     return labelled(scored, label).withColumn("_label", F.expr(f"CAST({quoted(label)} AS DOUBLE)"))
 
 
-def _metrics_from_sums(
-    sums: DataFrame, by: Sequence[str], names: Sequence[str] = METRICS
-) -> DataFrame:
-    return sums.groupBy(*map(quoted, by)).agg(*(F.expr(f"{_METRICS[n]} AS {n}") for n in names))
+def _metrics_from_sums(sums: DataFrame, by: Sequence[str]) -> DataFrame:
+    metrics = [F.expr(f"{sql} AS {name}") for name, sql in _METRICS.items()]
+    return sums.groupBy(*map(quoted, by)).agg(*metrics)
 
 
 def _slicing_name(slicing: Slicing) -> str:
     return ", ".join(slicing) or OVERALL
-
-
-def _with_slices(df: DataFrame, slicings: Sequence[Slicing]) -> DataFrame:
-    """Repeat each row for every slice that it falls in."""
-
-    def membership(slicing: Slicing, values: Sequence[str]) -> str:
-        parts = [f"concat_ws(':', {text_literal(n)}, string({value}))" for n, value in zip(slicing, values)]
-        return f"""struct({text_literal(_slicing_name(slicing))} AS slicing,
-                   array({', '.join(parts) or text_literal(OVERALL)}) AS slice_parts)"""
-
-    def memberships(slicing: Slicing) -> str:
-        match [quoted(name) for name in slicing if is_list(df, name)]:
-            case []:
-                return f"array({membership(slicing, list(map(quoted, slicing)))})"
-            case [listed]:
-                elements = f"IF(size({listed}) > 0, array_distinct({listed}), array(NULL))"
-                values = ["_element" if is_list(df, name) else quoted(name) for name in slicing]
-                return f"transform({elements}, _element -> {membership(slicing, values)})"
-        raise ValueError(f"At most one column of the slicing {slicing} may hold lists.")
-
-    sliced = df.selectExpr("*", f"inline(concat({', '.join(map(memberships, slicings))}))")
-    return sliced.selectExpr("*", "array_join(slice_parts, ', ') AS slice")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from fractions import Fraction
+from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tabflow.execution import concurrently, groups_fit_a_task, materialize
@@ -17,7 +18,7 @@ from tabflow.operators.joins import join_groups
 _PLACE_BITS = 33
 
 # Each pass of integer_cut_points narrows its search by a factor of 2 to this power.
-_BITS_PER_PASS = 11
+_BITS_PER_PASS = 13
 
 
 def place_in_partition() -> Column:
@@ -119,25 +120,30 @@ def integer_cut_points(df: DataFrame, key: str, shares: Sequence[Fraction]) -> l
     """For each share, the integer key at zero-based position ``floor(share * rows)``, if any.
 
     No row is sorted or shuffled: a small histogram of the key column shows which interval holds
-    the position, and the next pass reads only that interval. Six passes cover any 64-bit key.
+    the position, and the next pass reads only that interval. Five passes cover any 64-bit key.
     """
     keys = df.selectExpr(f"CAST({quoted(key)} AS BIGINT) AS key")
     rows, least, greatest = keys.selectExpr("count(key)", "min(key)", "max(key)").first()
 
-    def key_at(position: int) -> int | None:
-        if position >= rows:
-            return None
-        low, high = least, greatest
-        while low < high:
-            shift = max(0, (high - low).bit_length() - _BITS_PER_PASS)
-            inside = keys.where(F.col("key").between(low, high))
-            histogram = inside.groupBy(F.shiftright("key", shift)).count().collect()
-            for bucket, size in sorted(histogram):
-                if position < size:
-                    break
-                position -= size
-            low, high = max(low, bucket << shift), min(high, ((bucket + 1) << shift) - 1)
-        return low
-
-    searches = [lambda share=share: key_at(int(share * rows)) for share in shares]
-    return concurrently(df.sparkSession, *searches)
+    def histogram(low: int, high: int) -> list[Row]:
+        shift = max(0, (high - low).bit_length() - _BITS_PER_PASS)
+        buckets = keys.where(F.col("key").between(low, high)).groupBy(F.shiftright("key", shift))
+        return sorted(buckets.agg(F.count("*"), F.min("key"), F.max("key")).collect())
+
+    searches = {share: (int(share * rows), (least, greatest)) for share in shares if share * rows < rows}
+    while intervals := list({(low, high) for _, (low, high) in searches.values() if low < high}):
+        histograms = concurrently(df.sparkSession, *(partial(histogram, *bounds) for bounds in intervals))
+        for share, (position, bounds) in searches.items():
+            if bounds in intervals:
+                searches[share] = _narrowed(position, histograms[intervals.index(bounds)])
+    found = {share: low for share, (_, (low, _)) in searches.items()}
+    return [found.get(share) for share in shares]
+
+
+def _narrowed(position: int, histogram: Sequence[Row]) -> tuple[int, tuple[int, int]]:
+    """The same position within the bucket that holds it, and that bucket's least and greatest key."""
+    for _, size, low, high in histogram:
+        if position < size:
+            return position, (low, high)
+        position -= size
+    raise RuntimeError("The rows changed between two passes.")

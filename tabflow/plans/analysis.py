@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.execution import concurrently, metadata_table
+from tabflow.functions.versions import VERSIONS
 from tabflow.operators.evaluation import Slicing, in_version_order, overall_and_each
 from tabflow.operators.promotion import TIE_TOLERANCE, Contests, RivalRule, any_model, gate
 from tabflow.sources.models import SavedModel, load_models, to_bundles
@@ -61,9 +62,9 @@ def analyze(
 
     def save_metrics_and_histories() -> None:
         store.metrics.replace(comparisons.where("is_candidate"), versions)
-        same = "data_version = candidate_data_version AND model_version = candidate_model_version"
-        history = metric_history(store).join(held, "code_version")
-        store.histories.replace(history.withColumn("is_candidate", F.expr(same)), versions)
+        model, candidate = F.array(*VERSIONS[1:]), F.array(*CONTEST[1:])
+        history = metric_history(store).join(held, "code_version").where(model <= candidate)
+        store.histories.replace(history.withColumn("is_candidate", model == candidate), versions)
 
     leaderboard, _ = concurrently(spark, save_leaderboards, save_metrics_and_histories)
     return gate(leaderboard, tolerance)

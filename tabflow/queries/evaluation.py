@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.functions.versions import VERSIONS
+from tabflow.operators.bootstrap import bootstrap_intervals
 from tabflow.operators.evaluation import (
     METRICS,
     Quantile,
-    bootstrap_intervals,
     in_version_order,
     labelled,
     only_slicings,

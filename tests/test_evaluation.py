@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabflow.operators.evaluation import bootstrap_intervals, label_summary, labelled, slice_metrics
+from tabflow.operators.bootstrap import bootstrap_intervals
+from tabflow.operators.evaluation import label_summary, labelled, slice_metrics
 from tabflow.operators.promotion import gate
 from tabflow.operators.scoring import with_prediction
 from tabflow.queries import evaluation

@@ -92,11 +92,11 @@ def test_a_late_row_rewrites_only_its_own_delivery(spark, tmp_path):
     live = live_profile(inbox.stream, ["temp"], DELIVERY, str(tmp_path / "out"))
     inbox.receive(TABLES["rental_examples"])
     live.catch_up()
-    before = files_under(tmp_path / "out")
+    before = files_under(live.table.path)
 
     inbox.receive([late])
     live.catch_up()
-    changed = before.keys() ^ files_under(tmp_path / "out").keys()
+    changed = before.keys() ^ files_under(live.table.path).keys()
     assert {path.parent.name for path in changed} == {f"data_version={late['data_version']}"}
 
 
