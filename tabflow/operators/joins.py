@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tabflow.execution import fits_broadcast, local_table, max_group_rows, metadata_table
-from tabflow.functions.columns import double_literal, quoted
+from tabflow.functions.columns import column, double_literal, quoted
 
 # Any key that is not among this many most frequent ones holds under 1 / 10,000 of the rows.
 _SALTED_KEYS = 10_000
@@ -37,12 +39,12 @@ def with_constants(
 ) -> DataFrame:
     """Add fitted numbers, given per group as collected metadata. Unknown ones are null.
 
-    Without groups they become literals; nothing is shuffled either way.
+    Those of a single group become literals; nothing is shuffled either way.
     """
-    if not by:
-        known = constants.get((), {})
-        literals = [f"{double_literal(known.get(name))} AS {quoted(name)}" for name in names]
-        return df.selectExpr("*", *literals)
+    if len(constants) <= 1:
+        group, known = next(iter(constants.items()), ((), {}))
+        in_group = reduce(and_, (column(key).eqNullSafe(value) for key, value in zip(by, group)), F.lit(True))
+        return df.withColumns({n: F.when(in_group, F.expr(double_literal(known.get(n)))) for n in names})
     fields = [df.schema[key] for key in by] + [StructField(name, DoubleType()) for name in names]
     rows = ({**dict(zip(by, group)), **values} for group, values in constants.items())
     table = local_table(df.sparkSession, rows, StructType(fields))

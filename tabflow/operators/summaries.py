@@ -111,6 +111,7 @@ def rank_features(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()
     }
     rounded = [F.expr(f"round({sql}, {DECIMALS}) AS {name}") for name, sql in measures.items()]
     health = _frequencies(df, features, by).groupBy(*by, "feature").agg(*rounded)
+    # What is ranked has one row per feature.
     for measure, name in zip(measures, ("non_uniformity_rank", "missing_rank", "range_rank")):
         rank = F.rank().over(Window.partitionBy(*by).orderBy(F.desc(measure)))
         health = health.withColumn(name, F.when(F.col(measure).isNotNull(), rank))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.execution import collect_metadata, local_table
-from tabflow.functions.columns import double_literal, finite_sql, quoted
+from tabflow.functions.columns import double_literal, finite_sql, nested_literal, quoted
 from tabflow.operators.drift import category_distance
 from tabflow.operators.joins import join_groups
 from tabflow.operators.profile import (
@@ -21,7 +21,7 @@ from tabflow.operators.profile import (
     value_totals,
 )
 from tabflow.operators.schema import RULE_FIELDS
-from tabflow.spec import ENVIRONMENTS, TRAINING
+from tabflow.spec import TRAINING
 
 _EXCLUDED = "array_contains(rule.not_in_environment, environment) IS TRUE"
 _WRONG_TYPE = f"""(value_type <> rule.value_type
@@ -53,14 +53,14 @@ class _Anomaly:
 _COLUMN_ANOMALIES = (
     _Anomaly(
         "missing_column",
-        f"NOT has_column AND NOT ({_EXCLUDED})",
+        f"NOT has_column AND rule IS NOT NULL AND NOT ({_EXCLUDED})",
         "Column missing",
         "'%s data must have this feature, but there is no such column.', environment",
         row_count="num_rows",
     ),
     _Anomaly(
         "unexpected_column",
-        "rule IS NULL",
+        "has_column AND rule IS NULL",
         "Unknown column",
         "'The schema has no feature of this name.'",
         row_count="num_rows",
@@ -172,26 +172,16 @@ class Validator:
         """Add the struct ``rule``, the schema fields of each row's ``feature``."""
         return df.join(F.broadcast(self._table), [*self._on, "feature"], how)
 
-    def check_columns(self, columns: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Find missing and unexpected features, from a row per dataset and column.
-
-        ``columns`` has ``feature`` and the dataset's ``environment``.
-        """
-        dataset = [*by, "environment"]
-        found = _completed(columns, _OPTIONAL_EVIDENCE).select(*dataset, "feature", "num_rows")
-        found = self.with_rule(found, "left")
-        known = F.expr("collect_set(feature) FILTER (WHERE rule IS NOT NULL) AS known")
-        expected = self._table.withColumn("environment", F.explode(F.lit(list(ENVIRONMENTS))))
-        absent = (
-            found.groupBy(*dataset)
-            .agg(known, F.max("num_rows").alias("num_rows"))
-            .join(F.broadcast(expected), [*self._on, "environment"])
-            .where("NOT array_contains(known, feature)")
-            .drop("known")
-        )
-        evidence = found.selectExpr("*", "true AS has_column").unionByName(
-            absent.selectExpr("*", "false AS has_column")
+    def check_columns(self, datasets: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Find missing and unexpected features, from each dataset's ``environment`` and column ``names``."""
+        declared = nested_literal(sorted({row.feature for row in self.rules}), "array<string>")
+        columns = (
+            _completed(datasets, _OPTIONAL_EVIDENCE)
+            .withColumn("_own", F.array_size(F.array_distinct("names")))
+            .select("*", F.posexplode(F.array_union("names", declared)).alias("_place", "feature"))
+            .withColumn("has_column", F.expr("_place < _own"))
         )
+        evidence = self.with_rule(columns, "left")
         return _findings(evidence, _COLUMN_ANOMALIES, by)
 
     def check_types(self, stats: DataFrame) -> DataFrame:
@@ -291,7 +281,8 @@ class Validator:
             new, base = observed.values.where(watched), baseline_values.where(watched)
             drift = category_distance(new, base, by, self._on).select(*keys, "distance", "top_value")
             evidence = join_groups(evidence, drift, keys, "left")
-        return self.check_columns(stats, by).unionByName(self.check_values(evidence, by))
+        datasets = stats.groupBy(*by, "environment", "num_rows").agg(F.collect_list("feature").alias("names"))
+        return self.check_columns(datasets, by).unionByName(self.check_values(evidence, by))
 
 
 def _findings(evidence: DataFrame, kinds: Sequence[_Anomaly], by: Sequence[str]) -> DataFrame:

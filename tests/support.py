@@ -29,7 +29,11 @@ def assert_matches_sql(df, sql, data_dir):
     expected, actual = run_sql(sql, data_dir), df.toArrow()
     assert actual.column_names == expected.column_names
     assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
-    assert_same_rows(*([row.values() for row in table.to_pylist()] for table in (actual, expected)))
+    try:
+        assert_same_rows(*([row.values() for row in table.to_pylist()] for table in (actual, expected)))
+    except AssertionError as error:
+        error.add_note(f"On the tables in {data_dir}.")
+        raise
 
 
 def assert_same_rows(actual, expected, tolerance=1e-9):

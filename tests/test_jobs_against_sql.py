@@ -1,11 +1,13 @@
 """Every job whose result plain SQL can state, compared with DuckDB on several sets of tables."""
 
+from functools import partial
 from importlib import import_module
 from pkgutil import iter_modules
 
 import pytest
 
 from tabflow import queries
+from tabflow.execution import concurrently
 from tabflow.queries import uploads, uploads_sql
 from tests.support import assert_matches_sql
 
@@ -47,12 +49,14 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "barren_dir"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_sql(spark, request, name, tables):
+def test_job_matches_sql(spark, small_dir, awkward_dir, barren_dir, name):
     job, sql = JOBS[name]
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), sql, data_dir)
+
+    def compare(data_dir):
+        assert_matches_sql(job(spark, data_dir), sql, data_dir)
+
+    concurrently(spark, *(partial(compare, data_dir) for data_dir in (small_dir, awkward_dir, barren_dir)))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)

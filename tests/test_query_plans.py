@@ -32,6 +32,7 @@ def plan_of(spark, small_dir):
         preparation.prepare_serving_sample,
         preparation.split_hashed,
         preparation.unwrap_features_and_label,
+        uploads.check_columns,
         uploads.csv_decode_typed,
         features.vocabulary_lookup,
         features.one_hot_indicators,

@@ -22,6 +22,13 @@ def test_z_scores_use_the_population_deviation(spark):
     assert_same_rows(scaled, expected, tolerance=1e-6)
 
 
+def test_the_moments_of_a_single_group_need_no_join_and_reach_no_other_group(spark):
+    df = frame(spark, "g string, x int", [("a", 1), ("a", 3), ("b", 1)])
+    scaled = standardize(df, ["x"], fit_moments(df.where("g = 'a'"), ["x"], ["g"]), ["g"])
+    assert "Join" not in physical_plan(scaled)
+    assert_same_rows(scaled, [("a", -1.0), ("a", 1.0), ("b", None)])
+
+
 def test_unseen_values_have_no_slot(spark):
     vocabulary = fit_vocabulary(frame(spark, "x string", zip("abcc")), ["x"])
     values = collect_vocabularies(vocabulary)[()]["x"]
