@@ -63,3 +63,13 @@ def test_job_matches_sql(spark, small_dir, awkward_dir, barren_dir, name):
 def test_plan_for_large_data_matches_sql(spark, awkward_dir, large_data_plans, name):
     job, sql = JOBS[name]
     assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
+
+
+@pytest.mark.parametrize("name", ["split_chronological", "run_catalog"])
+def test_positions_stay_right_when_executor_storage_is_lost(spark, awkward_dir, large_data_plans, name):
+    job, sql = JOBS[name]
+    result = job(spark, awkward_dir)
+    result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_matches_sql(result, sql, awkward_dir)
