@@ -34,9 +34,8 @@ def transform(
     code_version: str,
     spec: FeatureSpec,
     data_version: str | None = None,
-    splits: Sequence[str] = SPLITS,
 ) -> DataFrame:
-    """Transform the ``splits`` of each delivery in ``source`` and return the saved examples.
+    """Transform each delivery in ``source`` and return the saved examples.
 
     All deliveries are fitted in one pass and written in another, which shuffles nothing. The
     output of these deliveries is replaced; that of others stays.
@@ -47,7 +46,7 @@ def transform(
     fitted = FittedTransform.fit(train, spec, ["data_version"], [(version,) for version in versions])
 
     table = _examples_table(store, code_version, fitted)
-    examples = fitted.transform(rows.where(F.col("split").isin(*splits)))
+    examples = fitted.transform(rows)
     concurrently(
         store.spark,
         lambda: table.replace(examples, [(version, s) for version in versions for s in SPLITS]),

@@ -133,7 +133,8 @@ def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
 def _store_with_examples(spark: SparkSession, data_dir: str) -> tuple[RunStore, list[str]]:
     """A new store with the train and val rows of all deliveries as one transformed data version."""
     store, data_version = new_store(spark), version_stamp()
-    transform(store, examples(spark, data_dir), CODE_VERSION, RENTALS, data_version, (TRAIN, VAL))
+    rows = examples(spark, data_dir).where(F.col("split").isin(TRAIN, VAL))
+    transform(store, rows, CODE_VERSION, RENTALS, data_version)
     return store, [data_version]
 
 

@@ -11,38 +11,58 @@ from pyspark.sql import types as T
 
 from tabflow.execution import concurrently, materialize
 from tabflow.sources.files import exists, matches_anything
-from tabflow.spec import SPLITS, TRAIN, TRAINING
+from tabflow.spec import SPLITS, TRAINING
 
 # Standard quoting and no trimming: every text but the empty one survives a round trip.
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": True,
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Only a file that is read by one task can have line breaks inside its fields. Files above this
+# size are taken to have none, and are read in parallel.
+MAX_WHOLE_FILE_BYTES = 2 << 30
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Read headed CSV files under ``schema``, or under an inferred one.
 
-    A header that differs from the schema, or a value that does not fit it, fails the read.
+def open_dataset(
+    spark: SparkSession, source: DataFrame | str, types: Mapping[str, T.DataType] | None = None
+) -> DataFrame:
+    """A DataFrame, or the rows at a path: a Parquet table, headed CSV files, or a folder of CSV splits.
+
+    CSV columns get the given ``types``, and are text where none is given. Without ``types`` each
+    is inferred from all of its values, as bigint, double or string.
     """
-    reader = spark.read.schema(schema or infer_csv_schema(spark, path))
-    return reader.options(**CSV_OPTIONS, enforceSchema=False, mode="FAILFAST").csv(path)
+    if isinstance(source, DataFrame):
+        return source
+    splits = _split_paths(spark, source)
+    if not (splits or source.endswith(".csv") or matches_anything(spark, f"{source}/*.csv")):
+        return spark.read.parquet(source)
 
+    paths = list(splits.values()) or [source]
+    large_files = spark.read.format("binaryFile").load(paths).where(f"length > {MAX_WHOLE_FILE_BYTES}")
+    options = CSV_OPTIONS | {"multiLine": large_files.isEmpty()}
+    found = spark.read.options(**options, inferSchema=not types).csv(paths).schema
+    types = types or {field.name: _widened(field.dataType) for field in found}
+    schema = T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in found.names])
+    return (read_splits if splits else read_csv)(spark, source, schema, options)
 
-def infer_csv_schema(spark: SparkSession, path: str | list[str]) -> T.StructType:
-    """Type each column as bigint, double or string from all of its values."""
 
-    def widened(data_type: T.DataType) -> T.DataType:
-        if isinstance(data_type, T.IntegralType):
-            return T.LongType()
-        return T.DoubleType() if isinstance(data_type, T.FractionalType) else T.StringType()
+def _widened(data_type: T.DataType) -> T.DataType:
+    if isinstance(data_type, T.IntegralType):
+        return T.LongType()
+    return T.DoubleType() if isinstance(data_type, T.FractionalType) else T.StringType()
 
-    inferred = spark.read.options(**CSV_OPTIONS, inferSchema=True).csv(path).schema
-    return T.StructType([T.StructField(field.name, widened(field.dataType)) for field in inferred])
+
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | str, options: Mapping = CSV_OPTIONS
+) -> DataFrame:
+    """Read headed CSV files. A header or a value that does not fit ``schema`` fails the read."""
+    return spark.read.schema(schema).options(**options, enforceSchema=False, mode="FAILFAST").csv(path)
 
 
 def write_splits(df: DataFrame, folder: str) -> None:
@@ -59,37 +79,18 @@ def write_splits(df: DataFrame, folder: str) -> None:
 
 
 def read_splits(
-    spark: SparkSession, folder: str, schema: T.StructType | str | None = None
+    spark: SparkSession, folder: str, schema: T.StructType | str, options: Mapping = CSV_OPTIONS
 ) -> DataFrame:
     """The CSV splits in ``folder`` as one table with a ``split`` column."""
-    paths = _split_paths(spark, folder)
-    if not paths:
+    splits = [
+        read_csv(spark, path, schema, options).withColumn("split", F.lit(split))
+        for split, path in _split_paths(spark, folder).items()
+    ]
+    if not splits:
         raise FileNotFoundError(f"{folder} holds none of the CSV datasets {SPLITS}.")
-    schema = schema or infer_csv_schema(spark, list(paths.values()))
-    splits = [read_csv(spark, path, schema).withColumn("split", F.lit(s)) for s, path in paths.items()]
     return reduce(DataFrame.unionByName, splits)
 
 
-def open_dataset(
-    spark: SparkSession, source: DataFrame | str, types: Mapping[str, T.DataType] | None = None
-) -> DataFrame:
-    """A DataFrame, or the rows at a path: a Parquet table, headed CSV files, or a folder of CSV splits.
-
-    CSV columns get the given ``types``, and are text where none is given. Without ``types``
-    they are inferred.
-    """
-    if isinstance(source, DataFrame):
-        return source
-    splits = _split_paths(spark, source)
-    if not (splits or source.endswith(".csv") or matches_anything(spark, f"{source}/*.csv")):
-        return spark.read.parquet(source)
-    schema = None
-    if types:
-        names = spark.read.options(**CSV_OPTIONS).csv(splits.get(TRAIN, source)).columns
-        schema = T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in names])
-    return read_splits(spark, source, schema) if splits else read_csv(spark, source, schema)
-
-
 def _split_paths(spark: SparkSession, folder: str) -> dict[str, str]:
     """A split is either a folder of files, like ``train``, or one file, like ``train.csv``."""
     paths = ((split, f"{folder}/{split}{suffix}") for split in SPLITS for suffix in (".csv", ""))

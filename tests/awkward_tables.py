@@ -284,9 +284,9 @@ def _csv_lines():
         ["season,weather,humidity", "clear,fall,", "fall,clear,"],
     ]
     return [
-        {"file_id": 2 * number + side, "line_no": line_no, "environment": environment, "line": line}
+        {"file_id": 3 * number + kind, "line_no": line_no, "environment": sides[line_no > 1], "line": line}
         for number, lines in enumerate(files)
-        for side, environment in enumerate(["TRAINING", "SERVING"])
+        for kind, sides in enumerate([["TRAINING"] * 2, ["SERVING"] * 2, ["SERVING", "TRAINING"]])
         for line_no, line in enumerate(lines, 1)
         if line is not None
     ]

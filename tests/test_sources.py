@@ -1,10 +1,21 @@
+from itertools import product
+
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabflow.operators.csv_lines import CsvDecodeError, column_stats, decode_lines
 from tabflow.queries.preparation import prepare_export, prepare_splits
 from tabflow.queries.rentals import RENTALS, table
-from tabflow.sources.csv_files import CSV_OPTIONS, open_dataset, read_csv, read_lines
+from tabflow.sources import csv_files
+from tabflow.sources.csv_files import (
+    CSV_OPTIONS,
+    open_dataset,
+    read_csv,
+    read_lines,
+    read_splits,
+    write_splits,
+)
 from tabflow.sources.versioned import VersionedTable
 from tests.support import assert_same_rows, files_under, frame, session_settings
 
@@ -53,6 +64,15 @@ def test_the_export_may_be_csv_and_a_rerun_replaces_the_splits(spark, awkward_di
     assert headers == {(split, ",".join(["row_id", *RENTALS.columns])) for split in ("train", "val", "test")}
 
 
+def test_any_text_survives_csv(spark, tmp_path):
+    pieces = ["a", " ", "\t", ",", '"', "\\", "\n", "\r", "\0", "#", "\ufeff", "\u2028"]
+    texts = ["".join(parts) for length in (1, 2, 3) for parts in product(pieces, repeat=length)]
+    columns = "id int, inner string, last string"
+    rows = [(number, text, text, "train") for number, text in enumerate(texts)]
+    write_splits(frame(spark, f"{columns}, split string", rows), str(tmp_path))
+    assert_same_rows(read_splits(spark, str(tmp_path), columns), rows)
+
+
 def test_csv_splits_are_typed_from_all_their_values(spark, tmp_path):
     (tmp_path / "train.csv").write_text("at,size,level\n2024-01-01 00:00:00,1,2\n")
     (tmp_path / "test.csv").write_text("at,size,level\n2024-01-02 00:00:00,3,NaN\n")
@@ -61,6 +81,15 @@ def test_csv_splits_are_typed_from_all_their_values(spark, tmp_path):
     assert_same_rows(rows.select("size", "split"), [(1, "train"), (3, "test")])
 
 
+def test_a_very_large_csv_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 1000)
+    (tmp_path / "large.csv").write_text("n\n" + "".join(f"{number}\n" for number in range(2000)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = open_dataset(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.n for row in rows) == list(range(2000))
+    assert len({row.task for row in rows}) > 5
+
+
 def test_a_header_that_differs_from_the_schema_fails_the_read(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="swapped.csv"):
