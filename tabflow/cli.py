@@ -47,7 +47,7 @@ def _prepare(spark: SparkSession, args: Namespace) -> None:
 
 def _check_files(spark: SparkSession, args: Namespace) -> None:
     """Check a folder of CSV files against a schema and save the findings."""
-    lines, schema = read_lines(spark, args.data, args.environment), spark.read.parquet(args.schema)
+    lines, schema = read_lines(spark, args.data, args.environment), spark.read.parquet(args.rules)
     _show(validate_uploads(lines, schema, args.output, args.fail_on_anomalies))
 
 
@@ -70,6 +70,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
         args.spec,
         _tuning(args),
         deployed_rivals_only=args.deployed_rivals_only,
+        rules=spark.read.parquet(args.rules) if args.rules else None,
         fail_on_anomalies=args.fail_on_anomalies,
         histograms=args.histograms,
     )
@@ -168,10 +169,10 @@ def _parser() -> ArgumentParser:
         own.add_argument("--data-version", required=own is report)
         own.add_argument("--model-version")
     for own in (check, run):
+        own.add_argument("--rules", required=own is check, help="a Parquet table of schema fields by feature")
         own.add_argument("--fail-on-anomalies", action="store_true")
 
     predict.add_argument("--keep", nargs="+", help="the columns to pass through; by default all")
-    check.add_argument("--schema", required=True, help="a Parquet table with one rule per feature")
     check.add_argument("--environment", choices=ENVIRONMENTS, default=TRAINING)
     run.add_argument("--start-stage", type=int, choices=[stage.value for stage in Stage], default=1)
     run.add_argument("--trial-id", type=int)

@@ -67,7 +67,7 @@ def predict_each(
         df: The rows to score.
         regressors: The models. If their weights are too large to be sent to the executors
             together, the rows are read once per share of them.
-        chosen: The array of model numbers that score a row; by default all.
+        chosen: The array of distinct model numbers that score a row; by default all.
         keep_unscored: Keep rows that have no model, once, with nulls.
     """
     if not regressors:
@@ -142,7 +142,8 @@ def _predict_chosen(df: DataFrame, regressors: dict[int, Regressor], outer: bool
         predictions = np.empty(len(numbers))
         for number in np.flatnonzero(np.bincount(numbers)):
             places = np.flatnonzero(numbers == number)
-            predictions[places] = regressors[number].predict(rows.take(owners[places]))
+            own = rows if len(places) == len(rows) else rows.take(owners[places])
+            predictions[places] = regressors[number].predict(own)
         return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), pa.array(predictions))
 
     explode = F.posexplode_outer if outer else F.posexplode

@@ -14,14 +14,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabflow.execution import collect_metadata, concurrently, local_table
-from tabflow.functions.versions import version_stamp
 from tabflow.operators.evaluation import label_summary
 from tabflow.operators.promotion import OK, earlier_models, with_default_so_far
 from tabflow.operators.tuning import Tuning
 from tabflow.plans.analysis import analyze
 from tabflow.plans.baselines import ensure_baseline, freeze_validated
 from tabflow.plans.deployment import deploy, next_call
-from tabflow.plans.training import train
+from tabflow.plans.training import last_model_version, train
 from tabflow.plans.transform import transform
 from tabflow.plans.validation import save_anomalies, save_profiles
 from tabflow.sources.store import RunStore
@@ -73,7 +72,8 @@ def _decide(
 
     def decisions() -> dict[str, Row]:
         transform(store, rows, code_version, spec)
-        run = train(store, code_version, versions, tuning, _model_version(store, code_version, versions))
+        interrupted = last_model_version(store, code_version, versions)
+        run = train(store, code_version, versions, tuning, interrupted)
         gated = analyze(store, rows, run.best_models(), spec, is_rival=earlier_models, tolerance=0.0)
         return {row.data_version: row for row in collect_metadata(gated, "decisions")}
 
@@ -100,11 +100,3 @@ def _decide(
         for call_id, delivery in enumerate(deliveries, first_id)
     )
     return local_table(store.spark, outcomes, store.outcomes.schema)
-
-
-def _model_version(store: RunStore, code_version: str, data_versions: list[str]) -> str:
-    """The version of an interrupted run on these deliveries, so that it is continued, or a new one."""
-    if not store.progress.exists(code_version):
-        return version_stamp()
-    progress = store.progress.read(code_version=code_version, data_version=data_versions)
-    return progress.agg(F.max("model_version")).first()[0] or version_stamp()

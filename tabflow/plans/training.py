@@ -111,6 +111,14 @@ def train(
     return TrainingRun(store, trials=trials, facts=trainer.facts, **run)
 
 
+def last_model_version(store: RunStore, code_version: str, data_versions: Sequence[str]) -> str | None:
+    """The newest model version under which training on any of ``data_versions`` has begun."""
+    if not store.progress.exists(code_version):
+        return None
+    progress = store.progress.read(code_version=code_version, data_version=list(data_versions))
+    return progress.agg(F.max("model_version")).first()[0]
+
+
 def continue_model(
     store: RunStore,
     rows: DataFrame,

@@ -13,6 +13,7 @@ from tabflow.functions.columns import column, nested_literal
 from tabflow.operators.csv_lines import file_anomalies
 from tabflow.operators.distributions import equal_frequency_histogram, equal_width_histogram
 from tabflow.operators.profile import STRING, Profile, feature_types, is_list, profile
+from tabflow.operators.schema import override_schema
 from tabflow.operators.validation import Validator
 from tabflow.plans.baselines import BASELINE, ensure_baseline, expected_schema, read_frozen, stored_profile
 from tabflow.sources.csv_files import open_dataset
@@ -49,13 +50,15 @@ def validate(
     code_version: str,
     spec: FeatureSpec,
     data_version: str | None = None,
+    rules: DataFrame | None = None,
     fail_on_anomalies: bool = False,
     histograms: bool = False,
 ) -> DataFrame:
     """Validate the train rows of each delivery in ``source`` and return the saved anomalies.
 
     Data without a ``split`` column is validated whole. If the code version has no baseline yet,
-    the earliest delivery becomes it. No check needs ``histograms``; they are saved on request.
+    the earliest delivery becomes it. Hand-written ``rules`` override the baseline's schema field
+    by field. No check needs ``histograms``; they are saved on request.
 
     Raises:
         AnomalyError: If ``fail_on_anomalies`` and there are any, after saving them.
@@ -65,7 +68,7 @@ def validate(
     if histograms:
         save_histograms(store, rows, code_version, spec)
     baseline = ensure_baseline(store, code_version, versions[0]) if versions else None
-    anomalies = save_anomalies(store, code_version, dict.fromkeys(versions, baseline))
+    anomalies = save_anomalies(store, code_version, dict.fromkeys(versions, baseline), rules)
     return _refuse_any(anomalies) if fail_on_anomalies else anomalies
 
 
@@ -114,12 +117,16 @@ def _profiled_part(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     return train.select("data_version", *(column(name) for name in spec.columns if name in rows.columns))
 
 
-def save_anomalies(store: RunStore, code_version: str, baselines: Mapping[str, str]) -> DataFrame:
+def save_anomalies(
+    store: RunStore, code_version: str, baselines: Mapping[str, str], rules: DataFrame | None = None
+) -> DataFrame:
     """Check each saved profile against its frozen baseline, ``{data version: baseline version}``."""
     checked = {"code_version": code_version, "data_version": list(baselines)}
     if baselines:
         frozen = {"code_version": code_version, "data_version": sorted(set(baselines.values()))}
         schema, base_values = read_frozen(store, **frozen)
+        if rules is not None:
+            schema = override_schema(schema, rules)
         baseline_of = nested_literal(baselines, "map<string, string>")[F.col("data_version")]
         saved = stored_profile(store.profiles, **checked)
         observed = Profile(

@@ -14,7 +14,7 @@ from tabflow.operators.promotion import TIE_TOLERANCE
 from tabflow.operators.tuning import QUICK_TUNING, Tuning
 from tabflow.plans.analysis import analyze
 from tabflow.plans.deployment import deploy_decisions, registered_bundles
-from tabflow.plans.training import train
+from tabflow.plans.training import last_model_version, train
 from tabflow.plans.transform import read_raw, transform
 from tabflow.plans.validation import validate
 from tabflow.sources.models import load_models
@@ -61,6 +61,7 @@ class Workflow:
         tuning: The trials to train.
         deployed_rivals_only: The candidate must match only the registered models, not all analyzed ones.
         tie_tolerance: The relative difference up to which their errors tie.
+        rules: Hand-written schema fields that override those of the frozen baseline.
         fail_on_anomalies: Stop after validation if it finds anything.
         histograms: Also save the distributions of the numeric columns.
     """
@@ -72,6 +73,7 @@ class Workflow:
     tuning: Tuning = QUICK_TUNING
     deployed_rivals_only: bool = False
     tie_tolerance: float = TIE_TOLERANCE
+    rules: DataFrame | None = None
     fail_on_anomalies: bool = False
     histograms: bool = False
 
@@ -96,8 +98,16 @@ class Workflow:
 
     def _validate(self, last: Handoff) -> Handoff:
         version = last.data_version or version_stamp()
-        options = {"fail_on_anomalies": self.fail_on_anomalies, "histograms": self.histograms}
-        validate(self.store, self.source, self.code_version, self.spec, version, **options)
+        validate(
+            self.store,
+            self.source,
+            self.code_version,
+            self.spec,
+            version,
+            rules=self.rules,
+            fail_on_anomalies=self.fail_on_anomalies,
+            histograms=self.histograms,
+        )
         return Handoff(version)
 
     def _transform(self, last: Handoff) -> Handoff:
@@ -105,9 +115,15 @@ class Workflow:
         return Handoff(last.data_version)
 
     def _train(self, last: Handoff) -> Handoff:
-        run = train(self.store, self.code_version, [last.data_version], self.tuning, last.model_version)
+        model_version = last.model_version or self._interrupted_training(last.data_version)
+        run = train(self.store, self.code_version, [last.data_version], self.tuning, model_version)
         return Handoff(last.data_version, run.model_version, run.best_trials[last.data_version])
 
+    def _interrupted_training(self, data_version: str) -> str | None:
+        """The model version of a training stage that began on this data but exported nothing."""
+        begun = last_model_version(self.store, self.code_version, [data_version])
+        return None if self.store.exports.exists(self.code_version, data_version, begun) else begun
+
     def _analyze(self, last: Handoff) -> Handoff:
         export = self.store.exports.read(
             code_version=self.code_version,

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# A training run consists of many short Spark jobs, so what each costs to set up matters.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # One run compiles more than the 100 classes that Spark keeps by default.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One training run compiles more than the 100 classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression takes several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -67,9 +67,13 @@ def test_only_a_better_model_moves_default_and_baseline(spark, store):
     assert frozen.first().drift_threshold == 0.01
 
 
-def test_a_restart_leaves_earlier_stages_alone_and_registers_nothing_twice(spark, store):
+def test_a_restart_leaves_earlier_stages_alone_and_registers_nothing_twice(spark, store, monkeypatch):
     workflow = Workflow(shops(spark), store, "v1", SHOPS, HOPELESS, deployed_rivals_only=True)
-    last = next(handoff for stage, handoff in workflow.stages() if stage == Stage.TRAIN)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(store.exports, "replace", stop)
+        workflow.run(last=Handoff(JANUARY))
+    _, last = next(workflow.stages(Stage.TRAIN, Handoff(JANUARY)))
+    assert store.progress.read().count() == HOPELESS.settings.num_epochs
     before = files_under(store.root)
 
     for start in (Stage.ANALYZE, Stage.ANALYZE, Stage.DEPLOY):
@@ -144,3 +148,13 @@ def test_the_command_line_trains_on_csv_splits_and_scores_new_rows(spark, tmp_pa
     scored = spark.read.parquet(str(tmp_path / "predictions"))
     assert scored.corr("sales", "prediction") > 0.7
     assert deployment.default_model(RunStore(spark, store)).regressor.widths[1:] == [9, 8, 7, 1]
+
+
+def test_the_command_line_prepares_checks_and_runs_jobs(spark, small_dir, tmp_path, capsys):
+    main(["prepare", f"--data={small_dir}/raw_rentals.parquet", f"--output={tmp_path}"])
+    rules = f"--rules={small_dir}/schema_rules.parquet"
+    main(["check-files", f"--data={tmp_path}/val", rules, "--environment=SERVING", f"--output={tmp_path}"])
+    assert "The schema excludes this feature from SERVING data." in capsys.readouterr().out
+
+    main(["job", "training.training_step_budget", f"--data={small_dir}", f"--output={tmp_path}/budget"])
+    assert spark.read.parquet(str(tmp_path / "budget")).count() == 10

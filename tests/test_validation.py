@@ -96,7 +96,9 @@ def test_the_first_delivery_is_frozen_and_later_ones_are_checked_against_it(spar
 
 def test_a_plain_csv_file_is_validated_whole_and_reported_on(store, tmp_path):
     (tmp_path / "shops.csv").write_text("region,staff\n" + "".join(f"it's,{n * n}\n" for n in range(11)))
-    validate(store, str(tmp_path / "shops.csv"), "v1", SHOPS, JANUARY, histograms=True)
+    rules = frame(store.spark, "feature string, domain_max double", [("staff", 99.0)])
+    found = validate(store, str(tmp_path / "shops.csv"), "v1", SHOPS, JANUARY, rules, histograms=True)
+    assert_same_rows(found.select("feature", "code", "observed"), [("staff", "out_of_range", 100.0)])
     assert_same_rows(
         store.histograms.read(bucket=5).select("kind", "low", "high", "size"),
         [("equal_width", 50.0, 60.0, 0.0), ("equal_frequency", 25.0, 36.0, 1.1)],
