@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
@@ -107,6 +108,8 @@ class FittedTransform(Transformer):
         )
         for group in groups if by else [()]:
             moments.setdefault(group, dict.fromkeys(spec.numeric, (None, None)))
+        if spec.row_id not in train.columns:
+            spec = replace(spec, row_id=None)
         kept = {spec.row_id, *spec.columns}
         raw_schema = T.StructType([field for field in train.schema if field.name in kept])
         return cls(spec, raw_schema, moments, vocabulary, by)

@@ -15,7 +15,7 @@ def validation_report(store: RunStore, code_version: str, data_version: str) ->
     """A data version's schema, domains and anomalies, and its statistics beside today's baseline."""
     run = {"code_version": code_version, "data_version": data_version}
     frozen = run | {"data_version": baseline_in_force(store, code_version)}
-    schema = store.profiles.schemas.read(**run)
+    schema = store.profiles.schemas.read(**run).orderBy("column_no")
     new, baseline = stored_profile(store.profiles, **run), stored_profile(store.frozen, **frozen)
     return {
         "schema": feature_report(schema),

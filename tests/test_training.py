@@ -76,7 +76,7 @@ def test_losing_the_cached_examples_changes_nothing(spark, store, rows):
 
 def test_many_shards_and_blocks_are_averaged_by_spark(spark, store, large_data_plans, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_ROWS", 1500)
-    transform(store, shops(spark, shop_rows(30_000)), "v1", replace(SHOPS, row_id=None))
+    transform(store, shops(spark, shop_rows(30_000)).drop("id"), "v1", SHOPS)
     run = train(store, "v1", [JANUARY], BRIEF)
     assert shard_count(run.facts[JANUARY].train_rows) == 4
     assert run.trials[0].curve[-1].rmse < 0.25 * run.facts[JANUARY].constant_rmse
