@@ -21,7 +21,8 @@ Layers = list[tuple[np.ndarray, np.ndarray]]
 # Adam's two decay rates, the term that keeps a division finite, and Adagrad's starting sum.
 FIRST_DECAY, SECOND_DECAY, EPSILON, ADAGRAD_START = 0.9, 0.999, 1e-7, 0.1
 
-_DENSE_CELLS = 1 << 15
+# Inputs are expanded this many at a time, so that the layers' outputs stay in the processor's cache.
+_DENSE_CELLS = 1 << 14
 _TILE_ROWS = 64
 
 
@@ -188,14 +189,22 @@ class Learner:
         return errors
 
     def adam(self, learning_rate: float) -> None:
+        """The moments are kept as decayed sums. Making them bias-corrected means only changes
+        two scalars, which saves passes over the arrays.
+        """
         self.steps += 1
         self.first *= FIRST_DECAY
-        self.first += (1 - FIRST_DECAY) * self.gradient
+        self.first += self.gradient
+        step = np.square(self.gradient)
         self.second *= SECOND_DECAY
-        self.second += (1 - SECOND_DECAY) * self.gradient * self.gradient
-        correction = (1 - SECOND_DECAY**self.steps) ** 0.5
-        rate = learning_rate * correction / (1 - FIRST_DECAY**self.steps)
-        self.parameters -= rate * self.first / (np.sqrt(self.second) + EPSILON * correction)
+        self.second += step
+        to_mean = (1 - FIRST_DECAY) / (1 - FIRST_DECAY**self.steps)
+        to_root_mean = ((1 - SECOND_DECAY) / (1 - SECOND_DECAY**self.steps)) ** 0.5
+        np.sqrt(self.second, out=step)
+        step += EPSILON / to_root_mean
+        np.divide(self.first, step, out=step)
+        step *= learning_rate * to_mean / to_root_mean
+        self.parameters -= step
         if int(self.steps) % 100 == 0:
             # The momentum of dead units would decay into subnormal numbers, which are slow.
             self.first[np.abs(self.first) < 1e-25] = 0
