@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +17,11 @@ from tabflow.operators.joins import join_groups
 from tabflow.sources.files import exists
 from tabflow.sources.versioned import VersionedTable
 
+STATE_PARTITIONS = "spark.tabflow.statePartitions"
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
+
 # The staged table holds one batch at a time, and is marked once that batch is completely written.
 _STAGING = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -35,7 +42,8 @@ class LiveTable:
         """Start in the background; ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self.write_batch)
         writer = writer.option("checkpointLocation", f"{self.folder}/stream_state")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _sized_for_state(self.stream.sparkSession):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Process all rows that have arrived, stop, and return the table."""
@@ -43,6 +51,21 @@ class LiveTable:
         return self.table.read()
 
 
+@contextmanager
+def _sized_for_state(spark: SparkSession) -> Iterator[None]:
+    """A new stream takes the session's shuffle partitions for its state, and commits each of them
+    in every batch. Totals need far fewer than a batch job's rows: by default one per core.
+    """
+    with _STARTING:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        per_core = min(int(usual), spark.sparkContext.defaultParallelism)
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.conf.get(STATE_PARTITIONS, str(per_core)))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
 def upserted_totals(
     totals: DataFrame,
     folder: str,

@@ -22,6 +22,7 @@ from tabflow.queries.rentals import (
 from tabflow.sources.versioned import VersionedTable
 from tabflow.streaming.monitors import live_drift, live_metrics, live_profile
 from tabflow.streaming.scoring import live_predictions
+from tabflow.streaming.sinks import STATE_PARTITIONS
 from tabflow.streaming.sources import read_parquet_stream
 from tests import awkward_tables
 from tests.support import assert_same_rows, files_under, session_settings
@@ -31,7 +32,7 @@ TABLES = awkward_tables.full()
 
 @pytest.fixture(autouse=True)
 def few_state_partitions(spark):
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with session_settings(spark, {STATE_PARTITIONS: "2"}):
         yield
 
 
@@ -93,6 +94,8 @@ def test_a_late_row_rewrites_only_its_own_delivery(spark, tmp_path):
     inbox.receive(TABLES["rental_examples"])
     live.catch_up()
     before = files_under(live.table.path)
+    assert len(list(tmp_path.glob("out/stream_state/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
     inbox.receive([late])
     live.catch_up()
