@@ -17,18 +17,11 @@ from tabflow.functions.columns import column, double_literal, quoted
 _SALTED_KEYS = 10_000
 
 
-def join_groups(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join on grouping columns, where null is a group like any other."""
+def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join on grouping columns, where null is a group like any other."""
     aliases = {key: f"_right_{number}" for number, key in enumerate(keys)}
     same = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
-    joined = left.join(right.withColumnsRenamed(aliases), F.expr(same), how)
-    if how == "full":
-        joined = joined.withColumns(
-            {key: F.coalesce(quoted(key), alias) for key, alias in aliases.items()}
-        )
-    return joined.drop(*aliases.values())
+    return left.join(right.withColumnsRenamed(aliases), F.expr(same), how).drop(*aliases.values())
 
 
 def with_constants(

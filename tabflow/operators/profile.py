@@ -7,15 +7,17 @@ values are the elements.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabflow.execution import concurrently, materialize
-from tabflow.functions.columns import finite_sql, quoted, text_literal
+from tabflow.functions.columns import finite_sql, nested_literal, quoted, text_literal
 
 INT, FLOAT, STRING = "INT", "FLOAT", "STRING"
 
@@ -49,6 +51,9 @@ _NUMBER_MEASURES = {
     "max": "max({finite})",
 }
 
+# Beyond this many features, side-by-side aggregates outgrow what Spark can compile.
+_MAX_SIDE_BY_SIDE = 16
+
 MEASURES = ("column_no", "value_type", *_ROW_MEASURES, *_NUMBER_MEASURES)
 PRESENCE = ("num_rows", "num_present", "num_missing")
 STRUCTURE = ("column_no", "value_type", *PRESENCE, "min_len", "max_len")
@@ -135,22 +140,46 @@ def feature_stats(
     numbers; all measures of numbers are null for text.
     """
     types = feature_types(df, features, by)
+    if len(types) > _MAX_SIDE_BY_SIDE:
+        return _stacked_stats(df, list(types), by, measures)
     aggregates = {}
     for slot, (name, kind) in enumerate(types.items()):
-        known = {"column_no": str(slot + 1), "value_type": f"'{kind}'", **_ROW_MEASURES}
-        if not is_list(df, name):
-            known |= _SCALAR_ROW_MEASURES
-        known |= dict.fromkeys(_NUMBER_MEASURES, "NULL") if kind == STRING else _NUMBER_MEASURES
-        for measure in _NUMBER_MEASURES:
-            sql_type = "BIGINT" if measure.startswith("num_") else "DOUBLE"
-            known[measure] = f"CAST({known[measure]} AS {sql_type})"
-        inputs = {part: f"_{part}_{slot}" for part in ("length", "number", "finite")}
-        aggregates[name] = {measure: known[measure].format(**inputs) for measure in measures}
+        known = _measures_of(slot, kind, is_list(df, name))
+        aggregates[name] = {measure: known[measure] for measure in measures}
     needs_numbers = any(measure in _NUMBER_MEASURES for measure in measures)
     numeric = [name for name, kind in types.items() if needs_numbers and kind != STRING]
     return aggregate_per_feature(_measurable(df, list(types), numeric, by), aggregates, by)
 
 
+def _measures_of(slot: int, kind: str, listed: bool) -> dict[str, str]:
+    """The SQL of all measures for the feature in this ``slot`` of ``_measurable``."""
+    templates = _ROW_MEASURES | ({} if listed else _SCALAR_ROW_MEASURES)
+    for measure, sql in _NUMBER_MEASURES.items():
+        sql_type = "BIGINT" if measure.startswith("num_") else "DOUBLE"
+        templates[measure] = f"CAST(NULL AS {sql_type})" if kind == STRING else sql
+    inputs = {part: f"_{part}_{slot}" for part in ("length", "number", "finite")}
+    filled = {measure: template.format(**inputs) for measure, template in templates.items()}
+    return {"column_no": str(slot + 1), "value_type": f"'{kind}'", **filled}
+
+
+def _stacked_stats(
+    df: DataFrame, features: Sequence[str], by: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """Stack all features of one Spark type into a single column, and profile that by feature."""
+    by_type = defaultdict(list)
+    for name in features:
+        by_type[df.schema[name].dataType.simpleString()].append(name)
+
+    def profiled(names: list[str]) -> DataFrame:
+        stacked = df.selectExpr(*by, f"posexplode(array({', '.join(map(quoted, names))})) AS (_slot, _value)")
+        stats = feature_stats(stacked, ["_value"], [*by, "_slot"], measures)
+        return stats.withColumn("feature", F.get(nested_literal(names, "array<string>"), "_slot"))
+
+    column_no = F.array_position(nested_literal(features, "array<string>"), F.col("feature")).cast("int")
+    stats = reduce(DataFrame.union, map(profiled, by_type.values()))
+    return stats.withColumn("column_no", column_no).select(*by, "feature", *measures)
+
+
 def _measurable(
     df: DataFrame, features: Sequence[str], numeric: Sequence[str], by: Sequence[str]
 ) -> DataFrame:

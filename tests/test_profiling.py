@@ -59,10 +59,14 @@ def test_a_constant_has_no_deviation_however_it_is_partitioned(spark):
     assert tuple(feature_stats(constant, measures=["mean", "std"]).first()) == ("x", 0.1, 0.0)
 
 
-def test_a_wide_table_is_scanned_once(spark):
-    stats = feature_stats(spark.range(10).selectExpr(*(f"id + {n} AS c{n}" for n in range(60))))
-    assert physical_plan(stats).count("Range") == 1
-    assert sorted(row.min for row in stats.collect()) == list(range(60))
+def test_a_wide_table_gives_the_same_statistics_in_one_scan_per_type(spark):
+    kinds = ["nullif(id + {0}, 5)", "string(id % 3 + {0})", "array_repeat(id / 2 + {0}, int(id % 3))"]
+    columns = [f"{kinds[n % 3].format(n)} AS c{n}" for n in range(150)]
+    wide = spark.range(10).selectExpr("id % 2 AS g", *columns)
+    stats = feature_stats(wide, by=["g"])
+    assert physical_plan(stats).count("Range") == 3
+    assert stats.count() == 300
+    assert_same_rows(stats.where("column_no <= 7"), feature_stats(wide, wide.columns[1:8], ["g"]))
 
 
 def test_histograms_per_group(spark):
