@@ -6,7 +6,6 @@ import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +24,7 @@ from tabflow.plans.training import train
 from tabflow.plans.transform import transform
 from tabflow.plans.validation import as_deliveries, validate_uploads
 from tabflow.plans.workflow import Handoff, Stage, Workflow
+from tabflow.queries import all_jobs
 from tabflow.queries.preparation import prepare_export
 from tabflow.queries.rentals import CODE_VERSION, RENTALS
 from tabflow.session import session_builder
@@ -109,8 +109,7 @@ def _predict(spark: SparkSession, args: Namespace) -> None:
 
 def _job(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made job on a folder of rental tables."""
-    module, _, name = args.name.partition(".")
-    result = getattr(import_module(f"tabflow.queries.{module}"), name)(spark, args.data)
+    result = all_jobs()[args.name](spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -179,7 +178,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("--deployment-flag", choices=[OK, KO])
     run.add_argument("--deployed-rivals-only", action="store_true")
     run.add_argument("--histograms", action="store_true")
-    job.add_argument("name", help="module and function, such as evaluation.sliced_metrics")
+    job.add_argument("name", choices=sorted(all_jobs()), metavar="NAME", help="one of %(choices)s")
     job.add_argument("--output", help="a new Parquet table for the result; by default it is shown")
     return parser
 

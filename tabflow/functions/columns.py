@@ -23,10 +23,12 @@ def column(name: str) -> Column:
 
 
 def text_literal(text: str) -> str:
+    """A name as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def double_literal(number: float | None) -> str:
+    """A number as SQL that keeps every bit of it."""
     return "CAST(NULL AS DOUBLE)" if number is None else f"CAST('{float(number)!r}' AS DOUBLE)"
 
 

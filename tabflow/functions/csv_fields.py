@@ -39,6 +39,7 @@ def field_value(field: Column) -> Column:
 
 
 def matches(value: Column, pattern: str) -> Column:
+    """Whether the whole value matches, to its very last character."""
     return value.rlike(rf"\A{pattern}\z")
 
 

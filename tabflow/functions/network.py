@@ -83,6 +83,7 @@ class Regressor:
 
     @property
     def widths(self) -> list[int]:
+        """The number of inputs, then that of each layer's units."""
         return [self.encoder.width, *(len(bias) for _, bias in self.layers)]
 
     @property
@@ -90,9 +91,11 @@ class Regressor:
         return sum(weights.size + bias.size for weights, bias in self.layers)
 
     def for_transformed_rows(self) -> Regressor:
+        """The same model for examples that its transform has scaled already."""
         return Regressor(self.encoder.without_scaling(), self.layers)
 
     def predict(self, rows: pa.RecordBatch) -> np.ndarray:
+        """One prediction per row."""
         return self.predict_compact(self.encoder.compact(rows))
 
     def predict_compact(self, compact: np.ndarray) -> np.ndarray:

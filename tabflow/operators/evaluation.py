@@ -57,6 +57,7 @@ Metric = Callable[[Column, Column], Column] | Quantile
 
 
 def overall_and_each(columns: Sequence[str]) -> list[Slicing]:
+    """The usual slicings: all rows, and each column on its own."""
     return [(), *((name,) for name in columns)]
 
 

@@ -30,10 +30,12 @@ def shard_count(rows: int) -> int:
 
 
 def shard_of(row_id: Column, shards: Column | int, seed: int) -> Column:
+    """The shard of a row, which stays the same in all epochs."""
     return F.pmod(F.xxhash64(F.lit(seed), row_id), F.lit(shards)).cast("int")
 
 
 def epoch_order(row_id: Column, epoch: int, seed: int) -> list[Column]:
+    """Sort keys for a random order that is new in every epoch."""
     return [F.xxhash64(F.lit(f"{seed}/{epoch}"), row_id), row_id]
 
 

@@ -74,6 +74,7 @@ class Profile:
     by: tuple[str, ...] = ()
 
     def materialized(self) -> Profile:
+        """Compute both tables once, for checks that read them repeatedly."""
         tables = [lambda: materialize(self.stats), lambda: materialize(self.values)]
         return Profile(*concurrently(self.stats.sparkSession, *tables), self.by)
 

@@ -26,14 +26,17 @@ RivalRule = Callable[[SavedModel, SavedModel], bool]
 
 
 def any_model(candidate: SavedModel, other: SavedModel) -> bool:
+    """Every other model competes, rejected ones included."""
     return True
 
 
 def earlier_models(candidate: SavedModel, other: SavedModel) -> bool:
+    """Only models that existed at the candidate's time compete."""
     return other.versions < candidate.versions
 
 
 def deployed_models(candidate: SavedModel, other: SavedModel) -> bool:
+    """Only models that went live compete."""
     return other.deployed_at is not None
 
 

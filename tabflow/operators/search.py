@@ -47,10 +47,12 @@ class IntRange:
         return start, end - start
 
     def at(self, share: float) -> int:
+        """The nearest integer at this share of the range, on its scale."""
         start, width = self.span
         return round(_SCALES[self.scale][1](start + share * width))
 
     def share_of(self, value: int) -> float:
+        """The inverse of ``at``."""
         start, width = self.span
         return (_SCALES[self.scale][0](value) - start) / (width or 1.0)
 

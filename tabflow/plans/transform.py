@@ -56,6 +56,7 @@ def transform(
 
 
 def load_transform(store: RunStore, code_version: str, data_versions: Sequence[str]) -> FittedTransform:
+    """The saved transforms of these data versions."""
     folder = store.transform_folder(code_version)
     return FittedTransform.load(store.spark, folder, data_version=list(data_versions))
 

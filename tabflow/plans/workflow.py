@@ -23,6 +23,8 @@ from tabflow.spec import FeatureSpec
 
 
 class Stage(IntEnum):
+    """The stages in order; a run can start at any of them."""
+
     VALIDATE = 1
     TRANSFORM = 2
     TRAIN = 3

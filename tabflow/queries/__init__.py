@@ -4,3 +4,26 @@ Every job is a function of ``(spark, data_dir)`` that returns a DataFrame. Jobs
 something do so in a new folder under the session's checkpoint folder. The ``*_sql`` modules
 state the same results in plain DuckDB SQL, which the tests compare them with.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The jobs by name: the public functions of ``(spark, data_dir)`` outside ``rentals``."""
+    names = [module.name for module in iter_modules(__path__) if module.name != "rentals"]
+    modules = [import_module(f"{__name__}.{name}") for name in names if not name.endswith("_sql")]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

@@ -52,7 +52,7 @@ def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same per service area, which also shows areas that are served but were never trained on."""
+    """How far each area's requests are from its own train rows, and which areas have none."""
     train, served = train_examples(spark, data_dir), requests(spark, data_dir)
     has_area = F.isnotnull("area")
     return _skew(train.where(has_area), served.where(has_area), ["area"]).drop("top_value")

@@ -48,7 +48,7 @@ def sliced_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crossed_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Its errors for each combination of two categories, where weak spots can hide."""
+    """The deployed model's errors for each combination of two categories, where weak spots can hide."""
     crossings = list(combinations(RENTALS.categorical, 2))
     return slice_metrics(_scored(spark, data_dir), _LABEL, crossings).selectExpr(
         "slice_parts[0] AS first_slice", "slice_parts[1] AS second_slice", *METRICS
@@ -56,13 +56,13 @@ def crossed_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_station_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Its errors for every service area and every station."""
+    """The deployed model's errors for every service area and every station."""
     places = [("area",), ("station_id",)]
     return slice_metrics(_scored(spark, data_dir), _LABEL, places).select("slice", *METRICS)
 
 
 def list_feature_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Its errors on value-list records, where an hour of both cloud and rain counts for both.
+    """The deployed model's errors on value-list records; an hour of cloud and rain counts for both.
 
     The model takes a list with other than one value for a missing feature.
     """
@@ -74,13 +74,13 @@ def list_feature_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Its errors by slice with 95 % bounds, so that noise in a small slice is not taken for a fault."""
+    """The deployed model's errors by slice with 95 % bounds, so that noise is not taken for a fault."""
     intervals = bootstrap_intervals(_scored(spark, data_dir), _LABEL, SLICINGS, "example_id")
     return intervals.drop("slicing", "slice_parts")
 
 
 def custom_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Its bias, greatest and median error and logarithmic error by slice, as user-defined metrics."""
+    """User-defined metrics of the deployed model by slice: bias and greatest, median and log error."""
 
     def log_rentals(rentals: Column) -> Column:
         return F.log1p(F.greatest(rentals, F.lit(0.0)))

@@ -30,7 +30,7 @@ def run_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every trial in that listing, the export that deployment would take."""
+    """For every trial in the listing of a run store, the export that deployment would take."""
     return newest_exports(table(spark, data_dir, "store_objects"))
 
 
@@ -46,7 +46,7 @@ def analyze_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gate_against_deployed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same decision against deployed models only, so that a rejected one cannot block it."""
+    """Each code version's promotion against deployed models only, so a rejected one cannot block it."""
     models = saved_models(spark, data_dir)
     candidates = promotion.newest_per_code_version(models)
     contests = promotion.Contests(spark, candidates, models, promotion.deployed_models)

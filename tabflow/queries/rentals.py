@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabflow.execution import scratch_folder
 from tabflow.functions.network import Regressor
 from tabflow.operators.evaluation import overall_and_each
+from tabflow.operators.validation import Validator
 from tabflow.sources.models import SavedModel, load_last_deployed, load_models
 from tabflow.sources.store import CALL_COLUMNS, RunStore
 from tabflow.spec import TRAIN, FeatureSpec
@@ -91,6 +92,11 @@ def first_delivery(df: DataFrame) -> DataFrame:
     return df.where(F.col("data_version") == df.agg(F.min("data_version")).first()[0])
 
 
+def declared_rules(spark: SparkSession, data_dir: str) -> Validator:
+    """Checks against the hand-written expectations."""
+    return Validator(table(spark, data_dir, "schema_rules"))
+
+
 def saved_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models of earlier runs, in the layout of model bundles."""
     return table(spark, data_dir, "saved_models").withColumns(
@@ -107,9 +113,11 @@ def saved_models(spark: SparkSession, data_dir: str) -> list[SavedModel]:
 
 
 def default_regressor(spark: SparkSession, data_dir: str) -> Regressor | None:
+    """The saved model that was deployed last, if any was."""
     model = load_last_deployed(saved_bundles(spark, data_dir))
     return model.regressor if model else None
 
 
 def new_store(spark: SparkSession) -> RunStore:
+    """An empty run store in the shared folder."""
     return RunStore(spark, scratch_folder(spark, "store"))

@@ -27,6 +27,7 @@ from tabflow.queries.rentals import (
     NUMERIC_COLUMNS,
     RENTALS,
     TEXT_COLUMNS,
+    declared_rules,
     examples,
     first_delivery,
     new_store,
@@ -38,11 +39,6 @@ from tabflow.sources.versioned import VersionedTable
 from tabflow.spec import ENVIRONMENTS, TRAIN
 
 
-def declared_rules(spark: SparkSession, data_dir: str) -> Validator:
-    """Checks against the hand-written expectations."""
-    return Validator(table(spark, data_dir, "schema_rules"))
-
-
 def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation stage on all deliveries: how each departs from the first, which is frozen."""
     anomalies = validate(new_store(spark), examples(spark, data_dir), CODE_VERSION, RENTALS)
@@ -50,7 +46,7 @@ def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_list_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same checks on deliveries of value-list records, where list lengths can be at fault too."""
+    """How each delivery of value-list records departs from the first, list lengths included."""
     records = table(spark, data_dir, "feature_lists")
     observed = profile(records, LIST_COLUMNS, DELIVERY, STRUCTURE).materialized()
     baseline = Profile(*(first_delivery(part).drop(*DELIVERY) for part in (observed.stats, observed.values)))

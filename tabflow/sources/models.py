@@ -48,6 +48,7 @@ class SavedModel:
         return NAME_SEPARATOR.join(self.versions)
 
     def identity(self) -> dict:
+        """The values of ``IDENTITY_COLUMNS``."""
         names = ("model_id", "code_version", "data_version", "model_version", "trial_id")
         return {name: getattr(self, name) for name in names}
 
@@ -59,6 +60,7 @@ def in_deployment_order(models: Iterable[SavedModel]) -> list[SavedModel]:
 
 
 def to_bundles(spark: SparkSession, models: Iterable[SavedModel]) -> DataFrame:
+    """One self-contained row per model."""
     return local_table(spark, map(_to_row, models), BUNDLE_COLUMNS)
 
 

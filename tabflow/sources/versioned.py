@@ -25,6 +25,7 @@ _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
 def code_folder(code_version: str) -> str:
+    """The name of a code version's partition."""
     if re.fullmatch(_PLAIN_NAME, code_version):
         return code_version
     return hashlib.md5(code_version.encode(), usedforsecurity=False).hexdigest()
@@ -80,6 +81,7 @@ class VersionedTable:
         return rows.selectExpr(*map(quoted, self.schema.names))
 
     def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` and leave all stored ones as they are."""
         self._writer(rows).mode("append").save(self.path)
 
     def replace(self, rows: DataFrame, versions: Iterable[Sequence] = ()) -> None:

@@ -2,13 +2,12 @@
 
 from functools import partial
 from importlib import import_module
-from pkgutil import iter_modules
+from pathlib import Path
 
 import pytest
 
-from tabflow import queries
 from tabflow.execution import concurrently
-from tabflow.queries import uploads, uploads_sql
+from tabflow.queries import all_jobs, uploads, uploads_sql
 from tests.support import assert_matches_sql
 
 
@@ -17,14 +16,11 @@ def anomaly_codes(spark, data_dir):
 
 
 def stated_jobs():
-    """Each constant of a ``*_sql`` module that is named after a job of the module beside it."""
+    """The jobs for which the ``*_sql`` module beside theirs has a constant of the same name."""
     yield "anomaly_codes", (anomaly_codes, uploads_sql.ANOMALY_CODES)
-    for module in iter_modules(queries.__path__, f"{queries.__name__}."):
-        if module.name.endswith("_sql"):
-            jobs = import_module(module.name.removesuffix("_sql"))
-            for name, sql in vars(import_module(module.name)).items():
-                if name.isupper() and callable(getattr(jobs, name.lower(), None)):
-                    yield name.lower(), (getattr(jobs, name.lower()), sql)
+    for name, job in all_jobs().items():
+        if sql := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None):
+            yield name, (job, sql)
 
 
 JOBS = dict(stated_jobs())
@@ -49,6 +45,11 @@ SIZE_DEPENDENT = [
 ]
 
 
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert all(job.__doc__ and f"`{name}`" in guide for name, job in all_jobs().items())
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_sql(spark, small_dir, awkward_dir, barren_dir, name):
     job, sql = JOBS[name]

@@ -156,5 +156,5 @@ def test_the_command_line_prepares_checks_and_runs_jobs(spark, small_dir, tmp_pa
     main(["check-files", f"--data={tmp_path}/val", rules, "--environment=SERVING", f"--output={tmp_path}"])
     assert "The schema excludes this feature from SERVING data." in capsys.readouterr().out
 
-    main(["job", "training.training_step_budget", f"--data={small_dir}", f"--output={tmp_path}/budget"])
+    main(["job", "training_step_budget", f"--data={small_dir}", f"--output={tmp_path}/budget"])
     assert spark.read.parquet(str(tmp_path / "budget")).count() == 10
