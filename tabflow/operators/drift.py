@@ -28,6 +28,8 @@ def category_distance(
 ) -> DataFrame:
     """Compare each group of ``new`` with its baseline, feature by feature.
 
+    Each group meets every value of its baseline, so this is for categories, not for id-like text.
+
     Args:
         new: Value counts per group of ``by``.
         base: Value counts per group of ``on``.

@@ -104,7 +104,8 @@ def drift_under_deployments(
 
     log = _baseline_log(deliveries, models)
     freeze(store, [(entry["code_version"], entry["data_version"]) for entry in log], observed, schema)
-    store.baselines.append(local_table(store.spark, log, store.baselines.schema))
+    entries = local_table(store.spark, log, store.baselines.schema)
+    store.baselines.append(entries.subtract(store.baselines.read()))
 
     pairs = local_table(store.spark, _in_force(log, deliveries), f"{RUN_COLUMNS}, baseline_version string")
     watched = observed.values.where(F.col("feature").isin(*spec.categorical))

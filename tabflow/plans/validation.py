@@ -94,7 +94,7 @@ def save_profiles(store: RunStore, rows: DataFrame, code_version: str, spec: Fea
     concurrently(
         spark,
         lambda: tables.statistics.replace(saved.stats),
-        lambda: tables.schemas.replace(expected_schema(saved, spec)),
+        lambda: tables.schemas.replace(expected_schema(saved, spec).repartition("data_version")),
     )
     return versions
 

@@ -5,15 +5,16 @@ import pytest
 
 from tabflow.cli import main
 from tabflow.plans import deployment, retraining
-from tabflow.plans.analysis import metric_history
-from tabflow.plans.baselines import baseline_in_force
+from tabflow.plans.analysis import analyze, metric_history
+from tabflow.plans.baselines import baseline_in_force, drift_under_deployments
 from tabflow.plans.workflow import Handoff, Stage, Workflow
 from tabflow.queries import lifecycle
-from tabflow.queries.rentals import table
+from tabflow.queries.rentals import RENTALS, examples, saved_models, table
 from tabflow.sources.csv_files import write_splits
 from tabflow.sources.store import RunStore
+from tests.awkward_tables import VERSIONS
 from tests.shops import BRIEF, FEBRUARY, HOPELESS, JANUARY, MARCH, SHOPS, shop_rows, shops
-from tests.support import assert_same_rows, files_under
+from tests.support import assert_same_rows, files_under, frame
 
 
 class Stopped(Exception):
@@ -47,6 +48,37 @@ def test_a_deployment_that_stopped_halfway_is_completed(spark, store, awkward_di
     assert_same_rows(state, lifecycle.deploy_models(spark, awkward_dir))
 
 
+def test_decisions_are_registered_once_and_oldest_first(spark, store):
+    columns = "code_version string, data_version string, model_version string, deployment_flag string"
+    rows = [("v1", MARCH, "m", "KO"), ("v1", FEBRUARY, "m", "OK"), ("v2", JANUARY, "m", "OK")]
+    for _ in range(2):
+        deployment.deploy_decisions(store, frame(spark, columns, rows))
+    state = deployment.registry_state(store).select("version_name", "is_default", "is_baseline")
+    assert_same_rows(state, [(f"v1__{FEBRUARY}__m", True, True), (f"v2__{JANUARY}__m", False, True)])
+
+
+def test_past_deployments_leave_complete_baselines_once(spark, store, awkward_dir):
+    models = [model for model in saved_models(spark, awkward_dir) if model.code_version == "v2"]
+    for _ in range(2):
+        drift_under_deployments(store, examples(spark, awkward_dir), models, RENTALS)
+    first, deployed = VERSIONS[1:3]
+    assert_same_rows(store.baselines.read().select("data_version"), [(first,), (deployed,)])
+    assert baseline_in_force(store, "v2") == deployed
+    thresholds = store.frozen.schemas.read(feature="weather").select("data_version", "drift_threshold")
+    assert_same_rows(thresholds, [(first, 0.01), (deployed, 0.01)])
+    assert store.frozen.statistics.read().count() == 2 * len(RENTALS.columns)
+
+
+def test_the_leaderboard_is_a_headed_csv_that_a_new_analysis_replaces(spark, store, awkward_dir):
+    *rivals, candidate = [model for model in saved_models(spark, awkward_dir) if model.code_version == "v1"]
+    for others in (rivals, rivals[:1]):
+        analyze(store, examples(spark, awkward_dir), [candidate], RENTALS, others)
+        (path,) = files_under(store.leaderboards.path)
+        header, *entries = path.read_text().splitlines()
+        assert "rmse" in header.split(",")
+        assert len(entries) == len(others) + 1
+
+
 def test_only_a_better_model_moves_default_and_baseline(spark, store):
     def run(tuning, data_version):
         handoff = Workflow(shops(spark), store, "v1", SHOPS, tuning).run(last=Handoff(data_version))
