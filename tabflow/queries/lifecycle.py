@@ -41,6 +41,7 @@ def analyze_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     decisions = analyze(store, examples(spark, data_dir), candidates, RENTALS, others=models)
     flags = decisions.select("model_id", "deployment_flag")
     figures = ["eval_data_version", "example_count", "rmse", "is_candidate", "deployment_flag"]
+    # In CSV an empty code version reads as null.
     leaderboards = store.leaderboards.read().fillna("", "code_version")
     return leaderboards.join(flags, "model_id", "left").select("model_id", *VERSIONS, *figures)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabflow.execution import concurrently, materialize
-from tabflow.sources.files import exists, matches_anything
+from tabflow.sources.files import exists, matches_anything, require_replaceable
 from tabflow.spec import SPLITS, TRAINING
 
 # Standard quoting and no trimming: every text but the empty one survives a round trip.
@@ -75,6 +75,8 @@ def write_splits(df: DataFrame, folder: str) -> None:
         rows = df.where(F.col("split") == split).drop("split")
         rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{folder}/{split}")
 
+    for split in SPLITS:
+        require_replaceable(df.sparkSession, f"{folder}/{split}")
     concurrently(df.sparkSession, *(partial(write, split) for split in SPLITS))
 
 

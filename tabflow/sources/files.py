@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Matches every name other than those Spark gives its output: part-*, _* and .*
+_FOREIGN_NAME = "{[^p_.]*,p,p[^a]*,pa,pa[^r]*,par,par[^t]*,part,part[^-]*}"
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as an object of it."""
@@ -21,6 +24,12 @@ def matches_anything(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Fail if ``folder`` holds anything but the files of an earlier write, which a rerun replaces."""
+    if matches_anything(spark, f"{folder}/{_FOREIGN_NAME}"):
+        raise FileExistsError(f"{folder} holds files that are not earlier output, and is left as it is.")
+
+
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
     """The path of one of the files that Spark wrote straight into ``folder``, if there are any."""
     file_system, location = _locate(spark, folder)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tabflow.execution import concurrently, local_table
 from tabflow.functions.columns import quoted
-from tabflow.sources.files import any_data_file, exists
+from tabflow.sources.files import any_data_file, exists, require_replaceable
 
 # A code version is free text. It names its folder if it is this plain, and its digest does if not.
 _PLAIN_NAME = "[A-Za-z0-9_.-]{1,64}"
@@ -90,6 +90,8 @@ class VersionedTable:
         ``versions`` lists partitions that are replaced even if ``rows`` has nothing for them;
         they are then stored as empty.
         """
+        if not self.partition_by:
+            require_replaceable(self.spark, self.path)
         folders = [self._folder(version) for version in versions]
         before = {folder: any_data_file(self.spark, folder) for folder in folders}
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")

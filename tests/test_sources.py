@@ -45,6 +45,18 @@ def test_replacing_a_version_leaves_the_files_of_others_alone(spark, versioned,
     assert (tmp_path / "notes.txt").exists()
 
 
+@pytest.mark.parametrize("name", ["notes.txt", "partners.csv", "p"])
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path, name):
+    (tmp_path / "test").mkdir()
+    (tmp_path / "test" / name).write_text("someone's own file")
+    rows = frame(spark, "n int, split string", [(1, "train")])
+    with pytest.raises(FileExistsError):
+        write_splits(rows, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        VersionedTable(spark, str(tmp_path), "test", rows.schema).replace(rows)
+    assert sorted(path.name for path in tmp_path.rglob("*")) == [name, "test"]
+
+
 def test_versions_may_be_any_text(spark, versioned):
     rows = [("", "007", 1), ("..", "a/b=c", 2), ("é" * 300, "50% [x]*", 3)]
     versioned.replace(frame(spark, COLUMNS, rows), [row[:2] for row in rows])
