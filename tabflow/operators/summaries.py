@@ -68,7 +68,10 @@ def overview(
 
 
 def compare_overviews(new: DataFrame, baseline: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Put the ``overview`` of each group of ``new`` beside that of one baseline dataset."""
+    """Put the ``overview`` of each group of ``new`` beside that of one baseline dataset.
+
+    For a single new dataset, features that only the baseline has are listed too.
+    """
 
     def side(prefix: str) -> list[str]:
         return [
@@ -80,7 +83,7 @@ def compare_overviews(new: DataFrame, baseline: DataFrame, by: Sequence[str] = (
         ]
 
     ours, theirs = new.selectExpr(*by, *side("new")), baseline.selectExpr(*side("base"))
-    return ours.join(theirs, "feature", "left").selectExpr(
+    return ours.join(theirs, "feature", "left" if by else "full").selectExpr(
         *by,
         "feature",
         "base_missing_share",

@@ -89,6 +89,9 @@ def test_the_first_delivery_is_frozen_and_later_ones_are_checked_against_it(spar
         ],
     )
 
+    lost = validation_report(store, "v1", FEBRUARY)["statistics"].where("new_missing_share IS NULL")
+    assert_same_rows(lost.select("feature", "base_mean"), [("refunds", 1.5)])
+
     assert validate(store, shops(spark), "v1", SHOPS, FEBRUARY).isEmpty()
     assert first_run.items() <= files_under(store.root).items()
     assert (baseline_in_force(store, "v1"), baseline_in_force(store, "v2")) == (JANUARY, None)
