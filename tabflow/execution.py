@@ -20,12 +20,12 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
-from tabflow.functions.columns import column, quoted
+from tabflow.functions.columns import column
 
 MAX_GROUP_ROWS = "spark.tabflow.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.tabflow.maxBroadcastBytes"
@@ -34,6 +34,7 @@ MAX_BROADCAST_BYTES = "spark.tabflow.maxBroadcastBytes"
 MAX_METADATA_ROWS = 100_000
 
 _BYTES_PER_FIELD = 16
+_BYTES_PER_NUMBER = 8
 
 
 class TooLargeError(ValueError):
@@ -121,12 +122,32 @@ def metadata_table(df: DataFrame, what: str) -> DataFrame:
     return local_table(df.sparkSession, (row.asDict(True) for row in rows), df.schema)
 
 
+def value_bytes(value: Column, data_type: DataType) -> Column:
+    """About how much memory a value takes, with all the text and lists inside it."""
+    if isinstance(data_type, StringType | BinaryType):
+        inside = F.octet_length(value)
+    elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        inside = F.array_size(value).cast("long") * _BYTES_PER_NUMBER
+    elif isinstance(data_type, ArrayType):
+        sizes = F.transform(value, lambda element: value_bytes(element, data_type.elementType))
+        inside = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+    elif isinstance(data_type, MapType):
+        keys = value_bytes(F.map_keys(value), ArrayType(data_type.keyType))
+        inside = keys + value_bytes(F.map_values(value), ArrayType(data_type.valueType))
+    elif isinstance(data_type, StructType):
+        inside = sum((value_bytes(value[field.name], field.dataType) for field in data_type), F.lit(0))
+    else:
+        return F.lit(_BYTES_PER_FIELD)
+    return F.coalesce(inside.cast("long"), F.lit(0)) + _BYTES_PER_FIELD
+
+
+def row_bytes(df: DataFrame) -> Column:
+    return sum(value_bytes(column(field.name), field.dataType) for field in df.schema)
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure whether a table of scalar columns may be sent to every executor."""
-    texts = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
-    sizes = [f"coalesce(octet_length({quoted(name)}), 0)" for name in texts]
-    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(df.columns)}L", *sizes])
-    total = df.selectExpr(f"sum({row_bytes})").first()[0]
+    """Measure whether a table may be sent to every executor."""
+    total = df.agg(F.sum(row_bytes(df))).first()[0]
     return (total or 0) <= max_broadcast_bytes(df.sparkSession)
 
 
