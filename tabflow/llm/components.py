@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.execution import materialize, max_group_rows
+from tabflow.operators.joins import lookup_join
 
 LINKS = "node long, root long"
 
@@ -21,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Tasks first contract even shares of the links, none larger than ``spark.tabflow.maxGroupRows``.
     Rounds of large-star and small-star (Kiveris et al., 2014) then join what lay in different shares,
     until every component is a star. Neither gathers the neighbours of a node: they take a minimum
-    and join it back. Each round is checkpointed.
+    and join it back, salted where a node is hot. Each round is checkpointed.
     """
     links = materialize(links)
     shares = max(1, math.ceil(links.count() / max_group_rows(links.sparkSession)))
@@ -61,10 +62,12 @@ def _are_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to the smallest of it and its neighbours."""
     least = links.groupBy("node").agg(F.min("root").alias("least")).withColumnRenamed("node", "root")
-    return links.join(least, "root", "left").selectExpr("node", "coalesce(least, root) AS root").distinct()
+    joined = lookup_join(links, materialize(least), ["root"])
+    return joined.selectExpr("node", "coalesce(least, root) AS root").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
-    return links.join(least, "node").selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct()
+    joined = lookup_join(links, materialize(least), ["node"])
+    return joined.selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct()

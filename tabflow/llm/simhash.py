@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import islice, repeat
+from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.execution import materialize
+from tabflow.llm.arrays import run_starts
 from tabflow.llm.components import LINKS, connected_components, spanning_stars
 from tabflow.llm.documents import IDENTITY, identity_columns, unpacked, utf8_texts, whole_text, with_findings
 from tabflow.operators.joins import lookup_join
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
+_MEMBERS_AT_ONCE = 1 << 14
 _BUCKET = ["mask", "block"]
 
 
@@ -87,7 +89,8 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int, bucket_size:
         filter(filter(sequence(0, 63), bit -> getbit(varying, bit) = 1), (bit, n) -> n % {blocks} = block),
         mask, (bits, bit) -> bits | shiftleft(1L, bit))) AS masks"""
     everything = fingerprints.sparkSession.sql("SELECT 0L AS mask, -1L AS varying")
-    members = fingerprints.select("fingerprint", F.explode(F.lit(everything.selectExpr(masks).first()[0])))
+    first_masks = F.lit(everything.selectExpr(masks).first()[0]).cast("array<long>")
+    members = fingerprints.select("fingerprint", F.explode(first_masks))
     settled = []
     while True:
         members = members.toDF("fingerprint", "mask").selectExpr("*", "fingerprint & mask AS block")
@@ -137,15 +140,21 @@ def _fingerprint(text: bytes, shingle: int) -> int:
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Compare each member with the later ones of its bucket, and pass on only a spanning forest."""
     for batch in batches:
-        values = batch["members"].flatten().to_numpy()
-        sizes = batch["members"].value_lengths().to_numpy()
-        bits, ends = values.view(np.uint64), np.repeat(np.cumsum(sizes), sizes)
-        active, left, right = np.arange(len(values)), [values[:0]], [values[:0]]
-        for gap in range(1, sizes.max(initial=0)):
-            active = active[active + gap < ends[active]]
-            close = active[np.bitwise_count(bits[active] ^ bits[active + gap]) <= max_distance]
-            left.append(values[close])
-            right.append(values[close + gap])
-        yield spanning_stars(np.concatenate(left), np.concatenate(right))
+        buckets = batch["members"]
+        starts = run_starts(buckets.offsets.to_numpy()[:-1] // _MEMBERS_AT_ONCE)
+        for start, end in pairwise([*starts, len(buckets)]):
+            yield _close_members(buckets[start:end], max_distance)
+
+
+def _close_members(buckets: pa.ListArray, max_distance: int) -> pa.RecordBatch:
+    """Compare each member with the later ones of its bucket, and pass on only a spanning forest."""
+    values, sizes = buckets.flatten().to_numpy(), buckets.value_lengths().to_numpy()
+    bits, ends = values.view(np.uint64), np.repeat(np.cumsum(sizes), sizes)
+    active, left, right = np.arange(len(values)), [], []
+    for gap in range(1, sizes.max()):
+        active = active[active + gap < ends[active]]
+        close = active[np.bitwise_count(bits[active] ^ bits[active + gap]) <= max_distance]
+        left.append(values[close])
+        right.append(values[close + gap])
+    return spanning_stars(np.concatenate(left), np.concatenate(right))
