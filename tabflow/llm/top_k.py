@@ -15,7 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tabflow.execution import materialize
@@ -57,15 +57,16 @@ def top_k_search(
     query_parts = max(1, math.ceil(queries.count() / query_rows))
     shards = max(1, math.ceil(candidates.count() / shard_rows))
 
-    def cells(side: DataFrame, own: str, own_parts: int, other: str, other_parts: int):
-        dealt = side.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_parts)).cast("int"))
-        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
-        # A cell is little data but much work, so its partitions must not be coalesced by size.
-        return copied.repartition(shards * query_parts, "shard", "part").groupBy("shard", "part")
+    def in_cells(side: DataFrame, cells: str) -> GroupedData:
+        copied = side.selectExpr("*", f"explode({cells}) AS cell")
+        # A cell is little data but much work, so each gets a partition that is not coalesced by size.
+        return copied.repartitionById(shards * query_parts, "cell").groupBy("cell")
 
-    asked = cells(queries.selectExpr("vec_id + 0 AS vec_id", "vector AS query"), "part", query_parts, "shard", shards)
-    best = asked.cogroup(cells(candidates, "shard", shards, "part", query_parts)).applyInArrow(
-        lambda own, shard: _search_shard(own, shard, k), "query_id long, vec_id long, score long"
+    part, shard = (f"int(pmod(xxhash64(vec_id), {count}))" for count in (query_parts, shards))
+    asked = in_cells(queries, f"transform(sequence(0, {shards - 1}), shard -> {part} * {shards} + shard)")
+    indexed = in_cells(candidates, f"transform(sequence(0, {query_parts - 1}), part -> part * {shards} + {shard})")
+    best = asked.cogroup(indexed).applyInArrow(
+        lambda own, vectors: _search_shard(own, vectors, k), "query_id long, vec_id long, score long"
     )
     ranked = first_rows(best, k, ["query_id"], [F.desc("score"), "vec_id"], "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
@@ -125,7 +126,7 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     found = [np.empty((3, 0), np.int64)]
     if len(queries) and len(shard):
         query_ids, ids = queries["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-        asked, vectors = _matrices(queries["query"].combine_chunks(), shard["vector"].combine_chunks())
+        asked, vectors = _matrices(queries["vector"].combine_chunks(), shard["vector"].combine_chunks())
         if _score_bound(asked, vectors) >= 2**63:
             raise OverflowError("Scores might not fit 64 bits; quantise with a smaller scale.")
         index = ImpactIndex(vectors)
