@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
-from tabflow.functions.columns import column
+from tabflow.functions.columns import column, quoted
 
 MAX_GROUP_ROWS = "spark.tabflow.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.tabflow.maxBroadcastBytes"
 
 # Metadata (features, versions, models) is the only thing ever collected, and never more than this.
-MAX_METADATA_ROWS = 100_000
+MAX_METADATA_ROWS, MAX_METADATA_BYTES = 100_000, 256 << 20
 
 _BYTES_PER_FIELD = 16
 _BYTES_PER_NUMBER = 8
@@ -87,11 +87,24 @@ def cached(df: DataFrame) -> Iterator[None]:
 
 
 def collect_metadata(df: DataFrame, what: str, limit: int = MAX_METADATA_ROWS) -> list[Row]:
-    """All rows of a table that is small by nature. Fails rather than return only some."""
-    rows = df.take(limit + 1)
-    if len(rows) > limit:
+    """All rows of a table that is small by nature. Fails rather than return only some.
+
+    Rows so small that ``limit`` of them are harmless come at once. Of larger ones only the size comes,
+    and they are fetched once the total is known to fit.
+    """
+    size = row_bytes(df)
+    found = df.select(size, F.when(size <= MAX_METADATA_BYTES // limit, F.struct("*"))).take(limit + 1)
+    if len(found) > limit:
         raise TooLargeError(f"Found more than {limit:,} {what}.")
-    return rows
+    require_small(sum(size for size, _ in found), what)
+    rows = [row for _, row in found]
+    return df.collect() if None in rows else rows
+
+
+def require_small(size: int, what: str) -> None:
+    """Fail if ``size`` bytes are too many to hold in one process or to send to every executor."""
+    if size > MAX_METADATA_BYTES:
+        raise TooLargeError(f"The {what} take {size:,} bytes; at most {MAX_METADATA_BYTES:,} are allowed.")
 
 
 def distinct_values(df: DataFrame, name: str) -> list:
@@ -113,6 +126,7 @@ def local_table(
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     struct = struct.toNullable()
     table = pa.Table.from_pylist(rows, to_arrow_schema(struct))
+    require_small(table.nbytes, "rows of a local table")
     return spark.createDataFrame(table, struct)
 
 
@@ -122,27 +136,26 @@ def metadata_table(df: DataFrame, what: str) -> DataFrame:
     return local_table(df.sparkSession, (row.asDict(True) for row in rows), df.schema)
 
 
-def value_bytes(value: Column, data_type: DataType) -> Column:
-    """About how much memory a value takes, with all the text and lists inside it."""
+def row_bytes(df: DataFrame) -> Column:
+    """About how much memory each row takes, with all the text and lists inside it."""
+    return F.expr(" + ".join(_value_bytes(quoted(field.name), field.dataType) for field in df.schema))
+
+
+def _value_bytes(value: str, data_type: DataType) -> str:
     if isinstance(data_type, StringType | BinaryType):
-        inside = F.octet_length(value)
+        inside = f"octet_length({value})"
     elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
-        inside = F.array_size(value).cast("long") * _BYTES_PER_NUMBER
+        inside = f"array_size({value}) * {_BYTES_PER_NUMBER}L"
     elif isinstance(data_type, ArrayType):
-        sizes = F.transform(value, lambda element: value_bytes(element, data_type.elementType))
-        inside = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+        inside = f"aggregate({value}, 0L, (_sum, _part) -> _sum + {_value_bytes('_part', data_type.elementType)})"
     elif isinstance(data_type, MapType):
-        keys = value_bytes(F.map_keys(value), ArrayType(data_type.keyType))
-        inside = keys + value_bytes(F.map_values(value), ArrayType(data_type.valueType))
-    elif isinstance(data_type, StructType):
-        inside = sum((value_bytes(value[field.name], field.dataType) for field in data_type), F.lit(0))
+        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        inside = _value_bytes(f"map_entries({value})", ArrayType(entry))
+    elif isinstance(data_type, StructType) and data_type.fields:
+        inside = " + ".join(_value_bytes(f"{value}.{quoted(part.name)}", part.dataType) for part in data_type)
     else:
-        return F.lit(_BYTES_PER_FIELD)
-    return F.coalesce(inside.cast("long"), F.lit(0)) + _BYTES_PER_FIELD
-
-
-def row_bytes(df: DataFrame) -> Column:
-    return sum(value_bytes(column(field.name), field.dataType) for field in df.schema)
+        return f"{_BYTES_PER_FIELD}L"
+    return f"{_BYTES_PER_FIELD}L + coalesce({inside}, 0)"
 
 
 def fits_broadcast(df: DataFrame) -> bool:

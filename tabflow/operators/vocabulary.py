@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.execution import TooLargeError, collect_metadata, fits_broadcast, materialize
+from tabflow.execution import MAX_METADATA_ROWS, TooLargeError, collect_metadata, fits_broadcast, materialize
 from tabflow.functions.categories import indicator_vector
 from tabflow.functions.columns import column, nested_literal
 from tabflow.operators.joins import lookup_join
@@ -17,6 +17,11 @@ from tabflow.operators.profile import value_counts
 
 UNSEEN = -1
 
+ENTRY_COLUMNS = "feature string, value string, value_count bigint, vocab_index bigint"
+
+# A vocabulary that is a constant of the plan travels with every task, so it must be smaller than this.
+_MAX_CONSTANT_CHARACTERS = 1 << 20
+
 
 def fit_vocabulary(train: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Every non-null value of each feature, with its ``value_count`` and ``vocab_index``.
@@ -46,18 +51,20 @@ def with_indexes(df: DataFrame, vocabulary: DataFrame, outputs: Mapping[str, str
 
 
 def collect_vocabularies(
-    vocabulary: DataFrame, by: Sequence[str] = ()
+    vocabulary: DataFrame, by: Sequence[str] = (), groups: int = 1
 ) -> dict[tuple, dict[str, list[str]]]:
     """``{group: {feature: values in index order}}``, empty for unknown groups and features.
 
     Raises:
-        TooLargeError: If there are more entries than a model can have inputs.
+        TooLargeError: If one of the ``groups`` has more entries than a model can have inputs.
     """
     entries = vocabulary.select("vocab_index", "feature", "value", *by)
-    rows = collect_metadata(entries, "vocabulary entries")
+    rows = collect_metadata(entries, "vocabulary entries", MAX_METADATA_ROWS * max(groups, 1))
     values = defaultdict(lambda: defaultdict(list))
     for _, feature, value, *group in sorted(rows, key=lambda row: row.vocab_index):
         values[tuple(group)][feature].append(value)
+    if any(sum(map(len, own.values())) > MAX_METADATA_ROWS for own in values.values()):
+        raise TooLargeError(f"A model can have at most {MAX_METADATA_ROWS:,} vocabulary entries.")
     return values
 
 
@@ -68,9 +75,8 @@ def with_indicators(
 
     Small vocabularies become constants of the plan; larger ones are joined.
     """
-    try:
-        values = collect_vocabularies(vocabulary)[()]
-    except TooLargeError:
+    values = _as_constants(vocabulary)
+    if values is None:
         vocabulary = materialize(vocabulary)
         sizes = dict(collect_metadata(vocabulary.groupBy("feature").count(), "features"))
         indexed = with_indexes(df, vocabulary, outputs)
@@ -85,5 +91,14 @@ def with_indicators(
     )
 
 
+def _as_constants(vocabulary: DataFrame) -> dict[str, list[str]] | None:
+    try:
+        values = collect_vocabularies(vocabulary)[()]
+    except TooLargeError:
+        return None
+    characters = sum(len(value) for own in values.values() for value in own)
+    return values if characters <= _MAX_CONSTANT_CHARACTERS else None
+
+
 def _index_among(feature: str, values: list[str]) -> Column:
     return F.array_position(nested_literal(values, "array<string>"), column(feature).cast("string")) - 1

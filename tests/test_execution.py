@@ -2,6 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from tabflow import execution
 from tabflow.execution import (
     MAX_BROADCAST_BYTES,
     TooLargeError,
@@ -45,6 +46,16 @@ def test_metadata_is_collected_whole_or_not_at_all(spark):
         collect_metadata(spark.range(6), "numbers", limit=5)
 
 
+def test_metadata_is_bounded_in_bytes_too(spark, monkeypatch):
+    def domains(length):
+        return spark.range(3).selectExpr(f"array(struct(map('k', repeat('x', int(id) * {length})) AS m)) AS nested")
+
+    monkeypatch.setattr(execution, "MAX_METADATA_BYTES", 4000)
+    assert collect_metadata(domains(1000), "domains", limit=10) == domains(1000).collect()
+    with pytest.raises(TooLargeError, match="domains take .* bytes"):
+        collect_metadata(domains(2000), "domains", limit=10)
+
+
 def test_broadcast_check_counts_the_bytes_of_text(spark):
     with session_settings(spark, {MAX_BROADCAST_BYTES: "1000"}):
         assert fits_broadcast(frame(spark, "text string", [("short",), (None,)]))
