@@ -23,7 +23,7 @@ from tabflow.queries.rentals import (
     examples,
     table,
 )
-from tabflow.sources.csv_files import open_dataset, read_splits, write_splits
+from tabflow.sources.csv_files import Source, open_dataset, read_splits, write_splits
 from tabflow.spec import TEST, TRAIN
 
 # The meanings of the export's season and weather codes.
@@ -45,7 +45,7 @@ def with_readable_categories(raw: DataFrame) -> DataFrame:
     )
 
 
-def prepare_export(spark: SparkSession, export: DataFrame | str, folder: str) -> DataFrame:
+def prepare_export(spark: SparkSession, export: Source, folder: str) -> DataFrame:
     """Write the export, a table or headed CSV files, to ``folder`` as three prepared CSV datasets.
 
     Rows are cut 60/20/20 in export order. Returns them as read back, with their ``split``.
@@ -54,7 +54,8 @@ def prepare_export(spark: SparkSession, export: DataFrame | str, folder: str) ->
     raw = open_dataset(spark, export, types)
     prepared = with_readable_categories(split_by_sequence(raw, "row_id"))
     write_splits(prepared.select("row_id", "split", *RENTALS.columns), folder)
-    return read_splits(spark, folder, PREPARED_COLUMNS).select("row_id", "split", *RENTALS.columns)
+    written = read_splits(spark, folder, PREPARED_COLUMNS, multi_line=True)
+    return written.select("row_id", "split", *RENTALS.columns)
 
 
 def prepare_splits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,25 @@
-"""Headed CSV files: as typed datasets, as splits, and as plain numbered lines."""
+"""Headed CSV files: as typed datasets, as splits, and as plain numbered lines.
+
+Files of every size are read line by line and in parallel. A field is free of commas and double quotes,
+or is wrapped in double quotes with inner ones doubled. Blank lines hold no record. Any other line that
+is not a record of its header fails the read, so a stray quote can never swallow the lines after it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabflow.execution import concurrently, materialize
+from tabflow.execution import concurrently, fits_broadcast
+from tabflow.functions.columns import column
+from tabflow.functions.csv_fields import INTEGER_TEXT, field_value, matches, split_fields
 from tabflow.sources.files import exists, matches_anything, require_replaceable
-from tabflow.spec import SPLITS, TRAINING
+from tabflow.spec import SPLITS, TRAIN, TRAINING
 
 # Standard quoting and no trimming: every text but the empty one survives a round trip.
 CSV_OPTIONS = {
@@ -23,46 +31,117 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_STRICT = {"enforceSchema": False, "mode": "FAILFAST"}
+# With noncharacters for separator and quote, Spark checks and skips each header but leaves lines whole.
+_WHOLE_LINES = CSV_OPTIONS | _STRICT | {"multiLine": False, "sep": "\ufffe", "quote": "\uffff"}
+
+# What exports write for a missing number, in lower case.
+MISSING_NUMBERS = ("n/a", "na", "none", "null")
+_FLOAT_TEXT = r"(?i)[+-]?(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|nan|inf|infinity)"
+
+# Unless told otherwise, Spark does not cut a file into blocks smaller than this.
+_LEAST_BLOCK_BYTES = 4 << 20
+
+
+@dataclass(frozen=True)
+class CsvDataset:
+    """Headed CSV files, or a folder of CSV splits.
+
+    With ``multi_line``, quoted fields may hold line breaks. Each file is then read by a single task, and
+    an unclosed quote cannot be noticed, so this is for files whose writer is trusted.
+    """
+
+    path: str
+    multi_line: bool = False
+
+
+Source = DataFrame | CsvDataset | str
 
-# Only a file that is read by one task can have line breaks inside its fields. Files above this
-# size are taken to have none, and are read in parallel.
-MAX_WHOLE_FILE_BYTES = 2 << 30
+
+def is_csv(spark: SparkSession, source: Source) -> bool:
+    if not isinstance(source, str):
+        return isinstance(source, CsvDataset)
+    return source.endswith(".csv") or bool(_split_paths(spark, source)) or matches_anything(spark, f"{source}/*.csv")
 
 
 def open_dataset(
-    spark: SparkSession, source: DataFrame | str, types: Mapping[str, T.DataType] | None = None
+    spark: SparkSession,
+    source: Source,
+    types: Mapping[str, T.DataType] | None = None,
+    usual_types: Mapping[str, T.DataType] | None = None,
 ) -> DataFrame:
     """A DataFrame, or the rows at a path: a Parquet table, headed CSV files, or a folder of CSV splits.
 
-    CSV columns get the given ``types``, and are text where none is given. Without ``types`` each
-    is inferred from all of its values, as bigint, double or string.
+    CSV columns get the given ``types``. The others are inferred as bigint, double or string from all
+    their values in the train split, or in all files if there is no such split. A column without values
+    there has its type in ``usual_types``, or else is text.
+    """
+    if not is_csv(spark, source):
+        return spark.read.parquet(source) if isinstance(source, str) else source
+    dataset = CsvDataset(source) if isinstance(source, str) else source
+    splits, types = _split_paths(spark, dataset.path), dict(types or {})
+    typed_from = [splits[TRAIN]] if TRAIN in splits else list(splits.values()) or [dataset.path]
+    texts = _read_texts(spark, typed_from, dataset.multi_line)
+    inferred = _inferred_types(texts, [name for name in texts.columns if name not in types])
+    types = {**(usual_types or {}), **inferred, **types}
+    schema = T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in texts.columns])
+    return (read_splits if splits else read_csv)(spark, dataset.path, schema, dataset.multi_line)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, multi_line: bool = False) -> DataFrame:
+    """Read headed CSV files. A header, a line or a value that does not fit ``schema`` fails the read.
+
+    Empty fields are null, and so are the ``MISSING_NUMBERS`` outside text columns.
     """
-    if isinstance(source, DataFrame):
-        return source
-    splits = _split_paths(spark, source)
-    if not (splits or source.endswith(".csv") or matches_anything(spark, f"{source}/*.csv")):
-        return spark.read.parquet(source)
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return _read_texts(spark, [path], multi_line, schema.names).select(*map(_decoded, schema))
 
-    paths = list(splits.values()) or [source]
-    large_files = spark.read.format("binaryFile").load(paths).where(f"length > {MAX_WHOLE_FILE_BYTES}")
-    options = CSV_OPTIONS | {"multiLine": large_files.isEmpty()}
-    found = spark.read.options(**options, inferSchema=not types).csv(paths).schema
-    types = types or {field.name: _widened(field.dataType) for field in found}
-    schema = T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in found.names])
-    return (read_splits if splits else read_csv)(spark, source, schema, options)
 
+def _read_texts(
+    spark: SparkSession, paths: list[str], multi_line: bool, names: list[str] | None = None
+) -> DataFrame:
+    """The records as text columns. All files must have the same header, of ``names`` if given."""
+    if multi_line:
+        reader = spark.read.options(**CSV_OPTIONS, **_STRICT)
+        return (reader.schema(_text_schema(names)) if names else reader).csv(paths)
 
-def _widened(data_type: T.DataType) -> T.DataType:
-    if isinstance(data_type, T.IntegralType):
-        return T.LongType()
-    return T.DoubleType() if isinstance(data_type, T.FractionalType) else T.StringType()
+    line = F.col("value")
+    first = spark.read.text(paths).where(F.trim(line) != "").select(line, split_fields(line)).first()
+    if first is None or first[1] is None or (names and first[1] != names):
+        raise ValueError(f"{', '.join(paths)} must start with a header{f' of {names}' if names else ''}.")
+    header, names = first
+    lines = spark.read.schema(_text_schema([header])).options(**_WHOLE_LINES).csv(paths)
+    parsed = lines.select(column(header).alias("value"), "_metadata.file_path").withColumn("fields", split_fields(line))
+    fault = F.raise_error(F.format_string(f"Not a record of {len(names)} fields in %s: %s", "file_path", line))
+    is_record = F.array_size("fields") == len(names)
+    records = parsed.select(F.when(is_record, F.col("fields")).otherwise(fault).alias("fields"))
+    return records.select(*(field_value(F.col("fields")[place]).alias(name) for place, name in enumerate(names)))
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | str, options: Mapping = CSV_OPTIONS
-) -> DataFrame:
-    """Read headed CSV files. A header or a value that does not fit ``schema`` fails the read."""
-    return spark.read.schema(schema).options(**options, enforceSchema=False, mode="FAILFAST").csv(path)
+def _text_schema(names: list[str]) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])
+
+
+def _inferred_types(texts: DataFrame, names: list[str]) -> dict[str, T.DataType]:
+    """The narrowest type that holds all values, for each of the columns that have any."""
+    if not names:
+        return {}
+    value, widths = F.col("col"), (T.LongType(), T.DoubleType(), T.StringType())
+    width = F.when(matches(value, INTEGER_TEXT), 0).when(matches(value, _FLOAT_TEXT), 1).otherwise(2)
+    values = texts.select(F.posexplode_outer(F.array(*map(column, names)))).where(~_is_missing(value))
+    return {names[place]: widths[widest] for place, widest in values.groupBy("pos").agg(F.max(width)).collect()}
+
+
+def _is_missing(text: Column) -> Column:
+    return text.isNull() | F.lower(text).isin(*MISSING_NUMBERS)
+
+
+def _decoded(field: T.StructField) -> Column:
+    text = column(field.name)
+    if isinstance(field.dataType, T.StringType):
+        return text
+    fault = F.raise_error(F.concat(F.lit(f"{field.name} must be {field.dataType.simpleString()}, but holds "), text))
+    return F.coalesce(text.try_cast(field.dataType), F.when(~_is_missing(text), fault)).alias(field.name)
 
 
 def write_splits(df: DataFrame, folder: str) -> None:
@@ -81,11 +160,11 @@ def write_splits(df: DataFrame, folder: str) -> None:
 
 
 def read_splits(
-    spark: SparkSession, folder: str, schema: T.StructType | str, options: Mapping = CSV_OPTIONS
+    spark: SparkSession, folder: str, schema: T.StructType | str, multi_line: bool = False
 ) -> DataFrame:
     """The CSV splits in ``folder`` as one table with a ``split`` column."""
     splits = [
-        read_csv(spark, path, schema, options).withColumn("split", F.lit(split))
+        read_csv(spark, path, schema, multi_line).withColumn("split", F.lit(split))
         for split, path in _split_paths(spark, folder).items()
     ]
     if not splits:
@@ -102,17 +181,18 @@ def _split_paths(spark: SparkSession, folder: str) -> dict[str, str]:
 def read_lines(spark: SparkSession, folder: str, environment: str = TRAINING) -> DataFrame:
     """Files as rows of (file_id, line_no, environment, line); ``file_id`` is the file's path.
 
-    A large file is read in many blocks. A line's number is its place in its block plus the
-    lines of the blocks before it, so no file is ever sorted or gathered in one task.
+    A large file is read in many blocks. A line's number is its place in its block plus the lines of the
+    blocks before it. Those are counted by a second scan, so lines are neither copied nor shuffled, unless
+    there are too many blocks to broadcast a number for each.
     """
-    blocks = ["file_id", "block"]
-    lines = materialize(
-        spark.read.text(folder).selectExpr(
-            "_metadata.file_path AS file_id",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS id",
-            "value AS line",
-        )
+    blocks = ["file_id", "block", "block_length", "task"]
+    lines = spark.read.text(folder).selectExpr(
+        "_metadata.file_path AS file_id",
+        "_metadata.file_block_start AS block",
+        "_metadata.file_block_length AS block_length",
+        "spark_partition_id() AS task",
+        "monotonically_increasing_id() AS id",
+        "value AS line",
     )
     through_block = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block"))
     shifts = (
@@ -120,6 +200,10 @@ def read_lines(spark: SparkSession, folder: str, environment: str = TRAINING) ->
         .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
         .select(*blocks, (through_block - F.col("last_id")).alias("shift"))
     )
-    return lines.join(shifts, blocks).select(
-        "file_id", F.expr("id + shift AS line_no"), F.lit(environment).alias("environment"), "line"
+    files = spark.read.format("binaryFile").load(folder)
+    if fits_broadcast(files.selectExpr("path", f"explode(sequence(0, length DIV {_LEAST_BLOCK_BYTES}))")):
+        shifts = F.broadcast(shifts)
+    line_no = F.expr("id + coalesce(shift, raise_error('The two scans cut the files differently; try again.'))")
+    return lines.join(shifts, blocks, "left").select(
+        "file_id", line_no.alias("line_no"), F.lit(environment).alias("environment"), "line"
     )

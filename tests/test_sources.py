@@ -7,9 +7,9 @@ from pyspark.sql.types import StructType
 from tabflow.operators.csv_lines import CsvDecodeError, column_stats, decode_lines
 from tabflow.queries.preparation import prepare_export, prepare_splits
 from tabflow.queries.rentals import RENTALS, table
-from tabflow.sources import csv_files
 from tabflow.sources.csv_files import (
     CSV_OPTIONS,
+    CsvDataset,
     open_dataset,
     read_csv,
     read_lines,
@@ -17,7 +17,7 @@ from tabflow.sources.csv_files import (
     write_splits,
 )
 from tabflow.sources.versioned import VersionedTable
-from tests.support import assert_same_rows, files_under, frame, session_settings
+from tests.support import assert_same_rows, files_under, frame, physical_plan, session_settings
 
 COLUMNS = "code_version string, data_version string, n int"
 
@@ -68,7 +68,7 @@ def test_versions_may_be_any_text(spark, versioned):
 def test_the_export_may_be_csv_and_a_rerun_replaces_the_splits(spark, awkward_dir, tmp_path):
     raw, out = table(spark, awkward_dir, "raw_rentals"), tmp_path / "prepared"
     raw.write.options(**CSV_OPTIONS).csv(str(tmp_path / "export"))
-    from_csv = prepare_export(spark, str(tmp_path / "export"), str(out))
+    from_csv = prepare_export(spark, CsvDataset(str(tmp_path / "export"), multi_line=True), str(out))
     assert_same_rows(from_csv, prepare_splits(spark, awkward_dir))
 
     assert prepare_export(spark, raw.where("row_id = 1"), str(out)).count() == 1
@@ -76,25 +76,39 @@ def test_the_export_may_be_csv_and_a_rerun_replaces_the_splits(spark, awkward_di
     assert headers == {(split, ",".join(["row_id", *RENTALS.columns])) for split in ("train", "val", "test")}
 
 
-def test_any_text_survives_csv(spark, tmp_path):
-    pieces = ["a", " ", "\t", ",", '"', "\\", "\n", "\r", "\0", "#", "\ufeff", "\u2028"]
+@pytest.mark.parametrize("line_breaks", ["", "\n\r"])
+def test_any_text_survives_csv(spark, tmp_path, line_breaks):
+    pieces = ["a", " ", "\t", ",", '"', "\\", "\0", "#", "\ufeff", "\u2028", *line_breaks]
     texts = ["".join(parts) for length in (1, 2, 3) for parts in product(pieces, repeat=length)]
     columns = "id int, inner string, last string"
     rows = [(number, text, text, "train") for number, text in enumerate(texts)]
     write_splits(frame(spark, f"{columns}, split string", rows), str(tmp_path))
-    assert_same_rows(read_splits(spark, str(tmp_path), columns), rows)
+    assert_same_rows(read_splits(spark, str(tmp_path), columns, multi_line=bool(line_breaks)), rows)
 
 
-def test_csv_splits_are_typed_from_all_their_values(spark, tmp_path):
-    (tmp_path / "train.csv").write_text("at,size,level\n2024-01-01 00:00:00,1,2\n")
-    (tmp_path / "test.csv").write_text("at,size,level\n2024-01-02 00:00:00,3,NaN\n")
+def test_csv_splits_are_typed_from_all_train_values_and_no_others(spark, tmp_path):
+    (tmp_path / "train.csv").write_text("at,size,level,blank\n2024-01-01 00:00:00,1,2,\n\n1d,NA,NaN,\n")
+    (tmp_path / "test.csv").write_text("at,size,level,blank\nn/a,3,n/a,7\n")
     rows = open_dataset(spark, str(tmp_path))
-    assert rows.dtypes == [("at", "string"), ("size", "bigint"), ("level", "double"), ("split", "string")]
-    assert_same_rows(rows.select("size", "split"), [(1, "train"), (3, "test")])
+    assert [kind for _, kind in rows.dtypes] == ["string", "bigint", "double", "string", "string"]
+    assert_same_rows(rows.where("split = 'test'"), [("n/a", 3, None, "7", "test")])
 
+    (tmp_path / "val.csv").write_text("at,size,level,blank\nx,1.5,1,\n")
+    with pytest.raises(Exception, match="size must be bigint, but holds 1.5"):
+        open_dataset(spark, str(tmp_path)).collect()
 
-def test_a_very_large_csv_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_WHOLE_FILE_BYTES", 1000)
+
+@pytest.mark.parametrize("line", ['1,"unclosed', '1,stray"quote', "1", "1,2,3"])
+def test_a_line_that_is_no_record_fails_the_read_and_swallows_nothing(spark, tmp_path, line):
+    # The first record is corrupted on purpose.
+    (tmp_path / "notes.csv").write_text(f"id,note\n{line}\n" + "2,fine\n" * 99)
+    rows = read_csv(spark, str(tmp_path), "id bigint, note string")
+    assert rows.count() == 100
+    with pytest.raises(Exception, match="Not a record of 2 fields in .*notes.csv"):
+        rows.select("id").collect()
+
+
+def test_a_csv_file_is_read_by_many_tasks(spark, tmp_path):
     (tmp_path / "large.csv").write_text("n\n" + "".join(f"{number}\n" for number in range(2000)))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         rows = open_dataset(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
@@ -103,9 +117,12 @@ def test_a_very_large_csv_file_is_read_by_many_tasks(spark, tmp_path, monkeypatc
 
 
 def test_a_header_that_differs_from_the_schema_fails_the_read(spark, tmp_path):
+    (tmp_path / "fitting.csv").write_text("a,b\n1,2\n3,4\n")
     (tmp_path / "swapped.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="swapped.csv"):
         read_csv(spark, str(tmp_path), "a bigint, b bigint").collect()
+    with pytest.raises(ValueError, match="swapped.csv must start with a header"):
+        read_csv(spark, str(tmp_path / "swapped.csv"), "a bigint, b bigint")
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
@@ -113,8 +130,10 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     (tmp_path / "short.csv").write_text("1\n\n3")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         lines = read_lines(spark, str(tmp_path)).selectExpr("right(file_id, 8)", "line_no", "line")
+        rows = lines.collect()
     short = [("hort.csv", 1, "1"), ("hort.csv", 2, ""), ("hort.csv", 3, "3")]
-    assert_same_rows(lines, short + [("long.csv", number, str(number)) for number in range(1, 2001)])
+    assert_same_rows(rows, short + [("long.csv", number, str(number)) for number in range(1, 2001)])
+    assert "BroadcastHashJoin" in physical_plan(lines) and "ExistingRDD" not in physical_plan(lines)
 
 
 def test_a_folder_of_files_is_typed_and_decoded(spark, tmp_path):
