@@ -7,12 +7,10 @@ values are the elements.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -142,7 +140,7 @@ def feature_stats(
     """
     types = feature_types(df, features, by)
     if len(types) > _MAX_SIDE_BY_SIDE:
-        return _stacked_stats(df, list(types), by, measures)
+        return _stacked_stats(df, types, by, measures)
     aggregates = {}
     for slot, (name, kind) in enumerate(types.items()):
         known = _measures_of(slot, kind, is_list(df, name))
@@ -164,21 +162,34 @@ def _measures_of(slot: int, kind: str, listed: bool) -> dict[str, str]:
 
 
 def _stacked_stats(
-    df: DataFrame, features: Sequence[str], by: Sequence[str], measures: Sequence[str]
+    df: DataFrame, types: Mapping[str, str], by: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
-    """Stack all features of one Spark type into a single column, and profile that by feature."""
-    by_type = defaultdict(list)
-    for name in features:
-        by_type[df.schema[name].dataType.simpleString()].append(name)
-
-    def profiled(names: list[str]) -> DataFrame:
-        stacked = df.selectExpr(*by, f"posexplode(array({', '.join(map(quoted, names))})) AS (_slot, _value)")
-        stats = feature_stats(stacked, ["_value"], [*by, "_slot"], measures)
-        return stats.withColumn("feature", F.get(nested_literal(names, "array<string>"), "_slot"))
-
-    column_no = F.array_position(nested_literal(features, "array<string>"), F.col("feature")).cast("int")
-    stats = reduce(DataFrame.union, map(profiled, by_type.values()))
-    return stats.withColumn("column_no", column_no).select(*by, "feature", *measures)
+    """The same result in one scan of any width: each cell becomes a list of numbers in a single column."""
+
+    def numbers(name: str) -> str:
+        value = quoted(name)
+        elements = value if is_list(df, name) else f"IF({value} IS NULL, NULL, array({value}))"
+        if types[name] == STRING:
+            return f"array_repeat(0D, array_size({elements}))"
+        return f"CAST({elements} AS ARRAY<DOUBLE>)"
+
+    keys = [*by, "_slot"]
+    cells = df.selectExpr(*by, f"posexplode(array({', '.join(map(numbers, types))})) AS (_slot, _value)")
+    lines = _measurable(cells, ["_value"], ["_value"], keys)
+    if not by and not df.isStreaming:
+        # Lines that count for nothing give each feature its row even if the table has none.
+        slots = df.sparkSession.range(len(types), numPartitions=1).selectExpr("int(id) AS _slot")
+        lines = lines.unionByName(slots, allowMissingColumns=True)
+
+    def of_feature(facts: list, sql_type: str) -> Column:
+        return F.get(nested_literal(facts, f"array<{sql_type}>"), "_slot")
+
+    kind, listed = of_feature(list(types.values()), "string"), of_feature([is_list(df, n) for n in types], "boolean")
+    known = {measure: F.expr(sql) for measure, sql in _measures_of(0, FLOAT, listed=True).items()}
+    known |= {measure: F.when(kind != STRING, known[measure]) for measure in _NUMBER_MEASURES}
+    known |= {measure: F.when(listed, known[measure]).otherwise(1) for measure in ("min_len", "max_len")}
+    known |= {"feature": of_feature(list(types), "string"), "column_no": F.col("_slot") + 1, "value_type": kind}
+    return lines.groupBy(*keys).agg(*(known[name].alias(name) for name in ["feature", *measures])).drop("_slot")
 
 
 def _measurable(

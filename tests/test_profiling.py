@@ -59,16 +59,24 @@ def test_a_constant_has_no_deviation_however_it_is_partitioned(spark):
     assert tuple(feature_stats(constant, measures=["mean", "std"]).first()) == ("x", 0.1, 0.0)
 
 
-def test_a_wide_table_gives_the_same_statistics_in_one_scan_per_type(spark):
+def test_a_wide_table_gives_the_same_statistics_in_one_scan(spark):
     kinds = ["nullif(id + {0}, 5)", "string(id % 3 + {0})", "array_repeat(id / 2 + {0}, int(id % 3))"]
     columns = [f"{kinds[n % 3].format(n)} AS c{n}" for n in range(150)]
     wide = spark.range(10).selectExpr("id % 2 AS g", *columns)
     stats = feature_stats(wide, by=["g"])
-    assert physical_plan(stats).count("Range") == 3
+    assert physical_plan(stats).count("Range") == 1
     assert stats.count() == 300
     assert_same_rows(stats.where("column_no <= 7"), feature_stats(wide, wide.columns[1:8], ["g"]))
 
 
+@pytest.mark.parametrize("rows", [0, 3])
+def test_narrow_and_wide_tables_give_a_row_per_column_even_without_rows(spark, rows):
+    kinds = ["id", "string(id)", "array(id)", "array(string(id))"]
+    wide = spark.range(rows).selectExpr(*(f"{kinds[n % 4]} AS c{n}" for n in range(17)))
+    assert feature_stats(wide).count() == 17
+    assert_same_rows(feature_stats(wide).where("column_no <= 16"), feature_stats(wide.drop("c16")))
+
+
 def test_histograms_per_group(spark):
     rows = [("a", x) for x in range(11)] + [("b", 5), ("b", 5), ("c", None)]
     histogram = equal_width_histogram(frame(spark, "g string, x int", rows), ["x"], ["g"])
