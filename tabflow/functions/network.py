@@ -7,7 +7,7 @@ The module travels with the tasks, so executors need only NumPy and PyArrow.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -48,6 +48,11 @@ class InputEncoder:
         """The encoder for examples whose numerics are standardized already."""
         return InputEncoder(dict.fromkeys(self.moments, (0.0, 1.0)), self.vocabularies)
 
+    def renamed(self, names: Mapping[str, str]) -> InputEncoder:
+        """The encoder for rows whose features have other names."""
+        parts = self.moments, self.vocabularies
+        return InputEncoder(*({names[name]: fitted for name, fitted in part.items()} for part in parts))
+
     def compact(self, rows: pa.RecordBatch) -> np.ndarray:
         """Unusable numbers become 0, and unknown categories -1."""
         compact = np.zeros((rows.num_rows, len(self.features)))
@@ -76,10 +81,14 @@ class InputEncoder:
 
 @dataclass(frozen=True, eq=False)
 class Regressor:
-    """A network together with the transform that it was trained behind."""
+    """A network together with the transform that it was trained behind.
+
+    If a user's ``preprocessing`` makes the encoder's features from raw rows, it is kept here as JSON.
+    """
 
     encoder: InputEncoder
     layers: Layers
+    preprocessing: str | None = None
 
     @property
     def widths(self) -> list[int]:
@@ -90,8 +99,14 @@ class Regressor:
     def parameter_count(self) -> int:
         return sum(weights.size + bias.size for weights, bias in self.layers)
 
+    @property
+    def size(self) -> int:
+        """About how many bytes it takes to send the model to an executor."""
+        entries = sum(len(value.encode()) for values in self.encoder.vocabularies.values() for value in values)
+        return 8 * self.parameter_count + entries
+
     def for_transformed_rows(self) -> Regressor:
-        """The same model for examples that its transform has scaled already."""
+        """The same model for examples that are preprocessed and scaled already."""
         return Regressor(self.encoder.without_scaling(), self.layers)
 
     def predict(self, rows: pa.RecordBatch) -> np.ndarray:
@@ -154,15 +169,15 @@ def initial_state(layers: Layers) -> np.ndarray:
 
 
 class Learner:
-    """Copies of one network in training, side by side along the first axis of every array.
+    """One network in training.
 
     A state is one vector that can be averaged and saved: the parameters, the optimizer's two
     moments, and the number of steps taken.
     """
 
-    def __init__(self, widths: Sequence[int], state: np.ndarray, copies: int = 1):
+    def __init__(self, widths: Sequence[int], state: np.ndarray, dtype: type = np.float64):
         self.steps = float(state[-1])
-        self._vectors = np.repeat(state[:-1].reshape(3, 1, -1), copies, axis=1)
+        self._vectors = state[:-1].astype(dtype).reshape(3, -1)
         self.parameters, self.first, self.second = self._vectors
         self.gradient = np.zeros_like(self.parameters)
         self._layers = as_layers(self.parameters, widths)
@@ -170,24 +185,23 @@ class Learner:
 
     @property
     def state(self) -> np.ndarray:
-        """The average state of the copies."""
-        return np.append(self._vectors.mean(axis=1, dtype=np.float64), self.steps)
+        return np.append(self._vectors.astype(np.float64), self.steps)
 
     def backpropagate(
         self, inputs: np.ndarray, labels: np.ndarray, row_weights: np.ndarray | float
     ) -> np.ndarray:
         """Set ``gradient`` to that of the weighted sum of squared errors, and return the errors.
 
-        The arguments have the axes (copy, row, value).
+        The arguments have the axes (row, value).
         """
         outputs = activations(self._layers, inputs)
         errors = outputs[-1] - labels
         slope = 2 * row_weights * errors
         for depth in reversed(range(len(self._layers))):
-            np.matmul(outputs[depth].mT, slope, out=self._slopes[depth][0])
-            np.add.reduce(slope, axis=1, out=self._slopes[depth][1])
+            np.matmul(outputs[depth].T, slope, out=self._slopes[depth][0])
+            np.add.reduce(slope, axis=0, out=self._slopes[depth][1])
             if depth:
-                slope = slope @ self._layers[depth][0].mT
+                slope = slope @ self._layers[depth][0].T
                 slope *= outputs[depth] > 0
         return errors
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager
 from functools import cached_property
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +22,8 @@ from tabflow.operators.scoring import input_columns
 # A task never works on more rows at once than this, however large its partition.
 BLOCK_ROWS = 1 << 17
 
-# From a block's group and its rows (compact inputs, then the label) to keyed vectors.
-BlockFunction = Callable[[str, np.ndarray], Iterator[tuple[int, np.ndarray]]]
+# From a group and a run of its blocks (rows of compact inputs, then the label) to keyed vectors.
+BlockFunction = Callable[[str, Iterator[np.ndarray]], Iterator[tuple[int, np.ndarray]]]
 
 
 class Blocks:
@@ -76,20 +78,21 @@ class Blocks:
         return self._table.select("group").rdd.getNumPartitions()
 
     def sum(self, compute: BlockFunction, numbers: int) -> dict[int, np.ndarray]:
-        """Run ``compute`` on every block and add up the vectors that it yields, per key.
+        """Add up, per key, the vectors that ``compute`` yields for all runs of blocks.
 
+        A run is a partition's consecutive blocks of one group; they are handed over one at a time.
         Each task sends one sum per key, at most ``numbers`` doubles in all. If all tasks together
         send little it is collected directly; otherwise Spark adds it up first.
         """
         dtype, columns = self._dtype, self._columns
 
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            stored = (pair for batch in batches for pair in zip(batch["group"].to_pylist(), batch["block"]))
             sums = {}
-            for batch in batches:
-                for name, packed in zip(batch["group"].to_pylist(), batch["block"]):
-                    block = np.frombuffer(packed.as_buffer(), dtype).reshape(-1, columns)
-                    for key, vector in compute(name, block):
-                        sums[key] = sums.get(key, 0.0) + vector
+            for name, run in groupby(stored, itemgetter(0)):
+                blocks = (np.frombuffer(packed.as_buffer(), dtype).reshape(-1, columns) for _, packed in run)
+                for key, vector in compute(name, blocks):
+                    sums[key] = sums.get(key, 0.0) + vector
             for key, vector in sums.items():
                 yield pa.record_batch({"key": [key], "vector": [vector]})
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tabflow.functions.network import Learner, Regressor, as_layers, initial_state
 from tabflow.operators.blocks import Blocks
 from tabflow.operators.evaluation import labelled
+from tabflow.operators.scoring import preprocessed
 from tabflow.spec import TRAIN, VAL
 
 _GRADIENT, _TRAIN_ERRORS, _VAL_ERRORS = range(3)
@@ -34,7 +35,7 @@ def fine_tune(
     A gradient is a sum over rows, so the result does not depend on how they are partitioned.
     One pass per step gives the gradient together with the errors on train and val.
     """
-    encoders = dict.fromkeys([TRAIN, VAL], model.encoder)
+    rows, encoders = preprocessed(rows, model), dict.fromkeys([TRAIN, VAL], model.encoder)
     blocks = Blocks(labelled(rows.where(F.col("split").isin(*encoders)), label), "split", encoders, label)
     learner, curve = Learner(model.widths, initial_state(model.layers)), []
     with blocks.cached():
@@ -45,23 +46,24 @@ def fine_tune(
             if step < steps and _GRADIENT in sums:
                 learner.gradient[:] = sums[_GRADIENT] / sums[_TRAIN_ERRORS][1]
                 learner.adam(learning_rate)
-                model = Regressor(model.encoder, as_layers(learner.state, model.widths))
+                model = replace(model, layers=as_layers(learner.state, model.widths))
     return model, curve
 
 
 def _measure(blocks: Blocks, model: Regressor) -> dict[int, np.ndarray]:
     """The summed gradient, and each split's squared error and row count."""
 
-    def sums(split: str, block: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        if split == VAL:
-            errors = model.predict_compact(block[:, :-1]) - block[:, -1]
-            yield _VAL_ERRORS, np.array([errors @ errors, len(errors)])
-            return
+    def sums(split: str, run: Iterator[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
         learner = Learner(model.widths, initial_state(model.layers))
-        for part, inputs in model.encoder.dense(block[:, :-1]):
-            errors = learner.backpropagate(inputs[None], block[None, part, -1:], 1.0).ravel()
-            yield _GRADIENT, learner.gradient[0]
-            yield _TRAIN_ERRORS, np.array([errors @ errors, len(errors)])
+        for block in run:
+            if split == VAL:
+                errors = model.predict_compact(block[:, :-1]) - block[:, -1]
+                yield _VAL_ERRORS, np.array([errors @ errors, len(errors)])
+                continue
+            for part, inputs in model.encoder.dense(block[:, :-1]):
+                errors = learner.backpropagate(inputs, block[part, -1:], 1.0).ravel()
+                yield _GRADIENT, learner.gradient
+                yield _TRAIN_ERRORS, np.array([errors @ errors, len(errors)])
 
     return blocks.sum(sums, model.parameter_count + 4)
 

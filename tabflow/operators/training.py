@@ -1,8 +1,9 @@
 """Training feed-forward regressors across the cluster.
 
 MLlib has no neural regressor, so this uses parallel SGD with model averaging (Zinkevich et al.,
-2010; McMahan et al., 2017): many copies of the network take mini-batch steps from the same state,
-each on its own rows, and are averaged at every checkpoint. Rows never leave the executors.
+2010; McMahan et al., 2017): one copy of the network per shard takes mini-batch steps through all of
+the shard's rows, and the copies are averaged at every checkpoint. A trial thus takes
+rows / shards / batch size steps per epoch, one after the other. Rows never leave the executors.
 """
 
 from __future__ import annotations
@@ -29,19 +30,15 @@ from tabflow.functions.network import (
     as_layers,
     initial_layers,
     initial_state,
-    padded,
 )
 from tabflow.operators.blocks import Blocks
 from tabflow.operators.evaluation import label_summary, labelled
 from tabflow.operators.feed import epoch_order, shard_count, shard_of
 from tabflow.spec import TRAIN, VAL
 
-# A block is shared among as many copies as leaves each of them this many steps in a whole trial.
-# Short runs between averagings keep the copies close, and one array operation serves them all.
-_STEPS_PER_COPY = 2560
 
-# The copies in one task never hold more numbers than this together.
-_MAX_COPIED_NUMBERS = 1 << 18
+class NoTrainRowsError(ValueError):
+    """A data version has no labelled train rows, so no model can be learned from it."""
 
 
 @dataclass(frozen=True)
@@ -93,6 +90,11 @@ class Trial:
     curve: list[ValErrors] = field(default_factory=list)
     stopped_early: bool = False
 
+    @property
+    def steps(self) -> float:
+        """The optimizer steps that the network has taken in sequence, averaged over its shards."""
+        return 0.0 if self.state is None else float(self.state[-1])
+
 
 @dataclass(frozen=True)
 class LabelFacts:
@@ -119,6 +121,10 @@ class Trainer:
         row_id: A unique id to shuffle by. Without one, rows are shuffled by their stored place.
         checkpoints_per_epoch: How often the shards are averaged and the result is validated.
         seed: Fixes the order of the rows.
+        shards: How many copies of a network learn side by side; by default ``shard_count`` of the rows.
+
+    Raises:
+        NoTrainRowsError: If a data version has nothing to learn from.
     """
 
     def __init__(
@@ -129,6 +135,7 @@ class Trainer:
         row_id: str | None = None,
         checkpoints_per_epoch: int = 1,
         seed: int = 1,
+        shards: int | None = None,
     ):
         self.checkpoints_per_epoch = checkpoints_per_epoch
         self._spark, self._encoders, self._seed = examples.sparkSession, dict(encoders), seed
@@ -139,9 +146,11 @@ class Trainer:
             scale = row.label_mean or 0.0, row.label_std or 1.0
             facts = LabelFacts(row.train_rows, row.val_rows, *scale, row.val_constant_rmse)
             self.facts[row.data_version] = facts
+        if empty := [version for version, facts in self.facts.items() if not facts.train_rows]:
+            raise NoTrainRowsError(f"There are no labelled train rows in {', '.join(empty)}.")
 
         unscaled = {version: encoder.without_scaling() for version, encoder in encoders.items()}
-        train = self._dealt(labelled(examples, label, TRAIN), row_id)
+        train = self._dealt(labelled(examples, label, TRAIN), row_id, shards)
         self._train = Blocks(train, "data_version", unscaled, label, np.float32)
         self._val = Blocks(labelled(examples, label, VAL), "data_version", unscaled, label)
 
@@ -208,9 +217,9 @@ class Trainer:
         layers[0][0][[slot for slot, (_, std) in enumerate(moments) if not std]] = 0
         return initial_state(layers)
 
-    def _dealt(self, train: DataFrame, row_id: str | None) -> DataFrame:
+    def _dealt(self, train: DataFrame, row_id: str | None, shards: int | None) -> DataFrame:
         """One partition per shard of each data version, in a fixed random order."""
-        counts = {version: shard_count(facts.train_rows) for version, facts in self.facts.items()}
+        counts = {version: shards or shard_count(facts.train_rows) for version, facts in self.facts.items()}
         firsts = dict(zip(counts, accumulate(counts.values(), initial=0)))
         count, first = (
             nested_literal(per_version, "map<string, int>")[F.col("data_version")]
@@ -228,63 +237,59 @@ class Trainer:
         for trial in trials:
             if trial.state is None:
                 trial.state = self._initial_state(trial)
-        numbers = sum(len(trial.state) for trial in trials)
-        states = _row_weighted_means(self._train, trials, list(map(self._descent, trials)), numbers)
+        descents = [(trial.data_version, self._descent(trial)) for trial in trials]
+
+        def weighted_states(version: str, shard: Iterator[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+            own = {number: start() for number, (wanted, start) in enumerate(descents) if wanted == version}
+            rows = 0
+            for block in shard:
+                rows += len(block)
+                for _, learn in own.values():
+                    learn(block)
+            for number, (learner, _) in own.items():
+                yield number, np.append(learner.state, 1.0) * rows
+
+        sums = self._train.sum(weighted_states, sum(len(trial.state) + 1 for trial in trials))
         for number, trial in enumerate(trials):
             trial.checkpoints += 1
-            trial.state = states.get(number, trial.state)
+            trial.state = sums[number][:-1] / sums[number][-1]
 
-    def _descent(self, trial: Trial) -> Callable[[np.ndarray], np.ndarray]:
-        """The trial's next steps on one block, as a function that tasks can run."""
-        encoder, widths = self._encoders[trial.data_version], self._widths(trial)
+    def _descent(self, trial: Trial) -> Callable[[], tuple[Learner, Callable[[np.ndarray], None]]]:
+        """For tasks: starts a learner at the trial's state, with a function that takes it through a block."""
+        encoder, widths, state = self._encoders[trial.data_version], self._widths(trial), trial.state
         mean, scale = self.facts[trial.data_version].mean, self.facts[trial.data_version].scale
         batch_size, rate = trial.settings.batch_size, trial.settings.learning_rate
-        state, update = trial.state.astype(np.float32), OPTIMIZERS[trial.settings.optimizer]
-        seed, parts = self._seed, self.checkpoints_per_epoch
+        update, seed, parts = OPTIMIZERS[trial.settings.optimizer], self._seed, self.checkpoints_per_epoch
         epoch, part = divmod(trial.checkpoints, parts)
-        rows_per_copy = batch_size * math.ceil(_STEPS_PER_COPY / trial.settings.num_epochs)
 
-        def descend(block: np.ndarray) -> np.ndarray:
+        def learn(learner: Learner, block: np.ndarray) -> None:
             rows = block[np.random.default_rng([seed, epoch]).permutation(len(block))[part::parts]]
-            copies = max(1, min(len(block) // rows_per_copy, _MAX_COPIED_NUMBERS // len(state)))
-            batches = padded(rows, copies, batch_size)
-            labels = (batches[..., -1:] - mean) / scale
-            is_row = padded(np.ones((len(rows), 1), rows.dtype), copies, batch_size)
-            row_weights = is_row / np.maximum(is_row.sum(axis=2, keepdims=True), 1)
-            learner = Learner(widths, state, copies)
-            for steps, inputs in encoder.dense(batches[..., :-1]):
-                for batch in zip(inputs, labels[steps], row_weights[steps]):
-                    learner.backpropagate(*batch)
-                    update(learner, rate)
-            return learner.state
-
-        return descend
+            rows[:, -1] = (rows[:, -1] - mean) / scale
+            whole, rest = np.split(rows, [len(rows) - len(rows) % batch_size])
+            for batches in filter(np.size, [whole.reshape(-1, batch_size, rows.shape[1]), rest[None]]):
+                for steps, inputs in encoder.dense(batches[..., :-1]):
+                    for batch, labels in zip(inputs, batches[steps, :, -1:]):
+                        learner.backpropagate(batch, labels, 1 / len(labels))
+                        update(learner, rate)
 
-    def _validate(self, trials: Sequence[Trial]) -> None:
-        def mean_errors(model: Regressor, block: np.ndarray) -> np.ndarray:
-            errors = model.predict_compact(block[:, :-1]) - block[:, -1]
-            return np.array([np.mean(errors**2), np.mean(np.abs(errors))])
+        def start() -> tuple[Learner, Callable[[np.ndarray], None]]:
+            learner = Learner(widths, state, np.float32)
+            return learner, partial(learn, learner)
+
+        return start
 
-        measures = [partial(mean_errors, self.regressor(trial)) for trial in trials]
-        means = _row_weighted_means(self._val, trials, measures, 2 * len(trials))
-        found = {n: ValErrors(math.sqrt(mse), float(mae)) for n, (mse, mae) in means.items()}
+    def _validate(self, trials: Sequence[Trial]) -> None:
+        models = [(trial.data_version, self.regressor(trial)) for trial in trials]
+
+        def error_sums(version: str, run: Iterator[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+            for block in run:
+                for number, (wanted, model) in enumerate(models):
+                    if wanted == version:
+                        errors = model.predict_compact(block[:, :-1]) - block[:, -1]
+                        yield number, np.array([errors @ errors, np.abs(errors).sum(), len(errors)])
+
+        sums = self._val.sum(error_sums, 3 * len(trials))
+        means = {number: (totals[:2] / totals[2]).tolist() for number, totals in sums.items()}
+        found = {number: ValErrors(math.sqrt(mse), mae) for number, (mse, mae) in means.items()}
         for number, trial in enumerate(trials):
             trial.curve.append(found.get(number, ValErrors()))
-
-
-def _row_weighted_means(
-    blocks: Blocks,
-    trials: Sequence[Trial],
-    functions: Sequence[Callable[[np.ndarray], np.ndarray]],
-    numbers: int,
-) -> dict[int, np.ndarray]:
-    """Average each trial's function over the blocks of its data version, by the trial's place."""
-    versions = [trial.data_version for trial in trials]
-
-    def weighted(version: str, block: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        for number, function in enumerate(functions):
-            if versions[number] == version:
-                yield number, np.append(function(block), 1.0) * len(block)
-
-    sums = blocks.sum(weighted, numbers + len(trials))
-    return {number: vector[:-1] / vector[-1] for number, vector in sums.items()}

@@ -10,9 +10,6 @@ from statistics import median
 from tabflow.operators.search import GridSearch, Point, RandomSearch, Search
 from tabflow.operators.training import Trainer, TrainSettings, Trial
 
-# With fewer trials than this at a checkpoint, their median says too little to stop any.
-_MIN_COMPARED = 3
-
 
 @dataclass(frozen=True)
 class Tuning:
@@ -22,17 +19,30 @@ class Tuning:
         settings: What the search does not choose.
         search: Chooses the settings of each trial.
         parallel: How many trials of a data version run at once.
-        early_stopping: Validate twice per epoch and stop trials that are worse than the median.
+        early_stopping: At each checkpoint, stop the trials that are worse than the median.
+        min_compared: How many trials must have reached a checkpoint before any is stopped there.
+        shards: How many copies of a network learn side by side, each from its share of the rows. Fewer
+            take more steps in sequence, and one is plain SGD. By default ``feed.shard_count`` of the rows.
+        averagings_per_epoch: How often the copies are averaged, validated and saved. By default once, or
+            twice with early stopping.
     """
 
     settings: TrainSettings = field(default_factory=TrainSettings)
     search: Search = field(default_factory=GridSearch.of)
     parallel: int = 2
     early_stopping: bool = False
+    min_compared: int = 2
+    shards: int | None = None
+    averagings_per_epoch: int | None = None
+
+    def __post_init__(self):
+        counts = self.parallel, self.min_compared, self.shards, self.averagings_per_epoch
+        if any(count is not None and count < 1 for count in counts):
+            raise ValueError("The numbers of trials, shards and averagings must be positive.")
 
     @property
     def checkpoints_per_epoch(self) -> int:
-        return 2 if self.early_stopping else 1
+        return self.averagings_per_epoch or (2 if self.early_stopping else 1)
 
 
 # Four random trials of one epoch, two at once.
@@ -54,7 +64,7 @@ def tune(
     trials = {data_version: [] for data_version in trainer.facts}
 
     def falls_behind(trial: Trial) -> bool:
-        return is_unpromising(trial, trials[trial.data_version])
+        return is_unpromising(trial, trials[trial.data_version], tuning.min_compared)
 
     for done in range(0, tuning.search.trials, tuning.parallel):
         count = min(tuning.parallel, tuning.search.trials - done)
@@ -70,7 +80,7 @@ def tune(
     return [trial for own in trials.values() for trial in own]
 
 
-def is_unpromising(trial: Trial, all_trials: Sequence[Trial]) -> bool:
+def is_unpromising(trial: Trial, all_trials: Sequence[Trial], min_compared: int) -> bool:
     """Whether the trial's best error so far is above the median of all that came this far."""
     reached = len(trial.curve)
 
@@ -78,7 +88,7 @@ def is_unpromising(trial: Trial, all_trials: Sequence[Trial]) -> bool:
         return min(errors.loss for errors in other.curve[:reached])
 
     bests = [best(other) for other in all_trials if len(other.curve) >= reached]
-    return len(bests) >= _MIN_COMPARED and best(trial) > median(bests)
+    return len(bests) >= min_compared and best(trial) > median(bests)
 
 
 def _resumed(trial: Trial, given: TrainSettings, point: Point) -> Trial:

@@ -17,32 +17,33 @@ WIDTHS = [5, 4, 3, 1]
 
 def test_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
-    inputs, labels = random.normal(size=(1, 9, 5)), random.normal(size=(1, 9, 1))
+    inputs, labels = random.normal(size=(9, 5)), random.normal(size=(9, 1))
     learner = Learner(WIDTHS, initial_state(initial_layers(WIDTHS, 1)))
     learner.parameters += random.normal(0, 0.1, learner.parameters.shape)
     learner.backpropagate(inputs, labels, 1 / 9)
 
     def loss(shift):
-        layers = as_layers(learner.parameters[0] + shift, WIDTHS)
+        layers = as_layers(learner.parameters + shift, WIDTHS)
         return np.mean((activations(layers, inputs)[-1] - labels) ** 2)
 
     shifts = 1e-6 * np.eye(learner.parameters.size)
-    assert learner.gradient[0] == pytest.approx([(loss(s) - loss(-s)) / 2e-6 for s in shifts], abs=1e-7)
+    assert learner.gradient == pytest.approx([(loss(s) - loss(-s)) / 2e-6 for s in shifts], abs=1e-7)
 
 
 @pytest.mark.parametrize("update", [Learner.adam, Learner.adagrad])
-def test_copies_learn_independently_and_are_averaged(update):
+def test_a_learner_continues_from_its_state_as_if_it_had_not_stopped(update):
     random = np.random.default_rng(0)
-    inputs, labels = random.normal(size=(4, 3, 8, 5)), random.normal(size=(4, 3, 8, 1))
+    batches = list(zip(random.normal(size=(4, 8, 5)), random.normal(size=(4, 8, 1))))
 
-    def state_after(copies):
-        learner = Learner(WIDTHS, initial_state(initial_layers(WIDTHS, 1)), len(copies))
-        for step in range(4):
-            learner.backpropagate(inputs[step, copies], labels[step, copies], 1 / 8)
+    def state_after(state, some):
+        learner = Learner(WIDTHS, state)
+        for inputs, labels in some:
+            learner.backpropagate(inputs, labels, 1 / 8)
             update(learner, 0.01)
         return learner.state
 
-    assert state_after([0, 1, 2]) == pytest.approx(np.mean([state_after([n]) for n in range(3)], axis=0))
+    start = initial_state(initial_layers(WIDTHS, 1))
+    assert state_after(start, batches).tolist() == state_after(state_after(start, batches[:2]), batches[2:]).tolist()
 
 
 def test_a_rows_prediction_does_not_depend_on_its_batch():

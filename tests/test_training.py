@@ -82,6 +82,16 @@ def test_many_shards_and_blocks_are_averaged_by_spark(spark, store, large_data_p
     assert run.trials[0].curve[-1].rmse < 0.25 * run.facts[JANUARY].constant_rmse
 
 
+@pytest.mark.parametrize(("shards", "averagings"), [(1, 1), (3, 2)])
+def test_one_learner_steps_through_all_blocks_of_its_shard(spark, store, monkeypatch, shards, averagings):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 320)
+    transform(store, shops(spark, shop_rows(8000)), "v1", SHOPS)
+    run = train(store, "v1", [JANUARY], replace(BRIEF, shards=shards, averagings_per_epoch=averagings))
+    (trial,), epochs = run.trials, BRIEF.settings.num_epochs
+    assert trial.steps == pytest.approx(4800 / shards / 16 * epochs, rel=0.02)
+    assert len(trial.curve) == averagings * epochs
+
+
 def test_data_versions_that_train_together_do_not_mix(spark, store):
     transform(store, shops(spark, shop_rows() + shop_rows(300, FEBRUARY, ["east"])), "v1", SHOPS)
     together = train(store, "v1", [JANUARY, FEBRUARY], BRIEF, "together")

@@ -71,7 +71,8 @@ def test_bayesian_search_survives_failed_trials():
         assert first != second
 
 
-def test_trials_run_two_at_once_and_the_unpromising_one_is_stopped(spark, store, monkeypatch):
+@pytest.mark.parametrize("min_compared", [2, 3])
+def test_trials_run_two_at_once_and_the_unpromising_one_is_stopped(spark, store, monkeypatch, min_compared):
     running, train_trials = [], Trainer.train
 
     def record(trainer, trials, *options):
@@ -81,10 +82,12 @@ def test_trials_run_two_at_once_and_the_unpromising_one_is_stopped(spark, store,
     monkeypatch.setattr(Trainer, "train", record)
     transform(store, shops(spark), "v1", SHOPS)
     search = GridSearch.of(learning_rate=[0.002, 0.004, 1e-7, 0.02])
-    run = train(store, "v1", [JANUARY], Tuning(TrainSettings(num_epochs=1), search, early_stopping=True))
+    tuning = Tuning(TrainSettings(num_epochs=1), search, early_stopping=True, min_compared=min_compared)
+    run = train(store, "v1", [JANUARY], tuning)
 
     assert running == [[1, 2], [3, 4]]
     assert [(trial.stopped_early, len(trial.curve)) for trial in run.trials][1:3] == [(False, 2), (True, 1)]
+    assert run.trials[0].stopped_early == (min_compared == 2)
     assert run.best_trials == {JANUARY: 4}
     assert re.fullmatch(r"\d{6}_\d{6}", run.model_version)
     assert all(store.exports.exists("v1", JANUARY, run.model_version, trial) for trial in (1, 2, 3, 4))
