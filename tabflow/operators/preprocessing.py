@@ -1,28 +1,37 @@
 """User-defined preprocessing that mixes row expressions with statistics of the train rows.
 
-A definition is a list of stages. Each maps output names to a plain column expression or to an
-analyzer, and may use the outputs of the stages before it::
+A definition is a list of stages. Each maps output names to a column expression, to SQL text or to
+an analyzer, and may use the outputs of the stages before it::
 
     fit_preprocessing(train, [
         {"wind": fill_with_mean("windspeed"), "is_cold": F.col("temp") < 5},
         {"wind_z": z_score("wind")},
     ])
 
-All statistics of a stage come from one pass, and all its vocabularies from another.
+All statistics of a stage come from one pass, and all its vocabularies from another. Once fitted,
+a stage is only expressions with the statistics as constants, and vocabularies. It is saved as SQL, so
+loading it needs neither the train rows nor the code that defined it.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
+from pyspark.errors import PySparkException
 from pyspark.ml import Transformer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tabflow.execution import concurrently, materialize
+from tabflow.execution import concurrently, local_table, materialize
 from tabflow.functions.columns import column, finite
-from tabflow.operators.vocabulary import fit_vocabulary, with_indexes
+from tabflow.operators.vocabulary import ENTRY_COLUMNS, collect_vocabularies, fit_vocabulary, with_indexes
+from tabflow.sources.versioned import VersionedTable
+
+_ENTRIES = f"stage int, {ENTRY_COLUMNS}"
 
 
 @dataclass(frozen=True, eq=False)
@@ -43,7 +52,19 @@ class VocabularyIndex:
     text: Column
 
 
-Stage = Mapping[str, Column | Analyzer | VocabularyIndex]
+Stage = Mapping[str, Column | str | Analyzer | VocabularyIndex]
+
+
+@dataclass(frozen=True, eq=False)
+class Preprocessing:
+    """A definition for the transform stage, with the outputs or raw columns that the model learns from.
+
+    The ``numeric`` ones reach the model as they are, and the ``categorical`` ones as indicators.
+    """
+
+    stages: Sequence[Stage]
+    numeric: tuple[str, ...]
+    categorical: tuple[str, ...] = ()
 
 
 def _mean(value: Column) -> Column:
@@ -72,38 +93,131 @@ def fill_with_mean(value: Column | str) -> Analyzer:
 
 @dataclass(frozen=True, eq=False)
 class _FittedStage:
-    expressions: dict[str, Column]
+    expressions: dict[str, Column | str]
     indexed: list[str]
     vocabulary: DataFrame | None
 
     def apply(self, df: DataFrame) -> DataFrame:
-        df = df.withColumns(self.expressions)
+        df = df.withColumns({name: _as_column(step) for name, step in self.expressions.items()})
         if not self.indexed:
             return df
         return with_indexes(df, self.vocabulary, {name: name for name in self.indexed})
 
 
 class FittedPreprocessing(Transformer):
-    """Adds the outputs of a definition to any rows, without fitting again."""
+    """Adds the outputs of a definition to any rows, without fitting again.
 
-    def __init__(self, stages: Sequence[_FittedStage]):
+    The rows need only the columns of ``raw_schema`` that the definition uses.
+    """
+
+    def __init__(self, spark: SparkSession, raw_schema: StructType, stages: Sequence[_FittedStage]):
         super().__init__()
-        self._stages = list(stages)
+        self.raw_schema = raw_schema
+        self._spark, self._stages = spark, list(stages)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         for stage in self._stages:
             dataset = stage.apply(dataset)
         return dataset
 
+    def save(self, folder: str, **version: str) -> None:
+        """Save stages, raw schema and vocabularies of any size, replacing those of the same ``version``."""
+        stages, vocabularies = preprocessing_tables(self._spark, folder, list(version))
+        row = version | {"definition": json.dumps(self._definition())}
+        entries = self._entries().withColumns({name: F.lit(value) for name, value in version.items()})
+        vocabularies.replace(entries, [tuple(version.values())] if version else [])
+        stages.replace(local_table(self._spark, [row], stages.schema))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, **version: str) -> FittedPreprocessing:
+        """Load what ``save`` wrote."""
+        stages, vocabularies = preprocessing_tables(spark, folder, list(version))
+        row = stages.read(**version).first()
+        if row is None:
+            raise FileNotFoundError(f"No preprocessing for {version or 'all rows'} in {folder}.")
+        return cls._rebuilt(json.loads(row.definition), vocabularies.read(**version))
+
+    def to_json(self) -> str:
+        """All of it as one text that travels with a model. The vocabularies must be small enough for that."""
+        found = collect_vocabularies(self._entries(), ["stage"])
+        vocabularies = [found[(number,)] for number in range(len(self._stages))]
+        return json.dumps(self._definition() | {"vocabularies": vocabularies})
+
+    @classmethod
+    def from_json(cls, spark: SparkSession, text: str) -> FittedPreprocessing:
+        definition = json.loads(text)
+        entries = (
+            {"stage": stage, "feature": feature, "value": value, "vocab_index": index}
+            for stage, vocabularies in enumerate(definition["vocabularies"])
+            for feature, values in vocabularies.items()
+            for index, value in enumerate(values)
+        )
+        return cls._rebuilt(definition, local_table(spark, entries, _ENTRIES))
+
+    @classmethod
+    def _rebuilt(cls, definition: dict, entries: DataFrame) -> FittedPreprocessing:
+        stages = [
+            _FittedStage(**stage, vocabulary=entries.where(F.col("stage") == number))
+            for number, stage in enumerate(definition["stages"])
+        ]
+        return cls(entries.sparkSession, StructType.fromJson(definition["raw_schema"]), stages)
+
+    def _definition(self) -> dict:
+        rows, stages = local_table(self._spark, [], self.raw_schema), []
+        for stage in self._stages:
+            expressions = {name: _as_sql(rows, name, step) for name, step in stage.expressions.items()}
+            stages.append({"expressions": expressions, "indexed": stage.indexed})
+            outputs = expressions | dict.fromkeys(stage.indexed, "0L")
+            rows = rows.withColumns({name: F.expr(sql) for name, sql in outputs.items()})
+        return {"raw_schema": self.raw_schema.jsonValue(), "stages": stages}
+
+    def _entries(self) -> DataFrame:
+        numbered = (
+            stage.vocabulary.withColumn("stage", F.lit(number))
+            for number, stage in enumerate(self._stages)
+            if stage.indexed
+        )
+        nothing = local_table(self._spark, [], _ENTRIES)
+        return reduce(DataFrame.union, (entries.select(nothing.columns) for entries in numbered), nothing)
+
+
+def preprocessing_tables(spark: SparkSession, folder: str, by: Sequence[str]) -> list[VersionedTable]:
+    """Where fitted preprocessings and their vocabularies are saved inside ``folder``."""
+    keys = "".join(f"{name} string, " for name in by)
+    tables = {"preprocessing": "definition string", "preprocessing_vocabularies": _ENTRIES}
+    return [VersionedTable(spark, folder, name, keys + columns, by) for name, columns in tables.items()]
+
 
 def fit_preprocessing(train: DataFrame, definition: Sequence[Stage]) -> FittedPreprocessing:
     """Fit the stages of ``definition`` in turn, each on the train rows as the others left them."""
-    fitted = []
+    rows, fitted = train, []
     for stage in definition:
         if fitted:
-            train = fitted[-1].apply(train)
-        fitted.append(_fit_stage(train, stage))
-    return FittedPreprocessing(fitted)
+            rows = fitted[-1].apply(rows)
+        fitted.append(_fit_stage(rows, stage))
+    return FittedPreprocessing(train.sparkSession, train.schema, fitted)
+
+
+def _as_column(step: Column | str) -> Column:
+    return F.expr(step) if isinstance(step, str) else step
+
+
+def _as_sql(rows: DataFrame, name: str, step: Column | str) -> str:
+    """Spark's SQL for an expression over ``rows``, checked to read back as the same SQL."""
+
+    def rendered(expression: Column) -> str:
+        plan = rows.select(expression.alias("output"))._jdf.queryExecution().analyzed()
+        return plan.expressions().head().child().sql()
+
+    if isinstance(step, str):
+        return step
+    sql, problem = rendered(step), None
+    try:
+        if rendered(F.expr(sql)) == sql:
+            return sql
+    except PySparkException as error:
+        problem = error
+    raise ValueError(f"The expression for {name!r} cannot be saved; give it as SQL text.") from problem
 
 
 def _fit_stage(train: DataFrame, stage: Stage) -> _FittedStage:
@@ -113,10 +227,10 @@ def _fit_stage(train: DataFrame, stage: Stage) -> _FittedStage:
     def fit_analyzers() -> dict[str, Column]:
         if not analyzers:
             return {}
-        fitted = train.agg(*(F.struct(*step.statistics) for step in analyzers.values())).first()
+        fitted = train.agg(*(F.struct(*step.statistics) for step in analyzers.values()))
         return {
-            name: step.apply(*map(F.lit, statistics))
-            for (name, step), statistics in zip(analyzers.items(), fitted)
+            name: step.apply(*(F.lit(value).cast(part.dataType) for value, part in zip(values, field.dataType)))
+            for (name, step), values, field in zip(analyzers.items(), fitted.first(), fitted.schema)
         }
 
     def fit_texts() -> DataFrame | None:

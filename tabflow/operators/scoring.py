@@ -1,7 +1,7 @@
 """Predicting with one model or with many, in one pass and without a shuffle.
 
 Only the feature columns cross into Python, as Arrow batches. Each model applies its own stored
-transform, so it takes raw rows.
+preprocessing and transform, so it takes raw rows.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.execution import local_table, max_broadcast_bytes
+from tabflow.execution import local_table, max_broadcast_bytes, require_small
 from tabflow.functions.columns import column, nested_literal, quoted
 from tabflow.functions.network import InputEncoder, Regressor
+from tabflow.operators.preprocessing import FittedPreprocessing
 from tabflow.sources.models import IDENTITY_COLUMNS, SavedModel, in_deployment_order
 
 
@@ -29,10 +30,29 @@ def input_columns(*encoders: InputEncoder) -> dict[str, Column]:
     return {n: F.expr(f"CAST({quoted(n)} AS {kind}) AS {quoted(n)}") for n, kind in types.items()}
 
 
+def preprocessed(df: DataFrame, regressor: Regressor) -> DataFrame:
+    """Raw rows with the outputs of the user's preprocessing that the model was exported with, if any."""
+    if regressor.preprocessing is None:
+        return df
+    return FittedPreprocessing.from_json(df.sparkSession, regressor.preprocessing).transform(df)
+
+
+def _with_own_features(df: DataFrame, regressor: Regressor, number: int = 0) -> tuple[DataFrame, Regressor]:
+    """Add a model's preprocessed features under names of its own, and leave all other columns as they are."""
+    require_small(regressor.size, "weights and vocabularies of a model")
+    if regressor.preprocessing is None:
+        return df, regressor
+    names = {name: f"_feature_{number}_{slot}" for slot, name in enumerate(regressor.encoder.features)}
+    derived = preprocessed(df.withColumn("_given", F.struct("*")), regressor)
+    df = derived.select("_given.*", *(column(name).alias(own) for name, own in names.items()))
+    return df, Regressor(regressor.encoder.renamed(names), regressor.layers)
+
+
 def with_prediction(df: DataFrame, regressor: Regressor | None) -> DataFrame:
     """Add ``prediction``. Works on streams too. Without a model nothing is scored: no rows."""
     if regressor is None:
         return df.selectExpr("*", "CAST(NULL AS DOUBLE) AS prediction").where("false")
+    rows, regressor = _with_own_features(df, regressor)
     inputs = input_columns(regressor.encoder)
     names = list(inputs)
 
@@ -40,7 +60,7 @@ def with_prediction(df: DataFrame, regressor: Regressor | None) -> DataFrame:
     def predict(*columns: pa.Array) -> pa.Array:
         return pa.array(regressor.predict(pa.RecordBatch.from_arrays(list(columns), names)))
 
-    return df.withColumn("prediction", predict(*inputs.values()))
+    return rows.withColumn("prediction", predict(*inputs.values())).drop(*rows.columns[len(df.columns) :])
 
 
 def with_error(
@@ -120,16 +140,18 @@ def with_identity(df: DataFrame, models: Sequence[SavedModel]) -> DataFrame:
 def _shares(regressors: Sequence[Regressor], max_bytes: int) -> Iterator[dict[int, Regressor]]:
     share, size = {}, 0
     for number, regressor in enumerate(regressors):
-        weight_bytes = 8 * regressor.parameter_count
-        if share and size + weight_bytes > max_bytes:
+        if share and size + regressor.size > max_bytes:
             yield share
             share, size = {}, 0
         share[number] = regressor
-        size += weight_bytes
+        size += regressor.size
     yield share
 
 
 def _predict_chosen(df: DataFrame, regressors: dict[int, Regressor], outer: bool) -> DataFrame:
+    given, regressors = len(df.columns), dict(regressors)
+    for number, regressor in regressors.items():
+        df, regressors[number] = _with_own_features(df, regressor, number)
     inputs = input_columns(*(regressor.encoder for regressor in regressors.values()))
     names = list(inputs)
 
@@ -149,4 +171,4 @@ def _predict_chosen(df: DataFrame, regressors: dict[int, Regressor], outer: bool
     explode = F.posexplode_outer if outer else F.posexplode
     each = explode(predict(F.col("_chosen"), *inputs.values())).alias("_place", "prediction")
     scored = df.select("*", each).withColumn("model_no", F.expr("_chosen[_place]"))
-    return scored.drop("_chosen", "_place")
+    return scored.drop("_chosen", "_place", *df.columns[given:])

@@ -15,8 +15,8 @@ from tabflow.execution import collect_metadata, concurrently, local_table
 from tabflow.functions.columns import finite_sql, quoted
 from tabflow.functions.network import InputEncoder
 from tabflow.operators.joins import with_constants
-from tabflow.operators.profile import feature_stats
-from tabflow.operators.vocabulary import collect_vocabularies, fit_vocabulary, with_indicators
+from tabflow.operators.profile import STRING, feature_stats, feature_types
+from tabflow.operators.vocabulary import ENTRY_COLUMNS, collect_vocabularies, fit_vocabulary, with_indicators
 from tabflow.sources.versioned import VersionedTable
 from tabflow.spec import FeatureSpec
 
@@ -26,6 +26,8 @@ Moments = dict[tuple, dict[str, tuple[float | None, float | None]]]
 
 def fit_moments(train: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> Moments:
     """Mean and population standard deviation of each feature's finite values."""
+    if texts := [name for name, kind in feature_types(train, features).items() if kind == STRING]:
+        raise TypeError(f"The numeric features {texts} hold text.")
     moments = {}
     if features:
         stats = feature_stats(train, features, by, ["mean", "std"])
@@ -57,7 +59,7 @@ def standardize(
 
 def vocabulary_table(spark: SparkSession, folder: str, by: Sequence[str] = ()) -> VersionedTable:
     """Where vocabularies are saved inside ``folder``, each under its feature's name."""
-    columns = _keyed(by, "feature string, value string, value_count bigint, vocab_index bigint")
+    columns = _keyed(by, ENTRY_COLUMNS)
     return VersionedTable(spark, folder, "vocabularies", columns, [*by, "feature"])
 
 
@@ -99,15 +101,19 @@ class FittedTransform(Transformer):
         spec: FeatureSpec,
         by: Sequence[str] = (),
         groups: Iterable[tuple] = (),
+        scale: bool = True,
     ) -> FittedTransform:
-        """Fit on ``train``. ``groups`` lists groups that get a transform even without rows."""
+        """Fit on ``train``. ``groups`` lists groups that get a transform even without rows.
+
+        Without ``scale`` the numeric features are taken to be scaled already, and stay as they are.
+        """
         moments, vocabulary = concurrently(
             train.sparkSession,
-            lambda: fit_moments(train, spec.numeric, by),
+            lambda: fit_moments(train, spec.numeric, by) if scale else {},
             lambda: fit_vocabulary(train, spec.categorical, by),
         )
         for group in groups if by else [()]:
-            moments.setdefault(group, dict.fromkeys(spec.numeric, (None, None)))
+            moments.setdefault(group, dict.fromkeys(spec.numeric, (None, None) if scale else (0.0, 1.0)))
         if spec.row_id not in train.columns:
             spec = replace(spec, row_id=None)
         kept = {spec.row_id, *spec.columns}
@@ -129,7 +135,7 @@ class FittedTransform(Transformer):
 
     def encoders(self) -> dict[tuple, InputEncoder]:
         """Each group's transform in the form that travels with a model."""
-        vocabularies = collect_vocabularies(self.vocabulary, self.by)
+        vocabularies = collect_vocabularies(self.vocabulary, self.by, len(self.moments))
         return {
             group: InputEncoder(
                 {name: fitted[name] for name in self.spec.numeric},

@@ -17,7 +17,7 @@ from tabflow.functions.versions import version_stamp
 from tabflow.operators.fine_tuning import StepErrors, fine_tune
 from tabflow.operators.training import LabelFacts, Trainer, TrainSettings, Trial, ValErrors
 from tabflow.operators.tuning import Tuning, tune
-from tabflow.plans.transform import load_transform, read_examples
+from tabflow.plans.transform import load_preprocessing, load_transform, read_examples
 from tabflow.sources.models import SavedModel, load_models, to_bundles
 from tabflow.sources.store import RunStore
 
@@ -79,13 +79,17 @@ def train(
     """Run ``tuning`` on each data version, under a new model version stamped in UTC.
 
     Progress is saved at every checkpoint. Give the ``model_version`` of a run that was
-    interrupted, or paused with ``last_epoch``, to continue it. Finished trials are exported.
+    interrupted, or paused with ``last_epoch``, to continue it. Finished trials are exported,
+    each with the preprocessing and the transform that made its examples.
+
+    Raises:
+        NoTrainRowsError: If a data version has no labelled train rows. Nothing is saved then.
     """
     spark = store.spark
     run = {"code_version": code_version, "model_version": model_version or version_stamp()}
     fitted = load_transform(store, code_version, data_versions)
     encoders = {data_version: encoder for (data_version,), encoder in fitted.encoders().items()}
-    saved, attempts = _saved_trials(store, run)
+    saved, attempts = _saved_trials(store, run, tuning.checkpoints_per_epoch)
     trainer = Trainer(
         read_examples(store, code_version, fitted),
         encoders,
@@ -93,6 +97,7 @@ def train(
         fitted.spec.row_id,
         tuning.checkpoints_per_epoch,
         tuning.settings.seed,
+        tuning.shards,
     )
 
     def save(trials: Sequence[Trial]) -> None:
@@ -101,11 +106,14 @@ def train(
 
     with trainer.cached():
         trials = tune(trainer, tuning, saved, save, last_epoch)
-    exports = [
-        SavedModel(data_version=t.data_version, trial_id=t.trial_id, regressor=trainer.regressor(t), **run)
-        for t in trials
-        if trainer.is_finished(t)
-    ]
+    users = {version: load_preprocessing(store, code_version, version) for version in encoders}
+    travelling = {version: fitted.to_json() for version, fitted in users.items() if fitted}
+
+    def export(trial: Trial) -> SavedModel:
+        regressor = replace(trainer.regressor(trial), preprocessing=travelling.get(trial.data_version))
+        return SavedModel(data_version=trial.data_version, trial_id=trial.trial_id, regressor=regressor, **run)
+
+    exports = [export(trial) for trial in trials if trainer.is_finished(trial)]
     if exports:
         store.exports.replace(to_bundles(spark, exports))
     return TrainingRun(store, trials=trials, facts=trainer.facts, **run)
@@ -149,7 +157,7 @@ def _progress_row(trainer: Trainer, trial: Trial) -> dict:
     }
 
 
-def _saved_trials(store: RunStore, run: dict[str, str]) -> tuple[list[Trial], int]:
+def _saved_trials(store: RunStore, run: dict[str, str], checkpoints_per_epoch: int) -> tuple[list[Trial], int]:
     """The trials as earlier attempts left them, and the number of those attempts."""
     if not store.progress.exists(*run.values()):
         return [], 0
@@ -157,6 +165,8 @@ def _saved_trials(store: RunStore, run: dict[str, str]) -> tuple[list[Trial], in
     progress = store.progress.read(**run)
     progress = progress.withColumn("state", F.when(F.col("checkpoint") == last, F.col("state")))
     rows = collect_metadata(progress, "training checkpoints")
+    if any(row.epoch != row.checkpoint / checkpoints_per_epoch for row in rows):
+        raise ValueError("This model version was begun with another number of averagings per epoch.")
     rows.sort(key=lambda row: (row.data_version, row.trial_id, row.checkpoint))
     trials = []
     for key, group in groupby(rows, lambda row: (row.data_version, row.trial_id)):

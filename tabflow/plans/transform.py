@@ -3,58 +3,81 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabflow.execution import concurrently, distinct_values
-from tabflow.operators.schema import to_struct_type
+from tabflow.operators.preprocessing import (
+    FittedPreprocessing,
+    Preprocessing,
+    fit_preprocessing,
+    preprocessing_tables,
+)
 from tabflow.operators.transform import FittedTransform
-from tabflow.plans.validation import as_deliveries
+from tabflow.plans.deliveries import read_validated
+from tabflow.sources.csv_files import Source
 from tabflow.sources.store import RunStore
 from tabflow.sources.versioned import VersionedTable
 from tabflow.spec import SPLITS, TRAIN, FeatureSpec
 
 
-def read_raw(
-    store: RunStore, source: DataFrame | str, code_version: str, spec: FeatureSpec, data_version: str | None
-) -> DataFrame:
-    """Open ``source``. CSV files are read under the delivery's saved schema, if it has one."""
-    types = {}
-    if isinstance(source, str) and store.profiles.schemas.exists(code_version, data_version):
-        schema = store.profiles.schemas.read(code_version=code_version, data_version=data_version)
-        types = {spec.row_id: T.LongType()} | {field.name: field.dataType for field in to_struct_type(schema)}
-    return as_deliveries(store.spark, source, data_version, types)
-
-
 def transform(
     store: RunStore,
-    source: DataFrame | str,
+    source: Source,
     code_version: str,
     spec: FeatureSpec,
     data_version: str | None = None,
+    preprocessing: Preprocessing | None = None,
 ) -> DataFrame:
     """Transform each delivery in ``source`` and return the saved examples.
 
     All deliveries are fitted in one pass and written in another, which shuffles nothing. The
     output of these deliveries is replaced; that of others stays.
+
+    The caller's ``preprocessing`` takes the place of the standard one. It is fitted and saved for each
+    delivery, its features become those of the examples, and training exports it with the model.
     """
-    rows = read_raw(store, source, code_version, spec, data_version)
+    rows = read_validated(store, source, code_version, spec, data_version)
     versions = [data_version] if data_version else distinct_values(rows, "data_version")
+    folder, groups = store.transform_folder(code_version), [(version,) for version in versions]
+    if preprocessing and versions:
+        rows = reduce(DataFrame.union, (_preprocessed(rows, preprocessing, folder, v) for v in versions))
+        spec = replace(spec, numeric=preprocessing.numeric, categorical=preprocessing.categorical)
+    else:
+        for earlier in preprocessing_tables(store.spark, folder, ["data_version"]):
+            earlier.clear(groups)
     train = rows.where(F.col("split") == TRAIN)
-    fitted = FittedTransform.fit(train, spec, ["data_version"], [(version,) for version in versions])
+    fitted = FittedTransform.fit(train, spec, ["data_version"], groups, scale=preprocessing is None)
 
     table = _examples_table(store, code_version, fitted)
     examples = fitted.transform(rows)
     concurrently(
         store.spark,
         lambda: table.replace(examples, [(version, s) for version in versions for s in SPLITS]),
-        lambda: fitted.save(store.transform_folder(code_version)),
+        lambda: fitted.save(folder),
     )
     return table.read(data_version=versions)
 
 
+def _preprocessed(rows: DataFrame, preprocessing: Preprocessing, folder: str, data_version: str) -> DataFrame:
+    delivery = rows.where(F.col("data_version") == data_version)
+    fitted = fit_preprocessing(delivery.where(F.col("split") == TRAIN), preprocessing.stages)
+    fitted.save(folder, data_version=data_version)
+    return fitted.transform(delivery)
+
+
+def load_preprocessing(store: RunStore, code_version: str, data_version: str) -> FittedPreprocessing | None:
+    """The user's preprocessing that made a data version's examples; None if the standard one did."""
+    try:
+        return FittedPreprocessing.load(store.spark, store.transform_folder(code_version), data_version=data_version)
+    except FileNotFoundError:
+        return None
+
+
 def load_transform(store: RunStore, code_version: str, data_versions: Sequence[str]) -> FittedTransform:
     """The saved transforms of these data versions."""
     folder = store.transform_folder(code_version)

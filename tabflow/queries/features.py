@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.execution import materialize, scratch_folder
+from tabflow.functions.versions import version_stamp
 from tabflow.operators import preprocessing
+from tabflow.operators.evaluation import labelled
+from tabflow.operators.scoring import preprocessed, with_prediction
 from tabflow.operators.transform import FittedTransform, vocabulary_table
 from tabflow.operators.vocabulary import fit_vocabulary, with_indexes, with_indicators
+from tabflow.plans.training import train
 from tabflow.plans.transform import transform
 from tabflow.queries.rentals import (
     CODE_VERSION,
@@ -18,8 +22,10 @@ from tabflow.queries.rentals import (
     requests,
     train_examples,
 )
+from tabflow.spec import VAL
 
 _INDEXED = ("area", *RENTALS.categorical)
+_ENGINEERED = ("chill_z", "humidity_unit", "wind_z", "cross_index")
 
 
 def transform_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +73,36 @@ def apply_saved_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four engineered features that mix row expressions with statistics of the train rows."""
+    return _fit_engineered(spark, data_dir).transform(examples(spark, data_dir)).select("example_id", *_ENGINEERED)
+
+
+def serve_user_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same engineered features for the requests, from a preprocessing that was saved and loaded again."""
+    folder = scratch_folder(spark, "preprocessing")
+    _fit_engineered(spark, data_dir).save(folder)
+    loaded = preprocessing.FittedPreprocessing.load(spark, folder)
+    return loaded.transform(requests(spark, data_dir)).select("request_id", *_ENGINEERED)
+
+
+def train_with_user_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on four features of the user's making, and score raw val rows with the reloaded export."""
+    scaled = {"temp_z": "temp", "chill_z": F.col("atemp") - F.col("temp"), "humidity_z": "humidity"}
+    crossed = preprocessing.VocabularyIndex(F.concat("weather", F.lit("|"), "daytype"))
+    stages = [
+        {name: preprocessing.z_score(value) for name, value in scaled.items()} | {"cross_index": crossed},
+        {name: F.coalesce(name, F.lit(0.0)) for name in scaled},
+    ]
+    definition = preprocessing.Preprocessing(stages, numeric=tuple(scaled), categorical=("cross_index",))
+    store, rows, data_version = new_store(spark), examples(spark, data_dir), version_stamp()
+    transform(store, rows, CODE_VERSION, RENTALS, data_version, definition)
+    (model,) = train(store, CODE_VERSION, [data_version]).best_models()
+
+    scored = with_prediction(labelled(rows, RENTALS.label, VAL), model.regressor)
+    label = F.col(RENTALS.label).alias("label")
+    return preprocessed(scored, model.regressor).select("example_id", *scaled, "cross_index", label, "prediction")
+
+
+def _fit_engineered(spark: SparkSession, data_dir: str) -> preprocessing.FittedPreprocessing:
     definition = [
         {
             "chill_z": preprocessing.z_score(F.col("atemp") - F.col("temp")),
@@ -76,6 +112,4 @@ def custom_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
         },
         {"wind_z": preprocessing.z_score("wind")},
     ]
-    fitted = preprocessing.fit_preprocessing(train_examples(spark, data_dir), definition)
-    outputs = ["chill_z", "humidity_unit", "wind_z", "cross_index"]
-    return fitted.transform(examples(spark, data_dir)).select("example_id", *outputs)
+    return preprocessing.fit_preprocessing(train_examples(spark, data_dir), definition)

@@ -45,18 +45,38 @@ SELECT example_id, split,
        count AS label
 FROM rental_examples, {_TRAIN_MOMENTS}, {_VOCABULARIES}"""
 
-CUSTOM_PREPROCESSING = f"""
-WITH derived AS (
+_DERIVED = f"""(
     SELECT *, atemp - temp AS chill, season || '|' || weather AS crossed,
            IF(isfinite(windspeed), windspeed, mean_windspeed) AS wind
-    FROM rental_examples, {_TRAIN_MOMENTS}),
-fitted AS (
+    FROM {{}}, {_TRAIN_MOMENTS})"""
+
+
+def _engineered(key: str, source: str) -> str:
+    return f"""
+WITH fitted AS (
     SELECT {each(_MOMENTS, ["chill", "wind"], ", ")}, min(humidity) AS low, max(humidity) AS high
-    FROM derived WHERE split = 'train'),
+    FROM {_DERIVED.format(TRAIN)}),
 vocabulary AS (
     SELECT crossed, row_number() OVER (ORDER BY count(*) DESC, crossed) - 1 AS place
-    FROM derived WHERE split = 'train' AND crossed IS NOT NULL GROUP BY crossed)
-SELECT example_id, {each(_Z, ["chill"])} AS chill_z,
+    FROM {_DERIVED.format(TRAIN)} WHERE crossed IS NOT NULL GROUP BY crossed)
+SELECT {key}, {each(_Z, ["chill"])} AS chill_z,
        (humidity - low) / nullif(high - low, 0) AS humidity_unit,
        {each(_Z, ["wind"])} AS wind_z, coalesce(place, -1) AS cross_index
-FROM derived LEFT JOIN vocabulary USING (crossed), fitted"""
+FROM {_DERIVED.format(source)} LEFT JOIN vocabulary USING (crossed), fitted"""
+
+
+CUSTOM_PREPROCESSING = _engineered("example_id", "rental_examples")
+SERVE_USER_PREPROCESSING = _engineered("request_id", "serving_requests")
+
+_USER_SCALED = ["temp", "chill", "humidity"]
+
+# What the model with the user's preprocessing is given for each labelled val row.
+USER_MODEL_INPUTS = f"""
+WITH derived AS (SELECT *, atemp - temp AS chill, weather || '|' || daytype AS crossed FROM rental_examples),
+fitted AS (SELECT {each(_MOMENTS, _USER_SCALED, ", ")} FROM derived WHERE split = 'train'),
+vocabulary AS (
+    SELECT crossed, row_number() OVER (ORDER BY count(*) DESC, crossed) - 1 AS place
+    FROM derived WHERE split = 'train' AND crossed IS NOT NULL GROUP BY crossed)
+SELECT example_id, {each(f"coalesce({_Z}, 0) AS @_z", _USER_SCALED, ", ")},
+       coalesce(place, -1) AS cross_index, count AS label
+FROM derived LEFT JOIN vocabulary USING (crossed), fitted WHERE split = 'val' AND count IS NOT NULL"""

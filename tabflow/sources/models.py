@@ -20,7 +20,7 @@ IDENTITY_COLUMNS = (
 BUNDLE_COLUMNS = f"""{IDENTITY_COLUMNS}, deployed_at timestamp_ntz,
     numeric_features array<string>, means array<double>, stds array<double>,
     categorical_features array<string>, vocabularies array<array<string>>,
-    layers array<struct<weights: array<array<double>>, bias: array<double>>>"""
+    layers array<struct<weights: array<array<double>>, bias: array<double>>>, preprocessing string"""
 
 # Decades of daily retraining. Filter the bundles if a store holds more.
 MAX_MODELS = 10_000
@@ -88,6 +88,7 @@ def _to_row(model: SavedModel) -> dict:
         "categorical_features": list(encoder.vocabularies),
         "vocabularies": list(encoder.vocabularies.values()),
         "layers": [{"weights": weights.tolist(), "bias": bias.tolist()} for weights, bias in layers],
+        "preprocessing": model.regressor.preprocessing,
     }
 
 
@@ -98,5 +99,5 @@ def _from_row(row: Row) -> SavedModel:
     )
     layers = [(np.array(layer.weights), np.array(layer.bias)) for layer in row.layers]
     versions = row.code_version, row.data_version, row.model_version
-    regressor = Regressor(encoder, layers)
+    regressor = Regressor(encoder, layers, row.asDict().get("preprocessing"))
     return SavedModel(*versions, row.trial_id, regressor, row.model_id, row.deployed_at)

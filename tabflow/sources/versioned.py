@@ -93,12 +93,21 @@ class VersionedTable:
         if not self.partition_by:
             require_replaceable(self.spark, self.path)
         folders = [self._folder(version) for version in versions]
-        before = {folder: any_data_file(self.spark, folder) for folder in folders}
+        before = self._data_files(folders) if folders and self.exists() else [None] * len(folders)
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.path)
-        missed = [folder for folder in before if any_data_file(self.spark, folder) == before[folder]]
+        missed = [folder for folder, old, new in zip(folders, before, self._data_files(folders)) if old == new]
         concurrently(self.spark, *(partial(self._store_empty, folder) for folder in missed))
 
+    def clear(self, versions: Iterable[Sequence]) -> None:
+        """Store as empty those of ``versions`` that an earlier run wrote."""
+        if self.exists():
+            written = [self._folder(version) for version in versions if self.exists(*version)]
+            concurrently(self.spark, *(partial(self._store_empty, folder) for folder in written))
+
+    def _data_files(self, folders: Sequence[str]) -> list[str | None]:
+        return concurrently(self.spark, *(partial(any_data_file, self.spark, folder) for folder in folders))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         columns = [
             f"CAST({quoted(field.name)} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
