@@ -9,20 +9,24 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabflow.execution import collect_metadata, materialize, metadata_table
+from tabflow.execution import collect_metadata, concurrently, materialize, metadata_table
 from tabflow.functions.columns import double_literal, finite_sql, quoted
 from tabflow.operators.joins import join_groups, with_constants
 from tabflow.operators.ordering import first_rows
 from tabflow.operators.profile import (
+    STRING,
+    Profile,
     aggregate_per_feature,
     feature_stats,
+    feature_types,
     feature_values,
+    is_list,
     length_counts,
     stack,
     value_counts,
     value_totals,
 )
-from tabflow.operators.quantiles import exact_quantiles
+from tabflow.operators.quantiles import MEDIAN, exact_quantiles
 
 # 2^14 registers give distinct counts a standard error of about 0.8 %.
 _SKETCH_BITS = 14
@@ -37,13 +41,16 @@ def equal_width_histogram(
     by: Sequence[str] = (),
     buckets: int = 10,
     common_range: bool = False,
+    stats: DataFrame | None = None,
 ) -> DataFrame:
     """Count each scalar feature's finite values in ``buckets`` intervals of equal width.
 
     Empty buckets are listed, the last one includes the maximum, and a constant feature has one.
-    With ``common_range`` all groups get the same buckets, so that they can be compared.
+    With ``common_range`` all groups get the same buckets, so that they can be compared. Pass the
+    ``feature_stats`` as ``stats`` if they are at hand, to save a scan.
     """
-    ranges = feature_stats(df, features, by, ["min", "max"]).where("min IS NOT NULL")
+    stats = feature_stats(df, features, by, ["min", "max"]) if stats is None else stats
+    ranges = stats.where(F.isnotnull("min") & F.col("feature").isin(*features)).select(*by, "feature", "min", "max")
     if common_range:
         feature = Window.partitionBy("feature")
         ranges = ranges.withColumns({"min": F.min("min").over(feature), "max": F.max("max").over(feature)})
@@ -140,6 +147,38 @@ def most_frequent_values(
     )
 
 
+def describe_distributions(df: DataFrame, observed: Profile, top: int = 20) -> DataFrame:
+    """What a report shows of each feature of the rows ``df``, whose materialized profile is ``observed``.
+
+    Rows have a ``kind`` and a ``position`` from 0. For scalar numbers these are the exact ``median``, the
+    ten buckets of a ``histogram`` and ten approximate ``decile`` buckets, each from ``low`` to ``high``.
+    For text they are the ``top_value`` entries. All have their ``value_count``.
+    """
+    by, keys = observed.by, [*observed.by, "feature"]
+    counts = observed.values.where("value IS NOT NULL")
+    top_values = first_rows(counts, top, keys, [F.desc("value_count"), "value"], "rank").selectExpr(
+        *keys, "'top_value' AS kind", "rank - 1 AS position", "value", "NULL AS low", "NULL AS high", "value_count"
+    )
+    numeric = [name for name, kind in feature_types(df, by=by).items() if kind != STRING and not is_list(df, name)]
+    if not numeric:
+        return top_values
+
+    def buckets(kind: str, rows: DataFrame, count: str) -> DataFrame:
+        return rows.selectExpr(*keys, f"'{kind}'", "bucket", "NULL", "low", "high", f"bigint({count})")
+
+    medians, histograms = concurrently(
+        df.sparkSession,
+        lambda: feature_quantiles(df, numeric, [MEDIAN], by),
+        lambda: equal_width_histogram(df, numeric, by, stats=observed.stats),
+    )
+    medians = medians.selectExpr(*keys, "0 AS bucket", "quantiles[0] AS low", "quantiles[0] AS high")
+    return (
+        top_values.union(buckets("median", join_groups(medians, observed.stats, keys), "num_finite"))
+        .union(buckets("histogram", histograms, "value_count"))
+        .union(buckets("decile", equal_frequency_histogram(df, numeric, by), "round(size)"))
+    )
+
+
 def length_distribution(
     df: DataFrame, features: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:

@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabflow.execution import metadata_table
+from tabflow.execution import materialize, max_group_rows, metadata_table
 from tabflow.functions.columns import DECIMALS
-from tabflow.operators.joins import join_groups
+from tabflow.operators.joins import join_groups, lookup_join
+from tabflow.operators.ordering import with_row_number
 from tabflow.spec import DRIFT_THRESHOLD
 
 
@@ -24,17 +25,19 @@ def exceeds(threshold: Column | float = DRIFT_THRESHOLD) -> Column:
 
 
 def category_distance(
-    new: DataFrame, base: DataFrame, by: Sequence[str] = (), on: Sequence[str] = ()
+    new: DataFrame, base: DataFrame, by: Sequence[str] = (), on: Sequence[str] = (), known_small: bool = False
 ) -> DataFrame:
     """Compare each group of ``new`` with its baseline, feature by feature.
 
-    Each group meets every value of its baseline, so this is for categories, not for id-like text.
+    If the counts measure small, every group meets all values of its baseline in one task. Otherwise it
+    meets only those that can matter, and the totals are broadcast or joined with their hot keys salted.
 
     Args:
         new: Value counts per group of ``by``.
         base: Value counts per group of ``on``.
         by: The columns that tell the groups of ``new`` apart.
         on: Those of ``by`` that say which baseline a group has; none if all share one.
+        known_small: Skip the measuring: all groups with their baselines have few enough values for a task.
 
     Returns:
         A row per group and feature of ``new``: ``num_rows``, ``num_values`` (non-null),
@@ -45,18 +48,24 @@ def category_distance(
     keys, base_keys = [*by, "feature"], [*on, "feature"]
     sizes = ["num_rows", "num_values", "base_values"]
     theirs = base.select(*base_keys, "value", "value_count")
+    small = known_small or _pair_count(new, theirs, keys, base_keys) <= max_group_rows(new.sparkSession)
     if set(keys) != set(base_keys):
-        theirs = join_groups(theirs, new.select(*keys).distinct(), base_keys)
+        groups = new.select(*keys).distinct()
+        theirs = join_groups(theirs, groups, base_keys) if small else _deciding_values(new, theirs, keys, base_keys)
     sides = new.selectExpr(*keys, "value", "value_count AS new", "0L AS base").union(
         theirs.selectExpr(*keys, "value", "0L AS new", "value_count AS base")
     )
-    totals = sides.groupBy(*keys).agg(
-        F.expr("sum(new) AS num_rows"),
-        F.expr("sum(IF(value IS NULL, 0, new)) AS num_values"),
-        F.expr("sum(IF(value IS NULL, 0, base)) AS base_values"),
-    )
-    counts = sides.groupBy(*keys, "value").agg(F.expr("sum(new) AS new"), F.expr("sum(base) AS base"))
-    paired = join_groups(counts, totals.where("num_rows > 0"), keys).selectExpr(
+    by_value = (sides.repartition(*keys) if small else sides).groupBy(*keys, "value")
+    counts = by_value.agg(F.expr("sum(new) AS new"), F.expr("sum(base) AS base"))
+    if small:
+        sums = F.sum("new"), _sum_of_values("new"), _sum_of_values("base")
+        counts = counts.withColumns({name: total.over(Window.partitionBy(*keys)) for name, total in zip(sizes, sums)})
+    else:
+        own = new.groupBy(*keys).agg(F.sum("value_count"), _sum_of_values("value_count"))
+        others = base.groupBy(*base_keys).agg(_sum_of_values("value_count"))
+        totals = join_groups(own, others, base_keys, "left").toDF(*keys, *sizes).fillna(0, "base_values")
+        counts = lookup_join(counts, materialize(totals), keys)
+    paired = counts.where("num_rows > 0").selectExpr(
         "*",
         "try_divide(base, base_values) AS base_share",
         "try_divide(new, num_values) AS new_share",
@@ -80,6 +89,29 @@ def category_distance(
     )
 
 
+def _sum_of_values(count: str) -> Column:
+    return F.expr(f"sum(IF(value IS NULL, 0, {count}))")
+
+
+def _pair_count(new: DataFrame, base: DataFrame, keys: Sequence[str], base_keys: Sequence[str]) -> int:
+    """About how many rows there are once every group has met every value of its baseline."""
+    sides = new.select(*base_keys, F.xxhash64(*keys).alias("_group")).union(base.selectExpr(*base_keys, "NULL"))
+    pairs = "count(_group) + approx_count_distinct(_group, 0.2) * count_if(_group IS NULL) AS pairs"
+    return sides.groupBy(*base_keys).agg(F.expr(pairs)).agg(F.sum("pairs")).first()[0] or 0
+
+
+def _deciding_values(new: DataFrame, base: DataFrame, keys: Sequence[str], base_keys: Sequence[str]) -> DataFrame:
+    """For each group, the baseline's counts of the group's own values and of the most frequent other one.
+
+    That one is among the baseline's first n + 1 values if the group has n.
+    """
+    base, own = base.where("value IS NOT NULL"), new.select(*keys, "value")
+    ranked = with_row_number(base, base_keys, [F.desc("value_count"), "value"], "_rank")
+    ranks = with_row_number(own, keys, ["value"], "_rank").selectExpr(*keys, "explode(array(1, _rank + 1)) AS _rank")
+    frequent = join_groups(ranks, ranked, [*base_keys, "_rank"]).drop("_rank")
+    return join_groups(own, base, [*base_keys, "value"]).unionByName(frequent).distinct()
+
+
 def distance_between_spans(counts: DataFrame, span: str, previous: str) -> DataFrame:
     """Compare each ``span`` but the first with the latest earlier one, named in ``previous``."""
     earlier = F.lag(span).over(Window.partitionBy("feature").orderBy(span))

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabflow.execution import collect_metadata, metadata_table
+from tabflow.execution import collect_metadata, materialize, metadata_table
 from tabflow.functions.categories import single_quoted
 from tabflow.operators.joins import join_groups
 from tabflow.operators.ordering import first_rows
@@ -28,6 +28,7 @@ RULE_FIELDS = {
     "domain_min": "double",
     "domain_max": "double",
     "drift_threshold": "double",
+    "skew_threshold": "double",
     "not_in_environment": "array<string>",
 }
 
@@ -41,24 +42,28 @@ def infer_schema(
     observed: Profile,
     not_in_serving: Sequence[str] = (),
     drift_thresholds: Mapping[str, float] | None = None,
+    skew_thresholds: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """The schema that each profiled dataset satisfies; none for a dataset without rows.
 
     A feature is required if it is never missing. Numeric bounds are never inferred: the next
-    dataset would nearly always exceed them.
+    dataset would nearly always exceed them. Domains are inferred unless the statistics hold them already.
     """
-    keys = [*observed.by, "feature"]
-    feature = F.col("feature")
-    thresholds = [F.when(feature == name, limit) for name, limit in (drift_thresholds or {}).items()]
-    no_number = F.lit(None).cast("double")
-    stats = observed.stats.where("num_rows > 0")
-    known = join_groups(stats, infer_domains(observed.values, observed.by), keys, "left")
+    keys, feature, no_number = [*observed.by, "feature"], F.col("feature"), F.lit(None).cast("double")
+
+    def threshold(limits: Mapping[str, float] | None) -> Column:
+        return F.coalesce(*(F.when(feature == name, limit) for name, limit in (limits or {}).items()), no_number)
+
+    known = observed.stats.where("num_rows > 0")
+    if "domain_values" not in known.columns:
+        known = join_groups(known, infer_domains(observed.values, observed.by), keys, "left")
     return known.withColumns(
         {
             "min_fraction": F.expr("IF(num_missing = 0, 1D, 0D)"),
             "domain_min": no_number,
             "domain_max": no_number,
-            "drift_threshold": F.coalesce(*thresholds, no_number),
+            "drift_threshold": threshold(drift_thresholds),
+            "skew_threshold": threshold(skew_thresholds),
             "not_in_environment": F.when(feature.isin(*not_in_serving), F.array(F.lit(SERVING))),
         }
     ).select(*keys, "column_no", *RULE_FIELDS)
@@ -77,6 +82,23 @@ def infer_domains(
     return domains.where(f"size(domain_values) <= {max_size}")
 
 
+def summarized(observed: Profile) -> Profile:
+    """The profile computed once, its statistics collected and joined by ``num_unique`` and ``domain_values``.
+
+    A schema then follows from those few rows alone.
+    """
+    values, keys = materialize(observed.values), [*observed.by, "feature"]
+    stats = (
+        observed.stats.select(*keys, F.struct("*").alias("stats"))
+        .unionByName(values.selectExpr(*keys, "IF(value IS NULL, 0, 1) AS is_value"), allowMissingColumns=True)
+        .unionByName(infer_domains(values, observed.by), allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.sum("is_value").alias("num_unique"), *(F.max(name).alias(name) for name in ("stats", "domain_values")))
+        .select("stats.*", "num_unique", "domain_values")
+    )
+    return Profile(metadata_table(stats, "feature statistics"), values, observed.by)
+
+
 def override_schema(schema: DataFrame, overrides: DataFrame) -> DataFrame:
     """Replace each field of ``schema`` for which the feature's override has a non-null value."""
     fields = [name for name in RULE_FIELDS if name in overrides.columns]

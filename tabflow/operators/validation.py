@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabflow.execution import collect_metadata, local_table
 from tabflow.functions.columns import double_literal, finite_sql, nested_literal, quoted
 from tabflow.operators.drift import category_distance
-from tabflow.operators.joins import join_groups
+from tabflow.operators.joins import join_groups, lookup_join
 from tabflow.operators.profile import (
     FLOAT,
     INT,
@@ -21,7 +21,7 @@ from tabflow.operators.profile import (
     value_totals,
 )
 from tabflow.operators.schema import RULE_FIELDS
-from tabflow.spec import TRAINING
+from tabflow.spec import SERVING, TRAINING
 
 _EXCLUDED = "array_contains(rule.not_in_environment, environment) IS TRUE"
 _WRONG_TYPE = f"""(value_type <> rule.value_type
@@ -118,12 +118,20 @@ _VALUE_ANOMALIES = (
     ),
     _Anomaly(
         "drift",
-        "distance > rule.drift_threshold",
+        f"environment = '{TRAINING}' AND distance > rule.drift_threshold",
         "Category shares have drifted",
         """'The share of "%s" differs from the baseline by %s; the threshold is %s.', """
         "top_value, distance, rule.drift_threshold",
         observed="distance",
     ),
+    _Anomaly(
+        "skew",
+        f"environment = '{SERVING}' AND distance > rule.skew_threshold",
+        "Category shares differ from training",
+        """'The share of "%s" differs from the training data by %s; the threshold is %s.', """
+        "top_value, distance, rule.skew_threshold",
+        observed="distance",
+    ),
 )
 
 # Evidence that a caller may lack. The checks that need it then find nothing.
@@ -219,7 +227,7 @@ class Validator:
         """From ``value_counts``, list every value that is not allowed, with its ``share``."""
         keys = [*by, "feature"]
         outside = self.with_rule(counts).where(_OUTSIDE_DOMAIN)
-        return join_groups(outside, value_totals(counts, by), keys).selectExpr(
+        return lookup_join(outside, value_totals(counts, by), keys).selectExpr(
             *keys, "value", "value_count", "value_count / num_present AS share"
         )
 
@@ -257,12 +265,14 @@ class Validator:
         observed: Profile,
         environments: Sequence[str] = (TRAINING,),
         baseline_values: DataFrame | None = None,
+        known_small: bool = False,
     ) -> DataFrame:
         """All findings for a stored or materialized profile; none if the data is clean.
 
         There is a row per dataset, ``environment``, ``feature`` and ``code``, with a
         ``short_description``, a ``description``, the ``observed`` figure and the ``row_count``
-        affected. Drift is checked if the baseline's value counts are given.
+        affected. Given the baseline's value counts, TRAINING data is checked for drift and SERVING
+        data for skew; ``known_small`` is as for ``category_distance``.
         """
         by, keys = observed.by, [*observed.by, "feature"]
         domains = F.col("feature").isin(self.features_with("domain_values"))
@@ -277,10 +287,11 @@ class Validator:
         stats = observed.stats.withColumn("environment", F.explode(F.lit(list(environments))))
         evidence = join_groups(stats, unexpected, keys, "left")
         if baseline_values is not None:
-            watched = F.col("feature").isin(self.features_with("drift_threshold"))
+            with_threshold = self.features_with("drift_threshold") + self.features_with("skew_threshold")
+            watched = F.col("feature").isin(with_threshold)
             new, base = observed.values.where(watched), baseline_values.where(watched)
-            drift = category_distance(new, base, by, self._on).select(*keys, "distance", "top_value")
-            evidence = join_groups(evidence, drift, keys, "left")
+            drift = category_distance(new, base, by, self._on, known_small)
+            evidence = join_groups(evidence, drift.select(*keys, "distance", "top_value"), keys, "left")
         datasets = stats.groupBy(*by, "environment", "num_rows").agg(F.collect_list("feature").alias("names"))
         return self.check_columns(datasets, by).unionByName(self.check_values(evidence, by))
 

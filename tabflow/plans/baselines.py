@@ -7,60 +7,61 @@ log. Its schema and its statistics therefore change together or not at all.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from itertools import product
+from dataclasses import replace
+from datetime import datetime
+from functools import partial, reduce
+from itertools import accumulate, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tabflow.execution import concurrently, distinct_values, local_table, metadata_table
+from tabflow.execution import collect_metadata, concurrently, distinct_values, local_table
+from tabflow.functions.columns import nested_literal
 from tabflow.operators.drift import category_distance, exceeds
 from tabflow.operators.profile import Profile, profile
-from tabflow.operators.schema import infer_schema
+from tabflow.operators.schema import infer_schema, summarized
 from tabflow.sources.models import SavedModel, in_deployment_order
-from tabflow.sources.store import RUN, RUN_COLUMNS, ProfileTables, RunStore
+from tabflow.sources.store import RUN, RUN_COLUMNS, RunStore
 from tabflow.spec import TRAIN, FeatureSpec
 
 BASELINE = ["code_version", "baseline_version"]
 
 
 def expected_schema(observed: Profile, spec: FeatureSpec) -> DataFrame:
-    """The inferred schema with environments and drift thresholds. Since every saved schema has
+    """The inferred schema with environments and thresholds. Since every saved schema has
     the thresholds, they stay in force when the baseline moves.
     """
-    thresholds = dict.fromkeys(spec.categorical, spec.drift_threshold)
-    schema = infer_schema(observed, spec.not_in_serving, thresholds)
+    drift, skew = (dict.fromkeys(spec.categorical, limit) for limit in (spec.drift_threshold, spec.skew_threshold))
+    schema = infer_schema(observed, spec.not_in_serving, drift, skew)
     return schema.withColumn("inferred_at", F.current_timestamp())
 
 
-def stored_profile(tables: ProfileTables, **versions) -> Profile:
-    return Profile(tables.statistics.read(**versions), tables.value_counts.read(**versions), RUN)
+def freeze(store: RunStore, runs: Iterable[tuple[str, str]], observed: Profile, schema: DataFrame) -> None:
+    """Write the profile of each (code version, data version) in ``runs`` to the frozen tables.
 
-
-def freeze(
-    store: RunStore, runs: Iterable[tuple[str, str]], observed: Profile, schema: DataFrame
-) -> None:
-    """Copy the profile of each (code version, data version) in ``runs`` to the frozen tables.
-
-    Value counts are needed only for drift, so only those of watched features are copied. The
-    schema comes last, and so shows that a copy is complete.
+    The schema comes last, and so shows that a copy is complete.
     """
-    keys = list(observed.by)
-    wanted = F.broadcast(local_table(store.spark, (dict(zip(RUN, run)) for run in set(runs)), RUN_COLUMNS))
-    watched = observed.values.join(schema.where("drift_threshold IS NOT NULL"), [*keys, "feature"], "semi")
+    keys, runs = list(observed.by), set(runs)
+    wanted = F.broadcast(local_table(store.spark, (dict(zip(RUN, run)) for run in runs), RUN_COLUMNS))
     concurrently(
         store.spark,
         lambda: store.frozen.statistics.replace(observed.stats.join(wanted, keys)),
-        lambda: store.frozen.value_counts.replace(watched.join(wanted, keys)),
+        lambda: store.frozen.value_counts.replace(observed.values.join(wanted, keys), runs),
     )
     store.frozen.schemas.replace(schema.join(wanted, keys))
 
 
 def freeze_validated(store: RunStore, runs: Sequence[tuple[str, str]]) -> None:
     """``freeze`` for data versions whose profiles the validation stage has saved."""
+
+    def copy(name: str) -> None:
+        saved, frozen = getattr(store.profiles, name), getattr(store.frozen, name)
+        if saved.exists():
+            frozen.replace(reduce(DataFrame.union, (saved.read(**dict(zip(RUN, run))) for run in runs)), runs)
+
     if runs:
-        versions = {name: sorted(set(values)) for name, values in zip(RUN, zip(*runs))}
-        observed = stored_profile(store.profiles, **versions)
-        freeze(store, runs, observed, store.profiles.schemas.read(**versions))
+        concurrently(store.spark, *(partial(copy, name) for name in ("statistics", "value_counts", "distributions")))
+        copy("schemas")
 
 
 def read_frozen(store: RunStore, **versions) -> tuple[DataFrame, DataFrame]:
@@ -69,14 +70,37 @@ def read_frozen(store: RunStore, **versions) -> tuple[DataFrame, DataFrame]:
     return tuple(t.read(**versions).withColumnRenamed("data_version", "baseline_version") for t in tables)
 
 
-def baseline_in_force(store: RunStore, code_version: str) -> str | None:
-    """The data version of the code version's baseline; None if nothing is frozen for it."""
+def baseline_timeline(store: RunStore, code_version: str) -> list[Row]:
+    """The code version's frozen baselines in the order in which they came into force, at ``called_at``."""
     if not (store.baselines.exists() and store.frozen.schemas.exists(code_version)):
-        return None
+        return []
     frozen = store.frozen.schemas.read(code_version=code_version)
     entries = store.baselines.read(code_version=code_version).join(frozen, list(RUN), "left_semi")
-    latest = entries.orderBy(F.desc_nulls_last("called_at"), F.desc("call_id")).first()
-    return latest.data_version if latest else None
+    rows = collect_metadata(entries, "baselines")
+    return sorted(rows, key=lambda row: (row.run_no or 0, row.called_at or datetime.min, row.call_id or 0))
+
+
+def baseline_in_force(store: RunStore, code_version: str) -> str | None:
+    """The data version of the code version's baseline; None if nothing is frozen for it."""
+    timeline = baseline_timeline(store, code_version)
+    return timeline[-1].data_version if timeline else None
+
+
+def baseline_at(timeline: Sequence[Row], time: Column) -> Column:
+    """The baseline that was in force at ``time``, and the first one before any was. This is no join."""
+    # A late entry cannot have come into force before the one that it replaced.
+    moves = [at.isoformat() for at in accumulate((entry.called_at or datetime.min for entry in timeline[1:]), max)]
+    passed = F.filter(nested_literal(moves, "array<string>").cast("array<timestamp_ntz>"), lambda at: at <= time)
+    return F.get(nested_literal([entry.data_version for entry in timeline], "array<string>"), F.size(passed))
+
+
+def restore_baselines(
+    store: RunStore, code_version: str, deliveries: Sequence[str], models: Sequence[SavedModel]
+) -> None:
+    """Freeze and log the validated ``deliveries`` that the deployments of ``models`` brought into force."""
+    log = _baseline_log([code_version], deliveries, [replace(model, code_version=code_version) for model in models])
+    freeze_validated(store, sorted({(code_version, entry["data_version"]) for entry in log}))
+    _extend_log(store, log)
 
 
 def ensure_baseline(store: RunStore, code_version: str, data_version: str) -> str:
@@ -98,17 +122,17 @@ def drift_under_deployments(
     For each code version, a delivery's baseline is the data of the model deployed last among
     those trained on earlier deliveries, or else the first delivery.
     """
-    observed = profile(rows.where(F.col("split") == TRAIN), spec.columns, ["data_version"]).materialized()
-    schema = metadata_table(expected_schema(observed, spec), "schema features")
+    observed = summarized(profile(rows.where(F.col("split") == TRAIN), spec.columns, ["data_version"]))
+    schema = expected_schema(observed, spec)
     deliveries = distinct_values(schema, "data_version")
 
-    log = _baseline_log(deliveries, models)
-    freeze(store, [(entry["code_version"], entry["data_version"]) for entry in log], observed, schema)
-    entries = local_table(store.spark, log, store.baselines.schema)
-    store.baselines.append(entries.subtract(store.baselines.read()))
+    watched = observed.values.where(F.col("feature").isin(*spec.categorical))
+    log = _baseline_log(sorted({model.code_version for model in models}), deliveries, models)
+    runs = [(entry["code_version"], entry["data_version"]) for entry in log]
+    freeze(store, runs, replace(observed, values=watched), schema)
+    _extend_log(store, log)
 
     pairs = local_table(store.spark, _in_force(log, deliveries), f"{RUN_COLUMNS}, baseline_version string")
-    watched = observed.values.where(F.col("feature").isin(*spec.categorical))
     new, keys = watched.join(F.broadcast(pairs), "data_version"), [*RUN, "baseline_version"]
     frozen_schema, frozen_values = read_frozen(store)
     return (
@@ -119,9 +143,13 @@ def drift_under_deployments(
     )
 
 
-def _baseline_log(deliveries: Sequence[str], models: Sequence[SavedModel]) -> list[dict]:
+def _extend_log(store: RunStore, log: Sequence[dict]) -> None:
+    entries = local_table(store.spark, log, store.baselines.schema)
+    store.baselines.append(entries.subtract(store.baselines.read()))
+
+
+def _baseline_log(code_versions: Sequence[str], deliveries: Sequence[str], models: Sequence[SavedModel]) -> list[dict]:
     """Each code version starts from the first delivery, and every deployment moves it on."""
-    code_versions = sorted({model.code_version for model in models})
     log = [dict(zip(RUN, (code, first))) for code in code_versions for first in deliveries[:1]]
     for model in in_deployment_order(models):
         if model.data_version in deliveries:

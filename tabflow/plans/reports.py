@@ -2,42 +2,69 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tabflow.operators.profile import Profile, value_totals
+from tabflow.execution import concurrently, local_table
 from tabflow.operators.schema import domain_report, feature_report
 from tabflow.operators.summaries import compare_overviews
-from tabflow.plans.baselines import baseline_in_force, stored_profile
-from tabflow.sources.store import CONTEST, RunStore
+from tabflow.plans.baselines import baseline_in_force
+from tabflow.sources.store import CONTEST, RUN, RunStore
 
 
 def validation_report(store: RunStore, code_version: str, data_version: str) -> dict[str, DataFrame]:
     """A data version's schema, domains and anomalies, and its statistics beside today's baseline."""
-    run = {"code_version": code_version, "data_version": data_version}
-    frozen = run | {"data_version": baseline_in_force(store, code_version)}
-    schema = store.profiles.schemas.read(**run).orderBy("column_no")
-    new, baseline = stored_profile(store.profiles, **run), stored_profile(store.frozen, **frozen)
+    baseline = baseline_in_force(store, code_version)
+    keyed = _validation_tables(store, code_version, {data_version: baseline})
+    tables = {title: table.drop(*RUN) for title, table in keyed.items()}
+    new = store.profiles.statistics.read(code_version=code_version, data_version=data_version)
+    frozen = store.frozen.statistics.read(code_version=code_version, data_version=baseline)
+    return tables | {
+        "distributions": tables["distributions"].orderBy("feature", "kind", "position", "side"),
+        "statistics": compare_overviews(new, frozen),
+    }
+
+
+def save_validation_reports(
+    store: RunStore, code_version: str, data_versions: Sequence[str], baselines: Mapping[str, str]
+) -> None:
+    """Replace the reports of ``data_versions``. Those that have no entry in ``baselines`` become empty."""
+    runs = [(code_version, version) for version in data_versions]
+    tables = _validation_tables(store, code_version, baselines)
+    concurrently(store.spark, *(partial(store.reports[title].replace, rows, runs) for title, rows in tables.items()))
+
+
+def _validation_tables(store: RunStore, code_version: str, baselines: Mapping[str, str]) -> dict[str, DataFrame]:
+    runs = {"code_version": code_version, "data_version": list(baselines)}
+    schema, own = store.profiles.schemas.read(**runs).orderBy("column_no"), store.profiles.distributions.read(**runs)
+    pairs = ({"data_version": version, "baseline": baseline} for version, baseline in baselines.items())
+    theirs = (
+        store.frozen.distributions.read(code_version=code_version, data_version=list(set(baselines.values())))
+        .withColumnRenamed("data_version", "baseline")
+        .join(F.broadcast(local_table(store.spark, pairs, "data_version string, baseline string")), "baseline")
+        .drop("baseline")
+    )
     return {
-        "schema": feature_report(schema),
-        "domains": domain_report(schema),
-        "anomalies": store.anomalies.read(**run).select("feature", "short_description", "description"),
-        "statistics": compare_overviews(_overview(new), _overview(baseline)),
+        "schema": feature_report(schema, RUN),
+        "domains": domain_report(schema, RUN),
+        "anomalies": store.anomalies.read(**runs).select(*RUN, "feature", "short_description", "description"),
+        "distributions": own.selectExpr("'new' AS side", "*").unionByName(theirs.selectExpr("'baseline' AS side", "*")),
     }
 
 
 def analysis_report(
     store: RunStore, code_version: str, data_version: str, model_version: str
 ) -> dict[str, DataFrame]:
-    """A candidate's errors by slice, the errors of all models over time, and its leaderboard."""
+    """A candidate's errors by slice, all models' errors over time, its leaderboard and the user's metrics."""
     contest = dict(zip(CONTEST, (code_version, data_version, model_version)))
     model, errors = ["data_version", "model_version"], ["example_count", "rmse"]
-    own = store.comparisons.read(**contest, is_candidate=True)
+    own, estimates = (table.read(**contest, is_candidate=True) for table in (store.comparisons, store.evaluations))
     return {
         "slices": own.select("slice", *errors, "mae").orderBy("slice"),
         "history": store.histories.read(**contest).select(*model, *errors, "mae").orderBy(*model),
         "leaderboard": store.leaderboards.read(**contest).select(*model, *errors).orderBy("rmse"),
+        "metrics": estimates.select("slice", "metric", "value", "low", "high").orderBy("slice", "metric"),
     }
-
-
-def _overview(stored: Profile) -> DataFrame:
-    return stored.stats.join(value_totals(stored.values).select("feature", "num_unique"), "feature", "left")

@@ -22,7 +22,7 @@ from tabflow.plans.baselines import ensure_baseline, freeze_validated
 from tabflow.plans.deployment import deploy, next_call
 from tabflow.plans.training import last_model_version, train
 from tabflow.plans.transform import transform
-from tabflow.plans.validation import save_anomalies, save_profiles
+from tabflow.plans.validation import ProfiledDeliveries, save_anomalies, save_profiles
 from tabflow.sources.store import RunStore
 from tabflow.spec import FeatureSpec
 
@@ -34,11 +34,13 @@ def retrain_deliveries(
     spec: FeatureSpec,
     tuning: Tuning = Tuning(),
     deliveries_at_once: int = 16,
+    report: bool = True,
 ) -> DataFrame:
     """Work through the deliveries that have labelled train and test rows and no outcome yet.
 
     Returns all outcomes of the code version, each with the ``default_version`` after it. An
     outcome is recorded before it is deployed, so a run that stopped anywhere can be repeated.
+    ``report`` is as for the validation stage.
     """
     sizes = label_summary(rows, spec.label, ["data_version"]).where("train_rows > 0 AND test_rows > 0")
     if store.outcomes.exists(code_version):
@@ -47,7 +49,7 @@ def retrain_deliveries(
         sizes = sizes.join(finished, "data_version", "left_anti")
     pending = sorted(collect_metadata(sizes, "deliveries"), key=lambda row: row.data_version)
     for deliveries in batched(pending, deliveries_at_once):
-        outcomes = _decide(store, rows, code_version, spec, tuning, deliveries)
+        outcomes = _decide(store, rows, code_version, spec, tuning, deliveries, report)
         store.outcomes.append(outcomes)
         deploy(store, outcomes)
     outcomes = store.outcomes.read(code_version=code_version)
@@ -61,14 +63,15 @@ def _decide(
     spec: FeatureSpec,
     tuning: Tuning,
     deliveries: Sequence[Row],
+    report: bool,
 ) -> DataFrame:
     """Take ``deliveries`` through all stages but deployment, and return their outcomes."""
     versions = [delivery.data_version for delivery in deliveries]
     rows = rows.where(F.col("data_version").isin(versions))
 
-    def first_baseline() -> str:
-        save_profiles(store, rows, code_version, spec)
-        return ensure_baseline(store, code_version, versions[0])
+    def profiles_and_baseline() -> tuple[ProfiledDeliveries, str]:
+        profiled = save_profiles(store, rows, code_version, spec, versions, report)
+        return profiled, ensure_baseline(store, code_version, versions[0])
 
     def decisions() -> dict[str, Row]:
         transform(store, rows, code_version, spec)
@@ -77,7 +80,7 @@ def _decide(
         gated = analyze(store, rows, run.best_models(), spec, is_rival=earlier_models, tolerance=0.0)
         return {row.data_version: row for row in collect_metadata(gated, "decisions")}
 
-    baseline, decided = concurrently(store.spark, first_baseline, decisions)
+    (profiled, baseline), decided = concurrently(store.spark, profiles_and_baseline, decisions)
     in_force = {}
     for version in versions:
         in_force[version] = baseline
@@ -85,7 +88,7 @@ def _decide(
             baseline = version
     to_freeze = set(in_force.values()) - {in_force[versions[0]]}
     freeze_validated(store, [(code_version, version) for version in to_freeze])
-    save_anomalies(store, code_version, in_force)
+    save_anomalies(store, profiled, in_force, None, report)
 
     first_id, called_at = next_call(store)
     outcomes = (

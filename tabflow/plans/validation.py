@@ -2,24 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
-from tabflow.execution import collect_metadata, concurrently, local_table
+from tabflow.execution import concurrently, distinct_values, local_table, max_group_rows
 from tabflow.functions.columns import column, nested_literal
 from tabflow.operators.csv_lines import file_anomalies
-from tabflow.operators.distributions import equal_frequency_histogram, equal_width_histogram
-from tabflow.operators.profile import STRING, Profile, feature_types, is_list, profile
-from tabflow.operators.schema import override_schema
+from tabflow.operators.distributions import describe_distributions
+from tabflow.operators.profile import Profile, profile
+from tabflow.operators.schema import override_schema, summarized
 from tabflow.operators.validation import Validator
-from tabflow.plans.baselines import BASELINE, ensure_baseline, expected_schema, read_frozen, stored_profile
-from tabflow.sources.csv_files import open_dataset
+from tabflow.plans.baselines import (
+    BASELINE,
+    baseline_at,
+    baseline_timeline,
+    ensure_baseline,
+    expected_schema,
+    read_frozen,
+)
+from tabflow.plans.deliveries import read_new
+from tabflow.plans.reports import save_validation_reports
+from tabflow.sources.csv_files import Source
 from tabflow.sources.store import RUN, RunStore
 from tabflow.sources.versioned import VersionedTable
-from tabflow.spec import TRAIN, FeatureSpec
+from tabflow.spec import ENVIRONMENTS, SERVING, TRAIN, TRAINING, FeatureSpec
 
 # The report on uploaded files uses these codes in place of the general ones.
 _UPLOAD_CODES = {"not_in_environment": "unexpected_column", "missing_values": "low_presence"}
@@ -29,114 +39,172 @@ class AnomalyError(ValueError):
     """The data has anomalies, and the caller asked to stop on any."""
 
 
-def as_deliveries(
-    spark: SparkSession,
-    source: DataFrame | str,
-    data_version: str | None = None,
-    types: Mapping[str, DataType] | None = None,
-) -> DataFrame:
-    """Open ``source`` as the one delivery ``data_version``, or as many if it has that column."""
-    rows = open_dataset(spark, source, types)
-    if data_version is not None:
-        return rows.withColumn("data_version", F.lit(data_version))
-    if "data_version" not in rows.columns:
-        raise ValueError("Give a data version: the data has no data_version column.")
-    return rows
+@dataclass(frozen=True)
+class ProfiledDeliveries:
+    """The complete profiles of some deliveries, kept at hand so that checking them rereads nothing.
+
+    Attributes:
+        given: The data versions of all deliveries, with or without train rows.
+        versions: Those with train rows, in order.
+        most_categories: The most values that one delivery has in its categorical features together.
+    """
+
+    code_version: str
+    given: Sequence[str]
+    versions: Sequence[str]
+    observed: Profile
+    most_categories: int
+
+    @property
+    def runs(self) -> list[tuple[str, str]]:
+        return [(self.code_version, version) for version in self.given]
 
 
 def validate(
     store: RunStore,
-    source: DataFrame | str,
+    source: Source,
     code_version: str,
     spec: FeatureSpec,
     data_version: str | None = None,
     rules: DataFrame | None = None,
     fail_on_anomalies: bool = False,
-    histograms: bool = False,
+    report: bool = True,
+    environment: str = TRAINING,
+    time: str | None = None,
 ) -> DataFrame:
-    """Validate the train rows of each delivery in ``source`` and return the saved anomalies.
+    """Validate each delivery in ``source`` and return the saved anomalies.
+
+    Of TRAINING data the train rows are validated, or all rows if there is no ``split`` column. If the code
+    version has no baseline yet, the earliest delivery becomes it. No check needs the ``report``: the
+    histograms, medians and top values, saved with the statistics and beside those of the baseline. All
+    earlier output of these deliveries is replaced, even if they now have no train rows.
 
-    Data without a ``split`` column is validated whole. If the code version has no baseline yet,
-    the earliest delivery becomes it. Hand-written ``rules`` override the baseline's schema field
-    by field. No check needs ``histograms``; they are saved on request.
+    SERVING data is only compared with a stored baseline: the one in force now, or at each row's ``time``.
+    It never becomes a baseline, has a table of anomalies to itself, and has none without a baseline.
+
+    Hand-written ``rules`` override the baseline's schema field by field.
 
     Raises:
         AnomalyError: If ``fail_on_anomalies`` and there are any, after saving them.
     """
-    rows = as_deliveries(store.spark, source, data_version)
-    versions = save_profiles(store, rows, code_version, spec)
-    if histograms:
-        save_histograms(store, rows, code_version, spec)
-    baseline = ensure_baseline(store, code_version, versions[0]) if versions else None
-    anomalies = save_anomalies(store, code_version, dict.fromkeys(versions, baseline), rules)
+    if environment not in ENVIRONMENTS:
+        raise ValueError(f"The environment must be one of {ENVIRONMENTS}.")
+    rows = read_new(store, source, code_version, spec, data_version)
+    given = [data_version] if data_version else distinct_values(rows, "data_version")
+    if environment == SERVING:
+        anomalies = _check_serving(store, rows, code_version, spec, given, rules, time)
+    else:
+        profiled = save_profiles(store, rows, code_version, spec, given, report)
+        baseline = ensure_baseline(store, code_version, profiled.versions[0]) if profiled.versions else None
+        anomalies = save_anomalies(store, profiled, dict.fromkeys(profiled.versions, baseline), rules, report)
     return _refuse_any(anomalies) if fail_on_anomalies else anomalies
 
 
-def save_profiles(store: RunStore, rows: DataFrame, code_version: str, spec: FeatureSpec) -> list[str]:
-    """Save statistics and schema of each delivery with train rows, and list those in order."""
+def save_profiles(
+    store: RunStore,
+    rows: DataFrame,
+    code_version: str,
+    spec: FeatureSpec,
+    data_versions: Sequence[str],
+    distributions: bool = True,
+) -> ProfiledDeliveries:
+    """Save statistics, schema and, if wanted, distributions of the deliveries ``data_versions`` in ``rows``.
+
+    Later runs need value counts only for drift and skew, so only those of the categories are stored. The
+    counts of a key can be as many as the rows.
+    """
     spark, tables = store.spark, store.profiles
-    observed = profile(_profiled_part(rows, spec), by=["data_version"])
-    stats, values = (
-        table.withColumn("code_version", F.lit(code_version))
-        for table in (observed.stats, observed.values)
-    )
-    measured, _ = concurrently(
-        spark,
-        lambda: collect_metadata(stats, "feature statistics"),
-        lambda: tables.value_counts.replace(values),
-    )
-    versions = sorted({row.data_version for row in measured})
-    saved = Profile(
-        local_table(spark, (row.asDict() for row in measured), stats.schema),
-        tables.value_counts.read(code_version=code_version, data_version=versions),
-        RUN,
-    )
+    train = rows.where(F.col("split") == TRAIN) if "split" in rows.columns else rows
+    train = train.select(F.lit(code_version).alias("code_version"), "data_version", *_data_columns(rows, spec))
+    observed = summarized(profile(train, by=RUN))
+    categories = Counter()
+    for version, feature, num_unique in observed.stats.select("data_version", "feature", "num_unique").collect():
+        categories[version] += (num_unique or 0) if feature in spec.categorical else 0
+    most = max(categories.values(), default=0)
+    profiled = ProfiledDeliveries(code_version, data_versions, sorted(categories), observed, most)
+    watched = observed.values.where(F.col("feature").isin(*spec.categorical))
+
+    def save_distributions() -> None:
+        if distributions:
+            described = describe_distributions(train, observed).repartition("data_version")
+            tables.distributions.replace(described, profiled.runs)
+        else:
+            tables.distributions.clear(profiled.runs)
+
     concurrently(
         spark,
-        lambda: tables.statistics.replace(saved.stats),
-        lambda: tables.schemas.replace(expected_schema(saved, spec).repartition("data_version")),
+        lambda: tables.statistics.replace(observed.stats, profiled.runs),
+        lambda: tables.schemas.replace(expected_schema(observed, spec).coalesce(1), profiled.runs),
+        lambda: tables.value_counts.replace(watched, profiled.runs),
+        save_distributions,
     )
-    return versions
-
-
-def save_histograms(store: RunStore, rows: DataFrame, code_version: str, spec: FeatureSpec) -> None:
-    """Save ten buckets of equal width, and ten of equal frequency, for each column of numbers."""
-    train, by = _profiled_part(rows, spec), ["data_version"]
-    types = feature_types(train, by=by)
-    if numeric := [name for name, kind in types.items() if kind != STRING and not is_list(train, name)]:
-        by_width = equal_width_histogram(train, numeric, by).withColumnRenamed("value_count", "size")
-        by_frequency = equal_frequency_histogram(train, numeric, by)
-        both = by_width.withColumn("kind", F.lit("equal_width")).unionByName(
-            by_frequency.withColumn("kind", F.lit("equal_frequency"))
-        )
-        store.histograms.replace(both.withColumn("code_version", F.lit(code_version)))
-
-
-def _profiled_part(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
-    train = rows.where(F.col("split") == TRAIN) if "split" in rows.columns else rows
-    return train.select("data_version", *(column(name) for name in spec.columns if name in rows.columns))
+    return profiled
 
 
 def save_anomalies(
-    store: RunStore, code_version: str, baselines: Mapping[str, str], rules: DataFrame | None = None
+    store: RunStore,
+    profiled: ProfiledDeliveries,
+    baselines: Mapping[str, str],
+    rules: DataFrame | None = None,
+    report: bool = True,
 ) -> DataFrame:
-    """Check each saved profile against its frozen baseline, ``{data version: baseline version}``."""
-    checked = {"code_version": code_version, "data_version": list(baselines)}
-    if baselines:
-        frozen = {"code_version": code_version, "data_version": sorted(set(baselines.values()))}
-        schema, base_values = read_frozen(store, **frozen)
-        if rules is not None:
-            schema = override_schema(schema, rules)
-        baseline_of = nested_literal(baselines, "map<string, string>")[F.col("data_version")]
-        saved = stored_profile(store.profiles, **checked)
-        observed = Profile(
-            saved.stats.withColumn("baseline_version", baseline_of),
-            saved.values.withColumn("baseline_version", baseline_of),
-            (*RUN, "baseline_version"),
-        )
-        found = Validator(schema, on=BASELINE).anomalies(observed, baseline_values=base_values)
-        store.anomalies.replace(found, [(code_version, version) for version in baselines])
-    return store.anomalies.read(**checked)
+    """Check each profile against its frozen baseline, ``{data version: baseline version}``."""
+    code_version, in_force = profiled.code_version, sorted(set(baselines.values()))
+    baseline_of = F.try_element_at(nested_literal(baselines, "map<string, string>"), "data_version")
+    parts = profiled.observed.stats, profiled.observed.values
+    # The sizes of baselines are known here only if they are among these deliveries.
+    pairs = 2 * len(baselines) * profiled.most_categories
+    small = set(in_force) <= set(baselines) and pairs <= max_group_rows(store.spark)
+    stats, values = (part.withColumn("baseline_version", baseline_of) for part in parts)
+    observed = Profile(stats, values, (*RUN, "baseline_version"))
+    store.anomalies.replace(_findings(store, code_version, in_force, observed, TRAINING, rules, small), profiled.runs)
+    if report:
+        save_validation_reports(store, code_version, profiled.given, baselines)
+    else:
+        for table in store.reports.values():
+            table.clear(profiled.runs)
+    return store.anomalies.read(code_version=code_version, data_version=list(baselines))
+
+
+def _check_serving(
+    store: RunStore,
+    rows: DataFrame,
+    code_version: str,
+    spec: FeatureSpec,
+    data_versions: list[str],
+    rules: DataFrame | None,
+    time: str | None,
+) -> DataFrame:
+    table, timeline = store.serving_anomalies, baseline_timeline(store, code_version)
+    found = local_table(store.spark, [], table.schema)
+    if timeline:
+        timeline = timeline if time else timeline[-1:]
+        baseline = baseline_at(timeline, column(time)) if time else F.lit(timeline[0].data_version)
+        keys = F.lit(code_version).alias("code_version"), "data_version", baseline.alias("baseline_version")
+        observed = profile(rows.select(*keys, *_data_columns(rows, spec)), by=(*RUN, "baseline_version"))
+        in_force = sorted({entry.data_version for entry in timeline})
+        found = _findings(store, code_version, in_force, observed.materialized(), SERVING, rules)
+    table.replace(found, [(code_version, version) for version in data_versions])
+    return table.read(code_version=code_version, data_version=data_versions)
+
+
+def _findings(
+    store: RunStore,
+    code_version: str,
+    baselines: list[str],
+    observed: Profile,
+    environment: str,
+    rules: DataFrame | None,
+    known_small: bool = False,
+) -> DataFrame:
+    schema, base_values = read_frozen(store, code_version=code_version, data_version=baselines)
+    if rules is not None:
+        schema = override_schema(schema, rules)
+    return Validator(schema, on=BASELINE).anomalies(observed, [environment], base_values, known_small)
+
+
+def _data_columns(rows: DataFrame, spec: FeatureSpec) -> list:
+    return [column(name) for name in spec.columns if name in rows.columns]
 
 
 def validate_uploads(

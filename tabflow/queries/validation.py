@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.execution import concurrently, materialize, scratch_folder
+from tabflow.execution import concurrently, distinct_values, materialize, scratch_folder
+from tabflow.functions.versions import version_stamp
 from tabflow.operators import schema
 from tabflow.operators.profile import (
     PRESENCE,
@@ -17,8 +18,8 @@ from tabflow.operators.profile import (
     value_counts,
 )
 from tabflow.operators.validation import Validator
-from tabflow.plans.baselines import expected_schema
-from tabflow.plans.validation import validate
+from tabflow.plans.baselines import expected_schema, restore_baselines
+from tabflow.plans.validation import save_profiles, validate
 from tabflow.queries.rentals import (
     CODE_VERSION,
     DELIVERED_FILE,
@@ -32,16 +33,17 @@ from tabflow.queries.rentals import (
     first_delivery,
     new_store,
     requests,
+    saved_models,
     table,
     train_examples,
 )
 from tabflow.sources.versioned import VersionedTable
-from tabflow.spec import ENVIRONMENTS, TRAIN
+from tabflow.spec import ENVIRONMENTS, SERVING, TRAIN
 
 
 def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation stage on all deliveries: how each departs from the first, which is frozen."""
-    anomalies = validate(new_store(spark), examples(spark, data_dir), CODE_VERSION, RENTALS)
+    anomalies = validate(new_store(spark), examples(spark, data_dir), CODE_VERSION, RENTALS, report=False)
     return anomalies.select("data_version", "feature", "code", "observed")
 
 
@@ -88,7 +90,9 @@ def customize_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     observed = profile(train_examples(spark, data_dir), RENTALS.columns, DELIVERY, STRUCTURE)
     rules = table(spark, data_dir, "schema_rules")
     refined = schema.override_schema(schema.infer_schema(observed), rules)
-    return schema.with_environment_flags(refined).drop("column_no", "not_in_environment", "in_training")
+    return schema.with_environment_flags(refined).drop(
+        "column_no", "skew_threshold", "not_in_environment", "in_training"
+    )
 
 
 def schema_feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,3 +145,21 @@ def validate_serving_environment(spark: SparkSession, data_dir: str) -> DataFram
     validator, served = concurrently(spark, lambda: Validator(frozen), served.materialized)
     anomalies = validator.anomalies(served, ENVIRONMENTS).where("code <> 'unexpected_column'")
     return anomalies.select("environment", "feature", "code", "row_count")
+
+
+def validate_serving_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schema anomalies and skew of the requests, each against the stored baseline in force at its time."""
+    store, train = new_store(spark), train_examples(spark, data_dir)
+    deliveries = distinct_values(train, "data_version")
+    save_profiles(store, train, CODE_VERSION, RENTALS, deliveries, distributions=False)
+    restore_baselines(store, CODE_VERSION, deliveries, saved_models(spark, data_dir))
+    served = requests(spark, data_dir)
+    found = validate(store, served, CODE_VERSION, RENTALS, version_stamp(), environment=SERVING, time="requested_at")
+    return found.select("baseline_version", "feature", "code", "observed")
+
+
+def run_distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From each validation run's saved report: histograms, medians and top values beside the baseline's."""
+    store = new_store(spark)
+    validate(store, examples(spark, data_dir), CODE_VERSION, RENTALS)
+    return store.reports["distributions"].read(kind=["histogram", "median", "top_value"]).drop("code_version")

@@ -157,3 +157,61 @@ UNION ALL
 SELECT environment, feature, IF(value IS NULL, 'missing_values', 'unexpected_values'), count(*)
 FROM frozen JOIN cells USING (feature)
 WHERE IF(value IS NULL, min_fraction = 1, NOT list_contains(domain_values, value)) GROUP BY ALL"""
+
+_SERVED = f"""(SELECT *, coalesce(
+    (SELECT data_version FROM saved_models m
+     WHERE m.deployed_at <= requested_at AND m.data_version IN (SELECT data_version FROM {TRAIN})
+     ORDER BY deployed_at DESC, model_id DESC LIMIT 1),
+    (SELECT min(data_version) FROM {TRAIN})) AS baseline_version FROM serving_requests)"""
+_SERVED_NULLS = f"""SELECT baseline_version, '@' AS feature, 'missing_values' AS code,
+    1 - count(@) / count(*) AS observed FROM served
+    WHERE baseline_version IN (SELECT data_version FROM {TRAIN} GROUP BY ALL HAVING count(@) = count(*))
+    GROUP BY baseline_version HAVING observed > 0"""
+_SKEW = distance(
+    "asked WHERE (baseline_version, feature) = (g.baseline_version, g.feature)",
+    "trained WHERE (data_version, feature) = (g.baseline_version, g.feature)",
+)
+
+VALIDATE_SERVING_TRAFFIC = f"""
+WITH served AS MATERIALIZED {_SERVED},
+asked AS {shares("served", "baseline_version,")},
+trained AS {shares(TRAIN, "data_version,")},
+domains AS (
+    SELECT data_version AS baseline_version, feature, list(DISTINCT value) AS allowed
+    FROM {texts(TRAIN, TEXTS)} WHERE value IS NOT NULL GROUP BY ALL HAVING len(allowed) <= 100)
+{each(_SERVED_NULLS, DATA[:8])}
+UNION ALL
+SELECT baseline_version, feature, 'unexpected_values', avg(IF(list_contains(allowed, value), 0, 1)) AS share
+FROM {texts("served", TEXTS)} JOIN domains USING (baseline_version, feature) WHERE value IS NOT NULL
+GROUP BY baseline_version, feature HAVING share > 0
+UNION ALL
+FROM (SELECT baseline_version, feature, 'skew', {_SKEW} AS gap
+      FROM (SELECT DISTINCT baseline_version, feature FROM asked) g)
+WHERE gap > 0.01"""
+
+RUN_DISTRIBUTION_REPORT = f"""
+WITH finite AS (SELECT data_version, feature, x FROM {numbers(TRAIN, NUMBERS)} WHERE x IS NOT NULL),
+ranges AS (
+    SELECT data_version, feature, min(x) AS a, max(x) AS b, median(x) AS middle, count(*) AS n
+    FROM finite GROUP BY ALL),
+filled AS (
+    SELECT data_version, feature, IF(a = b, 0, least(floor((10 * (x - a)) / (b - a)), 9)) AS place, count(*) AS size
+    FROM finite JOIN ranges USING (data_version, feature) GROUP BY ALL),
+described AS (
+    SELECT data_version, feature, 'median' AS kind, 0 AS position, NULL::VARCHAR AS value,
+           middle AS low, middle AS high, n AS value_count FROM ranges
+    UNION ALL
+    SELECT data_version, feature, 'histogram', place::INT, NULL, a + place * (b - a) / 10,
+           IF(place = 9, b, a + (place + 1) * (b - a) / 10), coalesce(size, 0)
+    FROM (SELECT *, unnest(range(IF(a = b, 1, 10))) AS place FROM ranges)
+    LEFT JOIN filled USING (data_version, feature, place)
+    UNION ALL
+    SELECT data_version, feature, 'top_value',
+           row_number() OVER (PARTITION BY data_version, feature ORDER BY count(*) DESC, value)::INT - 1 AS place,
+           value, NULL, NULL, count(*)
+    FROM {texts(TRAIN, TEXTS)} WHERE value IS NOT NULL GROUP BY data_version, feature, value QUALIFY place < 20)
+SELECT data_version, 'new' AS side, * EXCLUDE (data_version) FROM described
+UNION ALL
+SELECT runs.data_version, 'baseline', d.* EXCLUDE (data_version)
+FROM (SELECT DISTINCT data_version FROM {TRAIN}) runs, described d
+WHERE d.data_version = (SELECT min(data_version) FROM {TRAIN})"""

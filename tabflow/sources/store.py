@@ -22,12 +22,14 @@ _METRICS = """slicing string, slice string, example_count bigint, label_mean dou
 _STATISTICS = f"""{RUN_COLUMNS}, feature string, column_no int, value_type string, num_rows bigint,
     num_present bigint, num_missing bigint, num_elements bigint, min_len bigint, max_len bigint,
     num_finite bigint, num_nan bigint, num_infinite bigint, num_zeros bigint,
-    mean double, std double, min double, max double"""
+    mean double, std double, min double, max double, num_unique bigint"""
 _VALUE_COUNTS = f"{RUN_COLUMNS}, feature string, value string, value_count bigint"
-_HISTOGRAMS = f"{RUN_COLUMNS}, feature string, kind string, bucket int, low double, high double, size double"
+_DISTRIBUTION = """feature string, kind string, position int, value string, low double, high double,
+    value_count bigint"""
 _SCHEMAS = f"""{RUN_COLUMNS}, feature string, column_no int, value_type string, min_fraction double,
     min_len bigint, max_len bigint, domain_values array<string>, domain_min double,
-    domain_max double, drift_threshold double, not_in_environment array<string>, inferred_at timestamp"""
+    domain_max double, drift_threshold double, skew_threshold double, not_in_environment array<string>,
+    inferred_at timestamp"""
 
 ANOMALY_COLUMNS = """environment string, feature string, code string, short_description string,
     description string, observed double, row_count bigint"""
@@ -35,22 +37,32 @@ CALL_COLUMNS = f"""call_id bigint, called_at timestamp_ntz, {RUN_COLUMNS}, model
     trial_id bigint, deployment_flag string"""
 ENTRANT_COLUMNS = f"{IDENTITY_COLUMNS}, {_CANDIDATE}, is_candidate boolean"
 
+_ANOMALIES = f"{RUN_COLUMNS}, baseline_version string, {ANOMALY_COLUMNS}"
+_REPORTS = {
+    "schema": "feature_name string, value_type string, presence string, valency string, domain string",
+    "domains": "domain string, domain_values string",
+    "anomalies": "feature string, short_description string, description string",
+    "distributions": f"side string, {_DISTRIBUTION}",
+}
+_EVALUATIONS = f"""{ENTRANT_COLUMNS}, slicing string, slice string, slice_parts array<string>, metric string,
+    example_count bigint, value double, low double, high double"""
 _PROGRESS = f"""{RUN_COLUMNS}, model_version string, trial_id int, attempt int, settings string,
     checkpoint int, epoch double, val_rows bigint, constant_rmse double, rmse double, mae double,
     stopped_early boolean, state array<double>"""
 _LEADERBOARDS = f"{ENTRANT_COLUMNS}, eval_data_version string, example_count bigint, rmse double"
 _REGISTRATIONS = f"""version_name string, call_id bigint, called_at timestamp_ntz, {RUN_COLUMNS},
-    model_version string, trial_id bigint"""
+    model_version string, trial_id bigint, run_no bigint"""
 _OUTCOMES = f"""{CALL_COLUMNS}, train_rows bigint, test_rows bigint, constant_rmse double,
     rmse double, best_previous_rmse double"""
 
 
 class ProfileTables:
-    """Statistics, value counts and schema of each data version."""
+    """Statistics, value counts, distributions and schema of each data version."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.statistics = VersionedTable(spark, folder, "statistics", _STATISTICS, RUN)
         self.value_counts = VersionedTable(spark, folder, "value_counts", _VALUE_COUNTS, RUN)
+        self.distributions = VersionedTable(spark, folder, "distributions", f"{RUN_COLUMNS}, {_DISTRIBUTION}", RUN)
         self.schemas = VersionedTable(spark, folder, "schemas", _SCHEMAS, RUN)
 
 
@@ -59,17 +71,19 @@ class RunStore:
 
     Attributes:
         profiles: What validation found out about each data version.
-        histograms: The distributions of its numeric columns, if they were asked for.
         frozen: Copies of the profiles that serve, or have served, as a baseline.
         anomalies: Each data version's findings against its baseline.
+        serving_anomalies: The findings on each delivery of serving data.
+        reports: By title, the tables of each data version's validation report.
         progress: Each trial's state and validation errors at every checkpoint.
         exports: One model bundle per trial. The registry points at these.
         analyzed_models: The candidates of all analyses; later candidates compete with them.
         metrics: Each candidate's sliced metrics on its own test rows.
         comparisons: The sliced metrics of a candidate and its rivals on the candidate's test rows.
+        evaluations: The same with the user's metrics and with intervals, if they were asked for.
         leaderboards: The overall errors from ``comparisons``, as CSV.
         histories: The overall ``metrics`` up to each candidate, in version order.
-        registry: Every model that was deployed, once.
+        registry: Every model that was deployed, once, with the ``run_no`` of the run that registered it.
         default_version: The last registration.
         baselines: A log of the frozen profiles that came into force.
         outcomes: The decision on each delivery that ``retrain_deliveries`` has finished.
@@ -83,14 +97,18 @@ class RunStore:
             return VersionedTable(spark, root, name, columns, partition_by)
 
         self.profiles = ProfileTables(spark, f"{root}/profiles")
-        self.histograms = table("profiles/histograms", _HISTOGRAMS, RUN)
         self.frozen = ProfileTables(spark, f"{root}/frozen")
-        self.anomalies = table("anomalies", f"{RUN_COLUMNS}, baseline_version string, {ANOMALY_COLUMNS}", RUN)
+        self.anomalies = table("anomalies", _ANOMALIES, RUN)
+        self.serving_anomalies = table("serving_anomalies", _ANOMALIES, RUN)
+        self.reports = {
+            title: table(f"reports/{title}", f"{RUN_COLUMNS}, {columns}", RUN) for title, columns in _REPORTS.items()
+        }
         self.progress = table("progress", _PROGRESS, ["code_version", "model_version"])
         self.exports = table("exports", BUNDLE_COLUMNS, [*VERSIONS, "trial_id"])
         self.analyzed_models = table("analyzed_models", BUNDLE_COLUMNS, VERSIONS)
         self.metrics = self.metrics_table("metrics")
         self.comparisons = table("comparisons", f"{ENTRANT_COLUMNS}, {_METRICS}", CONTEST)
+        self.evaluations = table("evaluations", _EVALUATIONS, CONTEST)
         self.leaderboards = VersionedTable(
             spark, root, "leaderboards", _LEADERBOARDS, CONTEST, "csv", CSV_OPTIONS
         )

@@ -23,6 +23,7 @@ class FeatureSpec:
         training_only: Other columns that are unknown at serving time.
         row_id: A unique integer id that is kept with the examples, if the data has one.
         drift_threshold: The largest tolerated change in a category's share.
+        skew_threshold: The same between serving data and the baseline.
     """
 
     key: str
@@ -32,6 +33,7 @@ class FeatureSpec:
     training_only: tuple[str, ...] = ()
     row_id: str | None = None
     drift_threshold: float = DRIFT_THRESHOLD
+    skew_threshold: float = DRIFT_THRESHOLD
 
     @property
     def features(self) -> tuple[str, ...]:

@@ -2,17 +2,19 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tabflow.execution import MAX_GROUP_ROWS
 from tabflow.operators.drift import category_distance
 from tabflow.operators.profile import profile, value_counts
 from tabflow.operators.schema import feature_report, infer_schema, override_schema
 from tabflow.operators.validation import Validator
 from tabflow.plans.baselines import baseline_in_force
 from tabflow.plans.reports import validation_report
+from tabflow.plans.transform import load_transform, transform
 from tabflow.plans.validation import AnomalyError, validate, validate_uploads
 from tabflow.queries import uploads
 from tabflow.sources.csv_files import write_splits
-from tests.shops import FEBRUARY, JANUARY, SHOPS, shop_rows, shops
-from tests.support import assert_same_rows, files_under, frame
+from tests.shops import FEBRUARY, JANUARY, MARCH, SHOPS, shop_rows, shops
+from tests.support import assert_same_rows, files_under, frame, physical_plan, session_settings
 
 LINES = "file_id bigint, line_no bigint, environment string, line string"
 
@@ -100,11 +102,11 @@ def test_the_first_delivery_is_frozen_and_later_ones_are_checked_against_it(spar
 def test_a_plain_csv_file_is_validated_whole_and_reported_on(store, tmp_path):
     (tmp_path / "shops.csv").write_text("region,staff\n" + "".join(f"it's,{n * n}\n" for n in range(11)))
     rules = frame(store.spark, "feature string, domain_max double", [("staff", 99.0)])
-    found = validate(store, str(tmp_path / "shops.csv"), "v1", SHOPS, JANUARY, rules, histograms=True)
+    found = validate(store, str(tmp_path / "shops.csv"), "v1", SHOPS, JANUARY, rules)
     assert_same_rows(found.select("feature", "code", "observed"), [("staff", "out_of_range", 100.0)])
     assert_same_rows(
-        store.histograms.read(bucket=5).select("kind", "low", "high", "size"),
-        [("equal_width", 50.0, 60.0, 0.0), ("equal_frequency", 25.0, 36.0, 1.1)],
+        store.profiles.distributions.read(position=5).select("kind", "low", "high", "value_count"),
+        [("histogram", 50.0, 60.0, 0), ("decile", 25.0, 36.0, 1)],
     )
     report = validation_report(store, "v1", JANUARY)
     assert_same_rows(report["domains"], [("'region'", "'it\\'s'")])
@@ -112,6 +114,67 @@ def test_a_plain_csv_file_is_validated_whole_and_reported_on(store, tmp_path):
     assert_same_rows(statistics, [("region", None, None, 1), ("staff", 35.0, 0.0, None)])
 
 
+def test_a_missing_number_in_the_test_file_changes_neither_schema_nor_fit(store, tmp_path):
+    header = "day,region,unit price,staff,refunds,sales\n"
+    (tmp_path / "train.csv").write_text(f"{header}1,007,1.0,1,0,5\n2,007,3.0,1,0,6\n")
+    (tmp_path / "test.csv").write_text(f"{header}3,007,n/a,1,0,7\n")
+    validate(store, str(tmp_path), "v1", SHOPS, JANUARY, report=False)
+    assert store.frozen.schemas.read(feature="unit price").first().value_type == "FLOAT"
+    examples = transform(store, str(tmp_path), "v1", SHOPS, JANUARY).select("day", "region", "unit price")
+    assert_same_rows(examples, [("1", "007", -1.0), ("2", "007", 1.0), ("3", "007", None)])
+    assert load_transform(store, "v1", [JANUARY]).moments[(JANUARY,)]["unit price"] == (2.0, 1.0)
+
+    (tmp_path / "train.csv").write_text(f"{header}1,north,cheap,1,0,5\n")
+    with pytest.raises(TypeError, match="unit price.* hold text"):
+        transform(store, str(tmp_path), "v1", SHOPS, FEBRUARY)
+
+
+def test_an_empty_column_gives_the_same_findings_from_csv_as_from_a_table(spark, store, tmp_path):
+    validate(store, shops(spark), "v1", SHOPS, report=False)
+    unstaffed = shops(spark).selectExpr("* EXCEPT (staff, data_version)", "bigint(NULL) AS staff")
+    write_splits(unstaffed, str(tmp_path / "csv"))
+    for source in (unstaffed, str(tmp_path / "csv")):
+        found = validate(store, source, "v1", SHOPS, FEBRUARY, report=False)
+        assert_same_rows(found.select("feature", "code"), [("staff", "missing_values")])
+
+
+def test_a_rerun_without_train_rows_leaves_nothing_stale(spark, store):
+    rows = shops(spark, shop_rows() + shop_rows(data_version=FEBRUARY, regions=["east"]))
+    validate(store, rows, "v1", SHOPS)
+    tables = [*vars(store.profiles).values(), store.anomalies, *store.reports.values()]
+    assert not any(table.read(data_version=FEBRUARY).isEmpty() for table in tables)
+
+    assert validate(store, rows.where(f"data_version = '{FEBRUARY}' AND split = 'val'"), "v1", SHOPS).isEmpty()
+    assert all(table.read(data_version=FEBRUARY).isEmpty() for table in tables)
+    assert store.reports["schema"].read().count() == len(SHOPS.columns)
+
+
+def test_serving_data_is_checked_against_the_baseline_and_changes_nothing_else(spark, store):
+    served = shops(spark, shop_rows(regions=["north", "east"])).drop("refunds", "sales", "staff")
+    assert validate(store, served, "v1", SHOPS, MARCH, environment="SERVING").isEmpty()
+    assert baseline_in_force(store, "v1") is None
+
+    validate(store, shops(spark), "v1", SHOPS, report=False)
+    before = {path: time for path, time in files_under(store.root).items() if "serving_anomalies" not in path.parts}
+    found = validate(store, served, "v1", SHOPS, JANUARY, environment="SERVING")
+    expected = [("staff", "missing_column", None), ("region", "unexpected_values", 0.5), ("region", "skew", 0.5)]
+    assert_same_rows(found.select("feature", "code", "observed"), expected)
+
+    validate(store, shops(spark).drop("refunds", "sales"), "v1", SHOPS, JANUARY, environment="SERVING")
+    assert store.serving_anomalies.read().isEmpty()
+    assert before.items() <= files_under(store.root).items()
+
+
+def test_with_many_values_totals_are_broadcast_and_distances_stay_the_same(spark):
+    base = value_counts(spark.range(400).selectExpr("nullif(string(int(sqrt(id))), '3') AS x"), ["x"])
+    rows = spark.range(90).selectExpr("id % 9 AS g", "IF(g = 0, NULL, string(id * id % (g * 3))) AS x")
+    new = value_counts(rows, ["x"], ["g"])
+    with session_settings(spark, {MAX_GROUP_ROWS: "50", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        large = category_distance(new, base, ["g"])
+        assert "BroadcastHashJoin" in physical_plan(large)
+    assert_same_rows(large, category_distance(new, base, ["g"]))
+
+
 def test_the_upload_report_is_saved_when_empty_and_stops_only_on_request(spark, tmp_path):
     rules = frame(spark, "feature string, value_type string", [("size", "INT")])
 
