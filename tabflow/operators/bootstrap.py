@@ -1,7 +1,7 @@
 """Confidence intervals for sliced errors, from a Poisson bootstrap (Chamandy et al., 2012).
 
 Instead of drawing rows, every row gets a Poisson-distributed weight in each resample. The weights
-come from a hash of the row's id, so all resamples are summed side by side in one pass, and the
+come from a hash of the row's id, so all resamples are summed in the same pass, and the
 same rows always give the same intervals.
 """
 
@@ -9,14 +9,25 @@ from __future__ import annotations
 
 import math
 from bisect import bisect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.functions.columns import quoted
-from tabflow.operators.evaluation import SLICE, Slicing, cells, labelled, with_slices
+from tabflow.functions.columns import column, quoted
+from tabflow.operators.evaluation import (
+    ERRORS,
+    SLICE,
+    Mean,
+    Metric,
+    Slicing,
+    cells,
+    labelled,
+    user_metrics,
+    with_slices,
+)
 
 # The number of resamples, and Student's two-sided 95 % factor for one fewer degrees of freedom.
 RESAMPLES, T_FACTOR = 20, 2.093
@@ -30,49 +41,90 @@ def bootstrap_intervals(
     scored: DataFrame, label: str, slicings: Sequence[Slicing], row_id: str, seed: int = 1
 ) -> DataFrame:
     """``rmse`` and ``mae`` of every slice, each with its 95 % bounds ``_low`` and ``_high``."""
-    sums = _resampled_sums(labelled(scored, label), label, cells(slicings), row_id, seed)
-    resamples = (
-        with_slices(sums.where("_weight > 0"), slicings)
-        .groupBy(*SLICE, "_resample")
-        .agg(
-            F.expr("CAST(sum(_weight) AS BIGINT) AS example_count"),
-            F.expr("sqrt(sum(_squared) / sum(_weight)) AS rmse"),
-            F.expr("sum(_absolute) / sum(_weight) AS mae"),
-        )
-    )
-    return resamples.groupBy(*SLICE).agg(
-        _of_the_data("example_count").alias("example_count"), *_interval("rmse"), *_interval("mae")
-    )
+    figures = [
+        F.max(F.when(F.col("metric") == metric, F.col(figure))).alias(metric + suffix)
+        for metric in ERRORS
+        for figure, suffix in (("value", ""), ("low", "_low"), ("high", "_high"))
+    ]
+    estimates = metric_estimates(scored, label, slicings, ERRORS, row_id=column(row_id), seed=seed)
+    return estimates.groupBy(*SLICE, "example_count").agg(*figures)
 
 
-def _resampled_sums(scored: DataFrame, label: str, by: Sequence[str], row_id: str, seed: int) -> DataFrame:
-    """Weighted error sums per group and ``_resample``. Resample 0 is the data itself."""
-    keys, hash_count = list(map(quoted, by)), math.ceil(RESAMPLES / 8)
-    hashes = [f"xxhash64({seed}, {n}, {quoted(row_id)}) AS _hash_{n}" for n in range(hash_count)]
-    poisson = f"from_json('{_POISSON_WEIGHTS}', 'array<double>')"
-    random_bytes = [f"int(shiftright(_hash_{n // 8}, {n % 8 * 8}) & 255)" for n in range(RESAMPLES)]
-    weights = ["1D", *(f"get({poisson}, {byte})" for byte in random_bytes)]
-    sums = [
-        f"""struct(sum(_weight_{n}) AS _weight, sum(_weight_{n} * _error) AS _absolute,
-                   sum(_weight_{n} * _error * _error) AS _squared)"""
-        for n in range(len(weights))
-    ]
-    return (
-        scored.selectExpr(*keys, f"abs(prediction - {quoted(label)}) AS _error", *hashes)
-        .selectExpr(*keys, "_error", *(f"{sql} AS _weight_{n}" for n, sql in enumerate(weights)))
-        .groupBy(*keys)
-        .agg(F.expr(f"array({', '.join(sums)}) AS _resamples"))
-        .selectExpr(*keys, "posexplode(_resamples) AS (_resample, _sums)")
-        .selectExpr(*keys, "_resample", "_sums.*")
-    )
+def metric_estimates(
+    scored: DataFrame,
+    label: str,
+    slicings: Sequence[Slicing],
+    metrics: Mapping[str, Metric],
+    by: Sequence[str] = (),
+    row_id: Column | None = None,
+    seed: int = 1,
+) -> DataFrame:
+    """A row per group, slice and ``metric``, with ``example_count``, ``value``, ``low`` and ``high``.
 
+    The 95 % bounds need a ``row_id`` to draw the weights from, and are null without one. A ``Mean`` is
+    resampled as weighted sums; for any other metric the rows are repeated by their weights.
+    """
+    rows, weights = labelled(scored, label), ["1D"]
+    if row_id is not None:
+        hashes = {f"_hash_{n}": F.xxhash64(F.lit(seed), F.lit(n), row_id) for n in range(math.ceil(RESAMPLES / 8))}
+        rows, poisson = rows.withColumns(hashes), f"from_json('{_POISSON_WEIGHTS}', 'array<double>')"
+        weights += [f"get({poisson}, int(shiftright(_hash_{n // 8}, {n % 8 * 8}) & 255))" for n in range(RESAMPLES)]
+    resample = f"posexplode(array({', '.join(weights)})) AS (_resample, _weight)"
 
-def _of_the_data(metric: str) -> Column:
-    return F.min_by(metric, "_resample")
+    means = {name: metric for name, metric in metrics.items() if isinstance(metric, Mean)}
+    others = {name: metric for name, metric in metrics.items() if name not in means}
+    keys, measured = [*by, "_resample"], []
+    if means:
+        measured.append(_weighted_means(rows, resample, label, slicings, means, keys))
+    if others:
+        repeated = rows.selectExpr("*", resample).selectExpr("*", "explode(array_repeat(0, int(_weight))) AS _copy")
+        measured.append(user_metrics(repeated, label, slicings, others, keys))
 
+    def stacked(wide: DataFrame) -> DataFrame:
+        return wide.unpivot([*keys, *SLICE, "example_count"], None, "metric", "_value")
 
-def _interval(metric: str) -> list[Column]:
-    value = _of_the_data(metric)
-    margin = T_FACTOR * F.expr(f"coalesce(stddev_samp(IF(_resample > 0, {metric}, NULL)), 0)")
-    low, high = (value - margin).alias(f"{metric}_low"), (value + margin).alias(f"{metric}_high")
-    return [value.alias(metric), low, high]
+    def of_the_data(name: str) -> Column:
+        return F.min_by(name, "_resample")
+
+    value = of_the_data("_value").cast("double")
+    spread = F.expr("NULL" if row_id is None else "coalesce(stddev_samp(IF(_resample > 0, _value, NULL)), 0)")
+    return (
+        reduce(DataFrame.union, map(stacked, measured))
+        .groupBy(*by, *SLICE, "metric")
+        .agg(
+            of_the_data("example_count").alias("example_count"),
+            value.alias("value"),
+            (value - T_FACTOR * spread).alias("low"),
+            (value + T_FACTOR * spread).alias("high"),
+        )
+    )
+
+
+def _weighted_means(
+    rows: DataFrame,
+    resample: str,
+    label: str,
+    slicings: Sequence[Slicing],
+    means: Mapping[str, Mean],
+    by: Sequence[str],
+) -> DataFrame:
+    """The means in each ``_resample``, of which 0 is the data itself. Only sums are repeated for slicings."""
+    arguments, weight = (column(label).cast("double"), F.col("prediction")), F.col("_weight")
+    terms = {f"_term_{number}": mean.term(*arguments).cast("double") for number, mean in enumerate(means.values())}
+    sums = (
+        rows.withColumns(terms)
+        .selectExpr("*", resample)
+        .where(weight > 0)
+        .groupBy(*map(quoted, cells(slicings, by)))
+        .agg(
+            F.sum(weight).alias("_rows"),
+            *(F.sum(weight * F.col(term)).alias(f"{term}_sum") for term in terms),
+            *(F.sum(F.when(F.isnotnull(term), weight)).alias(f"{term}_rows") for term in terms),
+        )
+    )
+    finished = (
+        mean.finish(F.sum(f"{term}_sum") / F.sum(f"{term}_rows")).alias(name)
+        for term, (name, mean) in zip(terms, means.items())
+    )
+    example_count = F.sum("_rows").cast("long").alias("example_count")
+    return with_slices(sums, slicings).groupBy(*by, *SLICE).agg(example_count, *finished)

@@ -53,6 +53,25 @@ class Quantile:
     share: Fraction = MEDIAN
 
 
+@dataclass(frozen=True)
+class Mean:
+    """A custom metric: the mean of a ``term`` of label and prediction, passed through ``finish``.
+
+    Unlike other aggregates it can be weighted, which makes its confidence intervals cheap.
+    """
+
+    term: Callable[[Column, Column], Column]
+    finish: Callable[[Column], Column] = lambda mean: mean
+
+    def __call__(self, label: Column, prediction: Column) -> Column:
+        return self.finish(F.avg(self.term(label, prediction)))
+
+
+ERRORS = {
+    "rmse": Mean(lambda label, prediction: (prediction - label) * (prediction - label), F.sqrt),
+    "mae": Mean(lambda label, prediction: F.abs(prediction - label)),
+}
+
 Metric = Callable[[Column, Column], Column] | Quantile
 
 

@@ -8,12 +8,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabflow.execution import MAX_METADATA_ROWS, TooLargeError, local_table
+from tabflow.execution import local_table
 from tabflow.functions.versions import VERSIONS, version_name
 from tabflow.operators.evaluation import Slicing, labelled, only_slicings, slice_metrics
 from tabflow.operators.scoring import predict_by_group, with_identity
-from tabflow.sources.models import SavedModel
-from tabflow.sources.store import CONTEST, ENTRANT_COLUMNS
+from tabflow.sources.models import IDENTITY_COLUMNS, SavedModel
+from tabflow.sources.store import CONTEST
 from tabflow.spec import TEST
 
 OK, KO = "OK", "KO"
@@ -21,6 +21,9 @@ OK, KO = "OK", "KO"
 # Errors this close, relatively, are a tie: sums of doubles depend on their order.
 TIE_TOLERANCE = 1e-9
 
+# A call that was held back takes effect in the run that applies it, however early it was made.
+REGISTRATION_ORDER = ("run_no", "called_at", "call_id")
+
 # Says whether a model (second) of the candidate's (first) code version competes with it.
 RivalRule = Callable[[SavedModel, SavedModel], bool]
 
@@ -71,19 +74,29 @@ class Contests:
         others: Sequence[SavedModel],
         is_rival: RivalRule = any_model,
     ):
-        self._models = list({model.versions: model for model in [*others, *candidates]}.values())
+        by_versions = {model.versions: model for model in [*others, *candidates]}
+        self._models = [by_versions[versions] for versions in sorted(by_versions)]
         self._routes = defaultdict(set)
-        entrants = []
+        contests = []
         for candidate in candidates:
-            for number, model in enumerate(self._models):
-                same_code = model.code_version == candidate.code_version
-                if model is candidate or (same_code and is_rival(candidate, model)):
-                    self._routes[candidate.data_version].add(number)
-                    role = {"model_no": number, "is_candidate": model is candidate}
-                    entrants.append(model.identity() | dict(zip(CONTEST, candidate.versions)) | role)
-            if len(entrants) > MAX_METADATA_ROWS:
-                raise TooLargeError("Too many comparisons for one pass; give fewer candidates at once.")
-        self._entrants = local_table(spark, entrants, f"model_no int, {ENTRANT_COLUMNS}")
+            numbers = [
+                number
+                for number, model in enumerate(self._models)
+                if model is candidate or (model.code_version == candidate.code_version and is_rival(candidate, model))
+            ]
+            self._routes[candidate.data_version].update(numbers)
+            contests.append(dict(zip(CONTEST, candidate.versions), runs=_runs(numbers)))
+
+        # Rivals mostly follow each other in version order, so Spark gets a few runs and spells out the pairs.
+        names = ({"model_no": number, **model.identity()} for number, model in enumerate(self._models))
+        identities = local_table(spark, names, f"model_no int, {IDENTITY_COLUMNS}")
+        self._entrants = (
+            local_table(spark, contests, f"{CONTEST[1]} string, {CONTEST[2]} string, runs array<array<int>>")
+            .withColumn("model_no", F.expr("explode(flatten(transform(runs, run -> sequence(run[0], run[1]))))"))
+            .join(F.broadcast(identities), "model_no")
+            .select(*identities.columns, *CONTEST[1:])
+            .withColumn("is_candidate", F.array(*VERSIONS[1:]) == F.array(*CONTEST[1:]))
+        )
 
     @property
     def entrants(self) -> DataFrame:
@@ -92,10 +105,14 @@ class Contests:
 
     def metrics(self, rows: DataFrame, label: str, slicings: Sequence[Slicing] = ((),)) -> DataFrame:
         """The sliced metrics of every entrant. ``rows`` are raw, with data version and split."""
+        return self.measure(rows, label, lambda scored, by: slice_metrics(scored, label, slicings, by))
+
+    def measure(self, rows: DataFrame, label: str, summarize: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
+        """For every entrant, what ``summarize(scored, by)`` makes of its scored test rows."""
         routes = {version: sorted(numbers) for version, numbers in self._routes.items()}
         regressors = [model.regressor for model in self._models]
         scored = predict_by_group(labelled(rows, label, TEST), regressors, "data_version", routes)
-        metrics = slice_metrics(scored, label, slicings, ["data_version", "model_no"])
+        metrics = summarize(scored, ["data_version", "model_no"])
         metrics = metrics.withColumnRenamed("data_version", "candidate_data_version")
         return self._entrants.join(metrics, ["candidate_data_version", "model_no"]).drop("model_no")
 
@@ -107,6 +124,17 @@ class Contests:
         return board.withColumn("eval_data_version", F.col("candidate_data_version"))
 
 
+def _runs(numbers: Sequence[int]) -> list[list[int]]:
+    """Ascending numbers as the first and last of each unbroken run."""
+    runs = []
+    for number in numbers:
+        if runs and runs[-1][1] == number - 1:
+            runs[-1][1] = number
+        else:
+            runs.append([number, number])
+    return runs
+
+
 def gate(leaderboard: DataFrame, tolerance: float = TIE_TOLERANCE) -> DataFrame:
     """One decision per candidate: OK unless a rival is better or its own error is unknown."""
     own = {name: f"max(IF(is_candidate, {name}, NULL))" for name in ("model_id", "trial_id", "rmse")}
@@ -145,7 +173,7 @@ def new_registrations(calls: DataFrame, registry: DataFrame) -> DataFrame:
 
 def last_per_code_version(registrations: DataFrame) -> DataFrame:
     """Each code version's latest entry. One without a time counts as the earliest."""
-    order = ["called_at", "call_id"]
+    order = REGISTRATION_ORDER
     others = [name for name in registrations.columns if name not in ("code_version", *order)]
     latest = registrations.groupBy("code_version").agg(F.max(F.struct(*order, *others)).alias("entry"))
     return latest.select("code_version", "entry.*")

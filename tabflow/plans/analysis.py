@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.execution import concurrently, metadata_table
+from tabflow.execution import concurrently, local_table, materialize
+from tabflow.functions.columns import column
 from tabflow.functions.versions import VERSIONS
-from tabflow.operators.evaluation import Slicing, in_version_order, overall_and_each
+from tabflow.operators.bootstrap import metric_estimates
+from tabflow.operators.evaluation import ERRORS, Metric, Slicing, in_version_order, overall_and_each
 from tabflow.operators.promotion import TIE_TOLERANCE, Contests, RivalRule, any_model, gate
 from tabflow.sources.models import SavedModel, load_models, to_bundles
 from tabflow.sources.store import CONTEST, RunStore
@@ -23,8 +25,10 @@ def analyze(
     spec: FeatureSpec,
     others: Sequence[SavedModel] | None = None,
     is_rival: RivalRule = any_model,
-    slicings: Sequence[Slicing] = (),
+    slicings: Sequence[Slicing] | None = None,
     tolerance: float = TIE_TOLERANCE,
+    metrics: Mapping[str, Metric] | None = None,
+    intervals: bool = False,
 ) -> DataFrame:
     """Analyze ``candidates`` and return one decision each: versions, trial id, errors and flag.
 
@@ -36,27 +40,45 @@ def analyze(
         spec: Names the label.
         others: The possible rivals; by default the models that the store has analyzed before.
         is_rival: Which of them a candidate must match.
-        slicings: Slicings to report besides the overall one and each categorical feature.
+        slicings: What to report besides the overall figures; by default each categorical feature.
         tolerance: The relative difference up to which errors tie.
+        metrics: The user's own metrics by name. They go to ``store.evaluations`` with rmse and mae.
+        intervals: Also store bootstrap intervals there. Only the overall rmse ever decides.
     """
     spark, versions = store.spark, [model.versions for model in candidates]
     if others is None:
         code_versions = sorted({model.code_version for model in candidates})
         others = load_models(store.analyzed_models.read(code_version=code_versions))
     contests = Contests(spark, candidates, others, is_rival)
-    slicings = list(dict.fromkeys([*overall_and_each(spec.categorical), *slicings]))
+    slicings = overall_and_each(spec.categorical) if slicings is None else list(dict.fromkeys([(), *slicings]))
+
+    def estimates(scored: DataFrame, by: list[str]) -> DataFrame:
+        identity = [spec.row_id] if spec.row_id in rows.columns else [n for n in spec.columns if n in rows.columns]
+        row_id = F.struct(*map(column, identity)) if intervals else None
+        return metric_estimates(scored, spec.label, slicings, ERRORS | dict(metrics or {}), by, row_id)
+
+    def save_evaluations() -> None:
+        if metrics or intervals:
+            store.evaluations.replace(contests.measure(rows, spec.label, estimates), versions)
+        else:
+            store.evaluations.clear(versions)
+
     concurrently(
         spark,
         lambda: store.comparisons.replace(contests.metrics(rows, spec.label, slicings), versions),
         lambda: store.analyzed_models.replace(to_bundles(spark, candidates)),
+        save_evaluations,
     )
 
-    held = F.broadcast(contests.entrants.where("is_candidate").select(*CONTEST))
+    keys = ", ".join(f"{name} string" for name in CONTEST)
+    held = F.broadcast(local_table(spark, (dict(zip(CONTEST, own)) for own in versions), keys))
     folders = {name: sorted(set(values)) for name, values in zip(CONTEST, zip(*versions))}
-    comparisons = store.comparisons.read(**folders).join(held, list(CONTEST))
+    comparisons = store.comparisons.read(**folders)
+    if len(versions) != 1:
+        comparisons = comparisons.join(held, list(CONTEST))
 
     def save_leaderboards() -> DataFrame:
-        board = metadata_table(contests.leaderboard(comparisons), "leaderboard entries")
+        board = materialize(contests.leaderboard(comparisons).repartition(*CONTEST))
         store.leaderboards.replace(board)
         return board
 

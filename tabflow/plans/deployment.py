@@ -13,9 +13,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tabflow.execution import collect_metadata, concurrently, local_table
+from tabflow.execution import collect_metadata, concurrently, local_table, metadata_table
 from tabflow.functions.versions import VERSIONS, utc_now
-from tabflow.operators.promotion import OK, last_per_code_version, new_registrations
+from tabflow.operators.promotion import OK, REGISTRATION_ORDER, last_per_code_version, new_registrations
 from tabflow.plans.baselines import freeze_validated
 from tabflow.sources.models import SavedModel, load_models, to_bundles
 from tabflow.sources.store import CALL_COLUMNS, RUN, RunStore
@@ -27,9 +27,15 @@ def deploy(store: RunStore, calls: DataFrame) -> None:
     """Apply deployment calls in the order of ``called_at``, then ``call_id``.
 
     A call registers its versions and trial if its ``deployment_flag`` is exactly OK and the
-    version name is new. Every other call changes nothing, so calls may be repeated freely.
+    version name is new. Every other call changes nothing, so calls may be repeated freely. A call
+    that comes late never alters an entry, but if its name is new it still moves default and baseline.
     """
-    store.registry.append(new_registrations(calls, store.registry.read()))
+    # Calls made in this process are few, and need no shuffle.
+    calls = calls.coalesce(1) if calls.isLocal() else calls
+    earlier = store.registry.read()
+    last = _last_registration(earlier).first() if store.registry.exists() else None
+    run_no = (last.run_no or 0) + 1 if last else 1
+    store.registry.append(new_registrations(calls, earlier).withColumn("run_no", F.lit(run_no)))
     registry = store.registry.read()
     concurrently(
         store.spark,
@@ -39,19 +45,26 @@ def deploy(store: RunStore, calls: DataFrame) -> None:
 
 
 def _last_registration(registry: DataFrame) -> DataFrame:
-    return registry.orderBy(F.desc("called_at"), F.desc("call_id")).limit(1)
+    return registry.orderBy(*map(F.desc, REGISTRATION_ORDER)).limit(1)
 
 
 def _move_baselines(store: RunStore, registry: DataFrame) -> None:
     moved = last_per_code_version(registry).join(store.baselines.read(), "version_name", "left_anti")
     if store.profiles.schemas.exists():
-        inferred, frozen = store.profiles.schemas.read(), store.frozen.schemas.read()
-        unfrozen = inferred.join(frozen, [*RUN, "inferred_at"], "anti")
-        runs = collect_metadata(moved.select(*RUN).join(unfrozen, list(RUN), "semi"), "new baselines")
-        freeze_validated(store, list(map(tuple, runs)))
+        moved = metadata_table(moved, "new baselines")
+        runs = [tuple(run) for run in moved.select(*RUN).collect() if store.profiles.schemas.exists(*run)]
+        freeze_validated(store, [run for run in runs if _differs_from_frozen(store, run)])
     store.baselines.append(moved)
 
 
+def _differs_from_frozen(store: RunStore, run: tuple[str, str]) -> bool:
+    """Whether validation has saved a profile of ``run`` that is not frozen yet."""
+    tables, version = {"saved": store.profiles.schemas, "frozen": store.frozen.schemas}, dict(zip(RUN, run))
+    saved, frozen = (table.read(**version).select(F.lit(side), "inferred_at") for side, table in tables.items())
+    stamps = dict(collect_metadata(saved.union(frozen), "schema features"))
+    return "saved" in stamps and stamps["saved"] != stamps.get("frozen")
+
+
 def registry_state(store: RunStore) -> DataFrame:
     """The stored registry, with ``is_default`` and ``is_baseline`` from the stored pointers."""
     default = store.default_version.read().selectExpr("version_name", "true AS is_default")
@@ -88,6 +101,8 @@ def registered_bundles(store: RunStore) -> DataFrame:
 
 def next_call(store: RunStore) -> tuple[int, datetime]:
     """An id and a time for a new call that follow all registered ones, even if clocks differ."""
+    if not store.registry.exists():
+        return 1, utc_now()
     last_id, last_time = store.registry.read().selectExpr("max(call_id)", "max(called_at)").first()
     if last_id is None:
         return 1, utc_now()
@@ -96,8 +111,10 @@ def next_call(store: RunStore) -> tuple[int, datetime]:
 
 def deploy_decisions(store: RunStore, decisions: DataFrame) -> None:
     """``deploy`` rows of versions, trial id and flag, as calls made now, oldest model first."""
-    first_id, called_at = next_call(store)
     rows = collect_metadata(decisions, "decisions")
+    if not any(row.deployment_flag == OK for row in rows):
+        return
+    first_id, called_at = next_call(store)
     rows.sort(key=lambda row: (row.data_version, row.model_version, row.code_version))
     calls = (
         row.asDict() | {"call_id": call_id, "called_at": called_at}

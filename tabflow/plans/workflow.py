@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from enum import IntEnum
 
@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame
 
 from tabflow.execution import local_table
 from tabflow.functions.versions import version_stamp
+from tabflow.operators.evaluation import Metric, Slicing
+from tabflow.operators.preprocessing import Preprocessing
 from tabflow.operators.promotion import TIE_TOLERANCE
 from tabflow.operators.tuning import QUICK_TUNING, Tuning
 from tabflow.plans.analysis import analyze
+from tabflow.plans.deliveries import read_validated
 from tabflow.plans.deployment import deploy_decisions, registered_bundles
 from tabflow.plans.training import last_model_version, train
-from tabflow.plans.transform import read_raw, transform
+from tabflow.plans.transform import transform
 from tabflow.plans.validation import validate
+from tabflow.sources.csv_files import Source
 from tabflow.sources.models import load_models
 from tabflow.sources.store import CALL_COLUMNS, RunStore
 from tabflow.spec import FeatureSpec
@@ -65,10 +69,14 @@ class Workflow:
         tie_tolerance: The relative difference up to which their errors tie.
         rules: Hand-written schema fields that override those of the frozen baseline.
         fail_on_anomalies: Stop after validation if it finds anything.
-        histograms: Also save the distributions of the numeric columns.
+        report: Save the distributions of the columns and the validation report.
+        preprocessing: The user's own features, in place of the standard ones.
+        slicings: What analysis reports besides the overall figures; by default each categorical feature.
+        metrics: The user's own metrics by name.
+        intervals: Store confidence intervals with the metrics.
     """
 
-    source: DataFrame | str
+    source: Source
     store: RunStore
     code_version: str
     spec: FeatureSpec
@@ -77,10 +85,18 @@ class Workflow:
     tie_tolerance: float = TIE_TOLERANCE
     rules: DataFrame | None = None
     fail_on_anomalies: bool = False
-    histograms: bool = False
+    report: bool = True
+    preprocessing: Preprocessing | None = None
+    slicings: Sequence[Slicing] | None = None
+    metrics: Mapping[str, Metric] | None = None
+    intervals: bool = False
 
     def run(self, start: int = Stage.VALIDATE, last: Handoff = Handoff()) -> Handoff:
-        """Run all stages from ``start`` on. A restart needs what the earlier ones handed on."""
+        """Run all stages from ``start`` on. A restart needs what the earlier ones handed on.
+
+        Raises:
+            NoTrainRowsError: If there is nothing to learn from. No model is exported or registered then.
+        """
         *_, (_, handoff) = self.stages(start, last)
         return handoff
 
@@ -108,12 +124,12 @@ class Workflow:
             version,
             rules=self.rules,
             fail_on_anomalies=self.fail_on_anomalies,
-            histograms=self.histograms,
+            report=self.report,
         )
         return Handoff(version)
 
     def _transform(self, last: Handoff) -> Handoff:
-        transform(self.store, self.source, self.code_version, self.spec, last.data_version)
+        transform(self.store, self.source, self.code_version, self.spec, last.data_version, self.preprocessing)
         return Handoff(last.data_version)
 
     def _train(self, last: Handoff) -> Handoff:
@@ -136,9 +152,19 @@ class Workflow:
         candidates = load_models(export)
         if not candidates:
             raise FileNotFoundError(f"{self.store.root} holds no export for {last}.")
-        rows = read_raw(self.store, self.source, self.code_version, self.spec, last.data_version)
+        rows = read_validated(self.store, self.source, self.code_version, self.spec, last.data_version)
         rivals = load_models(registered_bundles(self.store)) if self.deployed_rivals_only else None
-        decisions = analyze(self.store, rows, candidates, self.spec, rivals, tolerance=self.tie_tolerance)
+        decisions = analyze(
+            self.store,
+            rows,
+            candidates,
+            self.spec,
+            rivals,
+            slicings=self.slicings,
+            tolerance=self.tie_tolerance,
+            metrics=self.metrics,
+            intervals=self.intervals,
+        )
         return replace(last, deployment_flag=decisions.first().deployment_flag)
 
     def _deploy(self, last: Handoff) -> Handoff:

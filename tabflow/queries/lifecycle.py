@@ -9,7 +9,7 @@ from tabflow.execution import concurrently, local_table, metadata_table
 from tabflow.functions.versions import VERSIONS
 from tabflow.operators import promotion
 from tabflow.operators.catalog import analyzed_runs, newest_exports
-from tabflow.operators.evaluation import label_summary
+from tabflow.operators.evaluation import Mean, label_summary
 from tabflow.plans import deployment
 from tabflow.plans.analysis import analyze
 from tabflow.plans.retraining import retrain_deliveries
@@ -46,6 +46,26 @@ def analyze_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboards.join(flags, "model_id", "left").select("model_id", *VERSIONS, *figures)
 
 
+def analyze_with_user_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis stage with chosen slices, two metrics of the user's and intervals, read from the store."""
+    store, models = new_store(spark), saved_models(spark, data_dir)
+    analyze(
+        store,
+        examples(spark, data_dir),
+        promotion.newest_per_code_version(models),
+        RENTALS,
+        others=models,
+        slicings=[("season",), ("weather", "daytype")],
+        metrics={
+            "bias": Mean(lambda label, prediction: prediction - label),
+            "shortfall": Mean(lambda label, prediction: F.greatest(label - prediction, F.lit(0.0))),
+        },
+        intervals=True,
+    )
+    slices = ["slice_parts[0] AS first_slice", "coalesce(get(slice_parts, 1), '') AS second_slice"]
+    return store.evaluations.read().selectExpr("model_id", *slices, "metric", "example_count", "value", "low", "high")
+
+
 def gate_against_deployed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code version's promotion against deployed models only, so a rejected one cannot block it."""
     models = saved_models(spark, data_dir)
@@ -88,7 +108,7 @@ def continuous_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     code_version = max((model.code_version for model in models), default=CODE_VERSION)
     rivals = [model for model in models if model.code_version == code_version]
     deployment.import_models(store, rivals)
-    workflow = Workflow(rows, store, code_version, RENTALS, tie_tolerance=0.0)
+    workflow = Workflow(rows, store, code_version, RENTALS, tie_tolerance=0.0, report=False)
     handoff = workflow.run()
 
     anomalies = store.anomalies.read(code_version=code_version, data_version=handoff.data_version)
@@ -141,7 +161,8 @@ def resume_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_each_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new model for every delivery, promoted only if no earlier one does better on its test rows."""
-    outcomes = retrain_deliveries(new_store(spark), examples(spark, data_dir), CODE_VERSION, RENTALS)
+    rows = examples(spark, data_dir)
+    outcomes = retrain_deliveries(new_store(spark), rows, CODE_VERSION, RENTALS, report=False)
     sizes, errors = ["train_rows", "test_rows"], ["constant_rmse", "rmse", "best_previous_rmse"]
     return outcomes.select("data_version", *sizes, *errors, "deployment_flag", "default_version")
 

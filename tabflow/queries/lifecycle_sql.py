@@ -1,6 +1,6 @@
 """The results of the analysis and deployment jobs in plain DuckDB SQL."""
 
-from tabflow.queries.rentals_sql import DEFAULT_MODEL, RMSE, TEST, scoring
+from tabflow.queries.rentals_sql import DEFAULT_MODEL, RMSE, TEST, scoring, slice_name
 
 _STAMP = "([0-9]{6}_[0-9]{6})"
 _ANALYZED = (
@@ -92,3 +92,16 @@ SELECT stage, stage_name, IF(stage < 4, 'skipped', 'done') AS status,
             ELSE (SELECT model_id FROM {DEFAULT_MODEL}) END AS default_model_id
 FROM (VALUES (1, 'validate'), (2, 'transform'), (3, 'train'), (4, 'analyze'), (5, 'deploy'))
      stages(stage, stage_name), candidate c"""
+
+_ON_NEWEST_TEST = scoring(f"""SELECT t.*, model_id FROM {TEST} t JOIN (
+    SELECT model_id, max(data_version) OVER (PARTITION BY code_version) AS data_version FROM saved_models)
+    USING (data_version)""")
+
+# The results of the analysis with the user's metrics, without their intervals.
+USER_METRIC_VALUES = f"""{_ON_NEWEST_TEST}
+SELECT model_id, first_slice, second_slice, unnest(['rmse', 'mae', 'bias', 'shortfall']) AS metric,
+       count(*) AS example_count, unnest([sqrt(avg(e * e)), avg(abs(e)), avg(e), avg(greatest(-e, 0))]) AS value
+FROM (SELECT model_id, prediction - count AS e,
+             unnest(['Overall', {slice_name("season")}, {slice_name("weather")}]) AS first_slice,
+             unnest(['', '', {slice_name("daytype")}]) AS second_slice FROM scored)
+GROUP BY model_id, first_slice, second_slice"""

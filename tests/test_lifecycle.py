@@ -1,17 +1,25 @@
 import json
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabflow.cli import main
+from tabflow.operators.evaluation import Mean, Quantile
+from tabflow.operators.preprocessing import Preprocessing, VocabularyIndex, z_score
+from tabflow.operators.promotion import Contests, earlier_models, gate
+from tabflow.operators.scoring import with_prediction
+from tabflow.operators.training import NoTrainRowsError
 from tabflow.plans import deployment, retraining
 from tabflow.plans.analysis import analyze, metric_history
 from tabflow.plans.baselines import baseline_in_force, drift_under_deployments
+from tabflow.plans.transform import load_preprocessing, transform
 from tabflow.plans.workflow import Handoff, Stage, Workflow
 from tabflow.queries import lifecycle
 from tabflow.queries.rentals import RENTALS, examples, saved_models, table
 from tabflow.sources.csv_files import write_splits
-from tabflow.sources.store import RunStore
+from tabflow.sources.store import CALL_COLUMNS, RunStore
 from tests.awkward_tables import VERSIONS
 from tests.shops import BRIEF, FEBRUARY, HOPELESS, JANUARY, MARCH, SHOPS, shop_rows, shops
 from tests.support import assert_same_rows, files_under, frame
@@ -48,6 +56,66 @@ def test_a_deployment_that_stopped_halfway_is_completed(spark, store, awkward_di
     assert_same_rows(state, lifecycle.deploy_models(spark, awkward_dir))
 
 
+def test_a_call_held_back_takes_effect_when_it_is_applied_and_alters_no_entry(spark, store):
+    def calls(*made):
+        rows = [(day, datetime(2024, 5, day), "v1", version, "m", day, "OK") for day, version in made]
+        return frame(spark, CALL_COLUMNS, rows)
+
+    deployment.deploy(store, calls((5, MARCH)))
+    for _ in range(2):
+        deployment.deploy(store, calls((1, MARCH), (2, JANUARY)))
+    state = deployment.registry_state(store).select("data_version", "call_id", "is_default", "is_baseline")
+    assert_same_rows(state, [(MARCH, 5, False, False), (JANUARY, 2, True, True)])
+
+
+def test_a_run_without_train_rows_changes_no_registry_default_or_baseline(spark, store):
+    with pytest.raises(NoTrainRowsError, match=JANUARY):
+        Workflow(shops(spark).where("split <> 'train'"), store, "v1", SHOPS).run(last=Handoff(JANUARY))
+    assert not any(own.exists() for own in (store.exports, store.registry, store.default_version, store.baselines))
+
+
+def test_a_thousand_models_are_replayed_against_their_predecessors(spark, awkward_dir):
+    model = replace(saved_models(spark, awkward_dir)[0], data_version=VERSIONS[2])
+    models = [replace(model, model_id=number, model_version=f"{number:04}") for number in range(1000)]
+    contests = Contests(spark, models, models, earlier_models)
+    decisions = gate(contests.leaderboard(contests.metrics(examples(spark, awkward_dir), RENTALS.label)))
+    expected = [(number, number, "OK") for number in range(1000)]
+    assert_same_rows(decisions.select("model_id", "rival_count", "deployment_flag"), expected)
+
+
+def test_the_users_preprocessing_and_metrics_go_through_the_whole_workflow(spark, store):
+    Workflow(shops(spark), store, "v1", SHOPS, HOPELESS, report=False).run(last=Handoff(JANUARY))
+    stages = [
+        {"gap": "abs(`unit price` - 5)", "region": VocabularyIndex(F.upper("region"))},
+        {"gap": z_score("gap"), "staff": z_score("staff")},
+    ]
+    metrics = {
+        "bias": Mean(lambda label, prediction: prediction - label),
+        "plain_bias": lambda label, prediction: F.avg(prediction - label),
+        "median_label": Quantile(lambda label, prediction: label),
+    }
+    options = {"preprocessing": Preprocessing(stages, ("gap", "staff"), ("region",)), "metrics": metrics}
+    workflow = Workflow(shops(spark), store, "v1", SHOPS, BRIEF, report=False, intervals=True, **options)
+    last = workflow.run(last=Handoff(FEBRUARY))
+
+    served = shops(spark).selectExpr("region", "`unit price`", "staff", "sales AS truth")
+    scored = with_prediction(served, deployment.default_model(RunStore(spark, store.root)).regressor)
+    assert_same_rows(scored.drop("prediction"), served)
+    assert last.deployment_flag == "OK" and scored.corr("truth", "prediction") > 0.98
+
+    south = store.evaluations.read(is_candidate=True, slice="region:south")
+    figures = {row.metric: (row.low, row.value, row.high) for row in south.collect()}
+    assert sorted(figures) == sorted(["rmse", "mae", *metrics])
+    assert all(low < value < high for low, value, high in figures.values())
+    assert figures["bias"] == pytest.approx(figures["plain_bias"])
+
+    next(replace(workflow, metrics=None, intervals=False, slicings=[]).stages(Stage.ANALYZE, last))
+    assert store.evaluations.read().isEmpty()
+    assert store.comparisons.read(candidate_data_version=FEBRUARY).count() == 2
+    transform(store, shops(spark), "v1", SHOPS, FEBRUARY)
+    assert load_preprocessing(store, "v1", FEBRUARY) is None
+
+
 def test_decisions_are_registered_once_and_oldest_first(spark, store):
     columns = "code_version string, data_version string, model_version string, deployment_flag string"
     rows = [("v1", MARCH, "m", "KO"), ("v1", FEBRUARY, "m", "OK"), ("v2", JANUARY, "m", "OK")]
@@ -182,6 +250,20 @@ def test_the_command_line_trains_on_csv_splits_and_scores_new_rows(spark, tmp_pa
     assert deployment.default_model(RunStore(spark, store)).regressor.widths[1:] == [9, 8, 7, 1]
 
 
+def test_the_command_line_reports_every_row_and_domain_in_full(spark, tmp_path, capsys):
+    regions = [f"a region with the rather long name {number:02}" for number in range(30)]
+    shops(spark, shop_rows(regions=regions)).write.parquet(str(tmp_path / "data"))
+    (tmp_path / "spec.json").write_text(SHOPS.to_json())
+    run = [f"--store={tmp_path}/store", f"--data-version={JANUARY}"]
+    main(["validate", f"--data={tmp_path}/data", f"--spec={tmp_path}/spec.json", *run])
+    main(["report", *run])
+    shown = capsys.readouterr().out
+    assert ", ".join(map(repr, regions)) in shown and shown.count("\thistogram\t") == 2 * 4 * 10
+
+    main(["report", *run, f"--output={tmp_path}/report"])
+    assert spark.read.parquet(f"{tmp_path}/report/schema").count() == len(SHOPS.columns)
+
+
 def test_the_command_line_prepares_checks_and_runs_jobs(spark, small_dir, tmp_path, capsys):
     main(["prepare", f"--data={small_dir}/raw_rentals.parquet", f"--output={tmp_path}"])
     rules = f"--rules={small_dir}/schema_rules.parquet"

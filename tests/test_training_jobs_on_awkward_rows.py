@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 
 from tabflow.execution import concurrently
-from tabflow.queries import evaluation, evaluation_sql, lifecycle, training
+from tabflow.queries import evaluation, evaluation_sql, features, features_sql, lifecycle, lifecycle_sql, training
 from tests.support import assert_matches_sql
 
 LABELLED = """(SELECT *, (count - avg(count) FILTER (split = 'train') OVER ({})) ** 2 AS loss
@@ -36,6 +36,14 @@ FIXED_PARTS = {
         "slice example_count rmse mae",
         f"SELECT slice, example_count, rmse, mae FROM ({evaluation_sql.SLICED_METRICS})",
     ),
+    features.train_with_user_preprocessing: (
+        "example_id temp_z chill_z humidity_z cross_index label",
+        features_sql.USER_MODEL_INPUTS,
+    ),
+    lifecycle.analyze_with_user_metrics: (
+        "model_id first_slice second_slice metric example_count value",
+        lifecycle_sql.USER_METRIC_VALUES,
+    ),
     lifecycle.retrain_each_delivery: (
         "data_version train_rows test_rows constant_rmse",
         f"""SELECT data_version, {TEST_YARDSTICK} FROM {PER_DELIVERY}
