@@ -1,6 +1,6 @@
 """The results of the jobs on uploaded CSV files in plain DuckDB SQL."""
 
-from tabflow.queries.rentals_sql import DATA
+from tabflow.queries.rentals_sql import DATA, LISTS, READINGS, TEXTS, each
 
 _FIELD = '"(?:[^"]|"")*"|[^,"]*'
 _IS_INTEGER = "regexp_full_match({}, '[+-]?[0-9]{{1,18}}')"
@@ -83,3 +83,40 @@ FROM ruled JOIN cells USING (file_id, feature)
 WHERE NOT {_WRONG_TYPE} AND value IS NOT NULL
   AND IF(value_type = 'STRING', NOT list_contains(domain_values, value),
          try_cast(value AS DOUBLE) < domain_min OR try_cast(value AS DOUBLE) > domain_max)"""
+
+_NUMBER = "try_cast(value AS DOUBLE)"
+_PIVOTED = [
+    each("max(value) FILTER (feature = '@') AS @", TEXTS, ", "),
+    each("max(z) FILTER (feature = '@') AS @", READINGS, ", "),
+    "max(try_cast(value AS BIGINT)) FILTER (feature = 'count') AS count",
+]
+
+CSV_TO_EXAMPLES = f"""{_FILES},
+body AS (
+    SELECT file_id, line_no, CASE WHEN place <= 6 * n // 10 THEN 'train'
+                                  WHEN place <= 8 * n // 10 THEN 'val' ELSE 'test' END AS split
+    FROM (SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY line_no) AS place,
+                 count(*) OVER (PARTITION BY file_id) AS n
+          FROM csv_lines WHERE environment = 'TRAINING' AND line_no > 1)),
+judged AS (
+    SELECT *, {_IS_INTEGER.format("value")} AS whole, {_IS_NUMBER.format("value")} AS is_number,
+           IF(is_number AND isfinite({_NUMBER}), {_NUMBER}, NULL) AS x
+    FROM cells JOIN body USING (file_id, line_no)),
+fitted AS (
+    SELECT file_id, feature, avg(x) AS mean, IF(min(x) = max(x), 1, stddev_pop(x)) AS scale,
+           CASE WHEN bool_and(whole) THEN 'INT' WHEN bool_and(is_number) THEN 'FLOAT' ELSE 'STRING' END AS kind
+    FROM judged WHERE split = 'train' AND value IS NOT NULL GROUP BY file_id, feature),
+usable AS (
+    SELECT file_id FROM headers WHERE list_has_all(fields, {LISTS})
+    INTERSECT SELECT file_id FROM fitted WHERE feature = 'count' AND kind = 'INT'
+    EXCEPT SELECT file_id FROM fitted WHERE feature IN {tuple(READINGS)} AND kind = 'STRING'),
+records AS (
+    SELECT file_id, line_no, {", ".join(_PIVOTED)},
+           bool_or(kind = 'INT' AND NOT whole OR kind = 'FLOAT' AND NOT is_number) AS misfit
+    FROM (SELECT *, round((x - mean) / scale, 9) AS z FROM judged LEFT JOIN fitted USING (file_id, feature))
+    GROUP BY file_id, line_no)
+SELECT file_id, line_no, split,
+       CASE WHEN usable.file_id IS NULL THEN 'bad_schema' WHEN records.line_no IS NULL THEN 'bad_line'
+            WHEN misfit THEN 'bad_value' END AS error,
+       {each("IF(error IS NULL, records.@, NULL) AS @", LISTS, ", ")}
+FROM body LEFT JOIN records USING (file_id, line_no) LEFT JOIN usable USING (file_id)"""

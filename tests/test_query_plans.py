@@ -39,6 +39,7 @@ def plan_of(spark, small_dir):
         features.assemble_features,
         features.apply_saved_transform,
         features.custom_preprocessing,
+        features.serve_user_preprocessing,
         scoring.predict_labelled,
     ],
 )
@@ -74,3 +75,8 @@ def test_one_scan_and_one_shuffle(plan_of, job):
 
 def test_csv_lines_are_split_once(plan_of):
     assert plan_of(uploads.csv_decode_typed).count("regexp_extract_all") == 1
+
+
+def test_a_split_of_the_export_scans_only_its_own_range(plan_of):
+    plan = plan_of(preparation.holdout_error_report)
+    assert plan.count("FileScan") == 1 and "GreaterThanOrEqual(row_id," in plan
