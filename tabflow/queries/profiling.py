@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabflow.execution import metadata_table
 from tabflow.operators import distributions, summaries
+from tabflow.operators.associations import associations
 from tabflow.operators.profile import PRESENCE, feature_stats, value_counts, value_totals
 from tabflow.operators.quantiles import MEDIAN
 from tabflow.queries.rentals import (
@@ -130,3 +131,8 @@ def profile_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.overview(table(spark, data_dir, "lineitem")).select(
         "feature", "value_type", "num_present", "num_missing", "num_unique", "mean", "std", "min", "max"
     )
+
+
+def feature_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each two training columns go together, which shows redundant features and label leaks."""
+    return associations(train_examples(spark, data_dir), [*RENTALS.features, *RENTALS.not_in_serving])

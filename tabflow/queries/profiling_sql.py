@@ -1,6 +1,9 @@
 """The results of the profiling jobs in plain DuckDB SQL."""
 
+from itertools import combinations, product
+
 from tabflow.queries.rentals_sql import (
+    CATEGORIES,
     DATA,
     LISTS,
     NUMBERS,
@@ -140,3 +143,26 @@ SELECT feature, IF(feature IN {tuple(_LINE_INTEGERS)}, 'INT', 'FLOAT') AS value_
        NULL::BIGINT AS num_unique, avg(x) AS mean, stddev_pop(x) AS std, min(x) AS min, max(x) AS max
 FROM {numbers("lineitem", _LINE_NUMBERS)} GROUP BY feature
 UNION ALL {each(_LINE_TEXT, ["l_returnflag", "l_linestatus", "l_shipdate"])}"""
+
+
+def _association(first: str, second: str, measure: str, strength: str) -> str:
+    usable = [f"{name} IS NOT NULL" if name in TEXTS else f"isfinite({name}::DOUBLE)" for name in (first, second)]
+    return f"""(WITH pairs AS (SELECT {first} AS a, {second} AS b FROM {TRAIN} WHERE {" AND ".join(usable)})
+    SELECT '{first}' AS first_feature, '{second}' AS second_feature, '{measure}' AS measure, count(*) AS num_rows,
+           IF(least(count(DISTINCT a), count(DISTINCT b)) > 1, ({strength}), NULL) AS strength FROM pairs)"""
+
+
+_ETA = """SELECT sqrt(var_pop(mean) / var_pop(b)) FROM (SELECT b, avg(b) OVER (PARTITION BY a) AS mean FROM pairs)"""
+_CRAMERS_V = """SELECT sqrt(sum((coalesce(seen, 0) - r * c / n) ** 2 / (r * c))
+        / (least(count(DISTINCT a), count(DISTINCT b)) - 1))
+    FROM (SELECT * FROM (SELECT a, count(*) AS r FROM pairs GROUP BY a),
+          (SELECT b, count(*) AS c FROM pairs GROUP BY b), (SELECT count(*) AS n FROM pairs))
+    LEFT JOIN (SELECT a, b, count(*) AS seen FROM pairs GROUP BY a, b) USING (a, b)"""
+
+FEATURE_ASSOCIATIONS = " UNION ALL ".join(
+    [
+        *(_association(*pair, "cramers_v", _CRAMERS_V) for pair in combinations(CATEGORIES, 2)),
+        *(_association(*pair, "eta", _ETA) for pair in product(CATEGORIES, NUMBERS)),
+        *(_association(*pair, "pearson", "SELECT corr(a, b) FROM pairs") for pair in combinations(NUMBERS, 2)),
+    ]
+)

@@ -27,13 +27,16 @@ JOBS = dict(stated_jobs())
 
 # The jobs that plan differently when a group or a lookup table is very large.
 SIZE_DEPENDENT = [
+    "area_skew",
     "csv_decode_typed",
+    "csv_to_examples",
     "custom_metrics",
     "custom_preprocessing",
     "deciles_exact",
     "describe_numeric",
     "drift_series",
     "early_stopping",
+    "feature_associations",
     "fit_vocabularies",
     "numeric_stats",
     "promotion_replay",
