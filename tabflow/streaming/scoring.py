@@ -7,8 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.execution import collect_metadata
 from tabflow.operators.scoring import predict_as_of
-from tabflow.sources.models import load_models
+from tabflow.sources.models import SavedModel, load_models
 from tabflow.sources.versioned import VersionedTable
 from tabflow.streaming.sinks import LiveTable
 
@@ -22,7 +23,8 @@ def live_predictions(
 ) -> LiveTable:
     """Answer each request with the model that was live at its ``time``.
 
-    ``read_bundles`` is called for every batch, so deployments take effect without a restart.
+    ``read_bundles`` is called for every batch, so deployments take effect without a restart;
+    the weights of a deployment are loaded only the first time that it is seen.
     Each batch adds one partition of ``keep``, ``model_id`` and ``prediction`` to the output; a
     replayed batch replaces its own partition.
     """
@@ -31,9 +33,15 @@ def live_predictions(
         number = F.lit(batch_id).cast("bigint").alias("batch_id")
         return predict_as_of(batch, models, time).select(*keep, "model_id", "prediction", number)
 
+    loaded: dict[tuple, SavedModel] = {}
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        deployed = load_models(read_bundles().where("deployed_at IS NOT NULL"))
-        table.replace(answers(batch, deployed, batch_id))
+        bundles = read_bundles().where("deployed_at IS NOT NULL")
+        deployments = list(map(tuple, collect_metadata(bundles.select("model_id", "deployed_at"), "deployments")))
+        if new := [deployment[0] for deployment in deployments if deployment not in loaded]:
+            models = load_models(bundles.where(F.col("model_id").isin(new)))
+            loaded.update({(model.model_id, model.deployed_at): model for model in models})
+        table.replace(answers(batch, [loaded[deployment] for deployment in deployments], batch_id))
 
     schema = answers(requests, [], 0).schema
     table = VersionedTable(requests.sparkSession, folder, "predictions", schema, ["batch_id"])

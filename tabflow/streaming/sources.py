@@ -5,6 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+STATE_PARTITIONS = "spark.tabflow.statePartitions"
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_USUAL_STATE_PARTITIONS = 16
+
+
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A session for streams of totals. ``spark`` itself is never changed.
+
+    A new stream takes its session's shuffle partitions for its state, for life, and commits each of them
+    in every batch. Totals need far fewer than a batch job's rows, so they get ``STATE_PARTITIONS``.
+    """
+    usual = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    wanted = int(spark.conf.get(STATE_PARTITIONS, str(min(usual, _USUAL_STATE_PARTITIONS))))
+    if wanted == usual:
+        return spark
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    own.conf.set(_SHUFFLE_PARTITIONS, str(wanted))
+    return own
+
 
 def read_parquet_stream(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 1000
@@ -12,5 +34,5 @@ def read_parquet_stream(
     """The Parquet files at ``path``, a folder or one file, and those that arrive there later."""
     # Spark streams a single file only if a pattern names it; this pattern matches just that name.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = stream_session(spark).readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(f"{parent}{slash}{{{name}}}")
