@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import json
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
@@ -16,20 +18,23 @@ from tabflow.operators.promotion import KO, OK
 from tabflow.operators.search import BayesianSearch, RandomSearch
 from tabflow.operators.training import TrainSettings
 from tabflow.operators.tuning import QUICK_TUNING, Tuning
+from tabflow.plans.deliveries import as_deliveries
 from tabflow.plans.deployment import default_model
 from tabflow.plans.reports import analysis_report, validation_report
 from tabflow.plans.retraining import retrain_deliveries
 from tabflow.plans.scoring import score_to_table
 from tabflow.plans.training import train
 from tabflow.plans.transform import transform
-from tabflow.plans.validation import as_deliveries, validate_uploads
+from tabflow.plans.uploads import uploads_to_examples
+from tabflow.plans.validation import validate, validate_uploads
 from tabflow.plans.workflow import Handoff, Stage, Workflow
 from tabflow.queries import all_jobs
 from tabflow.queries.preparation import prepare_export
 from tabflow.queries.rentals import CODE_VERSION, RENTALS
 from tabflow.session import session_builder
-from tabflow.sources.csv_files import open_dataset, read_lines
+from tabflow.sources.csv_files import CsvDataset, Source, open_dataset, read_lines
 from tabflow.sources.store import RunStore
+from tabflow.sources.versioned import VersionedTable
 from tabflow.spec import ENVIRONMENTS, TRAINING, FeatureSpec
 
 _SEARCHES = {"random": RandomSearch, "bayesian": BayesianSearch}
@@ -42,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Turn a raw rental export into train, val and test CSV datasets."""
-    prepare_export(spark, args.data, args.output)
+    prepare_export(spark, _source(args), args.output)
 
 
 def _check_files(spark: SparkSession, args: Namespace) -> None:
@@ -51,12 +56,34 @@ def _check_files(spark: SparkSession, args: Namespace) -> None:
     _show(validate_uploads(lines, schema, args.output, args.fail_on_anomalies))
 
 
+def _import_files(spark: SparkSession, args: Namespace) -> None:
+    """Turn a folder of CSV files into standardized examples, and set their bad lines aside."""
+    lines = uploads_to_examples(read_lines(spark, args.data), args.spec, args.output)
+    _show(lines.groupBy("split", "error").count().orderBy("error", "split"))
+
+
+def _validate(spark: SparkSession, args: Namespace) -> None:
+    """Check one delivery of training or serving data against the store's baseline."""
+    anomalies = validate(
+        RunStore(spark, args.store),
+        _source(args),
+        args.code_version,
+        args.spec,
+        args.data_version or version_stamp(),
+        rules=spark.read.parquet(args.rules) if args.rules else None,
+        fail_on_anomalies=args.fail_on_anomalies,
+        environment=args.environment,
+        time=args.time,
+    )
+    _show(anomalies.select("data_version", "baseline_version", "feature", "description"))
+
+
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Transform a dataset, then train or tune on it. Give both versions to continue a stopped run."""
     store, data_version = RunStore(spark, args.store), args.data_version or version_stamp()
     model_version = args.model_version or version_stamp()
     if not args.data_version:
-        transform(store, args.data, args.code_version, args.spec, data_version)
+        transform(store, _source(args), args.code_version, args.spec, data_version)
     _print(data_version=data_version, model_version=model_version)
     _show(train(store, args.code_version, [data_version], _tuning(args), model_version).summary())
 
@@ -64,7 +91,7 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Validate, transform, tune, analyze and deploy. Prints what a restart needs after each stage."""
     workflow = Workflow(
-        args.data,
+        _source(args),
         RunStore(spark, args.store),
         args.code_version,
         args.spec,
@@ -72,7 +99,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
         deployed_rivals_only=args.deployed_rivals_only,
         rules=spark.read.parquet(args.rules) if args.rules else None,
         fail_on_anomalies=args.fail_on_anomalies,
-        histograms=args.histograms,
+        intervals=args.intervals,
     )
     last = Handoff(args.data_version, args.model_version, args.trial_id, args.deployment_flag)
     for stage, handoff in workflow.stages(args.start_stage, last):
@@ -94,8 +121,11 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     if args.model_version:
         tables |= analysis_report(*run, args.model_version)
     for title, table in tables.items():
-        print(title)
-        _show(table)
+        if args.output:
+            VersionedTable(spark, args.output, title, table.schema).replace(table)
+        else:
+            print(f"\n{title}")
+            _show(table)
 
 
 def _predict(spark: SparkSession, args: Namespace) -> None:
@@ -103,8 +133,8 @@ def _predict(spark: SparkSession, args: Namespace) -> None:
     model = default_model(RunStore(spark, args.store))
     if model is None:
         raise SystemExit(f"No model has been deployed in {args.store}.")
-    rows = open_dataset(spark, args.data)
-    _show(score_to_table(rows, model, args.keep or rows.columns, args.output))
+    rows = open_dataset(spark, _source(args))
+    _print(scored_rows=score_to_table(rows, model, args.keep or rows.columns, args.output).count())
 
 
 def _job(spark: SparkSession, args: Namespace) -> None:
@@ -122,14 +152,22 @@ def _tuning(args: Namespace) -> Tuning:
     settings = TrainSettings(
         *args.hidden_units, args.batch_size, epochs, args.learning_rate, args.optimizer, args.seed
     )
+    averaging = {"shards": args.shards, "averagings_per_epoch": args.averagings_per_epoch}
     if args.search == "none":
-        return Tuning(settings)
+        return Tuning(settings, **averaging)
     search = _SEARCHES[args.search](trials=args.trials, seed=args.seed)
-    return Tuning(settings, search, args.parallel_trials, early_stopping=True)
+    return Tuning(settings, search, args.parallel_trials, early_stopping=True, **averaging)
+
+
+def _source(args: Namespace) -> Source:
+    return CsvDataset(args.data, multi_line=True) if args.multi_line else args.data
 
 
 def _show(result: DataFrame) -> None:
-    result.show(truncate=100)
+    """Print all rows in full, tab-separated, holding one partition at a time."""
+    writer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    writer.writerow(result.columns)
+    writer.writerows(result.toLocalIterator())
 
 
 def _print(**fields) -> None:
@@ -150,51 +188,63 @@ def _parser() -> ArgumentParser:
     prepare = command("prepare", _prepare, "the raw export, as Parquet or headed CSV")
     predict = command("predict", _predict, "rows with the model's features, as Parquet or headed CSV")
     check = command("check-files", _check_files, "a folder of headed CSV files")
+    importing = command("import-files", _import_files, "a folder of headed CSV files")
+    checking = command("validate", _validate, "the delivery, as Parquet or headed CSV")
     splits = "a Parquet table with a split column, or a folder of CSV splits"
     training, run = command("train", _train, splits), command("run", _run, splits)
     retrain = command("retrain", _retrain, "a Parquet table with split and data_version columns")
     report = command("report", _report)
     job = command("job", _job, "the folder that holds the tables")
 
-    for own in (prepare, predict, check):
+    for own in (prepare, predict, check, importing):
         own.add_argument("--output", required=True, help="the folder to write into")
-    for own in (predict, training, run, retrain, report):
+    for own in (predict, checking, training, run, retrain, report):
         own.add_argument("--store", required=True, help="the folder of the run store")
     for own, search in ((training, "none"), (run, "random"), (retrain, "none")):
         _add_training_options(own, search)
-    for own in (training, run, retrain, report):
+    for own in (checking, training, run, retrain, report):
         own.add_argument("--code-version", default=CODE_VERSION)
     for own in (training, run, report):
         own.add_argument("--data-version", required=own is report)
         own.add_argument("--model-version")
-    for own in (check, run):
+    for own in (importing, checking, training, run, retrain):
+        own.add_argument("--spec", type=_spec_file, default=RENTALS, help="column roles, as a JSON file")
+    for own in (prepare, predict, checking, training, run):
+        own.add_argument("--multi-line", action="store_true", help="the data is CSV with line breaks in fields")
+    for own in (check, checking):
+        own.add_argument("--environment", choices=ENVIRONMENTS, default=TRAINING)
+    for own in (check, checking, run):
         own.add_argument("--rules", required=own is check, help="a Parquet table of schema fields by feature")
         own.add_argument("--fail-on-anomalies", action="store_true")
 
     predict.add_argument("--keep", nargs="+", help="the columns to pass through; by default all")
-    check.add_argument("--environment", choices=ENVIRONMENTS, default=TRAINING)
+    checking.add_argument("--data-version")
+    checking.add_argument("--time", help="for serving data, the column that says which baseline was in force")
+    report.add_argument("--output", help="a folder for one Parquet table per part; by default they are shown")
     run.add_argument("--start-stage", type=int, choices=[stage.value for stage in Stage], default=1)
     run.add_argument("--trial-id", type=int)
     run.add_argument("--deployment-flag", choices=[OK, KO])
     run.add_argument("--deployed-rivals-only", action="store_true")
-    run.add_argument("--histograms", action="store_true")
+    run.add_argument("--intervals", action="store_true", help="store confidence intervals of the metrics")
     job.add_argument("name", choices=sorted(all_jobs()), metavar="NAME", help="one of %(choices)s")
     job.add_argument("--output", help="a new Parquet table for the result; by default it is shown")
     return parser
 
 
-def _add_training_options(parser: ArgumentParser, search: str) -> None:
-    def spec_file(path: str) -> FeatureSpec:
-        return FeatureSpec.from_json(Path(path).read_text())
+def _spec_file(path: str) -> FeatureSpec:
+    return FeatureSpec.from_json(Path(path).read_text())
+
 
+def _add_training_options(parser: ArgumentParser, search: str) -> None:
     defaults = TrainSettings()
-    parser.add_argument("--spec", type=spec_file, default=RENTALS, help="column roles, as a JSON file")
     parser.add_argument("--hidden-units", type=int, nargs=3, default=defaults.hidden_units)
     parser.add_argument("--batch-size", type=int, default=defaults.batch_size)
     parser.add_argument("--epochs", type=int, help="by default 10, or 1 per trial of a search")
     parser.add_argument("--learning-rate", type=float, default=defaults.learning_rate)
     parser.add_argument("--optimizer", choices=sorted(OPTIMIZERS), default=defaults.optimizer)
     parser.add_argument("--seed", type=int, default=defaults.seed)
+    parser.add_argument("--shards", type=int, help="copies of the network that learn side by side")
+    parser.add_argument("--averagings-per-epoch", type=int, help="how often those copies are averaged")
     parser.add_argument("--search", choices=["none", *_SEARCHES], default=search)
     parser.add_argument("--trials", type=int, default=QUICK_TUNING.search.trials)
     parser.add_argument("--parallel-trials", type=int, default=QUICK_TUNING.parallel)
