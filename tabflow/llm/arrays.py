@@ -39,6 +39,14 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def first_of_digest(high: np.ndarray, low: np.ndarray, *ranks: np.ndarray) -> np.ndarray:
+    """Marks one entry of each 128-bit digest: that of least rank, then the first."""
+    order = np.lexsort((*ranks, low, high))
+    first = np.zeros(len(order), bool)
+    first[order[run_starts(high[order], low[order])]] = True
+    return first
+
+
 def sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
     """Summarize every ``width`` consecutive values by doubling. The last two halves may overlap."""
     span = 1

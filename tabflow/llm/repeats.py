@@ -26,6 +26,7 @@ from tabflow.llm.rows import map_rows
 from tabflow.llm.spans import NO_SPANS, SPANS, covered_length, merge_spans, without_spans
 from tabflow.llm.suffix_array import maximal_intervals, sort_suffixes
 from tabflow.llm.suffix_selection import select_suffixes
+from tabflow.operators.joins import lookup_join
 
 _SCANNED = f"""excerpt_id binary, bucket long, ranks array<int>, covered {SPANS},
     groups array<struct<length: int, first_rank: int, last_rank: int, n_occurrences: long>>"""
@@ -68,8 +69,8 @@ class MaximalRepeats:
         return found.withColumn("spans", merge_spans(F.flatten("spans")))
 
     def _placed(self, result: str) -> DataFrame:
-        joined = self.excerpts.join(self.scanned.select("excerpt_id", result), "excerpt_id")
-        return joined.select("bucket", "offsets", result, F.inline("places"))
+        places = self.excerpts.select("excerpt_id", "bucket", "offsets", F.inline("places"))
+        return lookup_join(places, self.scanned.select("excerpt_id", result), ["excerpt_id"])
 
 
 def find_maximal_repeats(
@@ -83,11 +84,20 @@ def find_maximal_repeats(
     if min_bytes < 2:
         raise ValueError("A repeat must be at least two bytes long.")
     excerpts = materialize(select_suffixes(docs, min_bytes, block_bytes))
-    distinct = excerpts.groupBy("bucket", "excerpt_id", "before", "excerpt", "offsets").agg(
-        F.sum(F.size("places")).alias("copies")
+    keys, parts = ["bucket", "excerpt_id"], ["before", "excerpt", "offsets"]
+    copies = excerpts.groupBy(*keys).agg(F.sum(F.size("places")).alias("copies"))
+    # A union and an aggregate within buckets shuffle the excerpts once, where a join would do so twice.
+    buckets = (
+        excerpts.where("excerpt IS NOT NULL")
+        .select(*keys, *parts)
+        .unionByName(copies, allowMissingColumns=True)
+        .repartition("bucket")
+        .groupBy(*keys)
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in [*parts, "copies"]))
+        .sortWithinPartitions(*keys)
     )
-    buckets = distinct.repartition("bucket").sortWithinPartitions("bucket", "excerpt_id")
-    return MaximalRepeats(excerpts, map_rows(buckets, partial(_scan_buckets, min_bytes=min_bytes), _SCANNED))
+    scanned = map_rows(buckets, partial(_scan_buckets, min_bytes=min_bytes), _SCANNED)
+    return MaximalRepeats(excerpts, materialize(scanned))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 200, block_bytes: int = BLOCK_BYTES) -> DataFrame:

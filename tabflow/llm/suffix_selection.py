@@ -14,14 +14,14 @@ remaining stretches are counted singly. Colliding keys select too much, which th
 from __future__ import annotations
 
 from collections import defaultdict
-from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
 
-from tabflow.llm.arrays import GOLDEN, offsets_of, owners, run_starts, sliding, window_starts
+from tabflow.llm.arrays import GOLDEN, first_of_digest, offsets_of, owners, run_starts, sliding, window_starts
 from tabflow.llm.blocks import Block, BlockedCorpus
 from tabflow.llm.suffix_array import DIVERSE
 
@@ -36,22 +36,42 @@ _EXCERPTS = """excerpt_id binary, bucket long, before int, excerpt binary, offse
     places array<struct<doc_id: long, doc_key: long, start: int>>"""
 
 
+class _Excerpt(NamedTuple):
+    excerpt_id: bytes
+    bucket: int
+    before: int
+    excerpt: bytes | None
+    offsets: tuple[int, ...]
+    places: list[tuple]
+
+
 def select_suffixes(docs: DataFrame, width: int, block_bytes: int) -> DataFrame:
     """The selected suffixes, as ``offsets`` into excerpts, with one row per block and distinct excerpt.
 
     Suffixes with the same window have the same ``bucket``. ``before`` is the byte that precedes the
-    excerpt, and ``places`` are its occurrences in the block.
+    excerpt, and ``places`` are its occurrences in the block. Only the first block that has an excerpt
+    gives its bytes; in the rows of the others they are null.
     """
 
     def verdicts(*tallies: np.ndarray) -> np.ndarray:
         _, _, states, entry = _tally(*tallies)
         return states[entry]
 
+    def claims(block: Block) -> tuple[np.ndarray, ...]:
+        ids = b"".join(excerpt.excerpt_id for excerpt in _excerpts(block, width))
+        high, low = np.frombuffer(ids, ">u8").astype(np.uint64).reshape(-1, 2).T
+        return high, high, low
+
+    def rows(block: Block) -> list[_Excerpt]:
+        claimed = zip(_excerpts(block, width), block.answers[2], strict=True)
+        return [excerpt if is_first else excerpt._replace(excerpt=None) for excerpt, is_first in claimed]
+
     return (
         BlockedCorpus.of(docs, block_bytes)
         .poll(lambda block: _Stretches(block, width).anchors(), verdicts, (np.uint32, np.uint64, np.uint8))
         .poll(lambda block: _Stretches(block, width).windows(), verdicts, (np.uint32, np.uint8, np.uint8))
-        .map(partial(_excerpts, width=width), _EXCERPTS)
+        .poll(claims, first_of_digest, (np.uint64, np.uint64))
+        .map(rows, _EXCERPTS)
     )
 
 
@@ -130,7 +150,8 @@ def _tally(keys: np.ndarray, contexts: np.ndarray, states: np.ndarray | int = _U
     return distinct, example, merged, entry
 
 
-def _excerpts(block: Block, width: int) -> list[tuple]:
+def _excerpts(block: Block, width: int) -> list[_Excerpt]:
+    """The suffixes that share a bucket and an end are parts of one excerpt. These are in order of id."""
     stretches = _Stretches(block, width)
     states, text, offsets = stretches.states(), stretches.text, stretches.offsets
     repeated = stretches.starts[states != _UNIQUE]
@@ -149,7 +170,7 @@ def _excerpts(block: Block, width: int) -> list[tuple]:
         inner = tuple((starts[first:stop] - start).tolist())
         place = (block.ids[document], block.keys[document], int(start - offsets[document]))
         places[int(buckets[first]), before, text[start : ends[first]], inner].append(place)
-    return [
-        (xxhash.xxh3_128_digest(excerpt, seed=before - DIVERSE), bucket, before, excerpt, inner, found)
+    return sorted(
+        _Excerpt(xxhash.xxh3_128_digest(excerpt, seed=before - DIVERSE), bucket, before, excerpt, inner, found)
         for (bucket, before, excerpt, inner), found in places.items()
-    ]
+    )
