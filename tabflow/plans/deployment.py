@@ -71,6 +71,7 @@ def registry_state(store: RunStore) -> DataFrame:
     baselines = last_per_code_version(store.baselines.read())
     return (
         store.registry.read()
+        .drop("run_no")
         .join(default, "version_name", "left")
         .join(baselines.selectExpr("version_name", "true AS is_baseline"), "version_name", "left")
         .fillna(False, ["is_default", "is_baseline"])

@@ -149,7 +149,7 @@ def test_the_leaderboard_is_a_headed_csv_that_a_new_analysis_replaces(spark, sto
 
 def test_only_a_better_model_moves_default_and_baseline(spark, store):
     def run(tuning, data_version):
-        handoff = Workflow(shops(spark), store, "v1", SHOPS, tuning).run(last=Handoff(data_version))
+        handoff = Workflow(shops(spark), store, "v1", SHOPS, tuning, report=False).run(last=Handoff(data_version))
         default = deployment.default_model(store).data_version
         return handoff.deployment_flag, default, baseline_in_force(store, "v1")
 
@@ -196,8 +196,8 @@ def test_deliveries_taken_together_in_turn_or_after_stops_end_alike(spark, tmp_p
     for step in ("save_anomalies", "deploy"):
         with monkeypatch.context() as patch, pytest.raises(Stopped):
             patch.setattr(retraining, step, stop)
-            retraining.retrain_deliveries(in_turn, rows, "v1", SHOPS, BRIEF, deliveries_at_once=1)
-    outcomes = retraining.retrain_deliveries(in_turn, rows, "v1", SHOPS, BRIEF, deliveries_at_once=1)
+            retraining.retrain_deliveries(in_turn, rows, "v1", SHOPS, BRIEF, deliveries_at_once=1, report=False)
+    outcomes = retraining.retrain_deliveries(in_turn, rows, "v1", SHOPS, BRIEF, deliveries_at_once=1, report=False)
 
     assert_same_rows(
         outcomes.select("data_version", "deployment_flag", "default_version"),
@@ -205,6 +205,7 @@ def test_deliveries_taken_together_in_turn_or_after_stops_end_alike(spark, tmp_p
     )
     stamps = ["call_id", "called_at", "model_version"]
     assert_same_rows(outcomes.drop(*stamps), expected.drop(*stamps), tolerance=1e-3)
+    assert together.reports["distributions"].read().select("data_version", "side").distinct().count() == 6
     for store in (together, in_turn):
         drifted = store.anomalies.read(code="drift").select("data_version", "baseline_version")
         assert_same_rows(drifted, [(FEBRUARY, JANUARY), (MARCH, JANUARY)])

@@ -22,8 +22,7 @@ from tabflow.queries.rentals import (
 from tabflow.sources.versioned import VersionedTable
 from tabflow.streaming.monitors import live_drift, live_metrics, live_profile
 from tabflow.streaming.scoring import live_predictions
-from tabflow.streaming.sinks import STATE_PARTITIONS
-from tabflow.streaming.sources import read_parquet_stream
+from tabflow.streaming.sources import STATE_PARTITIONS, read_parquet_stream, stream_session
 from tests import awkward_tables
 from tests.support import assert_same_rows, files_under, session_settings
 
@@ -127,3 +126,10 @@ def test_predictions_follow_deployments_and_are_written_once(spark, awkward_dir,
     expected = predict_as_of(requests(spark, awkward_dir), saved_models(spark, awkward_dir), "requested_at")
     answers = live.catch_up().drop("batch_id")
     assert_same_rows(answers, expected.select(answers.columns))
+
+
+def test_stream_state_is_sized_in_a_session_of_its_own(spark):
+    with session_settings(spark, {STATE_PARTITIONS: "3", "spark.sql.session.timeZone": "Asia/Tokyo"}):
+        own = stream_session(spark)
+    assert [session.conf.get("spark.sql.shuffle.partitions") for session in (own, spark)] == ["3", "8"]
+    assert own.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
