@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import chain, repeat
@@ -13,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.execution import materialize, max_broadcast_bytes
+from tabflow.execution import distinct_values, materialize, max_broadcast_bytes, require_small
 from tabflow.llm.arrays import merged_spans, offsets_of, owners, ranges, run_starts, window_starts
 from tabflow.llm.documents import (
     IDENTITY,
@@ -28,6 +27,7 @@ from tabflow.llm.documents import (
 )
 from tabflow.llm.spans import ARROW_SPANS, NO_SPANS, SPANS, covered_length, merge_spans
 from tabflow.llm.wu_manber import WuManber
+from tabflow.operators.ordering import with_running_sum
 
 _HITS = f"n_words long, spans {SPANS}, item_ids array<string>"
 _ARROW_HITS = pa.struct([("n_words", pa.int64()), ("spans", ARROW_SPANS), ("item_ids", pa.list_(pa.string()))])
@@ -47,8 +47,8 @@ def find_contamination(
     (half-open, in words), ``n_hit``, the sorted ``item_ids`` as text, and ``contaminated``.
 
     The search tables are broadcast, so documents are read once and not shuffled. A benchmark whose
-    tables measure more than ``table_bytes``, by default the session's broadcast limit, is dealt into
-    parts of about that size, and the corpus is searched for one part at a time.
+    tables measure more than ``table_bytes``, by default the session's broadcast limit, is cut into
+    parts that exceed it by at most one item, and the corpus is searched for one part at a time.
 
     Null and empty texts have no words and match nothing. Texts of any length are read whole. Every row
     is judged by its text alone, whatever its id. Items that share an id are listed once; one without
@@ -125,13 +125,10 @@ def _searched(docs: DataFrame, benchmark: DataFrame, window: int, table_bytes: i
     if window < 1:
         raise ValueError("A window needs at least one word.")
     spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
-    words = F.regexp_count("text", F.lit(r"[0-9A-Za-z\P{ASCII}]+")).cast("long")
-    size = items.agg(F.sum((words + 1) * _TABLE_BYTES_PER_WORD + F.octet_length("text")), F.count("*")).first()
-    parts = max(1, min(math.ceil((size[0] or 0) / (table_bytes or max_broadcast_bytes(spark))), size[1]))
+    items, parts = _in_parts(benchmark, table_bytes or max_broadcast_bytes(spark))
 
     def index(part: int) -> Broadcast:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
+        own = items.where(F.col("part") == part).toArrow()
         texts = list(utf8_texts(own["text"]))
         return broadcast_with_code(spark, BenchmarkIndex(own["item_id"].to_pylist(), texts, window))
 
@@ -142,10 +139,10 @@ def _searched(docs: DataFrame, benchmark: DataFrame, window: int, table_bytes: i
         tables.unpersist()
         return found
 
-    if parts == 1:
+    if len(parts) == 1:
         return packed(docs, _hits(whole_text(), index(0))).select("row", "hits.*")
     others = (
-        reduce(DataFrame.union, map(stored_hits, range(1, parts)))
+        reduce(DataFrame.union, map(stored_hits, parts[1:]))
         .groupBy(*IDENTITY)
         .agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids")))
     )
@@ -158,6 +155,20 @@ def _searched(docs: DataFrame, benchmark: DataFrame, window: int, table_bytes: i
     )
 
 
+def _in_parts(benchmark: DataFrame, table_bytes: int) -> tuple[DataFrame, list[int]]:
+    """The distinct items, each with its ``part``, and the numbers of the parts from 0."""
+    words = F.regexp_count("text", F.lit(r"[0-9A-Za-z\P{ASCII}]+")).cast("long")
+    size = (words + 1) * _TABLE_BYTES_PER_WORD + F.octet_length("text")
+    items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
+    total, largest = items.agg(F.sum(size), F.max(size)).first()
+    if (total or 0) <= table_bytes:
+        return items.withColumn("part", F.lit(0)), [0]
+    require_small(largest, "search tables of one benchmark item")
+    summed = with_running_sum(materialize(items.withColumn("size", size)), F.col("size"), [], ["item_id", "text"])
+    items = materialize(summed.selectExpr("item_id", "text", f"(running - size) DIV {table_bytes} AS part"))
+    return items, distinct_values(items, "part")
+
+
 def _hits(text: Column, index: Broadcast) -> Column:
     @F.arrow_udf(_HITS)
     def search(texts: pa.Array) -> pa.Array:
