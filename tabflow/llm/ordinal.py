@@ -76,13 +76,12 @@ def fit_ordinal(
     weights = np.zeros(1 << bits)
     if len(levels) < 2:
         return OrdinalModel(levels, np.empty(0), weights)
-    indexes, values = zip(*(hashed_features(text, bits) for text in texts))
-    rows = np.repeat(np.arange(len(level), dtype=np.int32), [len(own) for own in indexes])
-    indexes, values = np.concatenate(indexes), np.concatenate(values)
-    relevance = _relevance(indexes, values, (level - level.mean())[rows], level.std(), len(weights))
-    relevant = (relevance > 0)[indexes]
-    used, columns = np.unique(indexes[relevant], return_inverse=True)
-    rows, values, scale, cuts = rows[relevant], values[relevant], relevance[used], len(levels) - 1
+    features = [hashed_features(text, bits) for text in texts]
+    relevance = _relevance(features, level, len(weights))
+    indexes, values = zip(*((own[relevance[own] > 0], sizes[relevance[own] > 0]) for own, sizes in features))
+    rows = np.repeat(np.arange(len(level)), [len(own) for own in indexes])
+    used, columns = np.unique(np.concatenate(indexes), return_inverse=True)
+    values, scale, cuts = np.concatenate(values), relevance[used], len(levels) - 1
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         steps, free = parameters[:cuts], parameters[cuts:]
@@ -96,14 +95,15 @@ def fit_ordinal(
     return OrdinalModel(levels, _thresholds(best[:cuts]), weights)
 
 
-def _relevance(
-    indexes: np.ndarray, values: np.ndarray, deviations: np.ndarray, spread: float, features: int
-) -> np.ndarray:
+def _relevance(features: Sequence[tuple[np.ndarray, np.ndarray]], level: np.ndarray, width: int) -> np.ndarray:
     """How far the texts with each feature are graded from the average, less what chance explains."""
-    lean = np.abs(np.bincount(indexes, values * deviations, features))
-    noise = spread * np.sqrt(np.bincount(indexes, values * values, features))
-    mass = np.bincount(indexes, values, features)
-    return np.maximum(lean - _STANDARD_ERRORS * noise, 0) / np.where(mass > 0, mass, 1)
+    lean, mass, squares = np.zeros((3, width))
+    for (indexes, values), deviation in zip(features, level - level.mean()):
+        lean[indexes] += values * deviation
+        mass[indexes] += values
+        squares[indexes] += values * values
+    chance = _STANDARD_ERRORS * level.std() * np.sqrt(squares)
+    return np.maximum(np.abs(lean) - chance, 0) / np.where(mass > 0, mass, 1)
 
 
 def cumulative_link_loss(
