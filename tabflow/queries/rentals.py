@@ -104,6 +104,7 @@ def saved_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
             "numeric_features": F.lit(list(RENTALS.numeric)),
             "categorical_features": F.lit(list(RENTALS.categorical)),
             "vocabularies": F.array(*(f"{name}_vocab" for name in RENTALS.categorical)),
+            "preprocessing": F.lit(None).cast("string"),
         }
     )
 

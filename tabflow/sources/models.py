@@ -99,5 +99,5 @@ def _from_row(row: Row) -> SavedModel:
     )
     layers = [(np.array(layer.weights), np.array(layer.bias)) for layer in row.layers]
     versions = row.code_version, row.data_version, row.model_version
-    regressor = Regressor(encoder, layers, row.asDict().get("preprocessing"))
+    regressor = Regressor(encoder, layers, row.preprocessing)
     return SavedModel(*versions, row.trial_id, regressor, row.model_id, row.deployed_at)
