@@ -3,8 +3,8 @@
 A maximal repeat is a byte string that occurs at least twice and loses an occurrence when it is
 extended by one byte to either side. The suffix array is divided into buckets so that suffixes with a
 long common prefix share one, and holds only those that can start such a repeat (``suffix_selection``).
-Equal suffixes are merged before they reach their bucket, so a bucket grows with the number of
-different repeated continuations of a passage and not with the number of its copies.
+Equal suffixes are merged before they reach their bucket, and the different continuations of a frequent
+passage get buckets of their own.
 """
 
 from __future__ import annotations
@@ -74,17 +74,18 @@ class MaximalRepeats:
 
 
 def find_maximal_repeats(
-    docs: DataFrame, min_bytes: int = 200, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, min_bytes: int = 200, bucket_size: int = 512, block_bytes: int = BLOCK_BYTES
 ) -> MaximalRepeats:
     """All maximal repeats of at least ``min_bytes`` UTF-8 bytes.
 
     Occurrences may overlap or share a document, but never cross from one document into another.
-    Odd rows are treated as in ``remove_repeats``.
+    A passage with more than ``bucket_size`` occurrences is frequent; that changes the cost but never the
+    repeats. Odd rows are treated as in ``remove_repeats``.
     """
     if min_bytes < 2:
         raise ValueError("A repeat must be at least two bytes long.")
-    excerpts = materialize(select_suffixes(docs, min_bytes, block_bytes))
-    keys, parts = ["bucket", "excerpt_id"], ["before", "excerpt", "offsets"]
+    excerpts = materialize(select_suffixes(docs, min_bytes, bucket_size, block_bytes))
+    keys, parts = ["bucket", "excerpt_id"], ["before", "excerpt", "offsets", "reach"]
     copies = excerpts.groupBy(*keys).agg(F.sum(F.size("places")).alias("copies"))
     # A union and an aggregate within buckets shuffle the excerpts once, where a join would do so twice.
     buckets = (
@@ -100,7 +101,9 @@ def find_maximal_repeats(
     return MaximalRepeats(excerpts, materialize(scanned))
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 200, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 200, bucket_size: int = 512, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Remove all occurrences of every repeat of at least ``min_bytes``, the first one too.
 
     Adds ``n_bytes``, ``n_removed``, the removed half-open byte ``spans`` and ``kept``, the remaining
@@ -110,7 +113,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, block_bytes: int = BLO
     document and do not repeat each other; otherwise null and repeated ids do not matter. Other columns
     pass through, unless a result has their name and replaces them. No rows give no rows.
     """
-    found = with_findings(docs, find_maximal_repeats(docs, min_bytes, block_bytes).coverage())
+    found = with_findings(docs, find_maximal_repeats(docs, min_bytes, bucket_size, block_bytes).coverage())
     text = F.coalesce(F.col("row.text").cast("binary"), F.lit(b""))
     spans = F.coalesce("spans", F.expr(NO_SPANS))
     results = {
@@ -129,7 +132,7 @@ def _scan_buckets(excerpts: Iterator[tuple], min_bytes: int) -> Iterator[tuple]:
 
 def _scan(excerpts: list[tuple], min_bytes: int) -> Iterator[tuple]:
     """Sort one bucket and give each excerpt its ranks, its covered spans and the groups it opens."""
-    buckets, ids, befores, texts, offsets, counts = zip(*excerpts)
+    buckets, ids, befores, texts, offsets, reaches, counts = zip(*excerpts)
     suffixes = [(number, offset) for number, own in enumerate(offsets) for offset in own]
     order, common = sort_suffixes(texts, suffixes)
     ranked = [suffixes[index] for index in order]
@@ -144,9 +147,10 @@ def _scan(excerpts: list[tuple], min_bytes: int) -> Iterator[tuple]:
     # Inner intervals come first, so the first repeat that holds a suffix is its longest.
     waiting, reached = [], 0
     for length, first, last in maximal_intervals(common, lengths, before, copies):
-        if length < min_bytes:
+        number, offset = ranked[first]
+        if length < min_bytes or not reaches[number][0] <= offset + length <= reaches[number][1]:
             continue
-        groups[ranked[first][0]].append((length, first, last, earlier[last + 1] - earlier[first]))
+        groups[number].append((length, first, last, earlier[last + 1] - earlier[first]))
         waiting += range(reached, last + 1)
         reached = last + 1
         while waiting and waiting[-1] >= first:

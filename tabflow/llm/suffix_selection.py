@@ -9,11 +9,15 @@ neighbours that share an anchor form a stretch. Equal windows have equal anchors
 of the text: a stretch with a unique anchor has only unique windows, and if all stretches of an anchor
 are equal, the byte before them included, they lie inside a longer repeat. Only the windows of the
 remaining stretches are counted singly. Colliding keys select too much, which the sort then rejects.
+
+A suffix is sorted in the bucket of its anchor, unless that is frequent. Then its stem, which ends with
+its first window that is not frequent, divides the work. Repeats that include the stem are found in a
+bucket of that window, which has few occurrences. Shorter ones need only the stems, and those are mostly
+equal however many documents have the passage.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -21,19 +25,20 @@ import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
 
-from tabflow.llm.arrays import GOLDEN, first_of_digest, offsets_of, owners, run_starts, sliding, window_starts
+from tabflow.llm.arrays import chain_hashes, first_of_digest, offsets_of, owners, ranges, run_starts
 from tabflow.llm.blocks import Block, BlockedCorpus
+from tabflow.llm.rolling_hashes import RollingHashes
 from tabflow.llm.suffix_array import DIVERSE
 
 # What the corpus holds of a key: one occurrence, several in the same context, or different contexts.
 _UNIQUE, _ALIKE, _MIXED = 0, 1, 2
-# The context at the start of a document, which is like no other, not even itself.
+# A verdict is one of those, plus this if the key is frequent.
+_FREQUENT = 4
+# Stands for several different contexts, and for the start of a document, which is like no other.
 _NO_CONTEXT = 0
 
-_CACHED_BYTES = 1 << 15
-
 _EXCERPTS = """excerpt_id binary, bucket long, before int, excerpt binary, offsets array<int>,
-    places array<struct<doc_id: long, doc_key: long, start: int>>"""
+    reach array<int>, places array<struct<doc_id: long, doc_key: long, start: int>>"""
 
 
 class _Excerpt(NamedTuple):
@@ -41,21 +46,24 @@ class _Excerpt(NamedTuple):
     bucket: int
     before: int
     excerpt: bytes | None
-    offsets: tuple[int, ...]
+    offsets: list[int]
+    reach: list[int]
     places: list[tuple]
 
 
-def select_suffixes(docs: DataFrame, width: int, block_bytes: int) -> DataFrame:
+def select_suffixes(docs: DataFrame, width: int, bucket_size: int, block_bytes: int) -> DataFrame:
     """The selected suffixes, as ``offsets`` into excerpts, with one row per block and distinct excerpt.
 
-    Suffixes with the same window have the same ``bucket``. ``before`` is the byte that precedes the
-    excerpt, and ``places`` are its occurrences in the block. Only the first block that has an excerpt
-    gives its bytes; in the rows of the others they are null.
+    An excerpt answers for the repeats that end within its ``reach``, both bounds included; all their
+    occurrences are in its ``bucket``. ``before`` is the byte that precedes it, and ``places`` are its
+    occurrences in the block. Only the first block that has an excerpt gives its bytes; in the rows of the
+    others they are null. Anchors and windows with more than ``bucket_size`` occurrences are frequent.
     """
 
     def verdicts(*tallies: np.ndarray) -> np.ndarray:
-        _, _, states, entry = _tally(*tallies)
-        return states[entry]
+        _, contexts, counts, entry = _tally(*tallies)
+        states = np.select([counts == 1, contexts == _NO_CONTEXT], [_UNIQUE, _MIXED], _ALIKE)
+        return (states + _FREQUENT * (counts > bucket_size))[entry]
 
     def claims(block: Block) -> tuple[np.ndarray, ...]:
         ids = b"".join(excerpt.excerpt_id for excerpt in _excerpts(block, width))
@@ -68,109 +76,104 @@ def select_suffixes(docs: DataFrame, width: int, block_bytes: int) -> DataFrame:
 
     return (
         BlockedCorpus.of(docs, block_bytes)
-        .poll(lambda block: _Stretches(block, width).anchors(), verdicts, (np.uint32, np.uint64, np.uint8))
-        .poll(lambda block: _Stretches(block, width).windows(), verdicts, (np.uint32, np.uint8, np.uint8))
+        .poll(lambda block: _Stretches(block, width).anchors(), verdicts, (np.uint32, np.uint64, np.uint16))
+        .poll(lambda block: _Stretches(block, width).windows(), verdicts, (np.uint32, np.uint8, np.uint16))
         .poll(claims, first_of_digest, (np.uint64, np.uint64))
         .map(rows, _EXCERPTS)
     )
 
 
 class _Stretches:
-    """The windows of a block, divided into stretches."""
+    """The windows of a block, divided into stretches that start at ``firsts`` and have the anchors ``keys``."""
 
     def __init__(self, block: Block, width: int):
         self.block, self.width = block, width
         self.text = b"".join(block.texts)
         self.offsets = offsets_of(map(len, block.texts))
-        self.starts = window_starts(self.offsets, width)
-        self.opens_document = np.zeros(len(self.text) + 1, bool)
-        self.opens_document[self.offsets] = True
+        self.hashes = RollingHashes(self.text, width)
+        # In each document, the first position that starts no window.
+        self.limits = np.maximum(self.offsets[1:] - width + 1, self.offsets[:-1])
 
-        anchor_width = (width + 1) // 2
-        anchors = _least_substrings(self.text, anchor_width, width)[self.starts]
-        first = run_starts(anchors)
-        self.firsts, self.sizes = self.starts[first], np.diff(first, append=len(anchors))
-        self.keys = self._hashes(anchors[first], anchors[first] + anchor_width)
+        changes, keys = self.hashes.minimizers((width + 1) // 2)
+        edges = np.sort(np.concatenate([changes, self.offsets, self.limits]))
+        firsts, sizes = edges[:-1][np.diff(edges) > 0], np.diff(edges[run_starts(edges)])
+        inside = firsts < self.limits[owners(self.offsets, firsts)]
+        self.firsts, self.sizes = firsts[inside], sizes[inside]
+        self.keys = keys[owners(changes, self.firsts)]
 
     def anchors(self) -> tuple[np.ndarray, ...]:
         """The block's tally of anchors. The context is the whole stretch and the byte before it."""
-        contexts = self._hashes(np.maximum(self.firsts - 1, 0), self.firsts + self.sizes + self.width - 1)
-        contexts[self.opens_document[self.firsts]] = _NO_CONTEXT
-        keys, contexts, states, _ = _tally(self.keys, contexts)
-        return keys, keys, contexts, states
+        starts, ends = np.maximum(self.firsts - 1, 0), self.firsts + self.sizes + self.width - 1
+        pieces = (self.text[start:end] for start, end in zip(starts.data, ends.data))
+        contexts = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(starts))
+        return self._question(self.keys, self.firsts, contexts)
 
     def windows(self) -> tuple[np.ndarray, ...]:
         """The block's tally of the windows left open. The context is the byte before."""
-        starts = self.starts[self._states_by_anchor() == _MIXED]
-        contexts = np.frombuffer(self.text, np.uint8)[starts - 1] + 1
-        contexts[self.opens_document[starts]] = _NO_CONTEXT
-        keys, contexts, states, _ = _tally(self._hashes(starts, starts + self.width), contexts)
-        return keys, keys, contexts, states
-
-    def states(self) -> np.ndarray:
-        """What the whole corpus holds of each window."""
-        states = self._states_by_anchor()
-        starts = self.starts[states == _MIXED]
-        entry = np.unique(self._hashes(starts, starts + self.width), return_inverse=True)[1]
-        states[states == _MIXED] = self.block.answers[1][entry]
-        return states
-
-    def _states_by_anchor(self) -> np.ndarray:
-        return np.repeat(self.block.answers[0][np.unique(self.keys, return_inverse=True)[1]], self.sizes)
-
-    def _hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        pieces = map(self.text.__getitem__, map(slice, starts.data, ends.data))
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(starts))
-
-
-def _least_substrings(text: bytes, length: int, width: int) -> np.ndarray:
-    """For each window, where its substring of ``length`` with the least hash first starts."""
-
-    def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        mixed = first * np.uint32(GOLDEN >> 32) + second
-        return mixed ^ (mixed >> 15)
-
-    data = np.frombuffer(text, np.uint8)
-    least = np.empty(max(len(data) - width + 1, 0), np.uint32)
-    for start in range(0, len(least), _CACHED_BYTES):
-        hashes = sliding(data[start : start + _CACHED_BYTES + width - 1].astype(np.uint32), length, chain)
-        ranked = hashes.astype(np.uint64) << 32 | np.arange(start, start + len(hashes), dtype=np.uint64)
-        least[start : start + _CACHED_BYTES] = sliding(ranked, width - length + 1, np.minimum)
-    return least
-
-
-def _tally(keys: np.ndarray, contexts: np.ndarray, states: np.ndarray | int = _UNIQUE) -> tuple:
-    """The distinct keys with one context and the state of each, and every input's place among them."""
-    distinct, entry, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    example = np.empty(len(distinct), contexts.dtype)
-    example[entry] = contexts
-    differs = (contexts != example[entry]) | (contexts == _NO_CONTEXT) & (counts[entry] > 1)
-    merged = np.where(counts > 1, _ALIKE, _UNIQUE).astype(np.uint8)
-    np.maximum.at(merged, entry, np.where(differs, _MIXED, states).astype(np.uint8))
-    return distinct, example, merged, entry
+        starts = self._open_windows()
+        return self._question(self.hashes.at(starts), starts, np.frombuffer(self.text, np.uint8)[starts - 1] + 1)
+
+    def suffixes(self) -> np.ndarray:
+        """The rows bucket, start, end, least reach and greatest reach of the selected suffixes and their stems."""
+        windows = self._open_windows()
+        hashes = self.hashes.at(windows)
+        by_anchor, by_window = self._answers(0, self.keys), self._answers(1, hashes)
+        starts, limits = windows[by_window % _FREQUENT == _MIXED], self.limits[self.limits > self.offsets[:-1]]
+
+        def next_window_below(verdict: int) -> np.ndarray:
+            found = np.concatenate([self.firsts[by_anchor < verdict], windows[by_window < verdict], limits])
+            found.sort()
+            return found[np.searchsorted(found, starts)]
+
+        unique, rare = next_window_below(_ALIKE), next_window_below(_FREQUENT)
+        stretch, ends, stem_ends = owners(self.firsts, starts), unique + self.width - 1, rare + self.width
+        anchors, divided = self.keys[stretch], (by_anchor[stretch] >= _FREQUENT) & (rare < unique)
+        buckets = anchors.copy()
+        buckets[divided] = chain_hashes(anchors[divided], self.hashes.at(rare[divided]))
+        whole = np.array([buckets.view(np.int64), starts, ends, np.where(divided, stem_ends, 0), ends])
+        stems = np.array([anchors.view(np.int64), starts, stem_ends, np.zeros_like(starts), stem_ends - 1])
+        return np.concatenate([whole, stems[:, divided & (rare > starts)]], axis=1)
+
+    def _open_windows(self) -> np.ndarray:
+        mixed = self._answers(0, self.keys) % _FREQUENT == _MIXED
+        return ranges(self.firsts[mixed], self.sizes[mixed])
+
+    def _question(self, keys: np.ndarray, starts: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
+        contexts[self.offsets[owners(self.offsets, starts)] == starts] = _NO_CONTEXT
+        keys, contexts, counts, _ = _tally(keys, contexts)
+        return keys, keys, contexts, np.minimum(counts, np.iinfo(np.uint16).max)
+
+    def _answers(self, poll: int, keys: np.ndarray) -> np.ndarray:
+        return self.block.answers[poll][np.unique(keys, return_inverse=True)[1]]
+
+
+def _tally(keys: np.ndarray, contexts: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The distinct keys with the common context and the count of each, and every input's place among them."""
+    distinct, entry = np.unique(keys, return_inverse=True)
+    common = np.empty(len(distinct), contexts.dtype)
+    common[entry] = contexts
+    common[entry[contexts != common[entry]]] = _NO_CONTEXT
+    return distinct, common, np.bincount(entry, counts), entry
 
 
 def _excerpts(block: Block, width: int) -> list[_Excerpt]:
-    """The suffixes that share a bucket and an end are parts of one excerpt. These are in order of id."""
+    """Suffixes that differ only in their start are parts of one excerpt. These are in order of id."""
     stretches = _Stretches(block, width)
-    states, text, offsets = stretches.states(), stretches.text, stretches.offsets
-    repeated = stretches.starts[states != _UNIQUE]
-    last_of_run = repeated[np.diff(repeated, append=-1) != 1]
-    starts = stretches.starts[states == _MIXED]
-    ends = last_of_run[np.searchsorted(last_of_run, starts)] + width
-    buckets = stretches.keys[owners(stretches.firsts, starts)].view(np.int64)
-
-    order = np.lexsort((starts, ends, buckets))
-    starts, ends, buckets = starts[order], ends[order], buckets[order]
-    documents = owners(offsets, starts)
-    places = defaultdict(list)
-    for first, stop in pairwise([*run_starts(buckets, ends).tolist(), len(starts)]):
-        start, document = starts[first], documents[first]
-        before = DIVERSE if start == offsets[document] else text[start - 1]
-        inner = tuple((starts[first:stop] - start).tolist())
-        place = (block.ids[document], block.keys[document], int(start - offsets[document]))
-        places[int(buckets[first]), before, text[start : ends[first]], inner].append(place)
-    return sorted(
-        _Excerpt(xxhash.xxh3_128_digest(excerpt, seed=before - DIVERSE), bucket, before, excerpt, inner, found)
-        for (bucket, before, excerpt, inner), found in places.items()
-    )
+    suffixes, text = stretches.suffixes(), stretches.text
+    buckets, starts, ends, least, greatest = suffixes[:, np.lexsort(suffixes[1::-1])]
+    first = run_starts(buckets, ends, least, greatest)
+    heads, documents = starts[first], owners(stretches.offsets, starts[first])
+    inner = (starts - np.repeat(heads, np.diff(first, append=len(starts)))).tolist()
+    reaches = np.maximum(least[first] - heads, 0), greatest[first] - heads
+    places = heads - stretches.offsets[documents]
+    described = np.array([buckets[first], heads, ends[first], documents, places, *reaches])
+
+    excerpts = {}
+    for own, description in zip(pairwise([*first.tolist(), None]), described.T.tolist()):
+        bucket, start, end, document, place, *reach = description
+        before, excerpt = text[start - 1] if place else DIVERSE, text[start:end]
+        key = xxhash.xxh3_128_digest(excerpt, seed=(bucket + before) % 2**64)
+        if key not in excerpts:
+            excerpts[key] = _Excerpt(key, bucket, before, excerpt, inner[slice(*own)], reach, [])
+        excerpts[key].places.append((block.ids[document], block.keys[document], place))
+    return sorted(excerpts.values())
