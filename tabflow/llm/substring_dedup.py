@@ -21,7 +21,17 @@ import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
 
-from tabflow.llm.arrays import chain_hashes, offsets_of, outside, owners, run_starts, sliding, window_starts
+from tabflow.llm.arrays import (
+    GOLDEN,
+    chain_hashes,
+    first_of_digest,
+    offsets_of,
+    outside,
+    owners,
+    run_starts,
+    sliding,
+    window_starts,
+)
 from tabflow.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus
 
 _RESULT = "doc_id long, text string, n_words long, n_removed long, spans array<struct<start: int, end: int>>"
@@ -60,7 +70,7 @@ def remove_repeated_windows(
     return (
         BlockedCorpus.of(docs, block_bytes)
         .poll(lambda block: _Windows(block, window).sketch(), estimated_repeated, (np.uint32, np.uint8))
-        .poll(lambda block: _Windows(block, window).claims(), _earliest, (np.uint64, np.uint64, np.int64))
+        .poll(lambda block: _Windows(block, window).claims(), first_of_digest, (np.uint64, np.uint64, np.int64))
         .map(partial(_cut, window=window, keep_layout=keep_layout), _RESULT)
     )
 
@@ -69,8 +79,9 @@ def count_min_estimates(addresses: np.ndarray, counts: np.ndarray, depth: int, w
     """Add sparse sketches into ``depth`` rows of ``width`` counters, and read each entry's least."""
     addresses, counts = addresses.astype(np.uint64), counts.astype(np.uint32)
     estimates = np.full(len(addresses), np.iinfo(np.uint32).max, np.uint32)
-    for row in range(depth):
-        cells = ((chain_hashes(addresses, np.uint64(row)) >> 32) * width >> 32).view(np.int64)
+    for _ in range(depth):
+        addresses = chain_hashes(addresses, GOLDEN)
+        cells = ((addresses >> 32) * width >> 32).view(np.int64)
         counters = np.zeros(width, np.uint32)
         np.add.at(counters, cells, counts)
         np.minimum(estimates, counters[cells], out=estimates)
@@ -113,14 +124,6 @@ class _Windows:
         return suspected, suspects[run_starts(self.high[suspects], self.low[suspects])]
 
 
-def _earliest(high: np.ndarray, low: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    """Which claims are the earliest for their digest."""
-    order = np.lexsort((documents, low, high))
-    earliest = np.zeros(len(order), bool)
-    earliest[order[run_starts(high[order], low[order])]] = True
-    return earliest
-
-
 def _cut(block: Block, window: int, keep_layout: bool) -> list[tuple]:
     windows = _Windows(block, window)
     later = windows.later_starts()
