@@ -15,7 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tabflow.llm.arrays import offsets_of, run_starts
@@ -52,7 +52,7 @@ class BlockedCorpus:
     """
 
     docs: DataFrame
-    shards: int
+    blocks: int
     polls: int = 0
     answers: DataFrame | None = None
 
@@ -63,20 +63,19 @@ class BlockedCorpus:
         # Blocks are ranges of the key, so that their numbers order documents with the same id.
         block = F.shiftright((F.shiftright("doc_key", 32) + (1 << 31)) * blocks, 32)
         keyed = docs.select(*identity_columns(), whole_text().cast("binary").alias("text"))
-        dealt = keyed.withColumn("block", block.cast("int")).repartition("block")
-        return cls(dealt, math.ceil(blocks / _BLOCKS_PER_SHARD))
+        return cls(keyed.withColumn("block", block.cast("int")), blocks)
 
     def map(self, function: Callable[[Block], list[tuple]], schema: str) -> DataFrame:
         """The rows that ``function`` makes of each block."""
         fields, polls = arrow_fields(schema), self.polls
-        blocks = self.docs.groupBy("block")
+        blocks = _dealt(self.docs, "block", self.blocks)
 
         def apply(docs: pa.Table, answers: pa.Table | None) -> pa.Table:
             return table_of(function(_read_block(docs, answers, polls)), fields)
 
         if self.answers is None:
             return blocks.applyInArrow(lambda docs: apply(docs, None), schema)
-        return blocks.cogroup(self.answers.groupBy("block")).applyInArrow(apply, schema)
+        return blocks.cogroup(_dealt(self.answers, "block", self.blocks)).applyInArrow(apply, schema)
 
     def poll(self, ask: Callable, answer: Callable, types: Sequence[type]) -> BlockedCorpus:
         """The same blocks, each with one more array of answers.
@@ -85,7 +84,7 @@ class BlockedCorpus:
         send, of ``types``. ``answer(*arrays)`` gets what all blocks sent to one shard, in block
         order, and gives one byte for each entry.
         """
-        shards, poll = self.shards, self.polls
+        shards, poll = math.ceil(self.blocks / _BLOCKS_PER_SHARD), self.polls
         schema = "block int, poll int, shard int, verdicts binary"
         fields = arrow_fields(schema)
 
@@ -106,10 +105,16 @@ class BlockedCorpus:
             return table_of([(block, poll, shard, part.tobytes()) for block, shard, part in rows], fields)
 
         questions = self.map(send, "shard int, block int, entries int, arrays array<binary>")
-        answers = questions.groupBy("shard").applyInArrow(reply, schema)
+        answers = _dealt(questions, "shard", shards).applyInArrow(reply, schema)
         return replace(self, polls=poll + 1, answers=self.answers.union(answers) if poll else answers)
 
 
+def _dealt(df: DataFrame, number: str, groups: int) -> GroupedData:
+    """Deal numbered groups of equal size to the partitions in turn; hashing would give some several times more."""
+    partitions = min(groups, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartitionById(partitions, number).groupBy(number)
+
+
 def _read_block(docs: pa.Table, answers: pa.Table | None, polls: int) -> Block:
     docs = docs.sort_by([("doc_id", "ascending"), ("doc_key", "ascending")])
     sort_ids = docs["doc_id"].fill_null(_NO_ID).to_numpy()
