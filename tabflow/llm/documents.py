@@ -36,7 +36,13 @@ def whole_text() -> Column:
 
 
 def word_count() -> Column:
-    return F.regexp_count(whole_text(), F.lit(f"[^{WHITESPACE}]+")).cast("long")
+    """The words between ASCII whitespace. Splitting bytes is several times faster than ``regexp_count``."""
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array([len(text.split()) for text in utf8_texts(texts)], pa.int64())
+
+    return count(whole_text())
 
 
 def ascii_lower(text: Column) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tabflow.execution import materialize
 from tabflow.llm.documents import packed, unpacked, word_count
-from tabflow.operators.joins import join_groups
 
 # A source's queue is cut into 2 to this power ranges, which are summed side by side.
 _RANGE_BITS = 12
@@ -75,15 +74,15 @@ def _placed(
     size = word_count() if size is None else F.greatest(size.cast("long"), F.lit(0))
     content = F.xxhash64(F.col("row").cast("string"))
     queue = (
-        packed(docs, F.col("source").cast("string").alias("source"), size.alias("size"))
+        packed(docs, _source_key(), size.alias("size"))
         .withColumn("draw", F.xxhash64(F.lit(seed), F.coalesce(F.col("row.doc_id").cast("long"), content)))
         .withColumns({"range": F.shiftright("draw", 64 - _RANGE_BITS), "content": content})
     )
     sums = materialize(queue.groupBy("source", "range").agg(F.sum("size").alias("size")))
     sizes = sums.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = _with_targets(join_groups(sizes, _integrated(schedules), ["source"], "left"), budget, max_epochs)
+    sources = _with_targets(sizes.join(_integrated(schedules), "source", "left"), budget, max_epochs)
     ranges = sums.select("source", "range", _size_before(["source"], ["range"]).alias("range_start"))
-    queue = join_groups(queue, join_groups(ranges, sources, ["source"]), ["source", "range"])
+    queue = queue.join(ranges.join(sources, "source"), ["source", "range"], "left")
     middle = F.col("range_start") + _size_before(["source", "range"], ["draw", "content"]) + F.col("size") / 2
 
     epochs = F.sequence(F.lit(0), F.lit(max_epochs - 1))
@@ -93,6 +92,11 @@ def _placed(
     return queue.withColumn("middle", middle).withColumn("positions", positions)
 
 
+def _source_key() -> Column:
+    """Joins on null too. A null-safe join could not share its shuffle with the window that follows it."""
+    return F.array(F.col("source").cast("string")).alias("source")
+
+
 def _size_before(by: list[str], order: list[str]) -> Column:
     so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum("size").over(so_far) - F.col("size")
@@ -100,7 +104,7 @@ def _size_before(by: list[str], order: list[str]) -> Column:
 
 def _integrated(schedules: DataFrame) -> DataFrame:
     """Adds ``areas``, the integral up to each knot with the knots one apart, and the mean ``weight``."""
-    given = schedules.groupBy(F.col("source").cast("string").alias("source")).agg(
+    given = schedules.groupBy(_source_key()).agg(
         F.max(F.col("weights").cast("array<double>")).alias("weights"), F.count("*").alias("schedules")
     )
     checked = """CASE
