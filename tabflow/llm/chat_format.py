@@ -68,8 +68,8 @@ class ChatTemplate:
         for role, marks in self.marks.items():
             opening = F.when(turn.role == role, marks[0]).otherwise(opening)
             closing = F.when(turn.role == role, marks[1]).otherwise(closing)
-        text, trained = self.escape(turn.text), turn.role.isin(*self.trained_roles)
-        return F.struct(opening.alias("opening"), text.alias("text"), closing.alias("closing"), trained.alias("trained"))
+        text, trained = self.escape(turn.text).alias("text"), turn.role.isin(*self.trained_roles).alias("trained")
+        return F.struct(opening.alias("opening"), text, closing.alias("closing"), trained)
 
     def parse(self, formatted: str) -> Iterator[tuple[str, str]]:
         """The roles and original texts of the turns in formatted text."""
