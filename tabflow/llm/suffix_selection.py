@@ -72,7 +72,9 @@ def select_suffixes(docs: DataFrame, width: int, bucket_size: int, block_bytes:
 
     def rows(block: Block) -> list[_Excerpt]:
         claimed = zip(_excerpts(block, width), block.answers[2], strict=True)
-        return [excerpt if is_first else excerpt._replace(excerpt=None) for excerpt, is_first in claimed]
+        sent = (excerpt if is_first else excerpt._replace(excerpt=None) for excerpt, is_first in claimed)
+        # In the order of the text, excerpts that overlap are neighbours and compress well.
+        return sorted(sent, key=lambda excerpt: excerpt.places[0][1:])
 
     return (
         BlockedCorpus.of(docs, block_bytes)
