@@ -6,9 +6,6 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabflow.llm.arrays import merged_spans, outside
-from tabflow.llm.documents import utf8_texts
-
 SPANS = "array<struct<start: int, end: int>>"
 NO_SPANS = f"CAST(array() AS {SPANS})"
 ARROW_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -16,31 +13,39 @@ ARROW_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 def covered_length(spans: Column) -> Column:
     """The total length of disjoint spans."""
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
 
 
 def merge_spans(spans: Column) -> Column:
     """The maximal runs that the spans cover, in order."""
 
-    @F.arrow_udf(SPANS)
-    def merge(lists: pa.Array) -> pa.Array:
-        return pa.array([merged_spans(_pairs(own)) for own in lists], ARROW_SPANS)
+    def state(closed: Column, run: Column) -> Column:
+        return F.struct(closed.alias("closed"), run.alias("run"))
+
+    def add(so_far: Column, span: Column) -> Column:
+        closed, run = so_far.closed, so_far.run
+        longer = run.withField("end", F.greatest(run.end, span.end))
+        return F.when(span.start <= run.end, state(closed, longer)).otherwise(state(F.array_append(closed, run), span))
 
-    return merge(spans)
+    def finish(so_far: Column) -> Column:
+        return F.array_compact(F.array_append(so_far.closed, so_far.run))
+
+    nothing = F.expr(NO_SPANS)
+    return F.aggregate(F.sort_array(spans), state(nothing, F.get(nothing, 0)), add, finish)
 
 
 def without_spans(data: Column, spans: Column) -> Column:
     """The bytes of ``data`` outside ordered, disjoint spans."""
 
-    @F.arrow_udf("binary")
-    def cut(values: pa.Array, lists: pa.Array) -> pa.Array:
-        pairs = zip(utf8_texts(values), lists)
-        return pa.array((b"".join(value[p] for p in outside(_pairs(own))) for value, own in pairs), pa.binary())
-
-    # Values that lose nothing stay in the JVM.
-    changed = F.size(spans) > 0
-    return F.when(changed, cut(F.when(changed, data), spans)).otherwise(data)
+    def gap_before(value: Column, number: Column) -> Column:
+        start = F.coalesce(F.get(spans, number - 1).end, F.lit(0))
+        end = F.coalesce(F.get(spans, number).start, F.length(value))
+        return F.substring(value, start + 1, end - start)
 
+    def cut(value: Column) -> Column:
+        # Only text can be joined in linear time, so the pieces pass through hex digits.
+        gaps = F.transform(F.sequence(F.lit(0), F.size(spans)), lambda number: F.hex(gap_before(value, number)))
+        return F.unhex(F.array_join(gaps, ""))
 
-def _pairs(spans: pa.ListScalar) -> list[tuple[int, int]]:
-    return [(span["start"], span["end"]) for span in spans.as_py()]
+    # Reading a binary column copies it, so it is bound to a variable once for all the gaps.
+    return F.when(F.size(spans) > 0, F.transform(F.array(data), cut)[0]).otherwise(data)
