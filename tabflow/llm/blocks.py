@@ -2,7 +2,7 @@
 
 There is about one window per word or byte, and a Spark row per window would be many times the size
 of the corpus. So documents are grouped into blocks, and a block sends its distinct hashes to each
-shard of the hash space as one row of packed arrays. A shard returns one verdict per hash. However
+shard of the hash space as packed arrays (``parcels``). A shard returns one verdict per hash. However
 common a passage is, its shard gets it at most once per block.
 """
 
@@ -11,20 +11,19 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.llm.arrays import offsets_of, run_starts
+from tabflow.llm.arrays import run_starts
 from tabflow.llm.documents import identity_columns, whole_text
+from tabflow.llm.parcels import PARCELS, Routes, dealt, received
 from tabflow.llm.rows import arrow_fields, table_of
 
 BLOCK_BYTES = 2 << 20
 
-_BLOCKS_PER_SHARD = 4
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -68,14 +67,14 @@ class BlockedCorpus:
     def map(self, function: Callable[[Block], list[tuple]], schema: str) -> DataFrame:
         """The rows that ``function`` makes of each block."""
         fields, polls = arrow_fields(schema), self.polls
-        blocks = _dealt(self.docs, "block", self.blocks)
+        blocks = dealt(self.docs, "block", self.blocks)
 
         def apply(docs: pa.Table, answers: pa.Table | None) -> pa.Table:
             return table_of(function(_read_block(docs, answers, polls)), fields)
 
         if self.answers is None:
             return blocks.applyInArrow(lambda docs: apply(docs, None), schema)
-        return blocks.cogroup(_dealt(self.answers, "block", self.blocks)).applyInArrow(apply, schema)
+        return blocks.cogroup(dealt(self.answers, "block", self.blocks)).applyInArrow(apply, schema)
 
     def poll(self, ask: Callable, answer: Callable, types: Sequence[type]) -> BlockedCorpus:
         """The same blocks, each with one more array of answers.
@@ -84,35 +83,16 @@ class BlockedCorpus:
         send, of ``types``. ``answer(*arrays)`` gets what all blocks sent to one shard, in block
         order, and gives one byte for each entry.
         """
-        shards, poll = math.ceil(self.blocks / _BLOCKS_PER_SHARD), self.polls
-        schema = "block int, poll int, shard int, verdicts binary"
-        fields = arrow_fields(schema)
+        routes = Routes.of(self.blocks)
 
         def send(block: Block) -> list[tuple]:
             hashes, *arrays = ask(block)
             arrays = [array.astype(kind, copy=False) for array, kind in zip(arrays, types, strict=True)]
-            shard = (hashes >> 32) * shards >> 32
-            return [
-                (int(shard[start]), block.number, end - start, [a[start:end].tobytes() for a in arrays])
-                for start, end in pairwise([*run_starts(shard).tolist(), len(shard)])
-            ]
+            return routes.parcels(block.number, hashes, arrays)
 
-        def reply(questions: pa.Table) -> pa.Table:
-            asked = questions.sort_by("block").to_pydict()
-            arrays = [np.frombuffer(b"".join(parts), kind) for kind, *parts in zip(types, *asked["arrays"])]
-            verdicts = np.split(answer(*arrays).astype(np.uint8), offsets_of(asked["entries"])[1:-1])
-            rows = zip(asked["block"], asked["shard"], verdicts)
-            return table_of([(block, poll, shard, part.tobytes()) for block, shard, part in rows], fields)
-
-        questions = self.map(send, "shard int, block int, entries int, arrays array<binary>")
-        answers = _dealt(questions, "shard", shards).applyInArrow(reply, schema)
-        return replace(self, polls=poll + 1, answers=self.answers.union(answers) if poll else answers)
-
-
-def _dealt(df: DataFrame, number: str, groups: int) -> GroupedData:
-    """Deal numbered groups of equal size to the partitions in turn; hashing would give some several times more."""
-    partitions = min(groups, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartitionById(partitions, number).groupBy(number)
+        replies = routes.replies(self.map(send, PARCELS), answer, types)
+        answers = replies.selectExpr("receiver AS block", f"{self.polls} AS poll", "sender", "verdicts")
+        return replace(self, polls=self.polls + 1, answers=self.answers.union(answers) if self.polls else answers)
 
 
 def _read_block(docs: pa.Table, answers: pa.Table | None, polls: int) -> Block:
@@ -120,11 +100,6 @@ def _read_block(docs: pa.Table, answers: pa.Table | None, polls: int) -> Block:
     sort_ids = docs["doc_id"].fill_null(_NO_ID).to_numpy()
     first = run_starts(sort_ids, docs["doc_key"].to_numpy())
     distinct = docs.take(first).to_pydict()
-    verdicts = [bytearray() for _ in range(polls)]
-    if polls:
-        replies = answers.sort_by("shard").to_pydict()
-        for poll, part in zip(replies["poll"], replies["verdicts"]):
-            verdicts[poll] += part
     return Block(
         number=distinct["block"][0],
         ids=distinct["doc_id"],
@@ -132,5 +107,5 @@ def _read_block(docs: pa.Table, answers: pa.Table | None, polls: int) -> Block:
         keys=distinct["doc_key"],
         texts=distinct["text"],
         rows=np.diff(first, append=len(docs)).tolist(),
-        answers=[np.frombuffer(part, np.uint8) for part in verdicts],
+        answers=[received(answers.filter(answers["poll"].to_numpy() == poll)) for poll in range(polls)],
     )
