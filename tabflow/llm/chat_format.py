@@ -6,19 +6,24 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import chain, groupby
 from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tabflow.llm.chat_layouts import LAYOUTS, Layout, canonical_turns
-from tabflow.llm.documents import packed, unpacked
+from tabflow.functions.columns import column
+from tabflow.llm.chat_layouts import ARROW_TURNS, LAYOUTS, TURNS, Layout, canonical_turns
+from tabflow.llm.documents import packed, unpacked, utf8_texts
 from tabflow.llm.rows import map_rows
 from tabflow.llm.spans import NO_SPANS
 
 _SUMMARY = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
     formatted_chars long"""
+_ARROW_PARSED = pa.struct([("turns", ARROW_TURNS), ("trained", pa.string())])
 
 
 @dataclass(frozen=True)
@@ -73,13 +78,20 @@ class ChatTemplate:
 
     def parse(self, formatted: str) -> Iterator[tuple[str, str]]:
         """The roles and original texts of the turns in formatted text."""
-        roles = {opening: role for role, (opening, _) in self.marks.items()}
-        pieces = iter(re.split(f"({'|'.join(map(re.escape, self.controls))})", formatted)[1:])
+        roles, pieces = self._roles, iter(self._control_pattern.split(formatted)[1:])
         marked = zip(pieces, map(self.unescape, pieces))
         for opening, text in marked:
             yield (roles[opening], text) if opening in roles else (text, next(marked)[1])
             next(marked)
 
+    @cached_property
+    def _roles(self) -> dict[str, str]:
+        return {opening: role for role, (opening, _) in self.marks.items()}
+
+    @cached_property
+    def _control_pattern(self) -> re.Pattern:
+        return re.compile(f"({'|'.join(map(re.escape, self.controls))})")
+
 
 def format_conversations(
     records: DataFrame,
@@ -92,33 +104,50 @@ def format_conversations(
     The spans are half-open, count code points, and cover the texts of trained roles without their marks.
 
     A conversation may be spread over many records with its ``conv_id``; it is then never gathered into
-    one value, and its text is theirs joined end to end. Name their position in ``order_by`` to get them
-    next to each other and in order. A null position comes last, and roles, then texts, break ties.
+    one value or task, and its text is theirs joined end to end. Name their position in ``order_by`` to get
+    them range-sorted by conversation and position. A null position comes last, and roles, then texts,
+    break ties.
 
     A record without a layout has null for both results. Null is a conversation id like any other. Other
     odd rows are treated as in ``canonical_turns``.
     """
     read = canonical_turns(records, layouts)
     if order_by is not None:
-        read = read.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last(order_by), "turns")
+        read = read.orderBy(*_reading_order(column(order_by)))
     framed = packed(read, F.transform("turns", lambda turn: template.frame(turn)).alias("frames"))
     texts = F.transform("frames", lambda frame: F.concat(frame.opening, frame.text, frame.closing))
     return unpacked(framed, {"formatted": F.array_join(texts, ""), "loss_spans": _loss_spans(F.col("frames"))})
 
 
-def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate(), order_by: str | None = None) -> DataFrame:
     """Counts and SHA-256 digests of each conversation, from its formatted text and loss spans alone.
 
     Comparing them with the source shows that formatting lost nothing. ``turns_sha256`` covers every role
-    and text, each followed by a line feed; ``loss_sha256`` the restored texts under the mask. The records
-    of a conversation must be adjacent and in order. They are streamed, so it may be of any length.
+    and text, each followed by a line feed; ``loss_sha256`` the restored texts under the mask. Records may
+    lie anywhere, and are ordered as in ``format_conversations``. They are parsed where they lie. Only the
+    hashing, which cannot be divided, streams a conversation through one task, so it may be of any length.
     """
 
-    def summaries(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for conv_id, records in groupby(rows, itemgetter(0)):
-            yield conv_id, *_summary(records, template)
+    @F.arrow_udf(f"turns {TURNS}, trained string")
+    def parse(texts: pa.Array, masks: pa.Array) -> pa.Array:
+        records = zip(map(bytes.decode, utf8_texts(texts)), masks.to_pylist())
+        return pa.array([_parsed(text, spans or [], template) for text, spans in records], _ARROW_PARSED)
+
+    parsed = formatted.select(
+        F.col("conv_id").cast("long"),
+        (F.lit(0) if order_by is None else column(order_by)).alias("position"),
+        F.coalesce(F.length("formatted"), F.lit(0)).alias("formatted_chars"),
+        parse("formatted", "loss_spans").alias("parsed"),
+    ).select("conv_id", "position", "formatted_chars", "parsed.*")
+    ordered = parsed.repartition("conv_id").sortWithinPartitions(*_reading_order(F.col("position")))
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    said, trained = F.array_join(lines, "").cast("binary"), F.col("trained").cast("binary")
+    pieces = ordered.select("conv_id", F.size("turns"), said, F.length("trained"), trained, "formatted_chars")
+    return map_rows(pieces.toDF(*StructType.fromDDL(_SUMMARY).names), _summaries, _SUMMARY)
 
-    return map_rows(formatted.select(F.col("conv_id").cast("long"), "formatted", "loss_spans"), summaries, _SUMMARY)
+
+def _reading_order(position: Column) -> list[Column]:
+    return [F.col("conv_id"), position.asc_nulls_last(), F.col("turns")]
 
 
 def _loss_spans(frames: Column) -> Column:
@@ -133,16 +162,19 @@ def _loss_spans(frames: Column) -> Column:
     return F.aggregate(frames, nothing, add, lambda so_far: so_far.spans)
 
 
-def _summary(records: Iterable[tuple], template: ChatTemplate) -> tuple:
-    turns, loss = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = 0
-    for _, text, spans in records:
-        formatted_chars += len(text or "")
-        for role, said in template.parse(text or ""):
-            turns.update(f"{role}\n{said}\n".encode())
-            n_turns += 1
-        for span in spans or []:
-            trained = template.unescape(text[span["start"] : span["end"]])
-            loss.update(trained.encode())
-            loss_chars += len(trained)
-    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+def _parsed(text: str, spans: Iterable[Mapping[str, int]], template: ChatTemplate) -> tuple:
+    trained = "".join(template.unescape(text[span["start"] : span["end"]]) for span in spans)
+    return list(template.parse(text)), trained
+
+
+def _summaries(pieces: Iterator[tuple]) -> Iterator[tuple]:
+    for conv_id, own in groupby(pieces, itemgetter(0)):
+        turns, loss = hashlib.sha256(), hashlib.sha256()
+        n_turns = loss_chars = formatted_chars = 0
+        for _, turn_count, said, trained_length, trained, length in own:
+            turns.update(said)
+            loss.update(trained)
+            n_turns += turn_count
+            loss_chars += trained_length
+            formatted_chars += length
+        yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars

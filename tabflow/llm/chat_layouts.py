@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from tabflow.llm.documents import packed, unpacked, utf8_texts
 
-_READ = "fingerprint string, layout string, turns array<struct<role: string, text: string>>"
-_TURNS = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
-_ARROW_READ = pa.struct([("fingerprint", pa.string()), ("layout", pa.string()), ("turns", _TURNS)])
+TURNS = "array<struct<role: string, text: string>>"
+ARROW_TURNS = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
+
+_READ = f"fingerprint string, layout string, turns {TURNS}"
+_ARROW_READ = pa.struct([("fingerprint", pa.string()), ("layout", pa.string()), ("turns", ARROW_TURNS)])
 
 _ELEMENT = "[]"
 # Keeps a key that contains path syntax from passing for a nested field.

@@ -96,4 +96,4 @@ def maximal_repeat_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_digests(records: DataFrame) -> DataFrame:
     """Format records that have a ``conv_id`` and a ``turn``, and describe what a trainer would read."""
-    return read_back(format_conversations(records, order_by="turn"))
+    return read_back(format_conversations(records), order_by="turn")

@@ -3,6 +3,7 @@
 import hashlib
 import json
 import random
+from collections import Counter
 
 import pytest
 
@@ -10,7 +11,7 @@ from tabflow.llm.chat_format import ChatTemplate, format_conversations, read_bac
 from tabflow.llm.chat_layouts import LAYOUTS, canonical_turns, exchange, layout_census
 from tests.llm import samples
 from tests.llm.samples import in_order, plain_rows
-from tests.support import frame
+from tests.support import frame, session_settings
 
 TURNS = [("user", "Hi"), ("assistant", "Hello")]
 
@@ -100,10 +101,19 @@ def test_a_conversation_spread_over_many_records_with_ties_and_nulls(spark):
     turns += [(25_000, "assistant", "b"), (25_000, "user", "a"), (25_000, "user", "a"), (None, "user", "last")]
     rows = [(None, turn, json.dumps({"role": role, "text": text})) for turn, role, text in reversed(turns)]
     table = frame(spark, "conv_id long, turn long, record string", [*rows, (1, 0, None)])
-    found = read_back(format_conversations(table, order_by="turn")).drop("formatted_chars")
+    found = read_back(format_conversations(table.repartition(5)), order_by="turn").drop("formatted_chars")
     assert plain_rows(found) == in_order([summary(None, [turn[1:] for turn in turns]), summary(1, [])])
 
 
+def test_ordering_divides_a_long_conversation_among_tasks(spark):
+    rows = [(1, turn, json.dumps({"role": "user", "text": str(turn)})) for turn in [None, *reversed(range(2000))]]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ordered = format_conversations(frame(spark, "conv_id long, turn long, record string", rows), order_by="turn")
+        texts, tasks = zip(*ordered.selectExpr("formatted", "spark_partition_id()").collect())
+    assert list(texts) == [f"[INST]{turn}[/INST]" for turn in [*range(2000), None]]
+    assert max(Counter(tasks).values()) < 500
+
+
 def test_further_columns_no_rows_and_ambiguous_templates(spark):
     rows = format_conversations(samples.with_clutter(records(spark, [messages(TURNS)]), "turns")).collect()
     samples.assert_clutter_kept(rows)
