@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from tabflow.llm.arrays import run_starts
 from tabflow.llm.documents import identity_columns, whole_text
-from tabflow.llm.parcels import PARCELS, Routes, dealt, received
+from tabflow.llm.parcels import PARCELS, Routes, dealt, received, shuffle_partitions
 from tabflow.llm.rows import arrow_fields, table_of
 
 BLOCK_BYTES = 2 << 20
 
+_ROW_BYTES = 16
+_ROWS_PER_SHARE = 4096
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -47,22 +49,37 @@ class Block:
 class BlockedCorpus:
     """Documents dealt into blocks by content, so that a recomputed block is the same block.
 
-    The texts are shuffled once; all passes of one query read that same exchange.
+    The texts are shuffled once; all passes of one query read that same exchange. Rows equal in id and text
+    meet in one block. If one document's would overfill it, the corpus is ``crowded``, and such rows are
+    counted where they lie, at the price of a second shuffle.
     """
 
     docs: DataFrame
     blocks: int
+    crowded: bool
     polls: int = 0
     answers: DataFrame | None = None
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> BlockedCorpus:
-        size = docs.agg(F.sum(F.octet_length(whole_text()).cast("long") + 16)).first()[0] or 1
-        blocks = math.ceil(size / block_bytes)
+        keyed = docs.select(*identity_columns(), whole_text().cast("binary").alias("text"))
+        size, rows = F.length("text").cast("long") + _ROW_BYTES, F.count("*").alias("rows")
+        measured = keyed.groupBy("doc_key").agg(F.max(size).alias("size"), rows)
+        total, once, surplus = measured.selectExpr("sum(size * rows)", "sum(size)", "max(size * (rows - 1))").first()
+        crowded = (surplus or 0) > block_bytes
+        blocks = math.ceil((once if crowded else total or 1) / block_bytes)
+        counted = keyed.groupBy(*keyed.columns).agg(rows) if crowded else keyed.withColumn("rows", F.lit(1))
         # Blocks are ranges of the key, so that their numbers order documents with the same id.
         block = F.shiftright((F.shiftright("doc_key", 32) + (1 << 31)) * blocks, 32)
-        keyed = docs.select(*identity_columns(), whole_text().cast("binary").alias("text"))
-        return cls(keyed.withColumn("block", block.cast("int")), blocks)
+        return cls(counted.withColumn("block", block.cast("int")), blocks, crowded)
+
+    def per_input_row(self, results: DataFrame) -> DataFrame:
+        """Each document's result as often as its column ``rows`` says. Many tasks share a crowd of them."""
+        shares = results.withColumn("share", F.expr(f"explode(sequence(0, rows - 1, {_ROWS_PER_SHARE}))"))
+        if self.crowded:
+            shares = shares.repartition(shuffle_partitions(shares), "doc_id", "share")
+        copies = F.expr(f"explode(sequence(1, least(rows - share, {_ROWS_PER_SHARE})))")
+        return shares.withColumn("copy", copies).drop("rows", "share", "copy")
 
     def map(self, function: Callable[[Block], list[tuple]], schema: str) -> DataFrame:
         """The rows that ``function`` makes of each block."""
@@ -106,6 +123,6 @@ def _read_block(docs: pa.Table, answers: pa.Table | None, polls: int) -> Block:
         sort_ids=sort_ids[first],
         keys=distinct["doc_key"],
         texts=distinct["text"],
-        rows=np.diff(first, append=len(docs)).tolist(),
+        rows=np.add.reduceat(docs["rows"].to_numpy(), first).tolist(),
         answers=[received(answers.filter(answers["poll"].to_numpy() == poll)) for poll in range(polls)],
     )

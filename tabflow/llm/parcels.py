@@ -80,8 +80,11 @@ class Routes:
 
 def dealt(df: DataFrame, number: str, groups: int) -> GroupedData:
     """Deal numbered groups of equal size to the partitions in turn; hashing would give some several times more."""
-    partitions = min(groups, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartitionById(partitions, number).groupBy(number)
+    return df.repartitionById(min(groups, shuffle_partitions(df)), number).groupBy(number)
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def received(replies: pa.Table) -> np.ndarray:

@@ -33,8 +33,9 @@ from tabflow.llm.arrays import (
     window_starts,
 )
 from tabflow.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus
+from tabflow.llm.spans import SPANS
 
-_RESULT = "doc_id long, text string, n_words long, n_removed long, spans array<struct<start: int, end: int>>"
+_RESULT = f"doc_id long, text string, n_words long, n_removed long, spans {SPANS}, rows long"
 _WORD_AND_GAP = re.compile(rb"\S+\s*")
 
 
@@ -67,12 +68,12 @@ def remove_repeated_windows(
         width = max(1, int(len(addresses) * cells_per_window))
         return count_min_estimates(addresses, counts, depth, width) >= 2
 
-    return (
+    corpus = (
         BlockedCorpus.of(docs, block_bytes)
         .poll(lambda block: _Windows(block, window).sketch(), estimated_repeated, (np.uint32, np.uint8))
         .poll(lambda block: _Windows(block, window).claims(), first_of_digest, (np.uint64, np.uint64, np.int64))
-        .map(partial(_cut, window=window, keep_layout=keep_layout), _RESULT)
     )
+    return corpus.per_input_row(corpus.map(partial(_cut, window=window, keep_layout=keep_layout), _RESULT))
 
 
 def count_min_estimates(addresses: np.ndarray, counts: np.ndarray, depth: int, width: int) -> np.ndarray:
@@ -137,7 +138,7 @@ def _cut(block: Block, window: int, keep_layout: bool) -> list[tuple]:
             pieces, indent = _WORD_AND_GAP.findall(text), text[: -len(text.lstrip())]
             text = indent + b"".join(chain.from_iterable(pieces[part] for part in outside(spans)))
         removed = sum(end - start for start, end in spans)
-        rows += [(block.ids[number], text, len(words), removed, spans)] * block.rows[number]
+        rows.append((block.ids[number], text, len(words), removed, spans, block.rows[number]))
     return rows
 
 
