@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager
 from functools import cached_property
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -22,6 +22,9 @@ from tabflow.operators.scoring import input_columns
 # A task never works on more rows at once than this, however large its partition.
 BLOCK_ROWS = 1 << 17
 
+# Spark hands Python thousands of stored rows at a time, so a block is stored as many small pieces.
+_PIECE_BYTES = 512
+
 # From a group and a run of its blocks (rows of compact inputs, then the label) to keyed vectors.
 BlockFunction = Callable[[str, Iterator[np.ndarray]], Iterator[tuple[int, np.ndarray]]]
 
@@ -48,8 +51,11 @@ class Blocks:
         inputs = input_columns(*encoders.values())
         self._dtype, self._columns, size = dtype, len(inputs) + 1, BLOCK_ROWS
 
-        def as_row(name: str, block: np.ndarray) -> pa.RecordBatch:
-            return pa.record_batch({"group": [name], "block": [block.astype(dtype).tobytes()]})
+        def as_pieces(name: str, block: np.ndarray) -> pa.RecordBatch:
+            """Only the last piece names the group, which marks the end of the block."""
+            bounds = np.append(np.arange(0, block.nbytes, _PIECE_BYTES), block.nbytes).astype(np.int32)
+            pieces = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (bounds, block))])
+            return pa.record_batch({"group": [None] * (len(pieces) - 1) + [name], "piece": pieces})
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pending = {}
@@ -57,17 +63,17 @@ class Blocks:
                 for name in batch["_group"].unique().to_pylist():
                     own = batch.filter(pc.equal(batch["_group"], name))
                     parts = pending.setdefault(name, [])
-                    parts.append(np.column_stack([encoders[name].compact(own), own["_label"]]))
+                    parts.append(np.column_stack([encoders[name].compact(own), own["_label"]]).astype(dtype, "C"))
                     while sum(map(len, parts)) >= size:
                         block, rest = np.split(np.concatenate(parts), [size])
-                        parts[:] = [rest]
-                        yield as_row(name, block)
+                        parts[:] = [rest.copy()]
+                        yield as_pieces(name, block)
             for name, parts in pending.items():
                 if len(block := np.concatenate(parts)):
-                    yield as_row(name, block)
+                    yield as_pieces(name, block)
 
         keys = column(group).alias("_group"), column(label).cast("double").alias("_label")
-        self._table = rows.select(*inputs.values(), *keys).mapInArrow(pack, "group string, block binary")
+        self._table = rows.select(*inputs.values(), *keys).mapInArrow(pack, "group string, piece binary")
 
     def cached(self) -> AbstractContextManager:
         """Keeps the blocks on the executors. A lost block is rebuilt from the rows."""
@@ -86,12 +92,24 @@ class Blocks:
         """
         dtype, columns = self._dtype, self._columns
 
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
+            data = bytearray()
+            for batch in batches:
+                ends = np.flatnonzero(batch["group"].is_valid())
+                pieces = batch["piece"].cast(pa.binary())
+                _, offsets, content = pieces.buffers()
+                bounds = np.frombuffer(offsets, np.int32, len(pieces) + 1, 4 * pieces.offset)
+                *closing, rest = (content[start:end] for start, end in pairwise(bounds[[0, *ends + 1, -1]]))
+                for name, last in zip(batch["group"].take(ends).to_pylist(), closing):
+                    data += last
+                    yield name, np.frombuffer(data, dtype).reshape(-1, columns)
+                    data = bytearray()
+                data += rest
+
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            stored = (pair for batch in batches for pair in zip(batch["group"].to_pylist(), batch["block"]))
             sums = {}
-            for name, run in groupby(stored, itemgetter(0)):
-                blocks = (np.frombuffer(packed.as_buffer(), dtype).reshape(-1, columns) for _, packed in run)
-                for key, vector in compute(name, blocks):
+            for name, run in groupby(unpack(batches), itemgetter(0)):
+                for key, vector in compute(name, map(itemgetter(1), run)):
                     sums[key] = sums.get(key, 0.0) + vector
             for key, vector in sums.items():
                 yield pa.record_batch({"key": [key], "vector": [vector]})

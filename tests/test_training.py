@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter, defaultdict
 from dataclasses import replace
 from itertools import combinations, pairwise
@@ -5,6 +6,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from tabflow.functions.network import InputEncoder
 from tabflow.operators import blocks
 from tabflow.operators.evaluation import labelled, regression_metrics
 from tabflow.operators.feed import ordered_batches, shard_count, shuffled_batches
@@ -92,6 +94,26 @@ def test_one_learner_steps_through_all_blocks_of_its_shard(spark, store, monkeyp
     assert len(trial.curve) == averagings * epochs
 
 
+def test_a_task_never_holds_more_than_a_few_blocks_of_a_large_partition(spark):
+    count, names = 2_500_000, list("abcdefg")
+    rows = spark.range(0, count, 1, 1).selectExpr("'all' AS part", "id", *(f"id AS {name}" for name in names))
+    stored = blocks.Blocks(rows, "part", {"all": InputEncoder(dict.fromkeys(names, (0.0, 1.0)), {})}, "id")
+
+    def measure(_, run):
+        tracemalloc.start()
+        seen = intact = 0
+        for block in run:
+            intact += (block == np.arange(seen, seen + len(block))[:, None]).all(axis=1).sum()
+            seen += len(block)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        yield 0, np.array([seen, intact, peak], float)
+
+    seen, intact, peak = stored.sum(measure, 3)[0]
+    assert seen == intact == count
+    assert peak < 48 << 20
+
+
 def test_data_versions_that_train_together_do_not_mix(spark, store):
     transform(store, shops(spark, shop_rows() + shop_rows(300, FEBRUARY, ["east"])), "v1", SHOPS)
     together = train(store, "v1", [JANUARY, FEBRUARY], BRIEF, "together")
