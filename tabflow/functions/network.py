@@ -169,15 +169,15 @@ def initial_state(layers: Layers) -> np.ndarray:
 
 
 class Learner:
-    """One network in training.
+    """One network in training, or a stack of independent copies that step in unison.
 
     A state is one vector that can be averaged and saved: the parameters, the optimizer's two
-    moments, and the number of steps taken.
+    moments, and the number of steps taken. A stack has one such row per copy, all with equal steps.
     """
 
     def __init__(self, widths: Sequence[int], state: np.ndarray, dtype: type = np.float64):
-        self.steps = float(state[-1])
-        self._vectors = state[:-1].astype(dtype).reshape(3, -1)
+        self.steps = float(state.flat[-1])
+        self._vectors = np.array(np.split(state[..., :-1], 3, axis=-1), dtype)
         self.parameters, self.first, self.second = self._vectors
         self.gradient = np.zeros_like(self.parameters)
         self._layers = as_layers(self.parameters, widths)
@@ -185,23 +185,25 @@ class Learner:
 
     @property
     def state(self) -> np.ndarray:
-        return np.append(self._vectors.astype(np.float64), self.steps)
+        steps = np.full((*self.parameters.shape[:-1], 1), self.steps)
+        return np.concatenate([*self._vectors, steps], axis=-1)
 
     def backpropagate(
         self, inputs: np.ndarray, labels: np.ndarray, row_weights: np.ndarray | float
     ) -> np.ndarray:
         """Set ``gradient`` to that of the weighted sum of squared errors, and return the errors.
 
-        The arguments have the axes (row, value).
+        The arguments have the axes (row, value), or (copy, row, value) for a stack.
         """
         outputs = activations(self._layers, inputs)
         errors = outputs[-1] - labels
         slope = 2 * row_weights * errors
         for depth in reversed(range(len(self._layers))):
-            np.matmul(outputs[depth].T, slope, out=self._slopes[depth][0])
-            np.add.reduce(slope, axis=0, out=self._slopes[depth][1])
+            np.matmul(outputs[depth].mT, slope, out=self._slopes[depth][0])
+            np.add.reduce(slope, axis=-2, out=self._slopes[depth][1])
             if depth:
-                slope = slope @ self._layers[depth][0].T
+                weights = self._layers[depth][0].mT
+                slope = slope * weights if slope.shape[-1] == 1 else slope @ weights
                 slope *= outputs[depth] > 0
         return errors
 

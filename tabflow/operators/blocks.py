@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager
 from functools import cached_property
@@ -19,7 +20,7 @@ from tabflow.functions.columns import column
 from tabflow.functions.network import InputEncoder
 from tabflow.operators.scoring import input_columns
 
-# A task never works on more rows at once than this, however large its partition.
+# A task never works on more rows of a lane at once than this, however large its partition.
 BLOCK_ROWS = 1 << 17
 
 # Spark hands Python thousands of stored rows at a time, so a block is stored as many small pieces.
@@ -28,6 +29,9 @@ _PIECE_BYTES = 512
 # From a group and a run of its blocks (rows of compact inputs, then the label) to keyed vectors.
 BlockFunction = Callable[[str, Iterator[np.ndarray]], Iterator[tuple[int, np.ndarray]]]
 
+# The same for a run of rounds. A round has one block per lane, of lanes that have had equally many before.
+RoundFunction = Callable[[str, Iterator[dict[int, np.ndarray]]], Iterator[tuple[int, np.ndarray]]]
+
 
 class Blocks:
     """Encodes ``rows`` once, so that each later pass hands Python a few buffers instead of rows.
@@ -38,6 +42,7 @@ class Blocks:
         encoders: The encoder of each group.
         label: The label column, without nulls.
         dtype: The precision of the blocks.
+        lane: An integer column without nulls that divides a group's rows into separate series of blocks.
     """
 
     def __init__(
@@ -47,33 +52,40 @@ class Blocks:
         encoders: Mapping[str, InputEncoder],
         label: str,
         dtype: type = np.float64,
+        lane: str | None = None,
     ):
         inputs = input_columns(*encoders.values())
         self._dtype, self._columns, size = dtype, len(inputs) + 1, BLOCK_ROWS
 
-        def as_pieces(name: str, block: np.ndarray) -> pa.RecordBatch:
+        def as_pieces(name: str, lane_no: int, block: np.ndarray) -> pa.RecordBatch:
             """Only the last piece names the group, which marks the end of the block."""
-            bounds = np.append(np.arange(0, block.nbytes, _PIECE_BYTES), block.nbytes).astype(np.int32)
-            pieces = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (bounds, block))])
-            return pa.record_batch({"group": [None] * (len(pieces) - 1) + [name], "piece": pieces})
+            bounds = pa.array(np.append(np.arange(0, block.nbytes, _PIECE_BYTES), block.nbytes), pa.int32())
+            pieces = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [*bounds.buffers(), pa.py_buffer(block)])
+            names = [None] * (len(pieces) - 1) + [name]
+            return pa.record_batch({"group": names, "lane": np.full(len(pieces), lane_no, np.int32), "piece": pieces})
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pending = {}
             for batch in batches:
                 for name in batch["_group"].unique().to_pylist():
                     own = batch.filter(pc.equal(batch["_group"], name))
-                    parts = pending.setdefault(name, [])
-                    parts.append(np.column_stack([encoders[name].compact(own), own["_label"]]).astype(dtype, "C"))
-                    while sum(map(len, parts)) >= size:
-                        block, rest = np.split(np.concatenate(parts), [size])
-                        parts[:] = [rest.copy()]
-                        yield as_pieces(name, block)
-            for name, parts in pending.items():
-                if len(block := np.concatenate(parts)):
-                    yield as_pieces(name, block)
+                    encoded = np.column_stack([encoders[name].compact(own), own["_label"]]).astype(dtype, "C")
+                    lanes = own["_lane"].to_numpy()
+                    for lane_no in np.unique(lanes).tolist():
+                        parts = pending.setdefault((name, lane_no), [])
+                        parts.append(encoded[lanes == lane_no])
+                        while sum(map(len, parts)) >= size:
+                            block, rest = np.split(np.concatenate(parts), [size])
+                            parts[:] = [rest.copy()]
+                            yield as_pieces(name, lane_no, block)
+            # Nearly full blocks go first, to join the round that other lanes have just filled.
+            for key in sorted(pending, key=lambda key: (key[0], -sum(map(len, pending[key])))):
+                if len(block := np.concatenate(pending.pop(key))):
+                    yield as_pieces(*key, block)
 
         keys = column(group).alias("_group"), column(label).cast("double").alias("_label")
-        self._table = rows.select(*inputs.values(), *keys).mapInArrow(pack, "group string, piece binary")
+        rows = rows.select(*inputs.values(), *keys, (column(lane) if lane else F.lit(0)).alias("_lane"))
+        self._table = rows.mapInArrow(pack, "group string, lane int, piece binary")
 
     def cached(self) -> AbstractContextManager:
         """Keeps the blocks on the executors. A lost block is rebuilt from the rows."""
@@ -90,26 +102,43 @@ class Blocks:
         Each task sends one sum per key, at most ``numbers`` doubles in all. If all tasks together
         send little it is collected directly; otherwise Spark adds it up first.
         """
+
+        def one_by_one(name: str, rounds: Iterator[dict[int, np.ndarray]]) -> Iterator[tuple[int, np.ndarray]]:
+            return compute(name, (block for blocks in rounds for block in blocks.values()))
+
+        return self.sum_rounds(one_by_one, numbers)
+
+    def sum_rounds(self, compute: RoundFunction, numbers: int) -> dict[int, np.ndarray]:
+        """``sum`` for working on lanes side by side. A round is emptied when the next one is asked for."""
         dtype, columns = self._dtype, self._columns
 
-        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
-            data = bytearray()
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, int, np.ndarray]]:
+            """Each block behind its group, its place in its lane, and that lane."""
+            data, seen = bytearray(), Counter()
             for batch in batches:
                 ends = np.flatnonzero(batch["group"].is_valid())
                 pieces = batch["piece"].cast(pa.binary())
                 _, offsets, content = pieces.buffers()
                 bounds = np.frombuffer(offsets, np.int32, len(pieces) + 1, 4 * pieces.offset)
                 *closing, rest = (content[start:end] for start, end in pairwise(bounds[[0, *ends + 1, -1]]))
-                for name, last in zip(batch["group"].take(ends).to_pylist(), closing):
+                names, lanes = (batch[key].take(ends).to_pylist() for key in ("group", "lane"))
+                for name, lane, last in zip(names, lanes, closing):
                     data += last
-                    yield name, np.frombuffer(data, dtype).reshape(-1, columns)
+                    seen[name, lane] += 1
+                    yield name, seen[name, lane], lane, np.frombuffer(data, dtype).reshape(-1, columns)
                     data = bytearray()
                 data += rest
 
+        def rounds(run: Iterator[tuple[str, int, int, np.ndarray]]) -> Iterator[dict[int, np.ndarray]]:
+            for _, abreast in groupby(run, itemgetter(1)):
+                blocks = {lane: block for *_, lane, block in abreast}
+                yield blocks
+                blocks.clear()
+
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = {}
             for name, run in groupby(unpack(batches), itemgetter(0)):
-                for key, vector in compute(name, map(itemgetter(1), run)):
+                for key, vector in compute(name, rounds(run)):
                     sums[key] = sums.get(key, 0.0) + vector
             for key, vector in sums.items():
                 yield pa.record_batch({"key": [key], "vector": [vector]})

@@ -4,11 +4,13 @@ MLlib has no neural regressor, so this uses parallel SGD with model averaging (Z
 2010; McMahan et al., 2017): one copy of the network per shard takes mini-batch steps through all of
 the shard's rows, and the copies are averaged at every checkpoint. A trial thus takes
 rows / shards / batch size steps per epoch, one after the other. Rows never leave the executors.
+Where there are more shards than cores, a task steps through several at once, each with its own copy.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -36,6 +38,12 @@ from tabflow.operators.evaluation import label_summary, labelled
 from tabflow.operators.feed import epoch_order, shard_count, shard_of
 from tabflow.spec import TRAIN, VAL
 
+# Over all lanes of a task: the most columns of their blocks, and the most numbers in their networks.
+_ROUND_COLUMNS, _STACK_NUMBERS = 128, 1 << 20
+
+# How many rows of each lane are put into the epoch's order at a time.
+_STRETCH_ROWS = 1 << 10
+
 
 class NoTrainRowsError(ValueError):
     """A data version has no labelled train rows, so no model can be learned from it."""
@@ -150,8 +158,10 @@ class Trainer:
             raise NoTrainRowsError(f"There are no labelled train rows in {', '.join(empty)}.")
 
         unscaled = {version: encoder.without_scaling() for version, encoder in encoders.items()}
-        train = self._dealt(labelled(examples, label, TRAIN), row_id, shards)
-        self._train = Blocks(train, "data_version", unscaled, label, np.float32)
+        counts = {version: shards or shard_count(facts.train_rows) for version, facts in self.facts.items()}
+        self._lanes = self._lane_count(counts)
+        train = self._dealt(labelled(examples, label, TRAIN), row_id, counts)
+        self._train = Blocks(train, "data_version", unscaled, label, np.float32, "_lane")
         self._val = Blocks(labelled(examples, label, VAL), "data_version", unscaled, label)
 
     @contextmanager
@@ -217,66 +227,112 @@ class Trainer:
         layers[0][0][[slot for slot, (_, std) in enumerate(moments) if not std]] = 0
         return initial_state(layers)
 
-    def _dealt(self, train: DataFrame, row_id: str | None, shards: int | None) -> DataFrame:
-        """One partition per shard of each data version, in a fixed random order."""
-        counts = {version: shards or shard_count(facts.train_rows) for version, facts in self.facts.items()}
-        firsts = dict(zip(counts, accumulate(counts.values(), initial=0)))
-        count, first = (
+    def _lane_count(self, counts: Mapping[str, int]) -> int:
+        """How many shards share a task: as many as leave no core idle and keep a round of blocks small."""
+        columns = 1 + max(len(encoder.features) for encoder in self._encoders.values())
+        per_core = sum(counts.values()) // self._spark.sparkContext.defaultParallelism
+        return max(1, min(per_core, _ROUND_COLUMNS // columns, max(counts.values())))
+
+    def _dealt(self, train: DataFrame, row_id: str | None, counts: Mapping[str, int]) -> DataFrame:
+        """Each shard as one ``_lane`` of a partition of its data version, in a fixed random order."""
+        tasks = {version: math.ceil(count / self._lanes) for version, count in counts.items()}
+        firsts = dict(zip(tasks, accumulate(tasks.values(), initial=0)))
+        count, task_count, first = (
             nested_literal(per_version, "map<string, int>")[F.col("data_version")]
-            for per_version in (counts, firsts)
+            for per_version in (counts, tasks, firsts)
         )
         identity = F.col("_id")
+        shard = shard_of(identity, count, self._seed)
         return (
             train.withColumn("_id", column(row_id) if row_id else F.monotonically_increasing_id())
-            .repartitionById(sum(counts.values()), first + shard_of(identity, count, self._seed))
+            .withColumn("_lane", (shard / task_count).cast("int"))
+            .repartitionById(sum(tasks.values()), first + shard % task_count)
             .sortWithinPartitions(*epoch_order(identity, 0, self._seed))
         )
 
     def _advance(self, trials: Sequence[Trial]) -> None:
-        """Train each trial up to its next checkpoint, all in one Spark job."""
+        """Train each trial up to its next checkpoint.
+
+        That is one Spark job, unless the networks are so large that a task's lanes must take turns.
+        """
         for trial in trials:
             if trial.state is None:
                 trial.state = self._initial_state(trial)
-        descents = [(trial.data_version, self._descent(trial)) for trial in trials]
-
-        def weighted_states(version: str, shard: Iterator[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
-            own = {number: start() for number, (wanted, start) in enumerate(descents) if wanted == version}
-            rows = 0
-            for block in shard:
-                rows += len(block)
-                for _, learn in own.values():
-                    learn(block)
-            for number, (learner, _) in own.items():
-                yield number, np.append(learner.state, 1.0) * rows
-
-        sums = self._train.sum(weighted_states, sum(len(trial.state) + 1 for trial in trials))
-        for number, trial in enumerate(trials):
+        descents = [(trial.data_version, trial.state, self._descent(trial)) for trial in trials]
+        per_lane = Counter()
+        for trial in trials:
+            per_lane[trial.data_version] += len(trial.state) + trial.settings.batch_size * sum(self._widths(trial))
+        turns = math.ceil(self._lanes / max(1, _STACK_NUMBERS // max(per_lane.values())))
+
+        def weighted_states(
+            turn: int, version: str, rounds: Iterator[dict[int, np.ndarray]]
+        ) -> Iterator[tuple[int, np.ndarray]]:
+            states, rows = {}, Counter()
+            for blocks in rounds:
+                lanes = [lane for lane in blocks if lane % turns == turn]
+                rows.update({lane: len(blocks[lane]) for lane in lanes})
+                for number, (wanted, start, learn) in enumerate(descents):
+                    if lanes and wanted == version:
+                        before = [states.get((number, lane), start) for lane in lanes]
+                        for lane, state in zip(lanes, learn(before, [blocks[lane] for lane in lanes])):
+                            states[number, lane] = state
+            for number, lane in sorted(states):
+                yield number, np.append(states[number, lane], 1.0) * rows[lane]
+
+        sums, numbers = [0.0] * len(trials), sum(len(trial.state) + 1 for trial in trials)
+        for turn in range(turns):
+            for number, total in self._train.sum_rounds(partial(weighted_states, turn), numbers).items():
+                sums[number] += total
+        for trial, total in zip(trials, sums):
             trial.checkpoints += 1
-            trial.state = sums[number][:-1] / sums[number][-1]
+            trial.state = total[:-1] / total[-1]
+
+    def _descent(self, trial: Trial) -> Callable[[list[np.ndarray], list[np.ndarray]], list[np.ndarray]]:
+        """For tasks: takes several shards, each from its own state through its own block, to their new states.
 
-    def _descent(self, trial: Trial) -> Callable[[], tuple[Learner, Callable[[np.ndarray], None]]]:
-        """For tasks: starts a learner at the trial's state, with a function that takes it through a block."""
-        encoder, widths, state = self._encoders[trial.data_version], self._widths(trial), trial.state
+        A small network's step costs less in arithmetic than in calls to NumPy. So the shards step as
+        one stack for as long as all have full batches, and each finishes its last rows alone.
+        """
+        encoder, widths = self._encoders[trial.data_version], self._widths(trial)
         mean, scale = self.facts[trial.data_version].mean, self.facts[trial.data_version].scale
         batch_size, rate = trial.settings.batch_size, trial.settings.learning_rate
         update, seed, parts = OPTIMIZERS[trial.settings.optimizer], self._seed, self.checkpoints_per_epoch
         epoch, part = divmod(trial.checkpoints, parts)
+        stretch = batch_size * math.ceil(_STRETCH_ROWS / batch_size)
 
-        def learn(learner: Learner, block: np.ndarray) -> None:
-            rows = block[np.random.default_rng([seed, epoch]).permutation(len(block))[part::parts]]
-            rows[:, -1] = (rows[:, -1] - mean) / scale
-            whole, rest = np.split(rows, [len(rows) - len(rows) % batch_size])
-            for batches in filter(np.size, [whole.reshape(-1, batch_size, rows.shape[1]), rest[None]]):
-                for steps, inputs in encoder.dense(batches[..., :-1]):
-                    for batch, labels in zip(inputs, batches[steps, :, -1:]):
-                        learner.backpropagate(batch, labels, 1 / len(labels))
-                        update(learner, rate)
+        def descend(learner: Learner, batches: np.ndarray) -> None:
+            batches[..., -1] = (batches[..., -1] - mean) / scale
+            for steps, inputs in encoder.dense(batches[..., :-1]):
+                for batch, labels in zip(inputs, batches[steps, ..., -1:]):
+                    learner.backpropagate(batch, labels, 1 / labels.shape[-2])
+                    update(learner, rate)
 
-        def start() -> tuple[Learner, Callable[[np.ndarray], None]]:
-            learner = Learner(widths, state, np.float32)
-            return learner, partial(learn, learner)
+        def in_batches(rows: np.ndarray) -> np.ndarray:
+            return rows.reshape(-1, batch_size, rows.shape[1])
 
-        return start
+        def finish(state: np.ndarray, rows: np.ndarray) -> np.ndarray:
+            learner = Learner(widths, state, np.float32)
+            whole, rest = np.split(rows, [len(rows) - len(rows) % batch_size])
+            for batches in filter(np.size, [in_batches(whole), rest[None]]):
+                descend(learner, batches)
+            return learner.state
+
+        def learn(states: list[np.ndarray], blocks: list[np.ndarray]) -> list[np.ndarray]:
+            orders = {
+                size: np.random.default_rng([seed, epoch]).permutation(size)[part::parts].astype(np.int32)
+                for size in set(map(len, blocks))
+            }
+            shared = min(map(len, orders.values())) // batch_size * batch_size if len(blocks) > 1 else 0
+            if shared:
+                stack = Learner(widths, np.stack(states), np.float32)
+                for start in range(0, shared, stretch):
+                    places = slice(start, min(start + stretch, shared))
+                    taken = [in_batches(block.take(orders[len(block)][places], axis=0)) for block in blocks]
+                    descend(stack, np.stack(taken, axis=1))
+                states = stack.state
+            return [finish(state, block[orders[len(block)][shared:]]) for state, block in zip(states, blocks)]
+
+        return learn
 
     def _validate(self, trials: Sequence[Trial]) -> None:
         models = [(trial.data_version, self.regressor(trial)) for trial in trials]

@@ -46,6 +46,23 @@ def test_a_learner_continues_from_its_state_as_if_it_had_not_stopped(update):
     assert state_after(start, batches).tolist() == state_after(state_after(start, batches[:2]), batches[2:]).tolist()
 
 
+@pytest.mark.parametrize("update", [Learner.adam, Learner.adagrad])
+@pytest.mark.parametrize("widths", [WIDTHS, [5, 1, 16, 1]])
+def test_stacked_copies_learn_what_each_would_learn_alone(update, widths):
+    random = np.random.default_rng(0)
+    inputs, labels = random.normal(size=(120, 3, 8, 5)), random.normal(size=(120, 3, 8, 1))
+    starts = np.stack([initial_state(initial_layers(widths, seed)) for seed in range(3)])
+
+    def state_after(copies):
+        learner = Learner(widths, starts[copies])
+        for batch, wanted in zip(inputs[:, copies], labels[:, copies]):
+            learner.backpropagate(batch, wanted, 1 / 8)
+            update(learner, 0.01)
+        return learner.state
+
+    assert state_after(slice(None)) == pytest.approx(np.stack([state_after(n) for n in range(3)]), rel=1e-12)
+
+
 def test_a_rows_prediction_does_not_depend_on_its_batch():
     random = np.random.default_rng(0)
     encoder = InputEncoder({"x": (1.0, 2.0)}, {"kind": [str(number) for number in range(20)]})

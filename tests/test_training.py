@@ -5,6 +5,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tabflow.functions.network import InputEncoder
 from tabflow.operators import blocks
@@ -94,6 +95,33 @@ def test_one_learner_steps_through_all_blocks_of_its_shard(spark, store, monkeyp
     assert len(trial.curve) == averagings * epochs
 
 
+@pytest.mark.parametrize(
+    ("ids", "averagings", "stack_numbers"),
+    [("id", 1, 1 << 20), ("IF(id % 3 = 0, NULL, id)", 2, 1 << 20), ("id", 1, 8000)],
+    ids=["even shards", "one long shard", "lanes take turns"],
+)
+def test_shards_that_share_a_task_learn_what_they_would_apart(
+    spark, store, monkeypatch, ids, averagings, stack_numbers
+):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 220)
+    monkeypatch.setattr("tabflow.operators.training._STRETCH_ROWS", 50)
+    monkeypatch.setattr("tabflow.operators.training._STACK_NUMBERS", stack_numbers)
+    transformed = transform(store, shops(spark, shop_rows(8000)), "v1", SHOPS).withColumn("id", F.expr(ids))
+    encoders = {JANUARY: load_transform(store, "v1", [JANUARY]).encoders()[(JANUARY,)]}
+
+    def trained_on(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        trainer = Trainer(transformed, encoders, "sales", "id", averagings, shards=11)
+        trial = Trial(JANUARY, 1, replace(BRIEF.settings, num_epochs=2 // averagings))
+        with trainer.cached():
+            trainer.train([trial])
+        return trainer._train._partitions, trial.state
+
+    (many, apart), (few, together) = trained_on(11), trained_on(2)
+    assert (many, few) == (11, 3)
+    assert together == pytest.approx(apart, rel=1e-12)
+
+
 def test_a_task_never_holds_more_than_a_few_blocks_of_a_large_partition(spark):
     count, names = 2_500_000, list("abcdefg")
     rows = spark.range(0, count, 1, 1).selectExpr("'all' AS part", "id", *(f"id AS {name}" for name in names))
